@@ -1,0 +1,49 @@
+"""The parts of a batch of trips, between Arrow's nested lists and the flat line kernels."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from tripgrid.kernels import lines
+from tripgrid.kernels.ragged import Lines, expand, sizes_of, to_lists, to_numpy, to_structs
+
+
+class Parts(NamedTuple):
+    """How many parts each trip has and, for every part, its number, lowest sid and line."""
+
+    counts: np.ndarray
+    part_no: np.ndarray
+    first_sid: np.ndarray
+    geom: Lines
+
+    def to_arrow(self) -> pa.ListArray:
+        geom = self.geom.to_arrow()
+        parts = to_structs(part_no=self.part_no, first_sid=self.first_sid, geom=geom)
+        return to_lists(self.counts, parts)
+
+
+def sew_parts(segments_by_trip: pa.Array) -> Parts:
+    """Sew lists of (sid, lng1, lat1, lng2, lat2), leaving out segments that go nowhere."""
+    segments = segments_by_trip.flatten()
+    sid, lng1, lat1, lng2, lat2 = map(to_numpy, segments.flatten())
+    starts, ends = lng1 + 1j * lat1, lng2 + 1j * lat2
+    moves = np.flatnonzero(starts != ends)
+    trip = expand(sizes_of(segments_by_trip))[0][moves]
+    earliest, geom = lines.sew(trip, starts[moves], ends[moves])
+    counts = np.bincount(trip[earliest], minlength=len(segments_by_trip))
+    return Parts(counts, expand(counts)[1].astype(np.int32) + 1, sid[moves[earliest]], geom)
+
+
+def simplify(parts: Parts, tolerances: np.ndarray) -> pa.ListArray:
+    """For every trip, a list of what remains of its parts under each tolerance."""
+    n_trips, trip = len(parts.counts), expand(parts.counts)[0]
+    significance = lines.significance(parts.geom, tolerances.min())
+    versions = []
+    for tolerance in tolerances:
+        remains, geom = lines.thin(parts.geom, significance > tolerance)
+        counts = np.bincount(trip[remains], minlength=n_trips)
+        versions.append(Parts(counts, parts.part_no[remains], parts.first_sid[remains], geom))
+    by_trip = np.arange(len(versions) * n_trips).reshape(len(versions), n_trips).T.ravel()
+    stacked = pa.concat_arrays([version.to_arrow() for version in versions])
+    return to_lists(np.full(n_trips, len(versions)), stacked.take(by_trip))

@@ -1,0 +1,29 @@
+"""Row orders that stand in for indexes.
+
+Parquet keeps each column's least and greatest value per row group and page. Once similar rows are
+stored together, a filter on those columns skips nearly all of a table. Range partitioning also
+makes files of even size, however much of the table one city or tile holds.
+"""
+
+from pyspark.sql import DataFrame
+
+from tripgrid.functions.mercator import z_order
+from tripgrid.functions.planar import Point
+from tripgrid.functions.sql import exprs
+from tripgrid.runtime import checkpoint
+
+
+def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` in the order of ``columns``. The checkpoint keeps sampling from computing them twice."""
+    keys = exprs(*columns)
+    return checkpoint(rows).repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def sorted_by_area(rows: DataFrame, *leading: str) -> DataFrame:
+    """Rows with bounds, ordered by the ``leading`` expressions and then by place."""
+    # The hash spreads rows of the very same place, which may be a third of all, over several files.
+    scalars = [name for name, kind in rows.dtypes if "<" not in kind]
+    keyed = rows.selectExpr(
+        "*", f"{z_order(Point('west', 'south'))} AS place", f"hash({', '.join(scalars)}) AS spread"
+    )
+    return sorted_by(keyed, *leading, "place", "spread").drop("place", "spread")
