@@ -34,8 +34,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """An input folder with the awkward rows alone."""
+    folder = tmp_path_factory.mktemp("odd")
+    for table, rows in odd_rows().items():
+        add_file(folder, table, rows)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def data_dir(spark, tmp_path_factory):
+    """An input folder with the sample tables and the awkward rows."""
     folder, samples = tmp_path_factory.mktemp("inputs"), Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
     for table, rows in odd_rows().items():
         add_file(folder, table, rows)

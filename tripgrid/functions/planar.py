@@ -69,23 +69,13 @@ class Box(NamedTuple):
             f" AND {self.south} <= {other.north} AND {self.north} >= {other.south})"
         )
 
-    def gap(self, other: "Box") -> str:
-        """The distance between the nearest points of two boxes."""
-        dx = f"greatest({self.west} - {other.east}, {other.west} - {self.east}, 0D)"
-        dy = f"greatest({self.south} - {other.north}, {other.south} - {self.north}, 0D)"
-        return f"sqrt(pow({dx}, 2) + pow({dy}, 2))"
-
     def holds(self, point: Point) -> str:
         """True if the point is in the box or on its border."""
         return self.overlaps(point.box)
 
 
 class Edge(NamedTuple):
-    """A straight edge in the columns, or struct fields, ``<prefix>lng1`` to ``<prefix>lat2``.
-
-    The distance tests also read the columns of ``framed``. Computing those once per edge keeps
-    square roots and divisions out of joins, where the tests run once per candidate pair.
-    """
+    """A straight edge in the columns, or struct fields, ``<prefix>lng1`` to ``<prefix>lat2``."""
 
     prefix: str = ""
 
@@ -111,53 +101,22 @@ class Edge(NamedTuple):
         xs, ys = f"{self.start.x}, {self.end.x}", f"{self.start.y}, {self.end.y}"
         return Box(f"least({xs})", f"least({ys})", f"greatest({xs})", f"greatest({ys})")
 
-    def framed(self, prefix: str = "") -> list[str]:
-        """Projections of the ends, the unit vector and the half length, for ``Edge(prefix)``.
+    def side(self, point: Point) -> str:
+        """Positive if ``point`` is to the right of the edge's infinite line, negative if left."""
+        (x, y), (dx, dy) = self.start, self.vector
+        return f"(({point.x} - {x}) * {dy} - ({point.y} - {y}) * {dx})"
 
-        A mere point heads east. No column is nullable, which halves the generated code.
-        """
-        dx, dy = self.vector
-        return [
-            *(f"coalesce({self.prefix}{name}, 0D) AS {prefix}{name}" for name in EDGE_ENDS),
-            f"coalesce(try_divide({dx}, {self.length}), 1D) AS {prefix}unit_x",
-            f"coalesce(try_divide({dy}, {self.length}), 0D) AS {prefix}unit_y",
-            f"coalesce({self.length} * 0.5D, 0D) AS {prefix}half",
-        ]
-
-    def along(self, point: Point) -> str:
-        """How far ``point`` lies ahead of the start, in the edge's direction."""
-        (x, y), p = self.start, self.prefix
-        return f"(({point.x} - {x}) * {p}unit_x + ({point.y} - {y}) * {p}unit_y)"
-
-    def across(self, point: Point) -> str:
-        """How far ``point`` lies to the right of the edge's infinite line."""
-        (x, y), p = self.start, self.prefix
-        return f"(({point.x} - {x}) * {p}unit_y - ({point.y} - {y}) * {p}unit_x)"
-
-    def squared_distance(self, point: Point) -> str:
-        """The squared distance from ``point`` to the nearest point of the edge."""
-        half = f"{self.prefix}half"
-        overshoot = f"greatest(abs({self.along(point)} - {half}) - {half}, 0D)"
-        return f"(pow({overshoot}, 2) + pow({self.across(point)}, 2))"
-
-    def distance_to_edge(self, other: "Edge") -> str:
-        """0 if the edges cross, else the least distance from an end of one to the other."""
-        ends = ((self, other.start), (self, other.end), (other, self.start), (other, self.end))
-        squares = ", ".join(edge.squared_distance(end) for edge, end in ends)
-        crossing = (
-            f"{self.across(other.start)} * {self.across(other.end)} < 0"
-            f" AND {other.across(self.start)} * {other.across(self.end)} < 0"
-        )
-        return f"IF({crossing}, 0D, sqrt(least({squares})))"
+    def distance_to_point(self, point: Point) -> str:
+        """The distance from ``point`` to the nearest point of the edge."""
+        (dx, dy), x, y = self.vector, f"({point.x} - {self.start.x})", f"({point.y} - {self.start.y})"
+        along = f"try_divide({x} * {dx} + {y} * {dy}, {dx} * {dx} + {dy} * {dy})"
+        share = f"least(greatest({along}, 0D), 1D)"
+        return distance(Point(x, y), Point(f"{share} * {dx}", f"{share} * {dy}"))
 
     def touches(self, box: Box) -> str:
         """True if the boxes overlap and the corners of ``box`` are not all on one side of the edge."""
-        (x, y), (dx, dy) = self.start, self.vector
-        sides = ", ".join(
-            f"({corner_x} - {x}) * {dy} - ({corner_y} - {y}) * {dx}"
-            for corner_x in (box.west, box.east)
-            for corner_y in (box.south, box.north)
-        )
+        corners = (Point(x, y) for x in (box.west, box.east) for y in (box.south, box.north))
+        sides = ", ".join(map(self.side, corners))
         return f"({self.box.overlaps(box)} AND least({sides}) <= 0 AND greatest({sides}) >= 0)"
 
 

@@ -1,8 +1,9 @@
-"""Cutting, sewing and simplifying a batch of lines. Distances are planar, in degrees."""
+"""Measuring, cutting, sewing and simplifying a batch of lines."""
 
 import numpy as np
 
 from tripgrid.kernels.geodesy import geodesic_m
+from tripgrid.kernels.proximity import to_edge
 from tripgrid.kernels.ragged import Lines, expand, offsets_of
 
 
@@ -12,6 +13,23 @@ def lengths_m(lines: Lines) -> np.ndarray:
     return np.bincount(owner, geodesic_m(*lines.edges()), len(lines.sizes)).astype(float)
 
 
+def measure_segments(routes: Lines, micros: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every edge's metres and km/h, both to a tenth, given each route's duration in microseconds.
+
+    Fixes carry no time, so each edge gets an equal share of the duration; without one the speed is
+    NaN. The quotient is rounded in integers, where a half is exactly a half. Only a jump across the
+    globe in a very long track would overflow them, and falls back on floating point.
+    """
+    n_edges = routes.edge_counts()
+    decimetres = np.floor(geodesic_m(*routes.edges()) * 10 + 0.5)
+    scale, duration = np.repeat(3_600_000 * n_edges, n_edges), np.repeat(micros, n_edges)
+    divisor = np.maximum(np.abs(duration), 1)
+    exact = (2 * decimetres.astype(np.int64) * scale + divisor) // (2 * divisor)
+    tenths = np.where(decimetres * scale < 4e18, exact, np.rint(decimetres * scale / divisor))
+    # Adding zero turns the -0.0 of a standing rider with swapped times into 0.0.
+    return decimetres / 10, np.where(duration == 0, np.nan, np.sign(duration) * tenths / 10 + 0.0)
+
+
 def cut(roads: Lines, piece_m: float) -> tuple[np.ndarray, np.ndarray, Lines]:
     """Cut lines every ``piece_m`` metres. Returns pieces per line, their numbers and the pieces.
 
@@ -103,7 +121,8 @@ def significance(lines: Lines, least_tolerance: float) -> np.ndarray:
         span, step = expand(high - low - 1)
         firsts = offsets_of(high - low - 1)[:-1]
         inner = low[span] + 1 + step
-        away = _distance_to_chord(lines, inner, low[span], high[span])
+        chords = np.array([lines.lng[low], lines.lat[low], lines.lng[high], lines.lat[high]])
+        away = to_edge(lines.lng[inner], lines.lat[inner], chords.take(span, axis=1))
         farthest = np.maximum.reduceat(away, firsts)
         pivot = np.minimum.reduceat(np.where(away == farthest[span], inner, high[span]), firsts)
         stays = farthest > least_tolerance
@@ -146,12 +165,3 @@ def _walk(head: int, far_end: dict[int, int], joined_to: dict[int, int]) -> list
     while entry != head and (leaving := joined_to[behind[-1]]) != -1:
         behind.append(far_end[leaving])
     return behind[:0:-1] + ahead
-
-
-def _distance_to_chord(lines: Lines, vertex: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    start_x, start_y = lines.lng[a], lines.lat[a]
-    x, y = lines.lng[vertex] - start_x, lines.lat[vertex] - start_y
-    dx, dy = lines.lng[b] - start_x, lines.lat[b] - start_y
-    squared = dx * dx + dy * dy
-    share = np.clip((x * dx + y * dy) / np.where(squared > 0, squared, 1), 0, 1)
-    return np.sqrt((x - share * dx) ** 2 + (y - share * dy) ** 2)

@@ -1,12 +1,14 @@
 """Many short lists held as one flat array plus offsets, which is how Arrow stores them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_PAIRS_PER_SLICE = 2**16
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each list begins, followed by where the last one ends."""
@@ -29,6 +31,11 @@ def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
+def items_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The numbers in Arrow lists, list after list."""
+    return to_numpy(pc.list_flatten(lists))
+
+
 def to_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An Arrow struct array with the given fields."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
@@ -47,9 +54,10 @@ class Lines(NamedTuple):
     lat: np.ndarray
 
     @classmethod
-    def from_arrow(cls, lines: pa.Array) -> "Lines":
-        vertices = lines.flatten()
-        return cls(sizes_of(lines), to_numpy(vertices.field("lng")), to_numpy(vertices.field("lat")))
+    def from_arrow(cls, lines: pa.Array | pa.ChunkedArray) -> "Lines":
+        vertices = pc.list_flatten(lines)
+        lng, lat = (to_numpy(pc.struct_field(vertices, axis)) for axis in ("lng", "lat"))
+        return cls(sizes_of(lines), lng, lat)
 
     def to_arrow(self) -> pa.ListArray:
         return to_lists(self.sizes, to_structs(lng=self.lng, lat=self.lat))
@@ -79,9 +87,51 @@ class Lines(NamedTuple):
 def dense_ranks(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Number rows from 0 by their keys, equal rows alike. Also gives one row for each number."""
     order = np.lexsort(keys[::-1])
-    is_new = np.arange(len(order)) == 0
-    for key in keys:
-        is_new[1:] |= key[order[1:]] != key[order[:-1]]
+    starts = run_starts(*(key[order] for key in keys))
     ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(is_new) - 1
-    return ranks, order[is_new]
+    ranks[order] = np.repeat(np.arange(len(starts)), run_sizes(starts, len(order)))
+    return ranks, order[starts]
+
+
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """The positions at which any of the keys differs from the row before."""
+    is_new = np.arange(len(keys[0])) == 0
+    for key in keys:
+        is_new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(is_new)
+
+
+def run_sizes(starts: np.ndarray, n_rows: int) -> np.ndarray:
+    """The lengths of the runs that begin at ``starts``."""
+    return np.diff(starts, append=n_rows)
+
+
+def sort_small(values: np.ndarray) -> np.ndarray:
+    """Sort non-negative integers, in 32 bits where they fit, which is twice as fast."""
+    fits = values.max(initial=0) < 2**32
+    return np.sort(values.astype(np.uint32) if fits else values).astype(np.int64)
+
+
+def codes_of(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A small integer for each value, equal for equal values, and -1 for null."""
+    return to_numpy(pc.index_in(values, pc.unique(values), skip_nulls=True).fill_null(-1))
+
+
+def row_numbers(table: pa.Table, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``dense_ranks`` for Arrow columns of any type, in no particular order. Nulls are equal."""
+    return dense_ranks([codes_of(table[name]) for name in columns])
+
+
+def join_keys(
+    probes: np.ndarray, sorted_keys: np.ndarray, up_to: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions (probe, key) of all equal pairs, a cache-sized slice of the probes at a time.
+
+    With ``up_to``, a probe pairs with all keys from its own value up to that one.
+    """
+    first = np.searchsorted(sorted_keys, probes, side="left")
+    counts = np.searchsorted(sorted_keys, probes if up_to is None else up_to, side="right") - first
+    cuts = run_starts(offsets_of(counts)[:-1] // _PAIRS_PER_SLICE)[1:]
+    for low, high in zip([0, *cuts], [*cuts, len(probes)]):
+        probe, step = expand(counts[low:high])
+        yield probe + low, first[low:high][probe] + step

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.kernels import graphs, ragged
-from tripgrid.runtime import checkpoint, checkpoint_and_count, tasks_for
+from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side, tasks_for
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, n_links = checkpoint_and_count(links.selectExpr("a", "b"))
     n_tasks = tasks_for(links.sparkSession, n_links)
     if n_tasks == 1:
-        return _contract(links.coalesce(1))
+        return lookup_side(_contract(links.coalesce(1)), 2 * n_links)
     labels = _label_by_leader(links, n_tasks, seed=0)
     least = labels.groupBy("leader").agg(F.expr("min(node) AS component"))
     return labels.join(least, "leader", "left").selectExpr("node", "component")

@@ -1,34 +1,33 @@
-"""Exact DBSCAN (Ester et al., 1996) whose cost stays linear where points pile up.
+"""Exact DBSCAN (Ester et al., 1996) that holds up where a third of all points share one square.
 
-The cells of the grid are so small that all points in one are neighbours (Gan and Tao, 2015). A cell
-with enough points is all core and acts as one *unit*; elsewhere each place is a unit of its own.
-
-* Points of ordinary cells look up their neighbours. Few such points fit around any place, so each
-  point is looked up a bounded number of times.
-* Points of crowded cells are never paired. Two such cells are compared by a sample point and by
-  their boxes, and only where that leaves clusters in doubt are they split and compared again.
+1. Crowded cells are reduced to their outlines, by many tasks each, until every block fits a task.
+2. Each block is clustered together with a margin of its neighbours' points.
+3. Clusters that meet in those margins are joined as connected components.
+4. Every point takes the label of its place or, in a dense cell, of its cell.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.planar import Box, Point, distance
-from tripgrid.functions.sql import double, exprs
+from tripgrid.functions.planar import Point
+from tripgrid.kernels import dbscan as kernel
+from tripgrid.kernels.ragged import to_numpy
 from tripgrid.operators.components import connected_components, label_nodes
-from tripgrid.operators.grid import CELL, SLACK_DEG, Grid
-from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
+from tripgrid.operators.grid import CELL, Grid
+from tripgrid.runtime import ROWS_PER_TASK, checkpoint_and_count, limit, lookup_side
+from tripgrid.schemas import fields_of
 
 # Just above the square root of 2, so that a cell's diagonal is shorter than the radius.
 _CELLS_PER_RADIUS = 1.42
-_CROWDED_FROM = 24
-# A patch is split 4 by 4. After this many splits it is as small as a rounding error.
-_MAX_SPLITS = 20
-
-_SAMPLE_DISTANCE = distance(Point.named("a.sample."), Point.named("b.sample."))
-_BOX_DISTANCE = Box.named("a.").gap(Box.named("b."))
+# A block is 128 cells wide. Its margin holds its points' neighbours, and theirs.
+_BLOCK_BITS = 7
+_MARGIN_CELLS = 2 * kernel.REACH_CELLS
+# A cell with fewer points is nearly all outline.
+_WORTH_THINNING = 400
 
 
 def dbscan(
@@ -40,145 +39,110 @@ def dbscan(
     with the least anchor, so the result does not depend on row order. Rows that differ in the
     non-null ``by`` columns are never neighbours.
     """
-    return _Clustering(radius_deg, min_points, by).label(points)
-
-
-class _Clustering:
-    def __init__(self, radius_deg: float, min_points: int, by: Sequence[str]):
-        self._radius = double(radius_deg)
-        self._reach = radius_deg + SLACK_DEG
-        self._min_points = min_points
-        self._is_crowded = f"weight >= {max(_CROWDED_FROM, min_points)}"
-        self._by = list(by)
-        self._place = f"struct({', '.join([*by, 'lng', 'lat'])})"
-        self._per_degree = _CELLS_PER_RADIUS / radius_deg
-        self._grid = Grid(self._per_degree)
-        self._search_grid = Grid(0.5 / radius_deg)
-
-    def label(self, points: DataFrame) -> DataFrame:
-        located = checkpoint(points.selectExpr("*", *self._grid.cell_of(Point())))
-        cells, n_cells = checkpoint_and_count(self._patches(located, splits=0))
-        cell_units = lookup_side(cells.selectExpr(*self._by, *CELL, "weight", "least"), n_cells)
-        placed = located.join(cell_units, [*self._by, *CELL]).selectExpr(
-            "*", f"IF(weight >= {self._min_points}, least, {self._place}) AS unit"
-        )
-        contacts = checkpoint(self._contacts(placed))
-        clusters = self._clusters(contacts, cells, placed)
-
-        # Every unit is offered the clusters of the core units it touches, its own included.
-        offers = contacts.selectExpr(
-            "stack(2, other, IF(is_core, unit, NULL), unit, IF(other_is_dense, other, NULL))"
-            " AS (unit, node)"
-        ).union(cells.where(self._is_crowded).selectExpr("least", "least"))
-        members = (
-            label_nodes(offers.where("node IS NOT NULL"), clusters)
-            .groupBy("unit")
-            .agg(*exprs("min(component) AS anchor", "bool_or(unit = node) AS is_core"))
+    per_degree = _CELLS_PER_RADIUS / radius_deg
+    grid, cell = Grid(per_degree), [*by, *CELL]
+    located, n_points = checkpoint_and_count(points.selectExpr("*", *grid.cell_of(Point())))
+    deciding = _thin_crowds(located.select(*cell, "lng", "lat"), n_points, by, min_points)
+    local, n_labels = checkpoint_and_count(_cluster_blocks(deciding, by, radius_deg, min_points))
+
+    def node(prefix: str) -> str:
+        return f"struct({', '.join([*by, f'{prefix}lng AS lng', f'{prefix}lat AS lat'])})"
+
+    links = local.where("is_shared").selectExpr(f"{node('')} AS a", f"{node('anchor_')} AS b")
+    anchored = local.where("is_own").selectExpr("*", f"{node('anchor_')} AS node")
+    labels = (
+        label_nodes(anchored, connected_components(links))
+        .groupBy("lng", "lat", *cell, "is_core", "is_dense")
+        .agg(F.expr("min(component) AS anchor"))
+        .selectExpr("struct(*) AS label")
+    )
+    same_cell = " AND ".join(f"{name} = label.{name}" for name in cell)
+    applies = f"{same_cell} AND (label.is_dense OR lng = label.lng AND lat = label.lat)"
+
+    # No two clusters have core points in the same cell, so the anchor's cell numbers its cluster.
+    n_rows = int(180 * per_degree) + 4
+    column, row = (grid.index(axis) for axis in Point.named("label.anchor."))
+    return located.join(lookup_side(labels, n_labels), F.expr(applies), "left").selectExpr(
+        *points.columns,
+        "CASE label.is_core WHEN true THEN 'core' WHEN false THEN 'border' ELSE 'noise' END AS role",
+        "label.anchor.lng AS anchor_lng",
+        "label.anchor.lat AS anchor_lat",
+        f"({column} + {n_rows}L) * {n_rows} + {row} + {n_rows // 2} AS cluster_id",
+    )
+
+
+def _thin_crowds(points: DataFrame, n_points: int, by: Sequence[str], depth: int) -> DataFrame:
+    """Drop the points that cannot matter from the crowded cells of blocks that are too full.
+
+    The outline of a union is the outline of its parts' outlines. So a cell is dealt at random to as
+    many tasks as it needs, again and again.
+    """
+
+    def thin(share: pa.Table) -> pa.Table:
+        places = to_numpy(share["lng"]) + 1j * to_numpy(share["lat"])
+        return share.take(kernel.outline(places, depth)).drop_columns("share")
+
+    cell, per_task = [*by, *CELL], limit(points.sparkSession, ROWS_PER_TASK)
+    block = ", ".join([*by, *(f"{name} >> {_BLOCK_BITS}" for name in CELL)])
+    while n_points > per_task:
+        crowds, n_crowded = checkpoint_and_count(
+            points.groupBy(*cell)
+            .count()
+            .where(f"count >= {_WORTH_THINNING}")
+            .selectExpr("*", f"sum(count) OVER (PARTITION BY {block}) AS in_block")
+            .where(f"in_block > {per_task}"),
+            weight="count",
         )
-        return placed.join(members, "unit", "left").selectExpr(
+        if n_crowded == 0:
+            break
+        crowds = lookup_side(crowds, n_crowded // _WORTH_THINNING)
+        # Equal points cannot be dealt apart, and no more than ``depth`` of them matter.
+        places = points.join(crowds, cell).groupBy(*points.columns, "count")
+        shares = places.agg(F.expr(f"least(count(*), {depth}) AS copies")).selectExpr(
             *points.columns,
-            "CASE WHEN is_core THEN 'core' WHEN NOT is_core THEN 'border' ELSE 'noise' END AS role",
-            "anchor.lng AS anchor_lng",
-            "anchor.lat AS anchor_lat",
-            f"{self._cluster_id()} AS cluster_id",
+            f"pmod(xxhash64(lng, lat, count), ceil(count / {max(per_task, 4 * _WORTH_THINNING)})) share",
+            "explode(sequence(1, copies)) AS copy",
         )
+        outlines = shares.drop("copy").groupBy(*cell, "share").applyInArrow(thin, points.schema)
+        points, n_left = checkpoint_and_count(points.join(crowds, cell, "left_anti").union(outlines))
+        if n_points - n_left < n_crowded / 4:
+            break
+        n_points = n_left
+    return points
 
-    def _patches(self, located: DataFrame, splits: int) -> DataFrame:
-        """Weight, least place, box and most central point of the cells, each split so many times."""
-        x, y = (f"({axis} * {double(self._per_degree)} * {double(4**splits)})" for axis in Point())
-        off_centre = f"abs({x} - floor({x}) - 0.5D) + abs({y} - floor({y}) - 0.5D)"
-        summary = exprs(
-            "count(*) AS weight",
-            f"min({self._place}) AS least",
-            f"min_by(struct(lng, lat), {off_centre}) AS sample",
-            *Point().box.union().columns(),
-        )
-        keys = exprs(*CELL, *self._by, f"floor({x}) AS patch_x", f"floor({y}) AS patch_y")
-        return located.groupBy(*keys).agg(*summary)
-
-    def _contacts(self, placed: DataFrame) -> DataFrame:
-        """For each unit outside the crowded cells, the units it touches and whether it is core."""
-        askers = placed.where(f"NOT {self._is_crowded}").select(*self._by, "lng", "lat", "unit")
-        others = placed.selectExpr(
-            *self._by,
-            *self._search_grid.cell_of(Point()),
-            "lng AS other_lng",
-            "lat AS other_lat",
-            "unit AS other",
-            f"weight >= {self._min_points} AS other_is_dense",
-        )
-        return (
-            self._search_grid.cover_boxes(askers.distinct(), Point().box.grown(self._reach))
-            .hint("shuffle_hash")
-            .join(others, [*CELL, *self._by])
-            .where(f"{distance(Point(), Point.named('other_'))} <= {self._radius}")
-            .groupBy("unit", "other", "other_is_dense")
-            .count()
-            .selectExpr("*", f"sum(count) OVER (PARTITION BY unit) >= {self._min_points} AS is_core")
-        )
 
-    def _clusters(self, contacts: DataFrame, cells: DataFrame, placed: DataFrame) -> DataFrame:
-        """The connected components of the core units."""
-        # Two lone places are linked if both are core, that is, if each of them names the other.
-        links = (
-            contacts.where("is_core AND unit != other")
-            .groupBy(*exprs("least(unit, other) AS a", "greatest(unit, other) AS b"))
-            .agg(F.expr("count(*) = 2 OR bool_or(other_is_dense) AS is_linked"))
-            .where("is_linked")
-            .selectExpr("a", "b")
-        )
-        crowds = self._neighbouring_crowds(cells)
-        links = links.union(crowds.where("is_linked").selectExpr("a_unit", "b_unit"))
-        clusters = checkpoint(connected_components(links))
-
-        doubts = crowds.where("NOT is_linked")
-        for side in "ab":
-            doubts = label_nodes(doubts.withColumn("node", F.expr(f"{side}_unit")), clusters)
-            doubts = doubts.drop("node", f"{side}_unit").withColumnRenamed("component", f"{side}_unit")
-        doubts, n_doubts = checkpoint_and_count(doubts.where("a_unit != b_unit"))
-        if n_doubts == 0:
-            return clusters
-        return connected_components(self._settle(doubts, placed).union(clusters))
-
-    def _neighbouring_crowds(self, cells: DataFrame) -> DataFrame:
-        """Pairs of crowded cells whose boxes are within the radius. A cell has at most 24 partners."""
-        crowded = cells.where(self._is_crowded)
-        a = crowded.selectExpr(*self._by, "least AS a_unit", "struct(*) AS a")
-        b = crowded.selectExpr(*self._by, *CELL, "least AS b_unit", "struct(*) AS b")
-        around = self._grid.cover_boxes(a, Box.named("a.").grown(self._reach))
-        return self._compare(around.join(b, [*self._by, *CELL]).where("a_unit < b_unit"))
-
-    def _compare(self, pairs: DataFrame) -> DataFrame:
-        """Drop pairs of patches that are surely apart, and mark those that are surely linked."""
-        return pairs.where(f"{_BOX_DISTANCE} <= {self._radius}").selectExpr(
-            *self._by, "a_unit", "b_unit", "a", "b", f"{_SAMPLE_DISTANCE} <= {self._radius} is_linked"
+def _cluster_blocks(
+    points: DataFrame, by: Sequence[str], radius_deg: float, min_points: int
+) -> DataFrame:
+    """Each block's labels: those of its own points, and those it shares with a neighbour."""
+    width = 2**_BLOCK_BITS
+
+    def cluster(block: pa.Table) -> pa.Table:
+        block = block.sort_by([(name, "ascending") for name in (*CELL, "lng", "lat")])
+        cell_x, cell_y, lng, lat = (to_numpy(block[name]) for name in (*CELL, "lng", "lat"))
+        keys = kernel.cell_keys(cell_x, cell_y)
+        labels = kernel.cluster(lng + 1j * lat, keys, radius_deg, min_points)
+
+        corner = [[block[name][0].as_py() * width] for name in ("block_x", "block_y")]
+        inside = np.array([cell_x, cell_y])[:, labels.point] - corner
+        depth = np.minimum(inside, width - 1 - inside).min(axis=0)
+        near_border = (depth >= -kernel.REACH_CELLS) & (depth < kernel.REACH_CELLS)
+        return pa.table(
+            {
+                **{name: block[name].take(labels.point) for name in (*by, *CELL, "lng", "lat")},
+                "anchor_lng": labels.anchor.real,
+                "anchor_lat": labels.anchor.imag,
+                "is_core": labels.is_core,
+                "is_dense": labels.is_dense,
+                "is_own": depth >= 0,
+                "is_shared": labels.leads_cell & near_border,
+            }
         )
 
-    def _settle(self, doubts: DataFrame, placed: DataFrame) -> DataFrame:
-        """Split doubtful pairs of patches until each is linked or apart, and return the links."""
-        in_doubt = doubts.selectExpr("inline(array(a, b))").selectExpr(*self._by, *CELL)
-        points = checkpoint(placed.join(in_doubt, [*self._by, *CELL], "left_semi"))
-        parent, units = [*self._by, "parent_x", "parent_y"], ["a_unit", "b_unit"]
-        links = []
-        for splits in range(1, _MAX_SPLITS + 1):
-            patches = self._patches(points, splits).selectExpr(
-                *self._by, "patch_x >> 2 AS parent_x", "patch_y >> 2 AS parent_y", "struct(*) AS part"
-            )
-            for side in "ab":
-                doubts = doubts.selectExpr(
-                    f"* EXCEPT ({side})", f"{side}.patch_x AS parent_x", f"{side}.patch_y AS parent_y"
-                )
-                doubts = doubts.join(patches.withColumnRenamed("part", side), parent)
-                doubts = doubts.drop("parent_x", "parent_y")
-            pairs, n_open = checkpoint_and_count(self._compare(doubts), "NOT is_linked")
-            links.append(pairs.where("is_linked").selectExpr(*units).distinct())
-            doubts = pairs.join(links[-1], units, "left_anti")
-            if n_open == 0 or doubts.isEmpty():
-                break
-        return reduce(DataFrame.union, links).toDF("a", "b")
-
-    def _cluster_id(self) -> str:
-        """The number of the anchor's cell. No two clusters have core points in the same cell."""
-        n_rows = int(180 * self._per_degree) + 4
-        column, row = (self._grid.index(axis) for axis in Point.named("anchor."))
-        return f"({column} + {n_rows}L) * {n_rows} + {row} + {n_rows // 2}"
+    blocks = points
+    for axis in "xy":
+        first, last = (f"(cell_{axis} {sign} {_MARGIN_CELLS}) >> {_BLOCK_BITS}" for sign in "-+")
+        blocks = blocks.selectExpr("*", f"explode(sequence({first}, {last})) AS block_{axis}")
+    flags = ", ".join(f"is_{name} boolean" for name in ("core", "dense", "own", "shared"))
+    schema = f"{fields_of(points, points.columns)}, anchor_lng double, anchor_lat double, {flags}"
+    return blocks.groupBy(*by, "block_x", "block_y").applyInArrow(cluster, schema)

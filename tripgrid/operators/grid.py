@@ -1,8 +1,10 @@
 """Spatial joins as equi-joins on grid cells (Patel and DeWitt, 1996)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tripgrid.functions.planar import Box, Edge, Point
+from tripgrid.functions.planar import Box, Edge, Point, edges_of
 from tripgrid.functions.sql import double
 
 CELL = ["cell_x", "cell_y"]
@@ -67,3 +69,12 @@ class Grid:
 
     def _each(self, low: str, high: str) -> str:
         return f"explode(sequence({self.index(low)}, {self.index(high)}))"
+
+
+STREET_GRID = Grid(per_degree=2000)
+
+
+def edge_cells(lines: DataFrame, carried: Sequence[str], radius_deg: float) -> DataFrame:
+    """Every edge of every ``geom``, once for each cell of ``STREET_GRID`` within the radius."""
+    edges = lines.selectExpr(*carried, f"inline({edges_of('geom')})")
+    return STREET_GRID.cover_edges(edges, Edge(), radius_deg)

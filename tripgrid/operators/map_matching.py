@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tripgrid.functions.planar import Point
+from tripgrid.functions.planar import Edge, Point
 from tripgrid.functions.sql import hashed_first
 from tripgrid.kernels import ragged, viterbi
-from tripgrid.operators.grid import CELL
-from tripgrid.operators.matching import LINE_EDGE, STREET_GRID, edge_cells
+from tripgrid.operators.grid import CELL, STREET_GRID, edge_cells
 from tripgrid.operators.network import distinct_ways
 from tripgrid.runtime import checkpoint, measured_side
-from tripgrid.schemas import TRIP
+from tripgrid.schemas import EDGE_ENDS, TRIP
 
 # How far from a road a fix may lie, and how far around the fixes roads are fetched.
 SEARCH_RADIUS_M = 20
@@ -58,10 +57,10 @@ def match_routes(routes: DataFrame, roads: DataFrame) -> DataFrame:
     tracks = checkpoint(routes.selectExpr(f"struct({', '.join(TRIP)}) AS trip", "geom"))
     fixes = tracks.selectExpr("trip", "inline(geom)")
     visited = fixes.selectExpr("trip", *STREET_GRID.cell_of(Point())).distinct()
-    edge = f"struct(way_id, {', '.join((*LINE_EDGE.start, *LINE_EDGE.end))}) AS edge"
+    edge = f"struct(way_id, {', '.join(EDGE_ENDS)}) AS edge"
     edges = edge_cells(distinct_ways(roads), ["way_id"], CORRIDOR_DEG)
     corridors = (
-        visited.join(measured_side(edges.where(f"{LINE_EDGE.length} > 0").selectExpr(*CELL, edge)), CELL)
+        visited.join(measured_side(edges.where(f"{Edge().length} > 0").selectExpr(*CELL, edge)), CELL)
         .groupBy(*hashed_first("trip"))
         .agg(F.expr("sort_array(collect_set(edge)) AS edges"))
     )

@@ -1,159 +1,143 @@
-"""Distance joins between track segments or points and the lines of the street map.
+"""Distance joins between the segments of track legs and the lines of the street map.
 
-The map is the lookup side: it is broadcast while its measured size allows, so the tracks do not
-move, and is joined by shuffle beyond that. Work per segment is bounded by how densely roads lie,
-however many trips share a street. The lines are read twice, so pass a stored table or a checkpoint.
+Legs come from ``tracks.split_legs``; lines have a ``geom`` and bounds. See ``districts`` for how
+the two are brought together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from tripgrid.functions.planar import Box, Edge, Point, edges_of, line_ends
-from tripgrid.functions.sql import double, exprs, hashed_first
-from tripgrid.operators.grid import CELL, SLACK_DEG, Grid
-from tripgrid.runtime import checkpoint, compute_once, measured_side
-from tripgrid.schemas import PIECE, TRIP
+from tripgrid.kernels import proximity, ragged
+from tripgrid.kernels.proximity import Segments
+from tripgrid.kernels.ragged import Lines
+from tripgrid.operators import districts
+from tripgrid.runtime import checkpoint
+from tripgrid.schemas import EDGE_ENDS, PIECE, TRIP, fields_of
 
 # A segment counts for every road piece within this many plain degrees.
 MATCH_RADIUS_DEG = 0.0002
 # Distances that differ by no more than this are the same distance.
 TIE_DEG = 1e-12
 
-STREET_GRID = Grid(per_degree=2000)
-LINE_EDGE = Edge("line_")
+_EDGE_FIELDS = ", ".join(f"{name} double" for name in EDGE_ENDS)
 
-_TRACK = Edge("track_")
 
-
-def match_segments(
-    segments: DataFrame,
-    pieces: DataFrame,
+def passes(
+    legs: DataFrame,
+    lines: DataFrame,
     carried: Sequence[str] = PIECE,
     radius_deg: float = MATCH_RADIUS_DEG,
+    grouping: Callable[..., PandasCogroupedOps] = districts.around_lines,
 ) -> DataFrame:
-    """Each segment once for every piece within the radius, with the piece's ``carried`` columns.
+    """Which trips come within the radius of which lines: n_segments, first_sid, last_sid, length.
 
-    A piece is nearly straight. The distance to its chord, give or take how far it bends away from
-    that chord, settles almost every pair in generated code; the rest are tested edge by edge.
+    Lines that agree in the ``carried`` columns count as one. If those are a key, there is one row
+    per line and trip; otherwise, and with ``around_legs``, a pair may have a row in several groups.
     """
-    radius, reach = double(radius_deg), Box.named("reach_")
-    chords = STREET_GRID.cover_boxes(_as_chords(pieces, carried, radius_deg), reach)
-    candidates = (
-        _track_cells(segments)
-        .join(measured_side(chords, weight="1 + coalesce(array_size(bent_line), 0) div 8"), CELL)
-        .where(STREET_GRID.overlap_here(Box.named("track_"), reach))
-    )
-    framed = ", ".join(Edge("edge.").framed())
-    any_edge = f"""exists(transform({edges_of('bent_line')}, edge -> struct({framed})),
-        edge -> {Edge('edge.').distance_to_edge(_TRACK)} <= {radius})"""
-    return (
-        compute_once(candidates, to_chord=F.expr(LINE_EDGE.distance_to_edge(_TRACK)))
-        .where(f"IF(abs(to_chord - {radius}) < bend, {any_edge}, to_chord <= {radius})")
-        .selectExpr(*carried, *segments.columns)
-    )
-
-
-def touch_lines(
-    segments: DataFrame, lines: DataFrame, carried: Sequence[str], radius_deg: float
-) -> DataFrame:
-    """Like ``match_segments`` for lines of any length and shape, at the price of a ``distinct``."""
-    edges = measured_side(edge_cells(lines, carried, radius_deg))
-    touching = _track_cells(segments).join(edges, CELL).where(_edges_within(radius_deg))
-    return touching.selectExpr(*carried, *segments.columns).distinct()
 
-
-def unmatched_segments(
-    segments: DataFrame, lines: DataFrame, radius_deg: float = MATCH_RADIUS_DEG
-) -> DataFrame:
-    """The segments with no line within the radius: those that find none in any of their cells."""
-    edges = edge_cells(lines, (), radius_deg).withColumnsRenamed({c: f"line_{c}" for c in CELL})
-    near = f"cell_x = line_cell_x AND cell_y = line_cell_y AND {_edges_within(radius_deg)}"
-    lonely = _track_cells(segments).join(measured_side(edges), F.expr(near), "left_anti")
-    n_cells = STREET_GRID.count_cells(Box.named("track_"))
-    return (
-        lonely.groupBy(*segments.columns)
-        .agg(F.expr(f"count(*) = max({n_cells}) AS everywhere"))
-        .where("everywhere")
-        .drop("everywhere")
-    )
-
-
-def nearest_line(
-    points: DataFrame,
-    point: Point,
-    lines: DataFrame,
-    carried: Sequence[str],
-    radius_deg: float = MATCH_RADIUS_DEG,
-) -> DataFrame:
-    """Add to each of the distinct ``points`` the ``carried`` columns of its nearest line.
-
-    They are null if no line is within the radius. Of lines equally near, the one that sorts first
-    by those columns wins.
-    """
-    edges = edge_cells(lines, carried, radius_deg)
-    distance = f"sqrt({LINE_EDGE.squared_distance(point)})"
-    near = " AND ".join(
-        [f"{cell} = {STREET_GRID.index(axis)}" for cell, axis in zip(CELL, point)]
-        + [f"{distance} <= {double(radius_deg)}"]
-    )
-    keyed = points.select(*hashed_first(*points.columns))
-    candidates = keyed.join(measured_side(edges), F.expr(near), "left").selectExpr(
-        *keyed.columns, f"struct({', '.join(carried)}) AS line", f"{distance} AS distance"
-    )
-    least = f"min(distance) OVER (PARTITION BY {', '.join(keyed.columns)}) AS least"
-    return (
-        candidates.selectExpr("*", least)
-        .where(f"least IS NULL OR distance <= least + {double(TIE_DEG)}")
-        .groupBy(*keyed.columns)
-        .agg(F.expr("min(line) AS line"))
-        .selectExpr(*points.columns, "line.*")
-    )
-
-
-def nearest_pieces(segments: DataFrame, pieces: DataFrame, *carried: str) -> DataFrame:
-    """Assign each segment to the one piece nearest to its midpoint, so parallel roads stay apart."""
-    midpoint = Point("((lng1 + lng2) * 0.5D)", "((lat1 + lat2) * 0.5D)")
-    return nearest_line(segments, midpoint, pieces, (*PIECE, *carried))
-
-
-def trips_by_piece(matches: DataFrame, pieces: DataFrame) -> DataFrame:
+    def match(some_legs: pa.Table, some_lines: pa.Table) -> pa.Table:
+        some_legs = some_legs.sort_by([(name, "ascending") for name in (*TRIP, "first_sid")])
+        segments = Segments.of(some_legs)
+        line, segment = proximity.within(segments.edges, some_lines, carried, radius_deg)
+        trip = ragged.row_numbers(some_legs, TRIP)[0][segments.leg]
+        starts = ragged.run_starts(line, trip[segment])
+        sizes = ragged.run_sizes(starts, len(segment))
+        first, last = segment[starts], segment[starts + sizes - 1]
+        metres = ragged.items_of(some_legs["lengths"])[segment]
+        return pa.table(
+            {
+                **{name: some_lines[name].take(line[starts]) for name in carried},
+                **{name: some_legs[name].take(segments.leg[first]) for name in TRIP},
+                "n_segments": sizes.astype(np.int32),
+                "first_sid": segments.sid[first],
+                "last_sid": segments.sid[last],
+                "length": np.add.reduceat(metres, starts),
+            }
+        )
+
+    counts = "n_segments int, first_sid int, last_sid int, length double"
+    groups = grouping(legs.drop("speeds"), lines, carried, radius_deg)
+    return groups.applyInArrow(match, f"{fields_of(lines, carried)}, {fields_of(legs, TRIP)}, {counts}")
+
+
+def trips_by_piece(legs: DataFrame, pieces: DataFrame) -> DataFrame:
     """One row per piece and trip along it; a piece without trips gets one row with no segments."""
-    summary = ("CAST(count(*) AS INT) AS n_segments", "min(sid) AS first_sid", "max(sid) AS last_sid")
-    passes = checkpoint(matches.groupBy(*PIECE, *TRIP).agg(*exprs(*summary)))
+    used = checkpoint(passes(legs, pieces).drop("length"))
     # An outer join would send all passes of a busy piece to one task; a union moves none of them.
-    unused = pieces.select(*PIECE).join(passes.select(*PIECE).distinct(), list(PIECE), "left_anti")
-    return passes.unionByName(unused.selectExpr("*", "0 AS n_segments"), allowMissingColumns=True)
+    unused = pieces.select(*PIECE).join(used.select(*PIECE).distinct(), list(PIECE), "left_anti")
+    return used.unionByName(unused.selectExpr("*", "0 AS n_segments"), allowMissingColumns=True)
 
 
-def edge_cells(lines: DataFrame, carried: Sequence[str], radius_deg: float) -> DataFrame:
-    """Every edge of every ``geom``, as ``LINE_EDGE``, once per street cell within the radius."""
-    edges = lines.selectExpr(*carried, f"inline({edges_of('geom')})")
-    framed = edges.selectExpr(*carried, *Edge().framed(LINE_EDGE.prefix))
-    return STREET_GRID.cover_edges(framed, LINE_EDGE, radius_deg)
+def speeds_along(
+    legs: DataFrame, lines: DataFrame, kind: Sequence[str], radius_deg: float = MATCH_RADIUS_DEG
+) -> DataFrame:
+    """Partial counts ``n`` of the segments with each ``speed_kmh`` near lines of each ``kind``.
 
+    A segment counts once for a kind, however many of its lines it is near.
+    """
 
-def _track_cells(segments: DataFrame) -> DataFrame:
-    framed = segments.selectExpr("*", *Edge().framed(_TRACK.prefix))
-    bounded = framed.selectExpr("*", *_TRACK.box.columns("track_"))
-    return STREET_GRID.cover_boxes(bounded, Box.named("track_"))
+    def count(some_legs: pa.Table, some_lines: pa.Table) -> pa.Table:
+        line, segment = proximity.within(Segments.of(some_legs).edges, some_lines, kind, radius_deg)
+        speeds = pa.array(ragged.items_of(some_legs["speeds"])[segment], from_pandas=True)
+        pairs = pa.table({"line": line, "speed_kmh": speeds}).drop_null()
+        bins = pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")])
+        named = {name: some_lines[name].take(bins["line"]) for name in kind}
+        return pa.table({**named, "speed_kmh": bins["speed_kmh"], "n": bins["count_all"]})
 
+    groups = districts.around_legs(legs, lines, kind, radius_deg)
+    return groups.applyInArrow(count, f"{fields_of(lines, kind)}, speed_kmh double, n bigint")
 
-def _edges_within(radius_deg: float) -> str:
-    boxes_meet = LINE_EDGE.box.grown(radius_deg + SLACK_DEG).overlaps(Box.named("track_"))
-    return f"{boxes_meet} AND {LINE_EDGE.distance_to_edge(_TRACK)} <= {double(radius_deg)}"
 
+def unmatched_segments(
+    legs: DataFrame, lines: DataFrame, radius_deg: float = MATCH_RADIUS_DEG
+) -> DataFrame:
+    """The segments with no line within the radius: trip_id, their ends and segment_length."""
+
+    def find(some_legs: pa.Table, some_lines: pa.Table) -> pa.Table:
+        segments = Segments.of(some_legs)
+        is_lonely = np.ones(len(segments.leg), bool)
+        is_lonely[proximity.within(segments.edges, some_lines, PIECE, radius_deg)[1]] = False
+        return pa.table(
+            {
+                "trip_id": some_legs["trip_id"].take(segments.leg[is_lonely]),
+                **dict(zip(EDGE_ENDS, segments.edges[:, is_lonely])),
+                "segment_length": ragged.items_of(some_legs["lengths"])[is_lonely],
+            }
+        )
+
+    groups = districts.around_legs(legs.drop("speeds"), lines, PIECE, radius_deg)
+    return groups.applyInArrow(find, f"trip_id string, {_EDGE_FIELDS}, segment_length double")
+
+
+def nearest_pieces(
+    legs: DataFrame, pieces: DataFrame, *carried: str, radius_deg: float = MATCH_RADIUS_DEG
+) -> DataFrame:
+    """Every segment with the one piece nearest to its midpoint, so that parallel roads stay apart.
 
-def _as_chords(pieces: DataFrame, carried: Sequence[str], radius_deg: float) -> DataFrame:
-    """Each piece as the edge from its first to its last vertex, and how far it ``bend``s from it."""
-    ends = pieces.selectExpr(
-        *carried,
-        "IF(size(geom) > 2, geom, NULL) AS bent_line",
-        *Box.named().grown(radius_deg + SLACK_DEG).columns("reach_"),
-        *line_ends("geom"),
-    )
-    away = LINE_EDGE.squared_distance(Point.named("vertex."))
-    bend = f"sqrt(array_max(transform(bent_line, vertex -> {away}))) + {double(SLACK_DEG)}"
-    framed = ends.selectExpr("*", *Edge().framed(LINE_EDGE.prefix))
-    return framed.selectExpr("* EXCEPT (lng1, lat1, lng2, lat2)", f"coalesce({bend}, 0D) AS bend")
+    The piece's key and ``carried`` columns are null if none is within the radius. Of pieces that
+    are equally near, the least wins.
+    """
+    shown = (*PIECE, *carried)
+
+    def assign(some_legs: pa.Table, some_pieces: pa.Table) -> pa.Table:
+        segments = Segments.of(some_legs)
+        some_pieces = some_pieces.sort_by([(name, "ascending") for name in PIECE])
+        midpoints = (segments.edges[:2] + segments.edges[2:]) / 2
+        geoms = Lines.from_arrow(some_pieces["geom"])
+        winner = proximity.nearest(*midpoints, geoms, radius_deg, TIE_DEG)
+        return pa.table(
+            {
+                **{name: some_legs[name].take(segments.leg) for name in TRIP},
+                "sid": segments.sid,
+                **dict(zip(EDGE_ENDS, segments.edges)),
+                **{name: some_pieces[name].take(pa.array(winner, mask=winner < 0)) for name in shown},
+            }
+        )
+
+    schema = f"{fields_of(legs, TRIP)}, sid int, {_EDGE_FIELDS}, {fields_of(pieces, shown)}"
+    groups = districts.around_legs(legs.drop("speeds"), pieces, shown, radius_deg)
+    return groups.applyInArrow(assign, schema)

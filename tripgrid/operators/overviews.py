@@ -1,15 +1,18 @@
 """Road usage for wide views: touching pieces with the same count or bucket, dissolved."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.geodesy import length_m
-from tripgrid.functions.planar import Box, Edge, edges_of
+from tripgrid.functions.planar import Box
 from tripgrid.functions.scales import usage_bucket
-from tripgrid.functions.sql import double, exprs
+from tripgrid.functions.sql import exprs
+from tripgrid.kernels import proximity, ragged
 from tripgrid.operators.components import connected_components, label_nodes
 from tripgrid.operators.grid import CELL, SLACK_DEG, Grid
-from tripgrid.schemas import BOUNDS, PIECE
+from tripgrid.runtime import checkpoint
+from tripgrid.schemas import BOUNDS, PIECE, fields_of
 
 # Lines this close, in degrees, touch.
 TOUCH_DEG = 1e-12
@@ -22,48 +25,46 @@ LEVEL_FOR_ZOOM = "CASE {} END".format(
     " ".join(f"WHEN z >= {zoom} THEN '{level}'" for level, zoom in LEVEL_MIN_ZOOMS.items())
 )
 
-_GRID = Grid(per_degree=2500)
-
-
-def touching_pieces(road_stats: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of pieces in the same usage bucket whose lines touch or cross."""
-    edges = road_stats.selectExpr(
-        f"{usage_bucket('trip_count')} AS bucket",
-        f"struct({', '.join(PIECE)}, trip_count) AS piece",
-        f"inline({edges_of('geom')})",
-    )
-    cells = _GRID.cover_boxes(edges, Edge().box.grown(SLACK_DEG))
-    a, b = Edge("a_"), Edge("b_")
-    left = cells.selectExpr("bucket", *CELL, "piece AS a", *Edge().framed(a.prefix))
-    right = cells.selectExpr("bucket", *CELL, "piece AS b", *Edge().framed(b.prefix))
-    boxes_meet = _GRID.overlap_here(a.box.grown(SLACK_DEG), b.box.grown(SLACK_DEG))
-    return (
-        left.join(right.hint("shuffle_hash"), [*CELL, "bucket"])
-        .where(f"{boxes_meet} AND a < b AND {a.distance_to_edge(b)} <= {double(TOUCH_DEG)}")
-        .selectExpr("a", "b")
-    )
+_GRID = Grid(per_degree=50)
 
 
 def group_pieces(road_stats: DataFrame) -> DataFrame:
     """Two rows per piece, one for each ``basis``, naming the connected group it belongs to.
 
     With basis ``count`` touching pieces join if their trip counts are equal, and with ``bucket`` if
-    their usage buckets are. The input is read several times, so pass a table or a checkpoint.
+    their usage buckets are. Groups are found district by district, and the pieces that lie in
+    several districts then tie them together.
     """
 
-    def node(piece: str) -> str:
-        return f"struct(by_count, {piece}way_id, {piece}segment_id)"
+    def group(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by([(name, "ascending") for name in PIECE])
+        geoms, level = ragged.Lines.from_arrow(pieces["geom"]), ragged.to_numpy(pieces["level_value"])
+        least = proximity.connected(geoms, level, TOUCH_DEG)
+        for name in PIECE:
+            pieces = pieces.append_column(f"local_{name}", pieces[name].take(least))
+        return pieces
 
-    bases = "explode(IF(a.trip_count = b.trip_count, array(false, true), array(false))) AS by_count"
-    links = touching_pieces(road_stats).selectExpr("*", bases)
-    components = connected_components(links.selectExpr(f"{node('a.')} AS a", f"{node('b.')} AS b"))
-    members = road_stats.selectExpr("*", "explode(array(false, true)) AS by_count")
-    return label_nodes(members.selectExpr("*", f"{node('')} AS node"), components).selectExpr(
+    def node(prefix: str) -> str:
+        return f"struct(by_count, {', '.join(f'{prefix}{name} AS {name}' for name in PIECE)})"
+
+    box = Box.named().grown(SLACK_DEG)
+    members = _GRID.cover_boxes(road_stats, box).selectExpr(
+        *CELL,
+        *PIECE,
+        "geom",
+        f"stack(2, true, trip_count, false, BIGINT({usage_bucket('trip_count')})) AS (by_count, level_value)",
+        f"{_GRID.count_cells(box)} > 1 AS is_shared",
+        f"{_GRID.overlap_here(box, box)} AS is_at_home",
+    )
+    schema = f"{fields_of(members, members.columns)}, local_way_id bigint, local_segment_id int"
+    local = checkpoint(members.groupBy(*CELL, "by_count").applyInArrow(group, schema))
+    links = local.where("is_shared").selectExpr(f"{node('')} AS a", f"{node('local_')} AS b")
+    at_home = local.where("is_at_home").selectExpr("*", f"{node('local_')} AS node")
+    return label_nodes(at_home, connected_components(links)).selectExpr(
         "IF(by_count, 'count', 'bucket') AS basis",
         *PIECE,
-        f"IF(by_count, trip_count, {usage_bucket('trip_count')}) AS level_value",
-        "component.way_id AS group_way_id",
-        "component.segment_id AS group_segment_id",
+        "level_value",
+        *(f"component.{name} AS group_{name}" for name in PIECE),
         "geom",
     )
 

@@ -5,23 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.planar import Point
+from tripgrid.functions.planar import Edge, Point
 from tripgrid.functions.scales import hours_around
 from tripgrid.functions.sql import double, exprs, hashed_first
-from tripgrid.operators.grid import CELL
+from tripgrid.operators.grid import CELL, STREET_GRID, edge_cells
 from tripgrid.operators.hotspots import HOTSPOT
-from tripgrid.operators.matching import (
-    LINE_EDGE,
-    MATCH_RADIUS_DEG,
-    STREET_GRID,
-    TIE_DEG,
-    edge_cells,
-    nearest_line,
-)
-from tripgrid.runtime import checkpoint, measured_side
+from tripgrid.operators.matching import MATCH_RADIUS_DEG, TIE_DEG
+from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
 from tripgrid.schemas import PIECE, TRIP
 
 _PLACE = ["lng", "lat"]
+_TIES_FOR_NEAREST = f"distance <= least + {double(TIE_DEG)}"
 
 
 def roads_at(probes: DataFrame, road_stats: DataFrame) -> DataFrame:
@@ -40,40 +34,31 @@ def hotspots_at(probes: DataFrame, hotspots: DataFrame) -> DataFrame:
     return _nearest_at(probes, centres, details)
 
 
-def routes_at(
-    probes: DataFrame, simplified: DataFrame, radius_deg: float = MATCH_RADIUS_DEG
-) -> DataFrame:
+def routes_at(probes: DataFrame, simplified: DataFrame) -> DataFrame:
     """Add ``n_candidates``, the trips that pass by under the time filter, and the nearest of them.
 
     A third of all trips may pass one place, so its candidates are only ever aggregated, never
     sorted or gathered. Trips that draw the same lines in the same hour are measured once.
     """
     click = [*_PLACE, "slider_hour"]
-    asked = _places(probes, click).selectExpr(
-        "*", *STREET_GRID.cell_of(Point()), f"explode({hours_around('slider_hour')}) AS hour"
-    )
+    asked = _places(probes, click).selectExpr("*", f"explode({hours_around('slider_hour')}) AS hour")
     shapes = simplified.selectExpr("*", "parts.geom AS lines").groupBy(*hashed_first("hour", "lines"))
     lines = shapes.agg(*exprs("count(*) AS copies", f"min(struct({', '.join(TRIP)})) AS trip"))
-    edges = edge_cells(
-        lines.selectExpr("*", "explode(lines) AS geom"), ("hour", "copies", "trip"), radius_deg
-    )
+    parts = lines.selectExpr("hour", "copies", "trip", "explode(lines) AS geom")
     candidates = checkpoint(
-        edges.join(measured_side(asked), [*CELL, "hour"])
-        .selectExpr("*", f"sqrt({LINE_EDGE.squared_distance(Point())}) AS distance")
-        .where(f"distance <= {double(radius_deg)}")
+        _edges_near(asked, parts, on=["hour"])
         .groupBy(*click, "trip", "copies")
         .agg(F.expr("min(distance) AS distance"))
     )
     totals = candidates.groupBy(*click).agg(*exprs("sum(copies) AS n", "min(distance) AS least"))
     answers = (
         candidates.join(totals, click)
-        .where(f"distance <= least + {double(TIE_DEG)}")
-        .groupBy(F.expr(f"struct({', '.join(click)}, n) AS answer"))
+        .where(_TIES_FOR_NEAREST)
+        .groupBy(*click, "n")
         .agg(F.expr("min(trip) AS trip"))
-        .selectExpr("answer.*", "trip.*")
     )
     return probes.join(answers, click, "left").selectExpr(
-        *probes.columns, "coalesce(n, 0) AS n_candidates", *TRIP
+        *probes.columns, "coalesce(n, 0) AS n_candidates", "trip.*"
     )
 
 
@@ -81,6 +66,24 @@ def _places(probes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return probes.where(Point().is_on_globe()).select(*columns).distinct()
 
 
+def _edges_near(places: DataFrame, lines: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Each place with every edge of a ``geom`` within the radius, and their ``distance``."""
+    located = checkpoint_and_count(places.selectExpr("*", *STREET_GRID.cell_of(Point())))
+    return (
+        edge_cells(lines, lines.drop("geom").columns, MATCH_RADIUS_DEG)
+        .join(lookup_side(*located), [*CELL, *on])
+        .selectExpr("*", f"{Edge().distance_to_point(Point())} AS distance")
+        .where(f"distance <= {double(MATCH_RADIUS_DEG)}")
+    )
+
+
 def _nearest_at(probes: DataFrame, lines: DataFrame, details: Sequence[str]) -> DataFrame:
-    answers = nearest_line(_places(probes, _PLACE), Point(), checkpoint(lines), details)
-    return probes.join(answers, _PLACE, "left").select(*probes.columns, *details)
+    """Add the ``details`` of the nearest line; of lines equally near, those that sort first."""
+    answers = (
+        _edges_near(_places(probes, _PLACE), lines)
+        .selectExpr("*", "min(distance) OVER (PARTITION BY lng, lat) AS least")
+        .where(_TIES_FOR_NEAREST)
+        .groupBy(*_PLACE)
+        .agg(F.expr(f"min(struct({', '.join(details)})) AS nearest"))
+    )
+    return probes.join(answers, _PLACE, "left").select(*probes.columns, "nearest.*")

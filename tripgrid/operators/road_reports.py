@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.geodesy import length_m
-from tripgrid.functions.planar import Edge
+from tripgrid.functions.planar import Box, Edge
 from tripgrid.functions.scales import usage_bucket
 from tripgrid.functions.sql import double, exprs, sum_of_tenths
 from tripgrid.functions.times import START_DATE, week_start
-from tripgrid.operators import matching, ways
-from tripgrid.operators.road_stats import usage_and_speed
+from tripgrid.operators import districts, matching, road_stats, ways
 from tripgrid.runtime import checkpoint
-from tripgrid.schemas import EDGE_ENDS, LINE, PIECE, TRIP
+from tripgrid.schemas import LINE, PIECE
 
 SPEED_SHARES = {"p15_kmh": 0.15, "p50_kmh": 0.5, "p85_kmh": 0.85}
 # A trip touches an excluded way if it comes within this many plain degrees.
@@ -22,15 +21,22 @@ _NO_DIRECTION = 1e-16
 _TRIP_COUNT = "count(DISTINCT trip_id) AS trip_count"
 
 
-def stats_by_hour(matches: DataFrame) -> DataFrame:
+def stats_by_hour(legs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Trips and median speed per piece and hour of the day in which the trips started."""
-    return usage_and_speed(matches.selectExpr("*", "hour(started_at) AS hour"), (*PIECE, "hour"))
+    timed = legs.selectExpr("*", "hour(started_at) AS hour")
+    return road_stats.usage_and_speed(road_stats.tally(timed, pieces, by=["hour"]))
 
 
-def trips_per_day(matches: DataFrame, pieces: DataFrame, clean: DataFrame) -> DataFrame:
+def speed_quantiles(legs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Slow, typical and fast speed per piece, from a histogram that does not grow with traffic."""
+    summary = road_stats.summarise(road_stats.tally(legs, pieces), SPEED_SHARES)
+    return summary.where("n_speeds > 0").drop("trip_count")
+
+
+def trips_per_day(passes: DataFrame, pieces: DataFrame, clean: DataFrame) -> DataFrame:
     """Each piece's trips per day on which anyone rode, and its busiest day."""
     daily = (
-        matches.where("started_at IS NOT NULL AND trip_id IS NOT NULL")
+        passes.where("started_at IS NOT NULL AND trip_id IS NOT NULL")
         .groupBy(*exprs(*PIECE, f"{START_DATE} AS day"))
         .agg(F.expr(_TRIP_COUNT))
     )
@@ -59,10 +65,10 @@ def trips_per_day(matches: DataFrame, pieces: DataFrame, clean: DataFrame) -> Da
     )
 
 
-def weekly_change(matches: DataFrame, records: DataFrame) -> DataFrame:
+def weekly_change(passes: DataFrame, records: DataFrame) -> DataFrame:
     """Each way's distinct trips in a week beside those of the week before, up to the latest week."""
     weekly = (
-        matches.where("started_at IS NOT NULL AND trip_id IS NOT NULL")
+        passes.where("started_at IS NOT NULL AND trip_id IS NOT NULL")
         .groupBy(*exprs("way_id", f"{week_start('started_at')} AS monday"))
         .agg(F.expr(_TRIP_COUNT))
     )
@@ -81,13 +87,13 @@ def weekly_change(matches: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def busiest_streets(segments: DataFrame, pieces: DataFrame, per_city: int = 10) -> DataFrame:
+def busiest_streets(legs: DataFrame, pieces: DataFrame, per_city: int = 10) -> DataFrame:
     """Each city's named streets with the most distinct trips."""
     street = ["city", "name"]
     named = pieces.where("name != ''")
-    matches = matching.match_segments(segments.where("trip_id IS NOT NULL"), named, street)
+    passes = matching.passes(legs.where("trip_id IS NOT NULL"), named, street)
     rank = "row_number() OVER (PARTITION BY city ORDER BY trip_count DESC, name) AS street_rank"
-    top = matches.groupBy(*street).agg(F.expr(_TRIP_COUNT)).selectExpr("*", rank)
+    top = passes.groupBy(*street).agg(F.expr(_TRIP_COUNT)).selectExpr("*", rank)
     return (
         top.where(f"street_rank <= {per_city}")
         .join(named.groupBy(*street).count(), street)
@@ -95,18 +101,15 @@ def busiest_streets(segments: DataFrame, pieces: DataFrame, per_city: int = 10)
     )
 
 
-def speeds_by_road_kind(segments: DataFrame, pieces: DataFrame) -> DataFrame:
+def speeds_by_road_kind(legs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Exact speed percentiles per city and highway tag, from a histogram of the speeds."""
     kind = ["city", "highway"]
-    timed = segments.where("segment_speed_kmh IS NOT NULL")
-    once_each = matching.match_segments(timed, pieces, kind).select(
-        *kind, *TRIP, "sid", "segment_speed_kmh"
-    )
-    histogram = once_each.distinct().groupBy(*kind, "segment_speed_kmh").count()
+    partial = matching.speeds_along(legs, pieces, kind)
+    histogram = partial.groupBy(*kind, "speed_kmh").agg(F.expr("sum(n) AS count"))
     shares = ", ".join(map(double, SPEED_SHARES.values()))
     summary = histogram.groupBy(*kind).agg(
         F.expr("sum(count) AS n_segments"),
-        F.expr(f"percentile(segment_speed_kmh, array({shares}), count) AS speeds"),
+        F.expr(f"percentile(speed_kmh, array({shares}), count) AS speeds"),
     )
     named = (f"speeds[{i}] AS {name}" for i, name in enumerate(SPEED_SHARES))
     return summary.selectExpr(*kind, "n_segments", *named)
@@ -136,14 +139,12 @@ def slow_stretches(road_stats: DataFrame, min_trips: int = 5, max_kmh: int = 7)
     return slow.selectExpr("*", run).groupBy("way_id", "run").agg(*summary).drop("run")
 
 
-def direction_flows(segments: DataFrame, pieces: DataFrame) -> DataFrame:
+def direction_flows(legs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Trips and segments with and against the direction of the piece they are nearest to."""
     headed = pieces.selectExpr(
         "*", *(f"element_at(geom, -1).{axis} - geom[0].{axis} AS d_{axis}" for axis in ("lng", "lat"))
     )
-    assigned = matching.nearest_pieces(
-        segments.select(*TRIP, "sid", *EDGE_ENDS), headed, "d_lng", "d_lat"
-    )
+    assigned = matching.nearest_pieces(legs, headed, "d_lng", "d_lat")
     dx, dy = Edge().vector
     per_trip = (
         assigned.selectExpr("*", f"{dx} * d_lng + {dy} * d_lat AS agreement")
@@ -158,7 +159,7 @@ def direction_flows(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
-def excluded_way_contacts(segments: DataFrame, all_ways: DataFrame) -> DataFrame:
+def excluded_way_contacts(legs: DataFrame, all_ways: DataFrame) -> DataFrame:
     """Highways that the tag filter leaves out but trips touch, with how much riding they see."""
     described = ("way_id", "verdict", "highway")
     excluded = (
@@ -171,6 +172,8 @@ def excluded_way_contacts(segments: DataFrame, all_ways: DataFrame) -> DataFrame
             f"CAST(arrays_zip(geometry.lon, geometry.lat) AS {LINE}) AS geom",
         )
     )
-    contacts = matching.touch_lines(segments, checkpoint(excluded), described, TOUCH_RADIUS_DEG)
-    length = f"{sum_of_tenths('segment_length')} AS length_m"
-    return contacts.groupBy(*described).agg(*exprs("count(*) AS n_segments", length, _TRIP_COUNT))
+    lines = checkpoint(excluded.selectExpr("*", *Box.around("geom").columns()))
+    # A whole way can be very long, so it visits the legs rather than they it.
+    contacts = matching.passes(legs, lines, described, TOUCH_RADIUS_DEG, districts.around_legs)
+    totals = ("sum(n_segments) AS n_segments", f"{sum_of_tenths('length')} AS length_m", _TRIP_COUNT)
+    return contacts.groupBy(*described).agg(*exprs(*totals))

@@ -1,70 +1,73 @@
-"""Exact distinct trips and median speed per road piece, or per any other group of matches.
+"""Exact distinct trips and median speed per road piece.
 
-Matches are first reduced to *tallies*: per group, one row that counts trips and a small histogram
-of speeds. A busy piece is therefore counted by many tasks, and no task ever holds its speeds.
+The task that matches a group of legs reduces it at once to *tallies*: per piece, a count of trip
+ids and a histogram of speeds. Tallies add up, so a busy piece is counted by many tasks and none
+ever holds its trips or its speeds. They also subtract, which lets stored ones be corrected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripgrid.functions.sql import exprs, to_tenths
-from tripgrid.schemas import PIECE
-
-
-def tally(matches: DataFrame, keys: Sequence[str], exact_speeds: bool = False) -> DataFrame:
-    """Reduce matches to rows of ``keys``, n_trips, n_speeds, and slowest and fastest in 0.1 km/h.
-
-    Speeds that round to the same whole km/h share a row, which is enough for the rounded median.
-    With ``exact_speeds`` each speed has its own row, so that tallies can be added and subtracted.
-    """
-    speed_bin = "speed" if exact_speeds else "CAST(rint(speed / 10) AS BIGINT)"
-    speeds = matches.selectExpr(*keys, "trip_id", f"{to_tenths('segment_speed_kmh')} AS speed")
-    by_trip_and_by_speed = speeds.selectExpr("*", f"{speed_bin} AS speed_bin").groupingSets(
-        [[*keys, "trip_id"], [*keys, "speed_bin"]], *keys, "trip_id", "speed_bin"
-    )
-    return (
-        by_trip_and_by_speed.agg(*exprs("count(*) AS n", "min(speed) AS low", "max(speed) AS high"))
-        .groupBy(*keys, "speed_bin")
-        .agg(*exprs("count(trip_id) AS n_trips", "sum(n) AS n", "min(low) low", "max(high) high"))
-        .selectExpr(
-            *keys,
-            "n_trips",
-            "IF(speed_bin IS NULL, 0, n) AS n_speeds",
-            "IF(speed_bin IS NULL, NULL, low) AS slowest",
-            "IF(speed_bin IS NULL, NULL, high) AS fastest",
-        )
-    )
-
-
-def summarise_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``trip_count`` and ``med_speed`` per group. Halves round to even, and no speed gives 0.
-
-    If the two middle speeds share a row, any mean of that row's speeds rounds like theirs. If not,
-    they are the fastest of one row and the slowest of the next.
-    """
-    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY slowest ROWS BETWEEN UNBOUNDED PRECEDING"
-    ranked = tallies.selectExpr(
-        "*",
-        f"sum(n_speeds) OVER ({in_order} AND CURRENT ROW) AS so_far",
-        f"sum(n_speeds) OVER ({in_order} AND UNBOUNDED FOLLOWING) AS total",
-    )
-    lower = "min(IF(2 * so_far >= total, fastest, NULL))"
-    upper = "min(IF(2 * so_far > total, slowest, NULL))"
-    median = f"least(greatest(coalesce(rint(({lower} + {upper}) / 20), 0), -2147483648), 2147483647)"
-    return ranked.groupBy(*keys).agg(
-        *exprs("sum(n_trips) AS trip_count", f"CAST({median} AS INT) AS med_speed")
-    )
-
-
-def usage(matches: DataFrame, keys: Sequence[str] = PIECE) -> DataFrame:
-    """Distinct non-null trip ids per group with a match."""
-    return matches.groupBy(*keys).agg(*exprs("count(DISTINCT trip_id) AS trip_count"))
-
-
-def usage_and_speed(matches: DataFrame, keys: Sequence[str] = PIECE) -> DataFrame:
-    """Distinct non-null trip ids and the median speed of the segments, per group with a match."""
-    return summarise_tallies(tally(matches, keys), keys)
+from tripgrid.kernels import tallies
+from tripgrid.operators import districts
+from tripgrid.operators.matching import MATCH_RADIUS_DEG
+from tripgrid.schemas import PIECE, fields_of
+
+# Speeds are in tenths of a km/h.
+TALLY_COLUMNS = ("scattered_id", "n_trips", "speeds", "counts")
+_TALLY_FIELDS = "scattered_id string, n_trips bigint, speeds array<bigint>, counts array<bigint>"
+
+
+def tally(
+    legs: DataFrame, pieces: DataFrame, by: Sequence[str] = (), radius_deg: float = MATCH_RADIUS_DEG
+) -> DataFrame:
+    """Partial tallies for each piece and each value of the legs' ``by`` columns that has a match."""
+
+    def match(some_legs: pa.Table, some_pieces: pa.Table) -> pa.Table:
+        return tallies.of_matches(some_legs, by, some_pieces, PIECE, radius_deg)
+
+    keys = ", ".join(filter(None, (fields_of(pieces, PIECE), fields_of(legs, by))))
+    groups = districts.around_lines(legs, pieces, PIECE, radius_deg)
+    return groups.applyInArrow(match, f"{keys}, {_TALLY_FIELDS}")
+
+
+def add_up(partial: DataFrame) -> DataFrame:
+    """One tally for each key, that is, for each value of the columns beside ``TALLY_COLUMNS``."""
+    keys, in_order = _by_key(partial)
+    return in_order.mapInArrow(lambda batches: tallies.add_up(batches, keys), in_order.schema)
+
+
+def summarise(partial: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+    """For each key: trip_count, n_speeds, and the exact percentiles named in ``shares``, in km/h."""
+    keys, in_order = _by_key(partial)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tallies.add_up(batches, keys):
+            speeds = tallies.speeds_of(batch)
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in keys},
+                    "trip_count": batch["n_trips"],
+                    "n_speeds": speeds.totals(),
+                    **{
+                        name: pa.array(speeds.percentile(share) / 10, from_pandas=True)
+                        for name, share in shares.items()
+                    },
+                }
+            )
+
+    measures = ", ".join(["trip_count bigint, n_speeds bigint", *(f"{n} double" for n in shares)])
+    return in_order.mapInArrow(finish, f"{fields_of(partial, keys)}, {measures}")
+
+
+def usage_and_speed(partial: DataFrame) -> DataFrame:
+    """``trip_count`` and ``med_speed`` for each key. Halves round to even, and no speed gives 0."""
+    limit = np.iinfo(np.int32).max
+    median = f"INT(least(greatest(coalesce(rint(median), 0), -{limit}), {limit})) AS med_speed"
+    return summarise(partial, {"median": 0.5}).selectExpr("* EXCEPT (n_speeds, median)", median)
 
 
 def with_stats(pieces: DataFrame, stats: DataFrame) -> DataFrame:
@@ -72,3 +75,14 @@ def with_stats(pieces: DataFrame, stats: DataFrame) -> DataFrame:
     measures = [f"coalesce({name}, 0) AS {name}" for name in stats.columns if name not in PIECE]
     joined = pieces.join(stats.hint("shuffle_hash"), list(PIECE), "left")
     return joined.selectExpr(*pieces.columns, *measures)
+
+
+def build_road_stats(legs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Every piece with the distinct non-null trip ids and the median speed of the segments near it."""
+    return with_stats(pieces, usage_and_speed(tally(legs, pieces)))
+
+
+def _by_key(partial: DataFrame) -> tuple[list[str], DataFrame]:
+    keys = [name for name in partial.columns if name not in TALLY_COLUMNS]
+    arranged = partial.select(*keys, *TALLY_COLUMNS).repartition(*keys)
+    return keys, arranged.sortWithinPartitions(*keys, "scattered_id")

@@ -6,27 +6,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.sql import double
 from tripgrid.functions.times import START_DATE
 from tripgrid.operators import tiles
-from tripgrid.operators.road_reports import SPEED_SHARES
 from tripgrid.schemas import PIECE, TILE
 
 # 2^13 HyperLogLog registers: at most 8 KiB per sketch, and a standard error of 1.1%.
 _REGISTER_BITS = 13
-# Speed quantiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 500
 
 # Ids are hashed first because the sketch would skip an empty string.
 _SKETCH_TRIPS = f"hll_sketch_agg(xxhash64(trip_id), {_REGISTER_BITS}) AS trips"
 
 
-def daily_usage_sketches(matches: DataFrame) -> DataFrame:
+def daily_usage_sketches(passes: DataFrame) -> DataFrame:
     """One sketch of the trip ids per used piece and start date."""
-    visits = matches.where("trip_id IS NOT NULL").selectExpr(
+    visits = passes.where("trip_id IS NOT NULL").selectExpr(
         *PIECE, f"{START_DATE} AS start_date", "trip_id"
     )
-    return visits.distinct().groupBy(*PIECE, "start_date").agg(F.expr(_SKETCH_TRIPS))
+    return visits.groupBy(*PIECE, "start_date").agg(F.expr(_SKETCH_TRIPS))
 
 
 def estimate_usage(
@@ -45,16 +41,3 @@ def tile_trip_sketches(routes: DataFrame, zooms: Sequence[int] = tiles.ZOOMS) ->
     deepest = visits.groupBy(*TILE).agg(F.expr(_SKETCH_TRIPS))
     merged = F.expr("hll_union_agg(trips) AS trips")
     return tiles.with_ancestors(deepest, zooms).groupBy(*TILE).agg(merged)
-
-
-def speed_quantiles(matches: DataFrame) -> DataFrame:
-    """Slow, typical and fast speed per piece, estimated in bounded memory."""
-    shares = ", ".join(map(double, SPEED_SHARES.values()))
-    quantiles = f"percentile_approx(segment_speed_kmh, array({shares}), {_QUANTILE_ACCURACY})"
-    summary = (
-        matches.where("segment_speed_kmh IS NOT NULL")
-        .groupBy(*PIECE)
-        .agg(F.expr("count(*) AS n_speeds"), F.expr(f"{quantiles} AS speeds"))
-    )
-    named = (f"speeds[{i}] AS {name}" for i, name in enumerate(SPEED_SHARES))
-    return summary.selectExpr(*PIECE, "n_speeds", *named)

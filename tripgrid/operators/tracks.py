@@ -9,15 +9,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.functions.planar import Box
 from tripgrid.functions.sql import exprs, to_tenths
 from tripgrid.functions.times import TRIP_MICROS
-from tripgrid.kernels import geodesy, paths, ragged
+from tripgrid.kernels import lines, paths, ragged
 from tripgrid.runtime import compute_once
 from tripgrid.schemas import EDGE_ENDS, LINE, TRIP
 
 # A segment whose rounded length reaches this many metres is a GPS jump, not riding.
 JUMP_M = 30
 
+_SEGMENTS_PER_LEG = 64
 _SEGMENT_ENDS = (
     "geom[sid - 1].lng AS lng1",
     "geom[sid - 1].lat AS lat1",
@@ -50,7 +52,7 @@ def explode_fixes(records: DataFrame) -> DataFrame:
 
 
 def build_routes(records: DataFrame) -> DataFrame:
-    """One line per trip that has a usable fix, with its segments' lengths to a tenth of a metre.
+    """One line per trip that has a usable fix, with its segments' metres and km/h to a tenth.
 
     Copies of a record collapse before the shuffle and are parsed once. A trip with several
     different paths pools their fixes. ``city`` is the least city that exported the trip.
@@ -66,10 +68,8 @@ def routes_by_record(records: DataFrame) -> DataFrame:
 
 def split_segments(routes: DataFrame, *carried: str) -> DataFrame:
     """One row per pair of consecutive fixes, jumps included, with its length and speed."""
-    lengths = routes.selectExpr(
-        "*", f"{TRIP_MICROS} AS micros", "posexplode(segment_lengths) AS (i, segment_length)"
-    )
-    speed = f"{_speed_kmh()} AS segment_speed_kmh"
+    lengths = routes.selectExpr("*", "posexplode(segment_lengths) AS (i, segment_length)")
+    speed = "segment_speeds[i] AS segment_speed_kmh"
     numbered = lengths.selectExpr("*", "i + 1 AS sid")
     return numbered.selectExpr(*TRIP, "sid", *_SEGMENT_ENDS, "segment_length", speed, *carried)
 
@@ -79,9 +79,31 @@ def drop_jumps(segments: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
     return segments.where(f"segment_length < {jump_m}")
 
 
-def kept_segments(records: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
-    """From raw records straight to the segments that were ridden."""
-    return drop_jumps(split_segments(build_routes(records)), jump_m)
+def split_legs(routes: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
+    """The kept segments in compact form: one row per short, unbroken run of them, with its bounds.
+
+    A leg holds arrays of ``lngs``, ``lats``, ``lengths`` and ``speeds``, from ``first_sid`` on. It
+    is a fifth of the bytes of its segments as rows, which is why spatial joins shuffle legs.
+    """
+    cuts = f"""filter(sequence(0, n_points - 1),
+        i -> i % {_SEGMENTS_PER_LEG} = 0 OR i = n_points - 1 OR segment_lengths[i] >= {jump_m})"""
+    # Vertices are counted from 0 here. A leg runs from one cut to the next, less a leading jump.
+    spans = (
+        routes.selectExpr("*", f"{cuts} AS cuts")
+        .selectExpr("*", "posexplode(slice(cuts, 2, n_points)) AS (i, last)")
+        .selectExpr("*", f"cuts[i] + INT(segment_lengths[cuts[i]] >= {jump_m}) AS first")
+        .where("first < last")
+    )
+    line = "slice(geom, first + 1, last - first + 1)"
+    return spans.selectExpr(
+        *TRIP,
+        "first + 1 AS first_sid",
+        f"{line}.lng AS lngs",
+        f"{line}.lat AS lats",
+        "slice(segment_lengths, first + 1, last - first) AS lengths",
+        "slice(segment_speeds, first + 1, last - first) AS speeds",
+        *Box.around(line).columns(),
+    )
 
 
 def clean_routes(routes: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
@@ -139,31 +161,16 @@ def attach_recorded_times(segments: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _parse_routes(trips: DataFrame) -> DataFrame:
-    @F.arrow_udf(f"geom {LINE}, segment_lengths array<double>")
-    def read_route(paths_by_trip: pa.Array) -> pa.Array:
-        lines = paths.pool_fixes(paths_by_trip)
-        lengths = np.floor(geodesy.geodesic_m(*lines.edges()) * 10 + 0.5) / 10
+    @F.arrow_udf(f"geom {LINE}, segment_lengths array<double>, segment_speeds array<double>")
+    def read_route(paths_by_trip: pa.Array, micros: pa.Array) -> pa.Array:
+        geom = paths.pool_fixes(paths_by_trip)
+        lengths, speeds = lines.measure_segments(geom, ragged.to_numpy(micros.fill_null(0)))
         return ragged.to_structs(
-            geom=lines.to_arrow(), segment_lengths=ragged.to_lists(lines.edge_counts(), lengths)
+            geom=geom.to_arrow(),
+            segment_lengths=ragged.to_lists(geom.edge_counts(), lengths),
+            segment_speeds=ragged.to_lists(geom.edge_counts(), pa.array(speeds, from_pandas=True)),
         )
 
-    routes = compute_once(trips, route=read_route("paths"))
-    return routes.selectExpr(*TRIP, "city", "size(route.geom) AS n_points", "route.*").where(
-        "n_points > 0"
-    )
-
-
-def _speed_kmh() -> str:
-    """Fixes carry no time, so each segment is given an equal share of the trip's duration.
-
-    The quotient is rounded in integers, where a half is exactly a half. Only a jump across the
-    globe in a very long track would overflow them, and falls back on floating point.
-    """
-    tenths = to_tenths("segment_length")
-    scale = "(3600000L * (n_points - 1))"
-    duration = "nullif(abs(micros), 0)"
-    rounded = f"""IF(CAST({tenths} AS DOUBLE) * {scale} < 4e18,
-        (2 * {tenths} * {scale} + {duration}) div (2 * {duration}),
-        rint(CAST({tenths} AS DOUBLE) * {scale} / {duration}))"""
-    # Adding zero turns the -0.0 of a standing rider with swapped times into 0.0.
-    return f"(sign(micros) * {rounded} / 10D + 0D)"
+    routes = compute_once(trips, route=read_route("paths", F.expr(TRIP_MICROS)))
+    counted = routes.selectExpr(*TRIP, "city", "size(route.geom) AS n_points", "route.*")
+    return counted.where("n_points > 0")

@@ -2,7 +2,7 @@
 
     routes_raw -> routes -+-> clean routes -+-> simplified routes
                           |                 +-> endpoints -> clusters -> hotspots
-                          +-> segments -+-> matches -> road statistics
+                          +-> legs -----+-> road statistics
     osm_elements -> roads -> pieces ----+
 """
 
@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.operators import hotspots, matching, road_pieces, road_stats, route_lines, tracks, ways
-from tripgrid.runtime import checkpoint
+from tripgrid.runtime import checkpoint, concurrently
 from tripgrid.sources.inputs import read_input
 
 
@@ -38,10 +38,6 @@ class Layers:
     def segments(self) -> DataFrame:
         return tracks.split_segments(self.routes)
 
-    @cached_property
-    def kept_segments(self) -> DataFrame:
-        return tracks.drop_jumps(self.segments)
-
     @cached_property
     def clean_routes(self) -> DataFrame:
         return tracks.clean_routes(self.routes)
@@ -76,14 +72,18 @@ class Layers:
         return checkpoint(road_pieces.distinct_pieces(road_pieces.cut_roads(self.roads)))
 
     @cached_property
-    def matches(self) -> DataFrame:
-        return matching.match_segments(self.kept_segments, self.pieces)
+    def legs(self) -> DataFrame:
+        """The ridden stretches of the routes, as a checkpoint for the same reason."""
+        return checkpoint(tracks.split_legs(self.routes))
+
+    def legs_and_pieces(self) -> list[DataFrame]:
+        """The two sides of the road match, computed side by side."""
+        return concurrently(self.spark, lambda: self.legs, lambda: self.pieces)
 
     @cached_property
-    def road_stats(self) -> DataFrame:
-        return road_stats.with_stats(self.pieces, road_stats.usage_and_speed(self.matches))
+    def passes(self) -> DataFrame:
+        return matching.passes(*self.legs_and_pieces())
 
     @cached_property
-    def road_usage(self) -> DataFrame:
-        """``road_stats`` without the speeds, at half the cost."""
-        return road_stats.with_stats(self.pieces, road_stats.usage(self.matches))
+    def road_stats(self) -> DataFrame:
+        return road_stats.build_road_stats(*self.legs_and_pieces())

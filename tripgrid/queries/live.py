@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.functions.sql import exprs
 from tripgrid.functions.times import START_DATE
+from tripgrid.operators.road_pieces import cut_roads, distinct_pieces
 from tripgrid.plans.layers import Layers
 from tripgrid.plans.warehouse import Warehouse
 from tripgrid.schemas import PIECE, TRIP
@@ -35,7 +36,8 @@ def stream_routes_clean(spark: SparkSession, data_dir: str, output: str | None =
 def stream_roads_stat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep exact trip counts and median speeds per piece current as trips arrive, and list them."""
     warehouse, records = Warehouse(spark, output), stream_input(spark, data_dir, "routes_raw")
-    trips.maintain_road_stats(records, Layers(spark, data_dir).pieces, warehouse).awaitTermination()
+    pieces = _fixed_pieces(data_dir, warehouse)
+    trips.maintain_road_stats(records, pieces, warehouse).awaitTermination()
     return warehouse["roads_stat"].read().select(*PIECE, "trip_count", "med_speed")
 
 
@@ -60,7 +62,15 @@ def stream_road_tile_requests(
 ) -> DataFrame:
     """Answer each road tile request once from the stored pieces, at any zoom; list the answers."""
     warehouse = Warehouse(spark, output)
-    pieces = warehouse.store("road_pieces", Layers(spark, data_dir).pieces)
+    pieces = _fixed_pieces(data_dir, warehouse)
     requests = stream_input(spark, data_dir, "tile_requests").where("layer = 'roads_stat'")
     tile_requests.answer_road_requests(requests, pieces, warehouse).awaitTermination()
     return warehouse["tile_answers"].read()
+
+
+def _fixed_pieces(data_dir: str, warehouse: Warehouse) -> DataFrame:
+    """The road pieces as the first run stored them, so that a resumed stream sees the same roads."""
+    if warehouse["road_pieces"].version() == 0:
+        roads = Layers(warehouse.spark, data_dir).roads
+        warehouse.store("road_pieces", distinct_pieces(cut_roads(roads)))
+    return warehouse["road_pieces"].read()

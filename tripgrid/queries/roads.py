@@ -18,8 +18,7 @@ from tripgrid.operators import (
 from tripgrid.plans import incremental, publishing, trip_imports
 from tripgrid.plans.layers import Layers
 from tripgrid.plans.warehouse import Warehouse
-from tripgrid.runtime import checkpoint
-from tripgrid.schemas import EDGE_ENDS, PIECE, ROAD, TRIP
+from tripgrid.schemas import EDGE_ENDS, PIECE, ROAD
 
 
 def way_tag_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +50,7 @@ def road_segments_build(spark: SparkSession, data_dir: str, output: str | None =
 
 def segment_road_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which trips pass along which road pieces. A piece without trips gets one empty row."""
-    layers = Layers(spark, data_dir)
-    return matching.trips_by_piece(layers.matches, layers.pieces)
+    return matching.trips_by_piece(*Layers(spark, data_dir).legs_and_pieces())
 
 
 def roads_stat_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,60 +82,58 @@ def road_style_scales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_piece_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected stretches of road that share a trip count, and those that share a bucket."""
-    return overviews.group_pieces(checkpoint(Layers(spark, data_dir).road_usage)).drop("geom")
+    return overviews.group_pieces(Layers(spark, data_dir).road_stats).drop("geom")
 
 
 def road_overviews_build(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store road usage at three levels of detail; return each group's size, length and bounds."""
-    return publishing.publish_overviews(Layers(spark, data_dir).road_usage, Warehouse(spark, output))
+    return publishing.publish_overviews(Layers(spark, data_dir).road_stats, Warehouse(spark, output))
 
 
 def road_stats_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and median speed per piece and hour of the day."""
-    return road_reports.stats_by_hour(Layers(spark, data_dir).matches)
+    return road_reports.stats_by_hour(*Layers(spark, data_dir).legs_and_pieces())
 
 
 def road_trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road usage in trips per day, with each piece's busiest day."""
     layers = Layers(spark, data_dir).with_saved_routes()
-    return road_reports.trips_per_day(layers.matches, layers.pieces, layers.clean_routes)
+    return road_reports.trips_per_day(layers.passes, layers.pieces, layers.clean_routes)
 
 
 def road_usage_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of trips on each way changes from week to week."""
     layers = Layers(spark, data_dir)
-    return road_reports.weekly_change(layers.matches, layers.input("routes_raw"))
+    return road_reports.weekly_change(layers.passes, layers.input("routes_raw"))
 
 
 def top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten named streets with the most trips in each city."""
-    layers = Layers(spark, data_dir)
-    return road_reports.busiest_streets(layers.kept_segments, layers.pieces)
+    return road_reports.busiest_streets(*Layers(spark, data_dir).legs_and_pieces())
 
 
 def speed_by_highway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slow, typical and fast riding speed for each kind of road in each city."""
-    layers = Layers(spark, data_dir)
-    return road_reports.speeds_by_road_kind(layers.kept_segments, layers.pieces)
+    return road_reports.speeds_by_road_kind(*Layers(spark, data_dir).legs_and_pieces())
 
 
 def network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each city's road length is unused, lightly used or busy."""
-    return road_reports.coverage(Layers(spark, data_dir).road_usage)
+    return road_reports.coverage(Layers(spark, data_dir).road_stats)
 
 
 def slow_road_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous stretches of well-used road whose median speed is 7 km/h or less."""
-    return road_reports.slow_stretches(road_stats.usage_and_speed(Layers(spark, data_dir).matches))
+    tallies = road_stats.tally(*Layers(spark, data_dir).legs_and_pieces())
+    return road_reports.slow_stretches(road_stats.usage_and_speed(tallies))
 
 
 def segment_nearest_road(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ridden segment with the single piece nearest to its midpoint, if one is near."""
-    layers = Layers(spark, data_dir)
-    segments = layers.kept_segments.select(*TRIP, "sid", *EDGE_ENDS)
-    return matching.nearest_pieces(segments, layers.pieces, "highway").drop(*EDGE_ENDS)
+    legs, pieces = Layers(spark, data_dir).legs_and_pieces()
+    return matching.nearest_pieces(legs, pieces, "highway").drop(*EDGE_ENDS)
 
 
 def trip_map_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,14 +144,13 @@ def trip_map_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_direction_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and segments on each piece by direction of travel."""
-    layers = Layers(spark, data_dir)
-    return road_reports.direction_flows(layers.kept_segments, layers.pieces)
+    return road_reports.direction_flows(*Layers(spark, data_dir).legs_and_pieces())
 
 
 def excluded_way_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Motorways, steps, indoor and underground ways that trips touch in spite of the road filter."""
     layers = Layers(spark, data_dir)
-    return road_reports.excluded_way_contacts(layers.kept_segments, layers.ways)
+    return road_reports.excluded_way_contacts(layers.legs, layers.ways)
 
 
 def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,11 +161,11 @@ def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_usage_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a small sketch of the trips per piece and day; estimate each piece's total from them."""
     layers = Layers(spark, data_dir)
-    daily = sketches.daily_usage_sketches(layers.matches)
+    daily = sketches.daily_usage_sketches(layers.passes)
     stored = Warehouse(spark, output).store("road_usage_sketches", daily)
     return road_stats.with_stats(layers.pieces.select(*PIECE), sketches.estimate_usage(stored))
 
 
 def road_speed_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated slow, typical and fast speed on every piece that has speeds."""
-    return sketches.speed_quantiles(Layers(spark, data_dir).matches)
+    return road_reports.speed_quantiles(*Layers(spark, data_dir).legs_and_pieces())

@@ -111,6 +111,5 @@ def gps_jump_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def off_road_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places that at least five trips rode through with no road nearby: shortcuts and map gaps."""
-    layers = Layers(spark, data_dir)
-    segments = layers.kept_segments.drop("segment_speed_kmh")
-    return trip_reports.busy_cells(matching.unmatched_segments(segments, layers.pieces))
+    off_road = matching.unmatched_segments(*Layers(spark, data_dir).legs_and_pieces())
+    return trip_reports.busy_cells(off_road)

@@ -54,10 +54,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_count(rows: DataFrame, counted: str = "true") -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and, in the same pass, count those that meet the condition."""
+def checkpoint_and_count(rows: DataFrame, weight: str = "1") -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and count them in the same pass, each with a number or a condition."""
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, F.expr(f"count_if({counted}) AS n")))
+    total = F.expr(f"coalesce(sum(BIGINT({weight})), 0) AS n")
+    saved = checkpoint(rows.observe(observation, total))
     return saved, observation.get["n"]
 
 

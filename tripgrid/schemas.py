@@ -1,5 +1,7 @@
 """Keys, geometry types and the schemas of the input tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -44,6 +46,12 @@ class SchemaError(ValueError):
     """An input table lacks a column or holds it with another type."""
 
 
+def fields_of(rows: DataFrame, columns: Sequence[str]) -> str:
+    """The DDL of some columns, for declaring a result that passes them on."""
+    types = dict(rows.dtypes)
+    return ", ".join(f"{name} {types[name]}" for name in columns)
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of input ``table``, or raise with everything that is wrong."""
     expected = StructType.fromDDL(INPUT_SCHEMAS[table])

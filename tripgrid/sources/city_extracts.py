@@ -20,10 +20,11 @@ class CityExtracts:
 
     def write_missing(self, elements: DataFrame, cities: DataFrame) -> int:
         """Store the rideable ways of each city that has no extract yet, and return how many did."""
-        if self._table.version():
+        is_first_run = self._table.version() == 0
+        if not is_first_run:
             cities = cities.join(self.read().select("city").distinct(), "city", "left_anti")
         missing, n_missing = checkpoint_and_count(cities)
-        if n_missing:
+        if n_missing or is_first_run:
             rideable = ways.only_ways(elements).where(ways.IS_RIDEABLE)
             lines = ways.assign_cities(rideable, missing).selectExpr(
                 "city", "'way' AS type", "way_id AS id", "tags", "geometry"
