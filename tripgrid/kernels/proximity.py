@@ -33,6 +33,14 @@ class Segments(NamedTuple):
         return cls(leg, sid.astype(np.int32), np.array(tracks.edges()))
 
 
+class Ranks(NamedTuple):
+    """Restricts a search: each seeker wants only the edges whose ``own`` rank is in its range."""
+
+    least: np.ndarray
+    greatest: np.ndarray
+    own: np.ndarray
+
+
 def within(
     edges: np.ndarray, lines: pa.Table, key: Sequence[str], radius: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -54,19 +62,31 @@ def within(
     return examples[line], edge
 
 
+def near_points(
+    x: np.ndarray, y: np.ndarray, edges: np.ndarray, radius: float, ranks: Ranks | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of (point, edge, distance) within the radius. A point's pairs are all in one slice."""
+    for i, j in _candidates(np.array([x, y, x, y]), edges, radius, ranks):
+        distance = to_edge(x[i], y[i], edges.take(j, axis=1))
+        is_near = distance <= radius
+        yield i[is_near], j[is_near], distance[is_near]
+
+
+def ties_for_nearest(point: np.ndarray, distance: np.ndarray, tie: float) -> np.ndarray:
+    """Which pairs of a slice of ``near_points`` are within ``tie`` of their point's nearest."""
+    starts = ragged.run_starts(point)
+    least = np.minimum.reduceat(distance, starts).repeat(ragged.run_sizes(starts, len(point)))
+    return distance <= least + tie
+
+
 def nearest(x: np.ndarray, y: np.ndarray, lines: Lines, radius: float, tie: float) -> np.ndarray:
-    """For every point, the first of the lines that tie for nearest, or -1 if none is in the radius."""
-    owner, others = ragged.expand(lines.edge_counts())[0], np.array(lines.edges())
-    found = []
-    for i, j in _candidates(np.array([x, y, x, y]), others, radius):
-        distance = to_edge(x[i], y[i], others.take(j, axis=1))
-        found.append([column[distance <= radius] for column in (i, owner[j], distance)])
-    point, line, distance = map(np.concatenate, zip(*found))
-    least, winner = np.full(len(x), np.inf), np.full(len(x), len(lines.sizes))
-    np.minimum.at(least, point, distance)
-    is_tied = distance <= least[point] + tie
-    np.minimum.at(winner, point[is_tied], line[is_tied])
-    return np.where(np.isfinite(least), winner, -1)
+    """For every point, the first of the lines that tie for nearest; -1 if none is in the radius."""
+    owner, n_lines = ragged.expand(lines.edge_counts())[0], len(lines.sizes)
+    winner = np.full(len(x), n_lines)
+    for point, edge, distance in near_points(x, y, np.array(lines.edges()), radius):
+        is_tied = ties_for_nearest(point, distance, tie)
+        np.minimum.at(winner, point[is_tied], owner[edge[is_tied]])
+    return np.where(winner < n_lines, winner, -1)
 
 
 def connected(lines: Lines, level: np.ndarray, radius: float) -> np.ndarray:
@@ -83,7 +103,7 @@ def connected(lines: Lines, level: np.ndarray, radius: float) -> np.ndarray:
     rank, examples = ragged.dense_ranks([level[owner], label[owner]])
     last_of_level = np.searchsorted(level[owner[examples]], level[owner], side="right") - 1
     links = []
-    for i, j in _candidates(edges, edges, radius, (rank + 1, last_of_level, rank)):
+    for i, j in _candidates(edges, edges, radius, Ranks(rank + 1, last_of_level, rank)):
         touch = _between(edges.take(i, axis=1), edges.take(j, axis=1)) <= radius
         links.append((label[owner[i[touch]]], label[owner[j[touch]]]))
     return graphs.least_connected(len(level), *map(np.concatenate, zip(*links)))[label]
@@ -110,13 +130,9 @@ def _between(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _candidates(
-    a: np.ndarray, b: np.ndarray, radius: float, ranks: Sequence[np.ndarray] | None = None
+    a: np.ndarray, b: np.ndarray, radius: float, ranks: Ranks | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slices of pairs of edges that include, perhaps more than once, all within the radius.
-
-    ``ranks`` restricts the pairs: the least and greatest rank wanted by each edge of ``a``, and the
-    rank of each edge of ``b``.
-    """
+    """Slices of pairs of edges that include, perhaps more than once, all within the radius."""
     margin = radius + _SLACK_DEG
     a_low, a_high = np.minimum(a[:2], a[2:]), np.maximum(a[:2], a[2:])
     b_low, b_high = np.minimum(b[:2], b[2:]) - margin, np.maximum(b[:2], b[2:]) + margin
@@ -129,17 +145,15 @@ def _candidates(
         first, last = (
             ((np.clip(side[:, present], origin, far) - origin) / size).astype(int) for side in (low, high)
         )
-        columns, rows = last - first + 1
-        box, step = ragged.expand(columns * rows)
-        right, up = np.divmod(step, rows[box])
-        return present[box], (first[0][box] + right) * _MAX_CELLS_PER_SIDE + first[1][box] + up
+        box, x, y = ragged.cells_between(first, last)
+        return present[box], x * _MAX_CELLS_PER_SIDE + y
 
     (a_edge, a_cell), (b_edge, b_cell) = cover(a_low, a_high), cover(b_low, b_high)
     up_to = None
     if ranks:
-        (least, greatest, own), room = ranks, b.shape[1] + 1
-        a_cell, up_to = a_cell * room + least[a_edge], a_cell * room + greatest[a_edge]
-        b_cell = b_cell * room + own[b_edge]
+        room = ranks.own.max(initial=0) + 2
+        a_cell, up_to = (a_cell * room + wanted.clip(-1, room - 1)[a_edge] for wanted in ranks[:2])
+        b_cell = b_cell * room + ranks.own[b_edge]
     by_cell = np.argsort(b_cell)
     b_edge = b_edge[by_cell]
     for i, j in ragged.join_keys(a_cell, b_cell[by_cell], up_to):

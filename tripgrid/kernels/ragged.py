@@ -26,6 +26,14 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - offsets_of(sizes)[owner]
 
 
+def cells_between(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every (box, x, y) of the integer boxes whose corners are the columns of the two arrays."""
+    columns, rows = np.maximum(last - first + 1, 0)
+    box, step = expand(columns * rows)
+    right, up = np.divmod(step, rows[box])
+    return box, first[0][box] + right, first[1][box] + up
+
+
 def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Arrow values as NumPy. Null numbers become NaN."""
     return values.to_numpy(zero_copy_only=False)

@@ -40,7 +40,7 @@ def around_lines(
     size = _share_size(legs)
     homed = lines.selectExpr("*", *_HOME)
     loads = _GRID.cover_boxes(legs, Box.named().grown(_USUAL_REACH_DEG)).selectExpr(
-        *CELL, "trip_id", "size(lengths) AS n_segments"
+        *CELL, "trip_id", "size(lngs) AS n_segments"
     )
     extents = homed.selectExpr(*CELL, *BOUNDS, "size(geom) AS n_vertices")
     subtotals = ("sum(n_segments) AS n_segments", "sum(n_vertices) AS n_vertices")
@@ -84,7 +84,7 @@ def around_legs(
     """Groups of (legs, lines) in which every leg appears once and meets all lines near it."""
     homed = legs.selectExpr("*", *_HOME)
     division = exprs(
-        f"ceil(sum(size(lengths)) / {_share_size(legs)}) AS n_shares",
+        f"ceil(sum(size(lngs)) / {_share_size(legs)}) AS n_shares",
         *Box.named().union().grown(radius_deg + SLACK_DEG).columns("reach_"),
     )
     districts = _Districts(homed.groupBy(*CELL).agg(*division))

@@ -45,13 +45,17 @@ def find_hotspots(
 def rank_markers(hotspots: DataFrame) -> DataFrame:
     """Add ``trip_rank`` over all hotspots, with gaps after ties, and the marker's ``radius``.
 
-    Only the distinct counts are ranked in one task, and N trips allow fewer than 2 * sqrt(N).
+    The distinct counts are ranked in bands of one doubling each. Every hotspot also stands at the
+    head of each lower band, with a null count, so no window has to span them all.
     """
     hotspots = checkpoint(hotspots)
+    own_band = "INT(log2(trip_count + 1))"
+    ahead = "sum(count) OVER (PARTITION BY band ORDER BY trip_count DESC NULLS FIRST) - count"
     ranks = (
-        hotspots.groupBy("trip_count")
+        hotspots.selectExpr("trip_count", f"explode(sequence(0, {own_band})) AS band")
+        .groupBy(*exprs("band", f"IF(band = {own_band}, trip_count, NULL) AS trip_count"))
         .count()
-        .selectExpr("trip_count", "sum(count) OVER (ORDER BY trip_count DESC) - count + 1 trip_rank")
+        .selectExpr("trip_count", f"{ahead} + 1 AS trip_rank")
     )
     return hotspots.join(ranks, "trip_count").selectExpr(
         *hotspots.columns, "trip_rank", f"{marker_radius('trip_count')} AS radius"

@@ -2,17 +2,21 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.planar import Edge, Point
-from tripgrid.functions.scales import hours_around
-from tripgrid.functions.sql import double, exprs, hashed_first
+from tripgrid.functions.planar import Box, Edge, Point
+from tripgrid.functions.scales import SLIDER_REACH_HOURS
+from tripgrid.functions.sql import double, exprs
+from tripgrid.kernels import proximity, ragged
+from tripgrid.operators import districts
 from tripgrid.operators.grid import CELL, STREET_GRID, edge_cells
 from tripgrid.operators.hotspots import HOTSPOT
 from tripgrid.operators.matching import MATCH_RADIUS_DEG, TIE_DEG
 from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
-from tripgrid.schemas import PIECE, TRIP
+from tripgrid.schemas import PIECE, TRIP, fields_of
 
 _PLACE = ["lng", "lat"]
 _TIES_FOR_NEAREST = f"distance <= least + {double(TIE_DEG)}"
@@ -37,25 +41,46 @@ def hotspots_at(probes: DataFrame, hotspots: DataFrame) -> DataFrame:
 def routes_at(probes: DataFrame, simplified: DataFrame) -> DataFrame:
     """Add ``n_candidates``, the trips that pass by under the time filter, and the nearest of them.
 
-    A third of all trips may pass one place, so its candidates are only ever aggregated, never
-    sorted or gathered. Trips that draw the same lines in the same hour are measured once.
+    A third of all trips may pass one place. They are divided among tasks, and each task reports
+    only its count and its own nearest trips, so the candidates never become rows.
     """
     click = [*_PLACE, "slider_hour"]
-    asked = _places(probes, click).selectExpr("*", f"explode({hours_around('slider_hour')}) AS hour")
-    shapes = simplified.selectExpr("*", "parts.geom AS lines").groupBy(*hashed_first("hour", "lines"))
-    lines = shapes.agg(*exprs("count(*) AS copies", f"min(struct({', '.join(TRIP)})) AS trip"))
-    parts = lines.selectExpr("hour", "copies", "trip", "explode(lines) AS geom")
-    candidates = checkpoint(
-        _edges_near(asked, parts, on=["hour"])
-        .groupBy(*click, "trip", "copies")
-        .agg(F.expr("min(distance) AS distance"))
+
+    def search(parts: pa.Table, clicks: pa.Table) -> pa.Table:
+        parts = parts.sort_by([(name, "ascending") for name in TRIP], null_placement="at_start")
+        lng, lat, hour = (ragged.to_numpy(clicks[name]) for name in click)
+        segments, trip = proximity.Segments.of(parts), ragged.row_numbers(parts, TRIP)[0]
+        window = (hour.astype(np.int64) + side * SLIDER_REACH_HOURS for side in (-1, 1))
+        hours = proximity.Ranks(*window, ragged.to_numpy(parts["hour"])[segments.leg])
+        found = []
+        for i, edge, away in proximity.near_points(lng, lat, segments.edges, MATCH_RADIUS_DEG, hours):
+            part = segments.leg[edge]
+            passes = ragged.sort_small(i * len(parts) + trip[part])
+            counts = np.bincount(passes[ragged.run_starts(passes)] // max(len(parts), 1))
+            tied = np.flatnonzero(proximity.ties_for_nearest(i, away, TIE_DEG))
+            tied = tied[np.lexsort((part[tied], away[tied], i[tied]))]
+            best = tied[ragged.run_starts(i[tied], away[tied])]
+            is_first = np.diff(i[best], prepend=-1) > 0
+            found.append((i[best], part[best], away[best], counts[i[best]] * is_first))
+        i, part, away, n = map(np.concatenate, zip(*found))
+        nearest = parts.select(TRIP).take(part).to_struct_array()
+        asked = {name: clicks[name].take(i) for name in click}
+        return pa.table({**asked, "trip": nearest, "distance": away, "n": n})
+
+    lines = simplified.where("hour IS NOT NULL").selectExpr(*TRIP, "hour", "explode(parts.geom) line")
+    legs = lines.selectExpr(
+        *TRIP, "hour", "1 AS first_sid", "line.lng lngs", "line.lat lats", *Box.around("line").columns()
+    )
+    dots = _places(probes.where("slider_hour IS NOT NULL"), click).selectExpr(
+        "*", "array(struct(lng, lat)) AS geom", *Point().box.columns()
     )
-    totals = candidates.groupBy(*click).agg(*exprs("sum(copies) AS n", "min(distance) AS least"))
+    schema = f"{fields_of(dots, click)}, trip struct<{fields_of(legs, TRIP)}>, distance double, n long"
+    groups = districts.around_lines(checkpoint(legs), dots, click, MATCH_RADIUS_DEG)
     answers = (
-        candidates.join(totals, click)
-        .where(_TIES_FOR_NEAREST)
-        .groupBy(*click, "n")
-        .agg(F.expr("min(trip) AS trip"))
+        groups.applyInArrow(search, schema)
+        .selectExpr("*", f"min(distance) OVER (PARTITION BY {', '.join(click)}) AS least")
+        .groupBy(*click)
+        .agg(*exprs("sum(n) AS n", f"min(trip) FILTER (WHERE {_TIES_FOR_NEAREST}) AS trip"))
     )
     return probes.join(answers, click, "left").selectExpr(
         *probes.columns, "coalesce(n, 0) AS n_candidates", "trip.*"
@@ -66,21 +91,14 @@ def _places(probes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return probes.where(Point().is_on_globe()).select(*columns).distinct()
 
 
-def _edges_near(places: DataFrame, lines: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """Each place with every edge of a ``geom`` within the radius, and their ``distance``."""
-    located = checkpoint_and_count(places.selectExpr("*", *STREET_GRID.cell_of(Point())))
-    return (
-        edge_cells(lines, lines.drop("geom").columns, MATCH_RADIUS_DEG)
-        .join(lookup_side(*located), [*CELL, *on])
-        .selectExpr("*", f"{Edge().distance_to_point(Point())} AS distance")
-        .where(f"distance <= {double(MATCH_RADIUS_DEG)}")
-    )
-
-
 def _nearest_at(probes: DataFrame, lines: DataFrame, details: Sequence[str]) -> DataFrame:
     """Add the ``details`` of the nearest line; of lines equally near, those that sort first."""
+    places = _places(probes, _PLACE).selectExpr("*", *STREET_GRID.cell_of(Point()))
     answers = (
-        _edges_near(_places(probes, _PLACE), lines)
+        edge_cells(lines, details, MATCH_RADIUS_DEG)
+        .join(lookup_side(*checkpoint_and_count(places)), CELL)
+        .selectExpr("*", f"{Edge().distance_to_point(Point())} AS distance")
+        .where(f"distance <= {double(MATCH_RADIUS_DEG)}")
         .selectExpr("*", "min(distance) OVER (PARTITION BY lng, lat) AS least")
         .where(_TIES_FOR_NEAREST)
         .groupBy(*_PLACE)

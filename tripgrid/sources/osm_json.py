@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tripgrid.functions.json_text import is_json
 from tripgrid.schemas import INPUT_SCHEMAS
 
+_CITY_LOTS = 16
+
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every JSON file under ``folder`` as file_path and body."""
+    """Every JSON file under ``folder`` as file_path and body. Spark skips those of 0 bytes."""
     files = spark.read.text(
         str(folder), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
     )
@@ -39,11 +41,11 @@ def explode_elements(opened: DataFrame) -> DataFrame:
 def missing_downloads(files: DataFrame, cities: DataFrame) -> DataFrame:
     """For each folder, the listed cities whose file is missing, unreadable or empty."""
     opened = open_downloads(files)
-    # Every folder should hold every city. The list is kept by hand and does not grow with the data.
-    names = cities.agg(F.collect_list("city")).scalar()
-    expected = opened.select("folder").distinct().withColumn("names", names)
+    # Every folder should hold every city. They meet in lots, so neither list is gathered anywhere.
+    folders = opened.select("folder").distinct()
     return (
-        expected.selectExpr("folder", "explode(names) AS city")
+        folders.selectExpr("folder", f"explode(sequence(0, {_CITY_LOTS - 1})) AS lot")
+        .join(cities.selectExpr("city", f"pmod(hash(city), {_CITY_LOTS}) AS lot"), "lot")
         .join(opened.select("folder", "city", "status"), ["folder", "city"], "left")
         .selectExpr("folder", "city", "coalesce(status, 'missing') AS status")
         .where("status != 'ok'")

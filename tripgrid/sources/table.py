@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripgrid.runtime import lookup_side, tasks_for
+from tripgrid.runtime import checkpoint_and_count, lookup_side, tasks_for
 from tripgrid.sources.locations import Location
 
 # Upserts are folded into a new snapshot once there are this many and they outweigh the other rows.
@@ -108,8 +108,10 @@ class Table:
         if self.version() == 0:
             return rows
         packed = f"struct({', '.join(key)})"
-        stored = self.read().selectExpr(f"{packed} AS stored_key")
-        return rows.join(stored, F.expr(f"{packed} = stored_key"), "left_anti")
+        rows, n_rows = checkpoint_and_count(rows)
+        offered = lookup_side(rows.selectExpr(f"{packed} AS key"), n_rows)
+        known = self.read().selectExpr(f"{packed} AS key").join(offered, "key", "left_semi")
+        return rows.join(lookup_side(known.distinct(), n_rows), F.expr(f"{packed} = key"), "left_anti")
 
     def upsert(
         self,

@@ -5,6 +5,9 @@ by trip id however busy one group is. Records count however late they are, so st
 evicted; run these with Spark's RocksDB state store.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +15,7 @@ from tripgrid.functions.planar import Point
 from tripgrid.functions.scales import SLIDER_REACH_HOURS
 from tripgrid.functions.sql import exprs
 from tripgrid.functions.times import hour_start
+from tripgrid.kernels import ragged
 from tripgrid.operators import tracks
 from tripgrid.operators.grid import CELL, Grid
 from tripgrid.plans.warehouse import Warehouse
@@ -36,7 +40,7 @@ def count_hourly_trips(
         )
     )
     counts = exprs("count_if(is_own_hour) AS hour_trips", "count_if(NOT is_own_hour) AS window_trips")
-    totals = reports.dropDuplicates().groupBy(*key).agg(*counts)
+    totals = _first_sightings(reports).groupBy(*key).agg(*counts)
     return sinks.start_upserting(totals, key, warehouse, "hourly_trips", every)
 
 
@@ -53,5 +57,15 @@ def count_endpoint_cells(
         "trip_id",
     )
     counts = exprs("count_if(point_type = 'start') n_starts", "count_if(point_type = 'end') n_ends")
-    totals = events.where("event_date IS NOT NULL").dropDuplicates().groupBy(*key).agg(*counts)
+    totals = _first_sightings(events.where("event_date IS NOT NULL")).groupBy(*key).agg(*counts)
     return sinks.start_upserting(totals, key, warehouse, "endpoint_cells", every)
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once. Spark shuffles all copies of a streamed row, so they are thinned first."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(ragged.row_numbers(batch, batch.column_names)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
