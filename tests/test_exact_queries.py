@@ -1,20 +1,31 @@
 """Every query with one right answer, against its brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.brute_force.answers import ANSWERS
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 from tripgrid.cli import available_queries
 
-QUERIES = available_queries()
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' results as futures. One small query leaves most cores idle."""
+    queries = available_queries()
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name])
+        for name in (item.callspec.params["name"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", ANSWERS)
-def test_query_equals_brute_force(spark, data_dir, world, name):
-    result = QUERIES[name](spark, data_dir)
-    if "cluster_id" in result.columns:
-        clusters = set(rows_of(result.select("cluster_id", "anchor_lng", "anchor_lat")))
+def test_query_equals_brute_force(results, world, name):
+    rows = results[name].result().to_pylist()
+    if "cluster_id" in rows[0]:
+        clusters = {(row.pop("cluster_id"), row["anchor_lng"], row["anchor_lat"]) for row in rows}
         assert len({c[0] for c in clusters}) == len({c[1:] for c in clusters}) == len(clusters)
-    expected = list(ANSWERS[name](world))
-    assert expected
-    assert_same_rows(result.drop("cluster_id"), expected)
+    assert_same_rows(rows, ANSWERS[name](world))

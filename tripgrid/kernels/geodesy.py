@@ -10,6 +10,8 @@ _E2 = FLATTENING * (2 - FLATTENING)
 
 # Up to this length the local formula is within a hundredth of a millimetre of the geodesic.
 _SHORT_LINE_M = 5000
+_CLOSE_ENOUGH_RAD = 1e-10
+_NEWTON_AIMS, _MAX_AIMS = 8, 64
 
 
 def geodesic_m(lng1: np.ndarray, lat1: np.ndarray, lng2: np.ndarray, lat2: np.ndarray) -> np.ndarray:
@@ -34,35 +36,57 @@ def _short_lines(lat1: np.ndarray, lat2: np.ndarray, gap: np.ndarray) -> np.ndar
 
 
 def _long_lines(lat1: np.ndarray, lat2: np.ndarray, gap: np.ndarray) -> np.ndarray:
-    """Vincenty's (1975) series, solved by bisection on the starting azimuth.
+    """Aim a geodesic from the end farther from the equator, mirrored to the south, at the other.
 
-    Vincenty's own iteration diverges near the antipode, and a GPS glitch can land anywhere. Seen
-    from the end farther from the equator, mirrored to the south, the longitude reached grows with
-    the azimuth (Karney, 2013), so bisection always converges.
+    Vincenty's own iteration diverges near the antipode, and a GPS glitch can land anywhere. From
+    that end the longitude reached grows with the azimuth (Karney, 2013), so Newton's method can
+    fall back on bisection and always converges.
     """
-    f = FLATTENING
     outer = np.maximum(np.maximum(np.abs(lat1), np.abs(lat2)), 1e-9)
     inner = np.minimum(np.abs(lat1), np.abs(lat2)) * np.where(lat1 * lat2 > 0, -1, 1)
-    u1, u2 = (np.arctan((1 - f) * np.tan(np.radians(lat))) for lat in (-outer, inner))
-
-    azimuth = np.full_like(gap, np.pi / 2)
-    for halving in range(2, 56):
-        sin_alpha, northward = np.sin(azimuth) * np.cos(u1), np.cos(azimuth) * np.cos(u1)
-        cos2_alpha = 1 - sin_alpha**2
-        arriving = np.sqrt(northward**2 + np.maximum(np.sin(u1 - u2) * np.sin(u1 + u2), 0))
-        sigma1, sigma2 = np.arctan2(np.sin(u1), northward), np.arctan2(np.sin(u2), arriving)
-        sigma, mid = sigma2 - sigma1, np.cos(sigma1 + sigma2)
-        second = np.cos(sigma) * (2 * mid**2 - 1)
-        on_sphere = np.arctan2(sin_alpha * np.sin(u2), arriving)
-        on_sphere -= np.arctan2(sin_alpha * np.sin(u1), northward)
-        c = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
-        lag = (1 - c) * f * sin_alpha * (sigma + c * np.sin(sigma) * (mid + c * second))
-        shortfall = gap - (on_sphere - lag)
-        azimuth += np.sign(shortfall) * np.pi / 2**halving
+    u1, u2 = (np.arctan((1 - FLATTENING) * np.tan(np.radians(lat))) for lat in (-outer, inner))
+    azimuth = np.arctan2(np.sin(gap), np.cos(u1) * np.tan(u2) - np.sin(u1) * np.cos(gap))
+    low, high, metres = np.zeros_like(gap), np.full_like(gap, np.pi), np.empty_like(gap)
+    aiming = np.arange(len(gap))
+    for attempt in range(_MAX_AIMS):
+        reached, length, turn_rate = _follow(u1[aiming], u2[aiming], azimuth)
+        shortfall = gap[aiming] - reached
+        # What is left of the gap lengthens the line at a known rate.
+        eastward = np.sin(azimuth) * np.cos(u1[aiming])
+        metres[aiming] = length + EQUATORIAL_RADIUS_M * eastward * shortfall
+
+        low, high = np.where(shortfall > 0, azimuth, low), np.where(shortfall > 0, high, azimuth)
+        azimuth = azimuth + shortfall * turn_rate
+        is_sound = (low < azimuth) & (azimuth < high) & (attempt < _NEWTON_AIMS)
+        azimuth = np.where(is_sound, azimuth, (low + high) / 2)
+        missed = np.abs(shortfall) > _CLOSE_ENOUGH_RAD
+        if not missed.any():
+            break
+        aiming, azimuth, low, high = aiming[missed], azimuth[missed], low[missed], high[missed]
+    return metres
+
+
+def _follow(u1: np.ndarray, u2: np.ndarray, azimuth: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Follow geodesics between two reduced latitudes with Vincenty's (1975) series.
+
+    Returns the longitude covered, the length, and the change of azimuth per change of longitude.
+    """
+    f = FLATTENING
+    sin_alpha, northward = np.sin(azimuth) * np.cos(u1), np.cos(azimuth) * np.cos(u1)
+    cos2_alpha = 1 - sin_alpha**2
+    arriving = np.sqrt(northward**2 + np.maximum(np.sin(u1 - u2) * np.sin(u1 + u2), 0))
+    sigma1, sigma2 = np.arctan2(np.sin(u1), northward), np.arctan2(np.sin(u2), arriving)
+    sigma, mid = sigma2 - sigma1, np.cos(sigma1 + sigma2)
+    second = np.cos(sigma) * (2 * mid**2 - 1)
+    third = mid * (4 * np.sin(sigma) ** 2 - 3) * (4 * mid**2 - 3)
+
+    on_sphere = np.arctan2(sin_alpha * np.sin(u2), arriving)
+    on_sphere -= np.arctan2(sin_alpha * np.sin(u1), northward)
+    c = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
+    lag = (1 - c) * f * sin_alpha * (sigma + c * np.sin(sigma) * (mid + c * second))
 
     k = 1 - 2 / (1 + np.sqrt(1 + cos2_alpha * _E2 / (1 - _E2)))
     a, b = (1 + k**2 / 4) / (1 - k), k * (1 - 3 * k**2 / 8)
-    third = mid * (4 * np.sin(sigma) ** 2 - 3) * (4 * mid**2 - 3)
     arc = sigma - b * np.sin(sigma) * (mid + b / 4 * (second - b / 6 * third))
-    # Along the equator the azimuth cannot resolve the gap; the rest is covered at a known rate.
-    return EQUATORIAL_RADIUS_M * ((1 - f) * a * arc + sin_alpha * shortfall)
+    turn_rate = arriving / np.maximum(np.sin(sigma), 1e-300)
+    return on_sphere - lag, EQUATORIAL_RADIUS_M * (1 - f) * a * arc, turn_rate

@@ -1,11 +1,12 @@
 """Exact DBSCAN (Ester et al., 1996) that holds up where a third of all points share one square.
 
-1. Crowded cells are reduced to their outlines, by many tasks each, until every block fits a task.
+1. Crowded cells are reduced to their outlines, by many tasks each, and blocks sized to fit a task.
 2. Each block is clustered together with a margin of its neighbours' points.
 3. Clusters that meet in those margins are joined as connected components.
 4. Every point takes the label of its place or, in a dense cell, of its cell.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,17 +19,26 @@ from tripgrid.kernels import dbscan as kernel
 from tripgrid.kernels.ragged import to_numpy
 from tripgrid.operators.components import connected_components, label_nodes
 from tripgrid.operators.grid import CELL, Grid
-from tripgrid.runtime import ROWS_PER_TASK, checkpoint_and_count, limit, lookup_side
+from tripgrid.runtime import (
+    ROWS_PER_TASK,
+    checkpoint,
+    checkpoint_and_count,
+    limit,
+    lookup_side,
+    tasks_for,
+)
 from tripgrid.schemas import fields_of
 
 # Just above the square root of 2, so that a cell's diagonal is shorter than the radius.
 _CELLS_PER_RADIUS = 1.42
-# A block is 128 cells wide. Its margin holds its points' neighbours, and theirs.
-_BLOCK_BITS = 7
+# A block is 16 to 128 cells wide. Its margin holds its points' neighbours, and theirs.
+_MIN_BLOCK_BITS, _MAX_BLOCK_BITS = 4, 7
 _MARGIN_CELLS = 2 * kernel.REACH_CELLS
 # A cell with fewer points is nearly all outline.
 _WORTH_THINNING = 400
 
+_BLOCK = ("block_x", "block_y")
+
 
 def dbscan(
     points: DataFrame, radius_deg: float, min_points: int, by: Sequence[str] = ()
@@ -39,11 +49,16 @@ def dbscan(
     with the least anchor, so the result does not depend on row order. Rows that differ in the
     non-null ``by`` columns are never neighbours.
     """
-    per_degree = _CELLS_PER_RADIUS / radius_deg
+    spark, per_degree = points.sparkSession, _CELLS_PER_RADIUS / radius_deg
     grid, cell = Grid(per_degree), [*by, *CELL]
     located, n_points = checkpoint_and_count(points.selectExpr("*", *grid.cell_of(Point())))
-    deciding = _thin_crowds(located.select(*cell, "lng", "lat"), n_points, by, min_points)
-    local, n_labels = checkpoint_and_count(_cluster_blocks(deciding, by, radius_deg, min_points))
+    places = located.select(*cell, "lng", "lat")
+    deciding, block_bits = _fit_into_blocks(places, n_points, by, min_points)
+    blocks = _in_blocks(deciding, block_bits).repartition(
+        max(tasks_for(spark, n_points), spark.sparkContext.defaultParallelism), *by, *_BLOCK
+    )
+    local = _cluster_blocks(blocks, block_bits, by, radius_deg, min_points)
+    local, n_labels = checkpoint_and_count(local)
 
     def node(prefix: str) -> str:
         return f"struct({', '.join([*by, f'{prefix}lng AS lng', f'{prefix}lat AS lat'])})"
@@ -71,51 +86,69 @@ def dbscan(
     )
 
 
-def _thin_crowds(points: DataFrame, n_points: int, by: Sequence[str], depth: int) -> DataFrame:
-    """Drop the points that cannot matter from the crowded cells of blocks that are too full.
+def _fit_into_blocks(
+    points: DataFrame, n_points: int, by: Sequence[str], min_points: int
+) -> tuple[DataFrame, int]:
+    """Thin the blocks that are too full while that pays, then choose a block size for what is left."""
+    per_task = limit(points.sparkSession, ROWS_PER_TASK)
+    block = ", ".join([*by, *(f"{name} >> {_MAX_BLOCK_BITS}" for name in CELL)])
+    is_crowded = f"count >= {_WORTH_THINNING}"
+    fullest, thinning_pays = n_points, True
+    while fullest > per_task:
+        cells = points.groupBy(*by, *CELL).count()
+        cells = cells.selectExpr("*", f"sum(count) OVER (PARTITION BY {block}) AS in_block")
+        too_full = checkpoint(cells.where(f"in_block > {per_task}"))
+        fullest, n_crowds, n_crowded = too_full.selectExpr(
+            "coalesce(max(in_block), 0)",
+            f"count_if({is_crowded})",
+            f"sum(count) FILTER (WHERE {is_crowded})",
+        ).first()
+        if not (n_crowds and thinning_pays):
+            break
+        crowds = lookup_side(too_full.where(is_crowded), n_crowds)
+        points, n_left = checkpoint_and_count(_thin(points, crowds, [*by, *CELL], min_points))
+        thinning_pays, n_points = n_points - n_left > n_crowded / 2, n_left
+
+    halvings = math.ceil(math.log(max(fullest / per_task, 1), 4))
+    return points, max(_MAX_BLOCK_BITS - halvings, _MIN_BLOCK_BITS)
 
-    The outline of a union is the outline of its parts' outlines. So a cell is dealt at random to as
-    many tasks as it needs, again and again.
+
+def _thin(points: DataFrame, crowds: DataFrame, cell: Sequence[str], depth: int) -> DataFrame:
+    """Replace the points of the crowded cells with those that can matter to the others.
+
+    The outline of a union is within its parts' outlines, so a cell is dealt at random to as many
+    tasks as its ``count`` needs.
     """
 
-    def thin(share: pa.Table) -> pa.Table:
+    def outline(share: pa.Table) -> pa.Table:
         places = to_numpy(share["lng"]) + 1j * to_numpy(share["lat"])
         return share.take(kernel.outline(places, depth)).drop_columns("share")
 
-    cell, per_task = [*by, *CELL], limit(points.sparkSession, ROWS_PER_TASK)
-    block = ", ".join([*by, *(f"{name} >> {_BLOCK_BITS}" for name in CELL)])
-    while n_points > per_task:
-        crowds, n_crowded = checkpoint_and_count(
-            points.groupBy(*cell)
-            .count()
-            .where(f"count >= {_WORTH_THINNING}")
-            .selectExpr("*", f"sum(count) OVER (PARTITION BY {block}) AS in_block")
-            .where(f"in_block > {per_task}"),
-            weight="count",
-        )
-        if n_crowded == 0:
-            break
-        crowds = lookup_side(crowds, n_crowded // _WORTH_THINNING)
-        # Equal points cannot be dealt apart, and no more than ``depth`` of them matter.
-        places = points.join(crowds, cell).groupBy(*points.columns, "count")
-        shares = places.agg(F.expr(f"least(count(*), {depth}) AS copies")).selectExpr(
-            *points.columns,
-            f"pmod(xxhash64(lng, lat, count), ceil(count / {max(per_task, 4 * _WORTH_THINNING)})) share",
-            "explode(sequence(1, copies)) AS copy",
-        )
-        outlines = shares.drop("copy").groupBy(*cell, "share").applyInArrow(thin, points.schema)
-        points, n_left = checkpoint_and_count(points.join(crowds, cell, "left_anti").union(outlines))
-        if n_points - n_left < n_crowded / 4:
-            break
-        n_points = n_left
+    per_share = max(limit(points.sparkSession, ROWS_PER_TASK), 4 * _WORTH_THINNING)
+    # Equal points cannot be dealt apart, and no more than ``depth`` of them matter.
+    places = points.join(crowds, cell).groupBy(*points.columns, "count")
+    shares = places.agg(F.expr(f"least(count(*), {depth}) AS copies")).selectExpr(
+        *points.columns,
+        f"pmod(xxhash64(lng, lat, count), ceil(count / {per_share})) AS share",
+        "explode(sequence(1, copies)) AS copy",
+    )
+    outlines = shares.drop("copy").groupBy(*cell, "share").applyInArrow(outline, points.schema)
+    return points.join(crowds, cell, "left_anti").union(outlines)
+
+
+def _in_blocks(points: DataFrame, block_bits: int) -> DataFrame:
+    """Repeat each point for every block that holds it inside or in its margin."""
+    for cell, block in zip(CELL, _BLOCK):
+        first, last = (f"({cell} {sign} {_MARGIN_CELLS}) >> {block_bits}" for sign in "-+")
+        points = points.selectExpr("*", f"explode(sequence({first}, {last})) AS {block}")
     return points
 
 
 def _cluster_blocks(
-    points: DataFrame, by: Sequence[str], radius_deg: float, min_points: int
+    blocks: DataFrame, block_bits: int, by: Sequence[str], radius_deg: float, min_points: int
 ) -> DataFrame:
     """Each block's labels: those of its own points, and those it shares with a neighbour."""
-    width = 2**_BLOCK_BITS
+    width, carried = 2**block_bits, (*by, *CELL, "lng", "lat")
 
     def cluster(block: pa.Table) -> pa.Table:
         block = block.sort_by([(name, "ascending") for name in (*CELL, "lng", "lat")])
@@ -123,13 +156,13 @@ def _cluster_blocks(
         keys = kernel.cell_keys(cell_x, cell_y)
         labels = kernel.cluster(lng + 1j * lat, keys, radius_deg, min_points)
 
-        corner = [[block[name][0].as_py() * width] for name in ("block_x", "block_y")]
+        corner = [[block[name][0].as_py() * width] for name in _BLOCK]
         inside = np.array([cell_x, cell_y])[:, labels.point] - corner
         depth = np.minimum(inside, width - 1 - inside).min(axis=0)
         near_border = (depth >= -kernel.REACH_CELLS) & (depth < kernel.REACH_CELLS)
         return pa.table(
             {
-                **{name: block[name].take(labels.point) for name in (*by, *CELL, "lng", "lat")},
+                **{name: block[name].take(labels.point) for name in carried},
                 "anchor_lng": labels.anchor.real,
                 "anchor_lat": labels.anchor.imag,
                 "is_core": labels.is_core,
@@ -139,10 +172,6 @@ def _cluster_blocks(
             }
         )
 
-    blocks = points
-    for axis in "xy":
-        first, last = (f"(cell_{axis} {sign} {_MARGIN_CELLS}) >> {_BLOCK_BITS}" for sign in "-+")
-        blocks = blocks.selectExpr("*", f"explode(sequence({first}, {last})) AS block_{axis}")
     flags = ", ".join(f"is_{name} boolean" for name in ("core", "dense", "own", "shared"))
-    schema = f"{fields_of(points, points.columns)}, anchor_lng double, anchor_lat double, {flags}"
-    return blocks.groupBy(*by, "block_x", "block_y").applyInArrow(cluster, schema)
+    schema = f"{fields_of(blocks, carried)}, anchor_lng double, anchor_lat double, {flags}"
+    return blocks.groupBy(*by, *_BLOCK).applyInArrow(cluster, schema)

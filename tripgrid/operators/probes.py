@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from tripgrid.functions.planar import Box, Edge, Point
 from tripgrid.functions.scales import SLIDER_REACH_HOURS
 from tripgrid.functions.sql import double, exprs
-from tripgrid.kernels import proximity, ragged
+from tripgrid.kernels import clicks, proximity, ragged
 from tripgrid.operators import districts
 from tripgrid.operators.grid import CELL, STREET_GRID, edge_cells
 from tripgrid.operators.hotspots import HOTSPOT
@@ -46,38 +45,33 @@ def routes_at(probes: DataFrame, simplified: DataFrame) -> DataFrame:
     """
     click = [*_PLACE, "slider_hour"]
 
-    def search(parts: pa.Table, clicks: pa.Table) -> pa.Table:
+    def search(parts: pa.Table, asked: pa.Table) -> pa.Table:
         parts = parts.sort_by([(name, "ascending") for name in TRIP], null_placement="at_start")
-        lng, lat, hour = (ragged.to_numpy(clicks[name]) for name in click)
-        segments, trip = proximity.Segments.of(parts), ragged.row_numbers(parts, TRIP)[0]
-        window = (hour.astype(np.int64) + side * SLIDER_REACH_HOURS for side in (-1, 1))
-        hours = proximity.Ranks(*window, ragged.to_numpy(parts["hour"])[segments.leg])
-        found = []
-        for i, edge, away in proximity.near_points(lng, lat, segments.edges, MATCH_RADIUS_DEG, hours):
-            part = segments.leg[edge]
-            passes = ragged.sort_small(i * len(parts) + trip[part])
-            counts = np.bincount(passes[ragged.run_starts(passes)] // max(len(parts), 1))
-            tied = np.flatnonzero(proximity.ties_for_nearest(i, away, TIE_DEG))
-            tied = tied[np.lexsort((part[tied], away[tied], i[tied]))]
-            best = tied[ragged.run_starts(i[tied], away[tied])]
-            is_first = np.diff(i[best], prepend=-1) > 0
-            found.append((i[best], part[best], away[best], counts[i[best]] * is_first))
-        i, part, away, n = map(np.concatenate, zip(*found))
-        nearest = parts.select(TRIP).take(part).to_struct_array()
-        asked = {name: clicks[name].take(i) for name in click}
-        return pa.table({**asked, "trip": nearest, "distance": away, "n": n})
-
-    lines = simplified.where("hour IS NOT NULL").selectExpr(*TRIP, "hour", "explode(parts.geom) line")
-    legs = lines.selectExpr(
-        *TRIP, "hour", "1 AS first_sid", "line.lng lngs", "line.lat lats", *Box.around("line").columns()
-    )
+        lng, lat, hour = (ragged.to_numpy(asked[name]) for name in click)
+        part, _, edges = proximity.Segments.of(parts)
+        window = (hour.astype("int64") + side * SLIDER_REACH_HOURS for side in (-1, 1))
+        hours = proximity.Ranks(*window, ragged.to_numpy(parts["hour"])[part])
+        trip = ragged.row_numbers(parts, TRIP)[0][part]
+        found = clicks.search((lng, lat), edges, trip, hours, MATCH_RADIUS_DEG, TIE_DEG)
+        return pa.table(
+            {
+                **{name: asked[name].take(found.click) for name in click},
+                "trip": parts.select(TRIP).take(part[found.edge]).to_struct_array(),
+                "distance": found.distance,
+                "n": found.n_trips,
+            }
+        )
+
+    shown = simplified.where("hour IS NOT NULL").selectExpr("*", "explode(parts.geom) AS line")
+    as_leg = ("1 AS first_sid", "line.lng AS lngs", "line.lat AS lats")
+    legs = shown.selectExpr(*TRIP, "hour", *as_leg, *Box.around("line").columns())
     dots = _places(probes.where("slider_hour IS NOT NULL"), click).selectExpr(
         "*", "array(struct(lng, lat)) AS geom", *Point().box.columns()
     )
-    schema = f"{fields_of(dots, click)}, trip struct<{fields_of(legs, TRIP)}>, distance double, n long"
+    nearest = f"trip struct<{fields_of(legs, TRIP)}>, distance double, n bigint"
     groups = districts.around_lines(checkpoint(legs), dots, click, MATCH_RADIUS_DEG)
     answers = (
-        groups.applyInArrow(search, schema)
+        groups.applyInArrow(search, f"{fields_of(dots, click)}, {nearest}")
         .selectExpr("*", f"min(distance) OVER (PARTITION BY {', '.join(click)}) AS least")
         .groupBy(*click)
         .agg(*exprs("sum(n) AS n", f"min(trip) FILTER (WHERE {_TIES_FOR_NEAREST}) AS trip"))

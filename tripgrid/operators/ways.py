@@ -95,9 +95,12 @@ def build_roads(ways: DataFrame, cities: DataFrame, *carried: str) -> DataFrame:
 def totals_by_city(roads: DataFrame, cities: DataFrame) -> DataFrame:
     """Number and length of roads for every city, and their totals in a row whose city is null."""
     measured = roads.select("city", F.expr("1L AS n_roads"), length_m("geom").alias("length_m"))
-    nothing = cities.selectExpr("city", "0L AS n_roads", "0D AS length_m")
-    return (
-        measured.unionByName(nothing)
-        .rollup("city")
-        .agg(*exprs("sum(n_roads) AS n_roads", "sum(length_m) AS length_m"))
-    )
+    return sum_by_city(measured.union(cities.selectExpr("city", "0L", "0D")))
+
+
+def sum_by_city(amounts: DataFrame) -> DataFrame:
+    """Sum the other columns per city, and overall. Unlike a rollup, no rows still give a total."""
+    names = amounts.drop("city").columns
+    twice = amounts.selectExpr("explode(array(city, NULL)) AS city", *names)
+    nothing = amounts.sparkSession.range(1, numPartitions=1).selectExpr("NULL", *["0"] * len(names))
+    return twice.union(nothing).groupBy("city").agg(*exprs(*(f"sum({n}) AS {n}" for n in names)))
