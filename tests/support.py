@@ -1,9 +1,10 @@
 """Helpers for building rows and comparing results."""
 
 import datetime
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import pyarrow as pa
@@ -97,6 +98,12 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def plan_of(frame, mode="simple"):
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain(mode)
+    return plan.getvalue()
+
+
 def rows_of(frame):
     """A DataFrame's rows as plain tuples, with structs as tuples too."""
     return [_plain(row) for row in frame.toArrow().to_pylist()]

@@ -1,22 +1,14 @@
 """The shared folder and the size checks."""
 
-import io
-from contextlib import redirect_stdout
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import plan_of, settings
 from tripgrid import runtime
 
 
-def plan_of(frame):
-    with redirect_stdout(io.StringIO()) as plan:
-        frame.explain()
-    return plan.getvalue()
-
-
 def test_workspaces_are_new_folders_in_the_configured_one(spark):
     first, second = runtime.new_workspace(spark), runtime.new_workspace(spark)
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))

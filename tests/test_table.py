@@ -1,13 +1,10 @@
 """Stored tables: atomic changes, upserts, history and layout."""
 
-import io
-from contextlib import redirect_stdout
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, plan_of, settings
 from tripgrid.operators.viewports import filter_viewport
 from tripgrid.sources.layout import sorted_by_area
 from tripgrid.sources.table import Table
@@ -81,10 +78,8 @@ def test_an_area_lookup_is_pushed_down_and_meets_few_files(spark, table):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         table.replace(sorted_by_area(places.selectExpr("*", "west AS east", "south AS north")))
     found = filter_viewport(table.read(), 10.095, 50.095, 10.115, 50.105)
-    with redirect_stdout(io.StringIO()) as plan:
-        found.explain("formatted")
     assert found.count() == 2
-    assert "LessThanOrEqual(west,10.115)" in plan.getvalue()
+    assert "LessThanOrEqual(west,10.115)" in plan_of(found, "formatted")
 
     def may_hold_it(file):
         group = pq.read_metadata(file).row_group(0)

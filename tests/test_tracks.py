@@ -51,9 +51,9 @@ def test_segments_and_clean_length(routes, name):
 
 
 def test_a_jump_splits_the_line_and_straight_lines_keep_only_their_ends(routes):
-    clean = tracks.clean_routes(routes.where("trip_id IN ('straight', 'jump', 'parked')"))
+    chosen = routes.where("trip_id IN ('straight', 'jump', 'parked', 'rounds to the cut')")
     assert_same_rows(
-        route_lines.simplify_routes(clean).select("trip_id", "parts.geom"),
+        route_lines.simplify_routes(chosen).select("trip_id", "parts.geom"),
         [
             ("straight", [northward(0, 3)]),
             ("jump", [northward(0, 1), northward(11, 12)]),
@@ -79,10 +79,10 @@ def test_legs_hold_exactly_the_kept_segments(spark):
 def test_routes_do_not_depend_on_ansi_mode_or_batch_size(spark, routes):
     records = as_frame(spark, "routes_raw", [case[0] for case in CASES.values()])
     changed = {"spark.sql.ansi.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 1}
-    expected = rows_of(route_lines.simplify_routes(tracks.clean_routes(routes)))
-    with settings(spark, changed):
-        clean = tracks.clean_routes(tracks.build_routes(records))
-        assert_same_rows(route_lines.simplify_routes(clean), expected)
+    for derive in (tracks.clean_routes, tracks.split_legs, route_lines.simplify_routes):
+        expected = rows_of(derive(routes))
+        with settings(spark, changed):
+            assert_same_rows(derive(tracks.build_routes(records)), expected)
 
 
 @pytest.mark.parametrize("position, hours", [(12, range(10, 15)), (0, range(3)), (23, range(21, 24))])

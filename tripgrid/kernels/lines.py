@@ -1,4 +1,4 @@
-"""Measuring, cutting, sewing and simplifying a batch of lines."""
+"""Cutting, sewing and simplifying a batch of lines."""
 
 import numpy as np
 
@@ -13,23 +13,6 @@ def lengths_m(lines: Lines) -> np.ndarray:
     return np.bincount(owner, geodesic_m(*lines.edges()), len(lines.sizes)).astype(float)
 
 
-def measure_segments(routes: Lines, micros: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every edge's metres and km/h, both to a tenth, given each route's duration in microseconds.
-
-    Fixes carry no time, so each edge gets an equal share of the duration; without one the speed is
-    NaN. The quotient is rounded in integers, where a half is exactly a half. Only a jump across the
-    globe in a very long track would overflow them, and falls back on floating point.
-    """
-    n_edges = routes.edge_counts()
-    decimetres = np.floor(geodesic_m(*routes.edges()) * 10 + 0.5)
-    scale, duration = np.repeat(3_600_000 * n_edges, n_edges), np.repeat(micros, n_edges)
-    divisor = np.maximum(np.abs(duration), 1)
-    exact = (2 * decimetres.astype(np.int64) * scale + divisor) // (2 * divisor)
-    tenths = np.where(decimetres * scale < 4e18, exact, np.rint(decimetres * scale / divisor))
-    # Adding zero turns the -0.0 of a standing rider with swapped times into 0.0.
-    return decimetres / 10, np.where(duration == 0, np.nan, np.sign(duration) * tenths / 10 + 0.0)
-
-
 def cut(roads: Lines, piece_m: float) -> tuple[np.ndarray, np.ndarray, Lines]:
     """Cut lines every ``piece_m`` metres. Returns pieces per line, their numbers and the pieces.
 

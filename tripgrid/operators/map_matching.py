@@ -54,7 +54,7 @@ def match_routes(routes: DataFrame, roads: DataFrame) -> DataFrame:
             )
         return pa.array(paths, steps_type)
 
-    tracks = checkpoint(routes.selectExpr(f"struct({', '.join(TRIP)}) AS trip", "geom"))
+    tracks = checkpoint(routes.selectExpr(f"struct({', '.join(TRIP)}) AS trip", "track.geom"))
     fixes = tracks.selectExpr("trip", "inline(geom)")
     visited = fixes.selectExpr("trip", *STREET_GRID.cell_of(Point())).distinct()
     edge = f"struct(way_id, {', '.join(EDGE_ENDS)}) AS edge"

@@ -1,4 +1,4 @@
-"""Display geometry for clean routes: segments sewn into lines, and lines simplified.
+"""Display geometry for routes: kept segments sewn into lines, and lines simplified.
 
 Both steps are recursive, so they run as vectorised kernels over batches of trips. They need no
 shuffle, and share one pass where both are wanted.
@@ -6,14 +6,15 @@ shuffle, and share one pass where both are wanted.
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.mercator import to_metres
 from tripgrid.functions.planar import Box, Point
-from tripgrid.kernels import route_parts
+from tripgrid.kernels import tracks as kernel
+from tripgrid.operators.tracks import JUMP_M
+from tripgrid.runtime import unnest
 from tripgrid.schemas import LINE, TRIP
 
 SIMPLIFY_TOLERANCE_DEG = 0.00002
@@ -23,30 +24,33 @@ ZOOM_TOLERANCE_DEG = 0.5
 _PARTS = f"array<struct<part_no:int,first_sid:int,geom:{LINE}>>"
 
 
-def merge_lines(clean: DataFrame) -> DataFrame:
-    """One row per longest unbranched line of a trip's segments: part_no, first_sid and geom."""
+def merge_lines(routes: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
+    """One row per longest unbranched line of a trip's kept segments: part_no, first_sid, geom."""
 
     @F.arrow_udf(_PARTS)
-    def sew(segments: pa.Array) -> pa.Array:
-        return route_parts.sew_parts(segments).to_arrow()
+    def sew(tracks: pa.Array) -> pa.Array:
+        return kernel.sew_parts(tracks, jump_m)[0].to_arrow()
 
-    return clean.select(*TRIP, F.inline(sew("segments")))
+    return unnest(routes, TRIP, sew("track")).selectExpr(*TRIP, "item.*")
 
 
-def simplify_routes(clean: DataFrame, tolerance_deg: float = SIMPLIFY_TOLERANCE_DEG) -> DataFrame:
+def simplify_routes(
+    routes: DataFrame, tolerance_deg: float = SIMPLIFY_TOLERANCE_DEG, jump_m: float = JUMP_M
+) -> DataFrame:
     """The route layer: one row per clean trip with its sewn and simplified ``parts``, and bounds.
 
     A part that shrinks to a point is dropped. A trip without parts stays, with null bounds.
     """
-    routes = clean.select(*TRIP, "hour", F.explode(_simplified([tolerance_deg])).alias("parts"))
-    return routes.selectExpr("*", *Box.around("flatten(parts.geom)").columns())
+    simplified = unnest(routes, TRIP, _simplified([tolerance_deg], jump_m))
+    bounds = Box.around("flatten(item.geom)").columns()
+    return simplified.selectExpr(*TRIP, "hour(started_at) AS hour", "item AS parts", *bounds)
 
 
-def simplify_by_zoom(clean: DataFrame, zooms: Sequence[int]) -> DataFrame:
+def simplify_by_zoom(routes: DataFrame, zooms: Sequence[int], jump_m: float = JUMP_M) -> DataFrame:
     """One row per clean trip and zoom ``z``, with ``parts`` simplified to suit that zoom."""
-    versions = _simplified([ZOOM_TOLERANCE_DEG / 2**z for z in zooms])
-    routes = clean.select(*TRIP, F.posexplode(versions).alias("i", "parts"))
-    return routes.selectExpr(*TRIP, f"array({', '.join(map(str, zooms))})[i] AS z", "parts")
+    versions = unnest(routes, TRIP, _simplified([ZOOM_TOLERANCE_DEG / 2**z for z in zooms], jump_m))
+    zoom = f"array({', '.join(map(str, zooms))})[position] AS z"
+    return versions.selectExpr(*TRIP, zoom, "item AS parts")
 
 
 def route_vertices(simplified: DataFrame) -> DataFrame:
@@ -62,11 +66,11 @@ def to_web_mercator(points: DataFrame) -> DataFrame:
     return points.selectExpr("* EXCEPT (lng, lat)", f"{x} AS x_m", f"{y} AS y_m")
 
 
-def _simplified(tolerances: Sequence[float]) -> Column:
-    """For each tolerance, the parts of the row's ``segments`` after Douglas-Peucker."""
+def _simplified(tolerances: list[float], jump_m: float) -> Column:
+    """For each tolerance, the parts of the row's track after Douglas-Peucker."""
 
     @F.arrow_udf(f"array<{_PARTS}>")
-    def sew_and_simplify(segments: pa.Array) -> pa.Array:
-        return route_parts.simplify(route_parts.sew_parts(segments), np.array(tolerances))
+    def sew_and_simplify(tracks: pa.Array) -> pa.Array:
+        return kernel.simplify(tracks, jump_m, tolerances)
 
-    return sew_and_simplify("segments")
+    return sew_and_simplify("track")

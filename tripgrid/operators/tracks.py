@@ -1,7 +1,8 @@
-"""From raw trip records to routes, segments, clean routes and endpoints.
+"""From raw trip records to routes, segments, legs, clean routes and endpoints.
 
 ``build_routes`` shuffles once, to bring a trip's records together. From there on a trip is one row
-and every step is a projection or a generator.
+and every step is a projection or a generator. The whole ``track`` is one column, because Spark then
+chains the parser with the next kernel and the fixes never cross into the JVM between them.
 """
 
 import numpy as np
@@ -9,17 +10,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.planar import Box
 from tripgrid.functions.sql import exprs, to_tenths
 from tripgrid.functions.times import TRIP_MICROS
-from tripgrid.kernels import lines, paths, ragged
-from tripgrid.runtime import compute_once
-from tripgrid.schemas import EDGE_ENDS, LINE, TRIP
+from tripgrid.kernels import paths, ragged
+from tripgrid.kernels import tracks as kernel
+from tripgrid.runtime import compute_once, unnest
+from tripgrid.schemas import BOX_FIELDS, EDGE_ENDS, LINE, TRIP
 
 # A segment whose rounded length reaches this many metres is a GPS jump, not riding.
 JUMP_M = 30
 
 _SEGMENTS_PER_LEG = 64
+_MEASURES = "lengths array<double>, speeds array<double>"
+_LEG = f"first_sid int, lngs array<double>, lats array<double>, {_MEASURES}, {BOX_FIELDS}"
 _SEGMENT_ENDS = (
     "geom[sid - 1].lng AS lng1",
     "geom[sid - 1].lat AS lat1",
@@ -52,26 +55,33 @@ def explode_fixes(records: DataFrame) -> DataFrame:
 
 
 def build_routes(records: DataFrame) -> DataFrame:
-    """One line per trip that has a usable fix, with its segments' metres and km/h to a tenth.
+    """One row per trip with the least ``city`` that exported it and its ``track``.
 
-    Copies of a record collapse before the shuffle and are parsed once. A trip with several
-    different paths pools their fixes. ``city`` is the least city that exported the trip.
+    A track holds the usable fixes as ``geom``, which may be empty, and its segments' ``lengths``
+    and ``speeds`` to a tenth of a metre and of a km/h. Copies of a record collapse before the
+    shuffle and are parsed once. Different paths of one trip pool their fixes.
     """
     trips = records.groupBy(*TRIP).agg(*exprs("collect_set(path) AS paths", "min(city) AS city"))
-    return _parse_routes(trips)
+    return trips.select(*TRIP, "city", _track_of("paths"))
 
 
 def routes_by_record(records: DataFrame) -> DataFrame:
-    """Like ``build_routes``, but each record stands alone. Needs no shuffle, so it suits streams."""
-    return _parse_routes(records.selectExpr(*TRIP, "city", "array(path) AS paths"))
+    """Like ``build_routes``, but each record stands alone, which needs no shuffle and no state."""
+    return records.select(*TRIP, "city", _track_of("array(path)"))
+
+
+def drop_empty(routes: DataFrame) -> DataFrame:
+    """The routes that have a usable fix, with their ``n_points``."""
+    return compute_once(routes, n_points=F.size("track.geom")).where("n_points > 0")
 
 
 def split_segments(routes: DataFrame, *carried: str) -> DataFrame:
     """One row per pair of consecutive fixes, jumps included, with its length and speed."""
-    lengths = routes.selectExpr("*", "posexplode(segment_lengths) AS (i, segment_length)")
-    speed = "segment_speeds[i] AS segment_speed_kmh"
-    numbered = lengths.selectExpr("*", "i + 1 AS sid")
-    return numbered.selectExpr(*TRIP, "sid", *_SEGMENT_ENDS, "segment_length", speed, *carried)
+    lengths = _unpack(routes).selectExpr("*", "posexplode_outer(lengths) AS (i, segment_length)")
+    numbered = lengths.where("i IS NOT NULL").selectExpr("*", "i + 1 AS sid")
+    return numbered.selectExpr(
+        *TRIP, "sid", *_SEGMENT_ENDS, "segment_length", "speeds[i] AS segment_speed_kmh", *carried
+    )
 
 
 def drop_jumps(segments: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
@@ -83,39 +93,26 @@ def split_legs(routes: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
     """The kept segments in compact form: one row per short, unbroken run of them, with its bounds.
 
     A leg holds arrays of ``lngs``, ``lats``, ``lengths`` and ``speeds``, from ``first_sid`` on. It
-    is a fifth of the bytes of its segments as rows, which is why spatial joins shuffle legs.
+    is a quarter of the bytes of its segments as rows, which is why spatial joins shuffle legs.
     """
-    cuts = f"""filter(sequence(0, n_points - 1),
-        i -> i % {_SEGMENTS_PER_LEG} = 0 OR i = n_points - 1 OR segment_lengths[i] >= {jump_m})"""
-    # Vertices are counted from 0 here. A leg runs from one cut to the next, less a leading jump.
-    spans = (
-        routes.selectExpr("*", f"{cuts} AS cuts")
-        .selectExpr("*", "posexplode(slice(cuts, 2, n_points)) AS (i, last)")
-        .selectExpr("*", f"cuts[i] + INT(segment_lengths[cuts[i]] >= {jump_m}) AS first")
-        .where("first < last")
-    )
-    line = "slice(geom, first + 1, last - first + 1)"
-    return spans.selectExpr(
-        *TRIP,
-        "first + 1 AS first_sid",
-        f"{line}.lng AS lngs",
-        f"{line}.lat AS lats",
-        "slice(segment_lengths, first + 1, last - first) AS lengths",
-        "slice(segment_speeds, first + 1, last - first) AS speeds",
-        *Box.around(line).columns(),
-    )
+
+    @F.arrow_udf(f"array<struct<{_LEG}>>")
+    def legs_of(tracks: pa.Array) -> pa.Array:
+        return kernel.split_legs(tracks, jump_m, _SEGMENTS_PER_LEG)
+
+    return unnest(routes, TRIP, legs_of("track")).selectExpr(*TRIP, "item.*")
 
 
 def clean_routes(routes: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
     """Each route without its jumps: kept ``segments`` in order, start hour, length and bounds.
 
-    A trip that consists of jumps alone disappears. Building ``segments`` is the costly part, so
-    only the bounds depend on it, and a query that needs neither never pays for it.
+    A trip without a kept segment disappears. Building ``segments`` is the costly part, so only the
+    bounds depend on it, and a query that needs neither never pays for it.
     """
-    kept = f"filter(sequence(1, n_points), sid -> try_element_at(segment_lengths, sid) < {jump_m})"
-    tenths = f"aggregate(sids, 0L, (total, sid) -> total + {to_tenths('segment_lengths[sid - 1]')})"
+    kept = f"filter(sequence(0, n_points), sid -> get(lengths, sid - 1) < {jump_m})"
+    tenths = f"aggregate(sids, 0L, (total, sid) -> total + {to_tenths('lengths[sid - 1]')})"
     clean = (
-        compute_once(routes, sids=F.expr(kept))
+        compute_once(_unpack(routes), sids=F.expr(kept))
         .where("size(sids) > 0")
         .selectExpr(
             *TRIP,
@@ -160,17 +157,13 @@ def attach_recorded_times(segments: DataFrame, records: DataFrame) -> DataFrame:
     return copies.selectExpr("trip_id", "sid", "segment_length", "started_at", "finished_at")
 
 
-def _parse_routes(trips: DataFrame) -> DataFrame:
-    @F.arrow_udf(f"geom {LINE}, segment_lengths array<double>, segment_speeds array<double>")
-    def read_route(paths_by_trip: pa.Array, micros: pa.Array) -> pa.Array:
-        geom = paths.pool_fixes(paths_by_trip)
-        lengths, speeds = lines.measure_segments(geom, ragged.to_numpy(micros.fill_null(0)))
-        return ragged.to_structs(
-            geom=geom.to_arrow(),
-            segment_lengths=ragged.to_lists(geom.edge_counts(), lengths),
-            segment_speeds=ragged.to_lists(geom.edge_counts(), pa.array(speeds, from_pandas=True)),
-        )
+def _track_of(paths_of_trip: str) -> Column:
+    @F.arrow_udf(f"geom {LINE}, {_MEASURES}")
+    def read_track(paths_by_trip: pa.Array, micros: pa.Array) -> pa.Array:
+        return kernel.measure(paths.pool_fixes(paths_by_trip), ragged.to_numpy(micros.fill_null(0)))
+
+    return read_track(*exprs(paths_of_trip, TRIP_MICROS)).alias("track")
+
 
-    routes = compute_once(trips, route=read_route("paths", F.expr(TRIP_MICROS)))
-    counted = routes.selectExpr(*TRIP, "city", "size(route.geom) AS n_points", "route.*")
-    return counted.where("n_points > 0")
+def _unpack(routes: DataFrame) -> DataFrame:
+    return routes.selectExpr(*TRIP, "city", "size(track.geom) AS n_points", "track.*")

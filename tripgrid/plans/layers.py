@@ -1,8 +1,9 @@
 """How the tables derive from one another, for jobs that start from the inputs.
 
-    routes_raw -> routes -+-> clean routes -+-> simplified routes
-                          |                 +-> endpoints -> clusters -> hotspots
-                          +-> legs -----+-> road statistics
+    routes_raw -> routes -+-> segments
+                          +-> simplified routes
+                          +-> clean routes -> endpoints -> clusters -> hotspots
+                          +-> legs -----+-> passes, road statistics
     osm_elements -> roads -> pieces ----+
 """
 
@@ -44,7 +45,7 @@ class Layers:
 
     @cached_property
     def simplified_routes(self) -> DataFrame:
-        return route_lines.simplify_routes(self.clean_routes)
+        return route_lines.simplify_routes(self.routes)
 
     @cached_property
     def endpoints(self) -> DataFrame:

@@ -18,8 +18,8 @@ def track_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routes_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each trip's usable fixes as one ordered line."""
-    routes = Warehouse(spark, output).store("routes", Layers(spark, data_dir).routes)
-    return routes.select(*TRIP, "n_points", "geom")
+    routes = tracks.drop_empty(Layers(spark, data_dir).routes)
+    return Warehouse(spark, output).store("routes", routes).select(*TRIP, "n_points", "track.geom")
 
 
 def route_segments_build(
@@ -43,7 +43,7 @@ def routes_clean_build(spark: SparkSession, data_dir: str, output: str | None =
 
 def route_lines_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest unbranched lines that each trip's kept segments form, with their ends."""
-    parts = route_lines.merge_lines(Layers(spark, data_dir).clean_routes)
+    parts = route_lines.merge_lines(Layers(spark, data_dir).routes)
     return parts.selectExpr(
         *TRIP, "part_no", "first_sid", "size(geom) AS n_vertices", *line_ends("geom")
     )
@@ -54,7 +54,8 @@ def routes_simplified_build(
 ) -> DataFrame:
     """Store the route layer, each trip sewn and simplified for display; return its vertices."""
     simplified = Layers(spark, data_dir).simplified_routes
-    return route_lines.route_vertices(Warehouse(spark, output).store("routes_simplified", simplified))
+    stored = Warehouse(spark, output).store("routes_simplified", simplified)
+    return route_lines.route_vertices(stored)
 
 
 def routes_web_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def routes_simplify_by_zoom(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store a coarser version of every route for each zoom; return how much of it is left."""
-    versions = route_lines.simplify_by_zoom(Layers(spark, data_dir).clean_routes, ZOOMS)
+    versions = route_lines.simplify_by_zoom(Layers(spark, data_dir).routes, ZOOMS)
     edges = f"flatten(transform(parts.geom, line -> {edges_of('line')}))"
     stored = Warehouse(spark, output).store("routes_by_zoom", versions)
     return stored.selectExpr(

@@ -5,7 +5,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -99,6 +99,17 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).selectExpr(*kept, barrier)
 
 
+def unnest(rows: DataFrame, kept: Sequence[str], costly_array: Column) -> DataFrame:
+    """One row per ``item`` of an array, with its ``position`` and the ``kept`` columns.
+
+    The array is projected first, so that Spark chains its kernel with the one that feeds it. The
+    generator is an outer one because Spark would guard an inner one by computing the array twice.
+    """
+    listed = rows.select(*kept, costly_array.alias("items"))
+    items = listed.selectExpr(*kept, "posexplode_outer(items) AS (position, item)")
+    return items.where("position IS NOT NULL")
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:

@@ -14,11 +14,10 @@ BOUNDS = ("west", "south", "east", "north")
 EDGE_ENDS = ("lng1", "lat1", "lng2", "lat2")
 
 LINE = "array<struct<lng:double,lat:double>>"
-MULTILINE = f"array<{LINE}>"
+BOX_FIELDS = "west double, south double, east double, north double"
 
 TRIP_RECORD = "trip_id string, path string, started_at timestamp_ntz, finished_at timestamp_ntz"
 _WAY_STATE = "tags map<string,string>, geometry array<struct<lat:double,lon:double>>"
-_BOX = "west double, south double, east double, north double"
 
 INPUT_SCHEMAS = {
     "routes_raw": f"{TRIP_RECORD}, city string",
@@ -30,11 +29,11 @@ INPUT_SCHEMAS = {
         f"{_WAY_STATE}"
     ),
     "osm_files": "file_path string, body string",
-    "city_boxes": f"city string, {_BOX}",
+    "city_boxes": f"city string, {BOX_FIELDS}",
     "city_groups": (
         "name string, cities array<struct<id:string,name:string,bounds:array<array<double>>>>"
     ),
-    "map_views": f"view_id bigint, layer string, slider_hour int, {_BOX}",
+    "map_views": f"view_id bigint, layer string, slider_hour int, {BOX_FIELDS}",
     "map_probes": "probe_id bigint, layer string, slider_hour int, lng double, lat double",
     "tile_requests": (
         "request_id bigint, requested_at timestamp_ntz, layer string, z int, x int, y int"
