@@ -64,7 +64,8 @@ def csv_records(w):
 def csv_control_sums(w):
     records = [record for *_, record in csv_records(w) if record]
     ids = {record["trip_id"] for record in records} - {None}
-    return [("routes_raw", len(records), len(ids)), *control_sums(World(w.folder, routes_raw=records))]
+    derived = control_sums(World(w.folder, routes_raw=records))
+    return [("routes_raw", len(records), len(ids)), *derived]
 
 
 def cell(point, per_degree):
@@ -234,7 +235,8 @@ def routes_simplified_build(w):
 def routes_web_mercator(w):
     for *trip, _, part_no, vertex_no, lng, lat in routes_simplified_build(w):
         angles = math.radians(lng), math.asinh(math.tan(math.radians(lat)))
-        yield *trip, part_no, vertex_no, *(6378137 * a if abs(lat) <= 85.0511 else None for a in angles)
+        metres = (6378137 * angle if abs(lat) <= 85.0511 else None for angle in angles)
+        yield *trip, part_no, vertex_no, *metres
 
 
 @answer
@@ -390,7 +392,7 @@ def road_trips_per_day(w):
     n_days = len({day(trip[1]) for trip in w.clean} - {None})
     for piece, matched in w.matches.items():
         by_day = group(matched, lambda segment: day(segment.trip[1]))
-        daily = {d: count_ids(segments) for d, segments in by_day.items() if d and count_ids(segments)}
+        daily = {d: n for d, segments in by_day.items() if d and (n := count_ids(segments))}
         peak = min(daily, key=lambda d: (-daily[d], d), default=None)
         yield *piece[:2], len(daily), sum(daily.values()) / (n_days or 1), daily.get(peak, 0), peak
 
@@ -432,7 +434,8 @@ def speed_by_highway(w):
 @answer
 def network_coverage(w):
     for city, own in group(w.pieces, lambda piece: piece.city).items():
-        buckets = group(own, lambda p: model.bucket(w.stats[p][0]), lambda p: geometry.metres(p.line))
+        metres = {piece: geometry.metres(piece.line) for piece in own}
+        buckets = group(own, lambda piece: model.bucket(w.stats[piece][0]), metres.get)
         total = sum(map(sum, buckets.values()))
         for bucket, lengths in buckets.items():
             yield city, bucket, len(lengths), sum(lengths), sum(lengths) / total if total else None
@@ -460,7 +463,8 @@ def road_direction_flows(w):
             forward = [s for s in segments if np.subtract(s.b, s.a) @ heading > 1e-16]
             backward = [s for s in segments if np.subtract(s.b, s.a) @ heading < -1e-16]
             if forward or backward:
-                yield *piece[:2], count_ids(forward), count_ids(backward), len(forward), len(backward)
+                trips = count_ids(forward), count_ids(backward)
+                yield *piece[:2], *trips, len(forward), len(backward)
 
 
 @answer
@@ -532,7 +536,8 @@ def hotspot_markers_ranked(w):
 @answer
 def hotspot_flows(w):
     anchor = {end[:2]: label[1] for end, label in zip(w.endpoints, w.labels)}
-    for (start, end), trips in group(w.clean, lambda t: (anchor[t, "start"], anchor[t, "end"])).items():
+    flows = group(w.clean, lambda trip: (anchor[trip, "start"], anchor[trip, "end"]))
+    for (start, end), trips in flows.items():
         if start and end:
             yield *start, *end, len(trips), *median_ride(w, trips)
 
@@ -552,7 +557,10 @@ def hotspot_hourly_balance(w):
 @answer
 def hotspots_by_week(w):
     weeks = group((e for e in w.endpoints if e.trip[1]), lambda end: model.monday(end.trip[1]))
-    spots = {k: model.hotspots(ends, model.dbscan([e.point for e in ends])) for k, ends in weeks.items()}
+    spots = {
+        week: model.hotspots(ends, model.dbscan([end.point for end in ends]))
+        for week, ends in weeks.items()
+    }
     for week, own in spots.items():
         for anchor, point_type, count, centre in own:
             earlier = [old for old in spots.get(week - WEEK, ()) if old.point_type == point_type]
@@ -628,7 +636,8 @@ def probe_hotspots(w):
 @answer
 def road_tile_assign(w):
     for piece in w.pieces:
-        yield from ((z, *t, *piece[:2]) for z in ZOOMS for t in geometry.tiles_reached(piece.line, z))
+        for z in ZOOMS:
+            yield from ((z, *tile, *piece[:2]) for tile in geometry.tiles_reached(piece.line, z))
 
 
 @answer
@@ -641,7 +650,8 @@ def road_tile_clip(w):
 def route_tiles_publish(w):
     for tile, held in w.route_tiles.items():
         hours = {hour(trip[1]) for trip in held} - {None}
-        yield *tile, len(held), sum(held.values()), min(hours, default=None), max(hours, default=None)
+        span = min(hours, default=None), max(hours, default=None)
+        yield *tile, len(held), sum(held.values()), *span
 
 
 @answer
@@ -658,7 +668,8 @@ def hotspot_tiles_publish(w):
         for z in ZOOMS:
             (x, px), (y, py) = (divmod(c, 1) for c in geometry.tile_position(centre, z))
             if geometry.is_tile(z, x, y):
-                yield z, int(x), int(y), *anchor, point_type, count, round(px * 4096), round(py * 4096)
+                pixel = round(px * 4096), round(py * 4096)
+                yield z, int(x), int(y), *anchor, point_type, count, *pixel
 
 
 @answer
@@ -689,7 +700,8 @@ def fix_density_pyramid(w):
     for trip, line in w.routes.items():
         for z in ZOOMS:
             for point in line:
-                (x, i), (y, j) = (divmod(int(c * 16 // 1), 16) for c in geometry.tile_position(point, z))
+                position = geometry.tile_position(point, z)
+                (x, i), (y, j) = (divmod(math.floor(16 * axis), 16) for axis in position)
                 if geometry.is_tile(z, x, y):
                     bins[z, x, y, i, j].append(trip[0])
     return [(*key, len(ids), len(set(ids) - {None})) for key, ids in bins.items()]
@@ -697,7 +709,8 @@ def fix_density_pyramid(w):
 
 @answer
 def stream_trips_ingest(w):
-    days = group(w.distinct("routes_raw"), lambda r: (r["city"], day(r["started_at"])), lambda r: r["path"])
+    records = w.distinct("routes_raw")
+    days = group(records, lambda r: (r["city"], day(r["started_at"])), lambda r: r["path"])
     for key, paths in days.items():
         stored = [path or "" for path in paths if path is None or model.parse_json(path)]
         yield *key, len(stored), len(paths) - len(stored), sum(map(len, stored))
@@ -737,7 +750,8 @@ def stream_endpoint_cells(w):
 
 @answer
 def stream_road_tile_requests(w):
-    requests = {(r["request_id"], r["z"], r["x"], r["y"]) for r in on_layers(w, "tile_requests", "roads_stat")}
+    rows = on_layers(w, "tile_requests", "roads_stat")
+    requests = {(row["request_id"], row["z"], row["x"], row["y"]) for row in rows}
     valid = {request[1:] for request in requests if geometry.is_tile(*request[1:])}
     counts = Counter()
     for z in {tile[0] for tile in valid}:
@@ -746,4 +760,7 @@ def stream_road_tile_requests(w):
             counts.update(tile for tile in reached if geometry.visible_edges(piece.line, *tile))
     for request in requests:
         n = counts[request[1:]]
-        yield *request, *(("ok" if n else "empty", n) if request[1:] in valid else ("invalid", None))
+        if request[1:] in valid:
+            yield *request, "ok" if n else "empty", n
+        else:
+            yield *request, "invalid", None

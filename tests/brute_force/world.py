@@ -154,7 +154,9 @@ def dbscan(points, radius=0.00025, min_points=5):
     links = [(p, q) for p, core, others in zip(points, is_core, cores) if core for q in others]
     anchors = geometry.components({p for p, _ in links}, links)
     return [
-        ("core" if core else "border", min(anchors[q] for q in others)) if others else ("noise", None)
+        ("core" if core else "border", min(anchors[q] for q in others))
+        if others
+        else ("noise", None)
         for core, others in zip(is_core, cores)
     ]
 
@@ -178,7 +180,8 @@ class Nearby:
 
     def within(self, line, radius):
         """(distance, item) for the items at most ``radius`` from the line."""
-        west, south, east, north = geometry.bounds(line) + np.array([-1, -1, 1, 1]) * (radius + 1e-9)
+        margin = np.array([-1, -1, 1, 1]) * (radius + 1e-9)
+        west, south, east, north = geometry.bounds(line) + margin
         near = np.flatnonzero((self._sides[0] <= east) & (self._sides[2] >= west))
         near = near[(self._sides[1, near] <= north) & (self._sides[3, near] >= south)]
         items = (self._items[i] for i in near)

@@ -46,10 +46,11 @@ def odd_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(spark, tmp_path_factory):
     """An input folder with the sample tables and the awkward rows."""
-    folder, samples = tmp_path_factory.mktemp("inputs"), Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    folder = tmp_path_factory.mktemp("inputs")
+    samples = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
     for table, rows in odd_rows().items():
         add_file(folder, table, rows)
-        shutil.copyfile(samples / f"{table}.parquet", folder / f"{table}.parquet" / "sample.parquet")
+        shutil.copyfile(samples / f"{table}.parquet", folder / f"{table}.parquet/sample.parquet")
     return str(folder)
 
 

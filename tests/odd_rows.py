@@ -1,4 +1,4 @@
-"""Awkward rows for every input table. All of them, broken text included, are made up for the tests."""
+"""Awkward rows for every input table. All, broken text included, are made up for the tests."""
 
 import datetime
 import json
@@ -23,7 +23,8 @@ ODD_PATHS = [
     '{"coordinates":[{"lat":055.75,"lng":37.6}]}',
     '{"coordinates":[5,"0.0",null,[0.0],true,{},{"LAT":55.75,"lng":37.6},{"lat":true,"lng":[1]}]}',
     '{"coordinates":[{"lat":0.000000,"lng":0.00},{"lat":0.0e0,"lng":1e-4},{"lat":-0.0,"lng":1}]}',
-    '{"coordinates":[{"lat":10.0,"lng":0.05},{"lat":"NaN","lng":"1d"},{"lat":10.0,"lng":"0.0501"}]}',
+    '{"coordinates":[{"lat":10.0,"lng":0.05},{"lat":"NaN","lng":"1d"},'
+    '{"lat":10.0,"lng":"0.0501"}]}',
     '{"v":"0.0","coordinates":[{"lat":55.75,"lng":37.6,"gps":{"hdop":0.0}},'
     '{"lat":55.7501,"lng":37.6,"note":"a},{ 0.0"},{"note":"é0.0","lat":55.7502,"lng":37.6},'
     '{"lat":1,"lat":55.7503,"lng":37.6,"x":"v0.0_"}],"tail":{"coordinates":[]}}',
@@ -91,9 +92,10 @@ def _ways():
 
 def _downloads():
     good = [way(1, northward(0, 1), name="first"), way(1, northward(0, 2), name="second")]
-    spoiled = [{**way(2, None), "geometry": "none"}, 7, None, way(None, _STRAIGHT), way(3, _STRAIGHT, None)]
+    spoiled = [{**way(2, None), "geometry": "none"}, 7, None, way(None, _STRAIGHT)]
+    untagged = way(3, _STRAIGHT, None)
     bodies = {
-        "odd/a/Testville.json": json.dumps({"elements": [*spoiled, *good]}),
+        "odd/a/Testville.json": json.dumps({"elements": [*spoiled, untagged, *good]}),
         "odd/b/Testville.json": json.dumps({"elements": [way(1, _STRAIGHT), way(4, _STRAIGHT)]}),
         "odd/b/testville.json": json.dumps({"elements": [way(5, _STRAIGHT)]}),
         "odd/b/007.json": json.dumps({"elements": good}) + " trailing",
@@ -162,7 +164,8 @@ def _views():
 
 
 def _probes():
-    places = [at(0, 0), at(0, 0), at(0, 1.5), at(0, 40), (0.0, 0.0), (None, 55.75), (math.inf, 1e30)]
+    places = [at(0, 0), at(0, 0), at(0, 1.5), at(0, 40), (0.0, 0.0)]
+    places += [(None, 55.75), (math.inf, 1e30)]
     layers = [("routes", 10), ("routes", None), ("usage", None), ("clusters", 0), (None, 10)]
     probes = [(*layer, *place) for place in places for layer in layers]
     names = ("probe_id", "layer", "slider_hour", "lng", "lat")

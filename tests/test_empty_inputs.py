@@ -12,7 +12,8 @@ def test_empty_tables_give_empty_results_or_zeros(spark, tmp_path):
         add_file(tmp_path, table, [])
     queries = available_queries()
     with ThreadPoolExecutor(6) as pool:
-        results = dict(zip(queries, pool.map(lambda q: rows_of(q(spark, str(tmp_path))), queries.values())))
+        collected = pool.map(lambda query: rows_of(query(spark, str(tmp_path))), queries.values())
+        results = dict(zip(queries, collected))
 
     assert {name: len(rows) for name, rows in results.items() if rows} == {
         "full_refresh": 8,

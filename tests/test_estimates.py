@@ -19,9 +19,11 @@ from tripgrid.plans.warehouse import Warehouse
 from tripgrid.queries import estimates, roads, tiles
 
 
-def assert_close_counts(estimated, exact):
+def assert_close_counts(result, exact):
+    estimated = {row[:-1]: row[-1] for row in rows_of(result)}
     assert estimated.keys() == exact.keys()
-    assert all(abs(estimated[key] - n) <= (max(0.05 * n, 1) if n else 0) for key, n in exact.items())
+    for key, n in exact.items():
+        assert abs(estimated[key] - n) <= (max(0.05 * n, 1) if n else 0)
 
 
 def error_against_median(rows):
@@ -34,17 +36,18 @@ def error_against_median(rows):
 
 
 def test_usage_sketches_combine_for_any_range_of_dates(spark, data_dir, world, tmp_path):
-    estimated = {row[:2]: row[2] for row in rows_of(roads.road_usage_approx(spark, data_dir, tmp_path))}
+    estimated = roads.road_usage_approx(spark, data_dir, tmp_path)
     assert_close_counts(estimated, {piece[:2]: count for piece, (count, _) in world.stats.items()})
 
     june = datetime.date(2024, 6, 1), datetime.date(2024, 6, 30)
     stored = Warehouse(spark, tmp_path)["road_usage_sketches"].read()
+    in_june = {trip for trip in world.clean if trip[1] and june[0] <= trip[1].date() <= june[1]}
     exact = {
         piece[:2]: len(ids)
         for piece, matched in world.matches.items()
-        if (ids := {t[0] for t, *_ in matched if t[1] and june[0] <= t[1].date() <= june[1]} - {None})
+        if (ids := {trip[0] for trip, *_ in matched if trip in in_june} - {None})
     }
-    assert_close_counts({r[:2]: r[2] for r in rows_of(sketches.estimate_usage(stored, june))}, exact)
+    assert_close_counts(sketches.estimate_usage(stored, june), exact)
 
 
 def test_tile_sketches_count_a_trip_once_in_every_tile(spark, data_dir, world):
@@ -53,7 +56,7 @@ def test_tile_sketches_count_a_trip_once_in_every_tile(spark, data_dir, world):
         for x, y in {tuple(map(math.floor, geometry.tile_position(point, 14))) for point in line}:
             for z in ZOOMS if trip_id is not None and geometry.is_tile(14, x, y) else ():
                 ids[z, x >> 14 - z, y >> 14 - z].add(trip_id)
-    estimated = {row[:3]: row[3] for row in rows_of(tiles.tile_trips_approx(spark, data_dir))}
+    estimated = tiles.tile_trips_approx(spark, data_dir)
     assert_close_counts(estimated, {tile: len(own) for tile, own in ids.items()})
 
 
@@ -73,7 +76,8 @@ def test_tile_samples_are_full_fair_and_follow_one_order(spark, data_dir, world)
         held, trips = world.route_tiles[tile], [row[5:] for row in rows]
         assert [row[3:5] for row in rows] == [(i + 1, len(held)) for i in range(min(50, len(held)))]
         assert len(held.keys() & set(trips)) == len(trips)
-        preferred.update((t, other) for i, t in enumerate(trips) for other in held.keys() - trips[: i + 1])
+        for slot, trip in enumerate(trips, 1):
+            preferred.update((trip, other) for other in held.keys() - trips[:slot])
         if len(held) > 50:
             earlier = sorted(held, key=lambda trip: str(trip[1]))[: len(held) // 2]
             assert 10 <= len(set(earlier) & set(trips)) <= 40
@@ -85,7 +89,10 @@ def test_the_speed_model_beats_the_median_and_is_saved(spark, data_dir, world, t
     observed = {p[:2]: kmh if kmh > 0 and n >= 5 else None for p, (n, kmh) in world.stats.items()}
     assert_same_rows(
         [row[:4] for row in rows],
-        [(*k, ("train" if k[0] % 5 else "test") if v else "unlabelled", v) for k, v in observed.items()],
+        [
+            (*piece, ("train" if piece[0] % 5 else "test") if speed else "unlabelled", speed)
+            for piece, speed in observed.items()
+        ],
     )
     assert error_against_median([row[2:] for row in rows]) <= 0.85
     report = Warehouse(spark, tmp_path)["road_speed_model_report"].read().first()
@@ -104,14 +111,15 @@ def test_the_duration_model_halves_the_error_of_the_median(spark, data_dir, worl
     assert error_against_median([row[3:] for row in rows]) <= 0.5
 
 
-def test_the_forecast_beats_both_baselines_without_seeing_its_week(spark, data_dir, world, tmp_path):
+def test_the_forecast_beats_both_baselines_unseen(spark, data_dir, world, tmp_path):
     rows = rows_of(estimates.city_demand_forecast(spark, data_dir, tmp_path))
     start, one_hour = datetime.datetime(2024, 6, 24), datetime.timedelta(hours=1)
-    records = [r for r in world.table("routes_raw") if None not in (r["trip_id"], r["city"], r["started_at"])]
+    needed = ("trip_id", "city", "started_at")
+    records = [row for row in world.table("routes_raw") if None not in map(row.get, needed)]
     visits = {(r["city"], (r["started_at"] - start) // one_hour, r["trip_id"]) for r in records}
     counts = Counter(visit[:2] for visit in visits)
     cities = {city for city, hour in counts if -7 * 168 <= hour < 0}
-    expected = [(city, start + h * one_hour, counts[city, h]) for city in cities for h in range(168)]
+    expected = [(c, start + h * one_hour, counts[c, h]) for c in cities for h in range(168)]
     assert_same_rows([row[:3] for row in rows], expected)
 
     report = Warehouse(spark, tmp_path)["demand_forecast_report"].read().first()
@@ -119,7 +127,8 @@ def test_the_forecast_beats_both_baselines_without_seeing_its_week(spark, data_d
     assert report.predicted_sse < report.mean_sse < report.last_week_sse
 
     history = as_frame(spark, "routes_raw", [r for r in records if r["started_at"] < start])
-    blind = demand.forecast_week(history, start.date(), 7).select("city", "hour_start", "predicted_trips")
+    blind = demand.forecast_week(history, start.date(), 7)
+    blind = blind.select("city", "hour_start", "predicted_trips")
     assert_same_rows(blind, [(*row[:2], row[3]) for row in rows])
 
 
@@ -136,9 +145,11 @@ def assert_settled(sites, points):
 
 
 def test_parking_sites_are_settled_in_every_city(spark, data_dir, world):
-    sites = group(rows_of(estimates.parking_sites_fit(spark, data_dir)), lambda r: r[0], lambda r: r[1:])
+    rows = rows_of(estimates.parking_sites_fit(spark, data_dir))
+    sites = group(rows, lambda row: row[0], lambda row: row[1:])
+    everywhere = [end.point for end in world.endpoints]
     for city in world.table("city_boxes"):
-        if points := [e.point for e in world.endpoints if geometry.in_view(e.point * 2, box_of(city))]:
+        if points := [point for point in everywhere if geometry.in_view(point * 2, box_of(city))]:
             assert_settled(sites.pop(city["city"]), points)
     assert not sites
 
@@ -153,11 +164,14 @@ def test_parking_sites_settle_on_far_more_points_than_the_seed_sample(spark):
 
 def test_matched_paths_are_connected_and_lie_on_the_roads(spark, data_dir, world):
     lines = {road.way_id: road.line for road in world.roads}
-    legs = group(rows_of(roads.trip_map_matching(spark, data_dir)), lambda r: r[:4], lambda r: r[4:])
+    rows = rows_of(roads.trip_map_matching(spark, data_dir))
+    legs = group(rows, lambda row: row[:4], lambda row: row[4:])
     for steps in map(sorted, legs.values()):
         assert [step[0] for step in steps] == list(range(1, len(steps) + 1))
         assert all(a[5:] == b[3:5] and a[1] <= b[1] for a, b in pairwise(steps))
-        assert all(geometry.point_to_line(s[i : i + 2], lines[s[2]]) < 1e-9 for s in steps for i in (3, 5))
+        for _, _, way_id, *ends in steps:
+            assert geometry.point_to_line(ends[:2], lines[way_id]) < 1e-9
+            assert geometry.point_to_line(ends[2:], lines[way_id]) < 1e-9
     on_roads = {segment.trip for matched in world.matches.values() for segment in matched}
     assert len(on_roads & {leg[:3] for leg in legs}) >= 0.97 * len(on_roads)
 
@@ -169,10 +183,12 @@ def test_map_matching_recovers_the_ridden_path_beside_a_parallel_road(spark):
         way(3, [at(0, 10), at(-9, 10)]),
         way(4, [at(1.5, 2), at(1.5, 18)]),
     ]
-    ridden, draw = [(0, i) for i in range(1, 20)] + [(i, 20) for i in range(1, 29, 2)], random.Random(7)
-    noisy = [[at(x + draw.gauss(0, 0.6), y + draw.gauss(0, 0.3)) for x, y in ridden] for _ in range(20)]
-    records = as_frame(spark, "routes_raw", [record(str(i), track) for i, track in enumerate(noisy)])
-    city_ways = ways.only_ways(as_frame(spark, "osm_elements", streets)).selectExpr("*", "'T' AS city")
+    ridden = [(0, i) for i in range(1, 20)] + [(i, 20) for i in range(1, 29, 2)]
+    noise = random.Random(7).gauss
+    noisy = [[at(x + noise(0, 0.6), y + noise(0, 0.3)) for x, y in ridden] for _ in range(20)]
+    records = as_frame(spark, "routes_raw", [record(str(i), t) for i, t in enumerate(noisy)])
+    elements = as_frame(spark, "osm_elements", streets)
+    city_ways = ways.only_ways(elements).selectExpr("*", "'Testville' AS city")
     steps = map_matching.match_routes(tracks.build_routes(records), ways.as_roads(city_ways))
     expected = [(str(i), 1, *step) for i in range(20) for step in enumerate([1, 1, 2, 2], 1)]
     assert_same_rows(steps.select("trip_id", "leg_no", "step_no", "way_id"), expected)

@@ -21,6 +21,8 @@ thorough = settings(max_examples=150, deadline=None, database=None, derandomize=
 lattice = st.tuples(st.integers(0, 3), st.integers(0, 3)).map(lambda p: (p[0] / 4096, p[1] / 4096))
 polyline = st.lists(lattice, min_size=2, max_size=12)
 polylines = st.lists(polyline, max_size=6)
+loose_segments = st.lists(st.tuples(lattice, lattice), max_size=8)
+levelled_line = st.tuples(st.lists(lattice, min_size=2, max_size=3), st.integers(0, 1))
 seeds = st.integers(0, 10**6).map(np.random.default_rng)
 
 
@@ -65,9 +67,11 @@ def test_geodesics_agree_with_vincenty_at_every_length(lat, heading, log_degrees
 
 
 # Made-up fragments of paths, chosen to fall on both sides of the usual shape.
-_VALUES = '1.5 -0.0 0.0 0 0.00 10.0 200 "0.0" "7.25" "" "n/a" "e" 1e1 null true [0.0] "-" 01'.split()
-_member = st.builds('"{}":{}'.format, st.sampled_from(["lat", "lng", "Lat", "lat_", "v"]), st.sampled_from(_VALUES))
-_element = st.lists(_member, max_size=3).map(lambda m: "{" + ",".join(m) + "}") | st.sampled_from(["null", "3"])
+_VALUES = '1.5 -0.0 0.0 0 0.00 10.0 200 "0.0" "7.25" "" "n/a" "e" 1e1 null true [0.0] "-" 01'
+_key = st.sampled_from(["lat", "lng", "Lat", "lat_", "v"])
+_member = st.builds('"{}":{}'.format, _key, st.sampled_from(_VALUES.split()))
+_object = st.lists(_member, max_size=3).map(lambda members: "{" + ",".join(members) + "}")
+_element = _object | st.sampled_from(["null", "3"])
 _path = st.builds(
     lambda head, elements, comma: f'{{{head}"coordinates":[{comma.join(elements)}]}}',
     st.sampled_from(["", '"fw":"3.0.0",', '"lat":5, ', '"coordinates":1,']),
@@ -92,7 +96,7 @@ def test_a_path_of_a_hundred_thousand_fixes_is_read_whole():
 
 
 @thorough
-@given(st.lists(st.lists(st.tuples(lattice, lattice), max_size=8) | polyline.map(lambda p: list(pairwise(p))), max_size=4))
+@given(st.lists(loose_segments | polyline.map(pairwise).map(list), max_size=4))
 def test_sewing(trips):
     segments = [(trip, a, b) for trip, own in enumerate(trips) for a, b in own if a != b]
     starts, ends = (np.array([complex(*s[end]) for s in segments], complex) for end in (1, 2))
@@ -141,7 +145,7 @@ def test_edges_within_a_radius_of_lines(random, n_tracks, n_roads):
 
 
 @thorough
-@given(st.lists(st.tuples(st.lists(lattice, min_size=2, max_size=3), st.integers(0, 1)), max_size=7))
+@given(st.lists(levelled_line, max_size=7))
 def test_touching_lines_of_one_level_are_connected(rows):
     batch, levels = [row[0] for row in rows], np.array([row[1] for row in rows], int)
     pairs = ((i, j) for i in range(len(rows)) for j in range(i) if levels[i] == levels[j])
@@ -165,17 +169,21 @@ def test_the_outline_of_a_cell_is_seen_like_the_whole_cell(random):
 @given(st.lists(st.tuples(st.integers(0, 20), st.integers(0, 20))))
 def test_components_and_dominance_sums(pairs):
     a, b = np.array(pairs, int).reshape(-1, 2).T
-    assert dict(enumerate(graphs.least_connected(21, a, b))) == geometry.components(range(21), pairs)
+    labels = graphs.least_connected(21, a, b)
+    assert dict(enumerate(labels)) == geometry.components(range(21), pairs)
     weights = np.arange(2 * len(pairs)).reshape(-1, 2)
     is_below = (a < a[:, None]) & (b < b[:, None])
     assert np.array_equal(dominance.sums_below(a, b, weights), is_below @ weights)
 
 
 @thorough
-@given(st.lists(st.tuples(st.integers(0, 5), st.integers(-9, 9))), st.sampled_from([0, 0.15, 0.5, 1]))
+@given(
+    st.lists(st.tuples(st.integers(0, 5), st.integers(-9, 9))), st.sampled_from([0, 0.15, 0.5, 1])
+)
 def test_percentiles_of_added_histograms(observations, share):
     owner, values = np.array(observations, int).reshape(-1, 2).T
     parts = Histograms.count(6, owner, *np.unique(values, return_inverse=True))
     groups = (values[owner % 3 == i] for i in range(3))
     expected = [np.quantile(group, share) if len(group) else np.nan for group in groups]
-    assert parts.add_up(3, np.arange(6) % 3).percentile(share) == pytest.approx(expected, nan_ok=True)
+    found = parts.add_up(3, np.arange(6) % 3).percentile(share)
+    assert found == pytest.approx(expected, nan_ok=True)

@@ -22,7 +22,8 @@ def inputs(spark, tmp_path):
 
 def versions(spark, output):
     warehouse = Warehouse(spark, output)
-    return {name: warehouse[name].version() for name in refresh.CONTROL_SUMS if name != "routes_raw"}
+    names = refresh.CONTROL_SUMS.keys() - {"routes_raw"}
+    return {name: warehouse[name].version() for name in names}
 
 
 def test_a_stopped_run_resumes_and_a_finished_one_is_redone(spark, inputs, tmp_path, monkeypatch):
@@ -33,7 +34,8 @@ def test_a_stopped_run_resumes_and_a_finished_one_is_redone(spark, inputs, tmp_p
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(hotspots, "find_hotspots", stop)
         refresh.refresh_from_tables(spark, inputs, output)
-    assert [name for name, version in versions(spark, output).items() if not version] == ["clusters"]
+    unwritten = [name for name, version in versions(spark, output).items() if version == 0]
+    assert unwritten == ["clusters"]
 
     resumed = refresh.refresh_from_tables(spark, inputs, output)
     assert_same_rows(resumed, answers.control_sums(World(inputs)))
@@ -66,7 +68,7 @@ def test_the_command_line_refreshes_from_csv_files(spark, inputs, tmp_path):
         file = tmp_path / "csv" / name
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text("".join(line["line_text"] + "\n" for line in lines))
-    folders = {"csv-folder": "csv", "extract-folder": "extracts", "output": "out", "result": "report"}
+    folders = {"csv-folder": "csv", "extract-folder": "cities", "output": "out", "result": "report"}
     cli.main(["refresh-from-files", inputs, *(f"--{k}={tmp_path / v}" for k, v in folders.items())])
 
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")), answers.csv_control_sums(world))

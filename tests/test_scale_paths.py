@@ -9,7 +9,17 @@ import pytest
 
 from tests.brute_force import geometry, world
 from tests.brute_force.answers import ANSWERS
-from tests.support import TEN_O_CLOCK, add_file, assert_same_rows, at, box, record, rows_of, settings, way
+from tests.support import (
+    TEN_O_CLOCK,
+    add_file,
+    assert_same_rows,
+    at,
+    box,
+    record,
+    rows_of,
+    settings,
+    way,
+)
 from tripgrid.cli import available_queries
 from tripgrid.operators import districts
 from tripgrid.operators.box_pyramid import summarise_in_views
@@ -18,24 +28,23 @@ from tripgrid.operators.components import connected_components
 from tripgrid.operators.density import dbscan
 from tripgrid.plans.layers import Layers
 from tripgrid.runtime import ROWS_PER_TASK
-from tripgrid.schemas import PIECE
+from tripgrid.schemas import BOX_FIELDS, PIECE
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
-_BOX_FIELDS = "west double, south double, east double, north double"
-
 
 @pytest.fixture(scope="module")
 def busy_square(spark, tmp_path_factory):
-    """A street grid where districts meet. One id has a third of the trips, and one row many copies."""
+    """Streets where four districts meet. One id has a third of the trips, one row many copies."""
     folder, draw = tmp_path_factory.mktemp("square"), random.Random(1)
 
     def ride(number):
         east, north = draw.gauss(0, 2), draw.gauss(0, 2)
-        heading = draw.choice([(0, 1), (0, -1), (2, 0), (-2, 0)])
-        track = [at(east + heading[0] * i, north + heading[1] * i + draw.random()) for i in range(9)]
-        trip_id = ("shared", None if number % 2 else f"reused {number % 7}", f"trip {number}")[number % 3]
-        return record(trip_id, track, draw.randint(20, 90), TEN_O_CLOCK + datetime.timedelta(minutes=number))
+        dx, dy = draw.choice([(0, 1), (0, -1), (2, 0), (-2, 0)])
+        track = [at(east + dx * i, north + dy * i + draw.random()) for i in range(9)]
+        ids = ("shared", None if number % 2 else f"reused {number % 7}", f"trip {number}")
+        started_at = TEN_O_CLOCK + datetime.timedelta(minutes=number)
+        return record(ids[number % 3], track, draw.randint(20, 90), started_at)
 
     trips = [ride(number) for number in range(120)]
     lines = [[(fixed, step) for step in range(-60, 61, 4)] for fixed in (-8, 0, 12)]
@@ -43,7 +52,7 @@ def busy_square(spark, tmp_path_factory):
     probes = [at(draw.gauss(0, 3), draw.gauss(0, 3)) for _ in range(20)]
     tables = {
         "routes_raw": trips + trips[:1] * 60,
-        "route_updates": [{**ride(number), "delivered_at": TEN_O_CLOCK} for number in range(0, 24, 2)],
+        "route_updates": [{**ride(n), "delivered_at": TEN_O_CLOCK} for n in range(0, 24, 2)],
         "osm_elements": [way(i, [at(*point) for point in line]) for i, line in enumerate(lines)],
         "city_boxes": [box(at(-99, -99), at(99, 99), city="Testville")],
         "map_probes": [
@@ -89,7 +98,8 @@ def test_components_of_long_chains_stars_and_pairs(spark):
     shuffled = random.Random(2).sample(range(1000, 1700), 700)
     links = [*zip(range(400), range(1, 401)), *zip(shuffled, shuffled[1:])]
     links += [(2500, leaf) for leaf in range(2000, 2600)] + [(n, -n) for n in range(3000, 3100)]
-    frame = spark.createDataFrame([((a,), (b,)) for a, b in links], "a struct<n:int>, b struct<n:int>")
+    nodes = [((a,), (b,)) for a, b in links]
+    frame = spark.createDataFrame(nodes, "a struct<n:int>, b struct<n:int>")
     expected = geometry.components({node for link in links for node in link}, links)
     labels = connected_components(frame).selectExpr("node.n AS node", "component.n")
     assert_same_rows(labels, expected.items())
@@ -97,12 +107,14 @@ def test_components_of_long_chains_stars_and_pairs(spark):
 
 def test_dbscan_where_thousands_of_points_share_a_few_cells(spark):
     draw = np.random.default_rng(3)
-    crowds = [draw.normal(centre, 0.1, (1500, 2)) for centre in ((0.9, 0.9), (3.1, 3.1), (-2.4, 0.9))]
+    centres = ((0.9, 0.9), (3.1, 3.1), (-2.4, 0.9))
+    crowds = [draw.normal(centre, 0.1, (1500, 2)) for centre in centres]
     scattered = draw.uniform(-25, 25, (300, 2))
     cloud = np.vstack([*crowds, scattered, np.full((600, 2), 9.0)]) / 1e4
     points = list(map(tuple, cloud.tolist()))
     frame = spark.createDataFrame(points, "lng double, lat double")
-    expected = [(*p, role, *(anchor or [None] * 2)) for p, (role, anchor) in zip(points, world.dbscan(points))]
+    labelled = zip(points, world.dbscan(points))
+    expected = [(*point, role, *(anchor or (None, None))) for point, (role, anchor) in labelled]
     assert {row[2] for row in expected} == {"core", "border", "noise"}
     assert_same_rows(dbscan(frame, 0.00025, 5).drop("cluster_id"), expected)
 
@@ -120,8 +132,8 @@ def test_sums_and_maxima_in_views_with_many_ties(spark, scale):
     features += features[:1] * 200
     views = [(i, *some_box(12)) for i in range(150)]
     shown = [[f[4] for f in features if geometry.in_view(f[:4], view[1:])] for view in views]
-    feature_frame = spark.createDataFrame(features, f"{_BOX_FIELDS}, value int")
-    view_frame = spark.createDataFrame(views, f"view_id int, {_BOX_FIELDS}")
+    feature_frame = spark.createDataFrame(features, f"{BOX_FIELDS}, value int")
+    view_frame = spark.createDataFrame(views, f"view_id int, {BOX_FIELDS}")
 
     with settings(spark, {ROWS_PER_TASK: 200}):
         sums = sum_in_views(view_frame, feature_frame, {"total": "value"})

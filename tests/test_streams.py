@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 from tests.brute_force.answers import ANSWERS
 from tests.brute_force.world import World
 from tests.odd_rows import odd_rows
-from tests.support import add_file, assert_same_rows, at, northward, record
-from tripgrid.queries import live
+from tests.support import add_file, as_frame, assert_same_rows, at, northward, record
+from tripgrid.plans import trip_imports
+from tripgrid.plans.warehouse import Warehouse
+from tripgrid.queries import imports, live
 from tripgrid.sources.locations import Location
 
 
@@ -47,3 +49,12 @@ def test_shuffled_batches_with_repeats_and_a_crash(spark, tmp_path, monkeypatch,
         patch.setattr(Location, "create_text", commit_then_crash)
         query(spark, inputs, output)
     assert_same_rows(query(spark, inputs, output), ANSWERS[query.__name__](World(inputs)))
+
+
+def test_a_stream_takes_over_tables_that_batch_jobs_wrote(spark, odd_dir, tmp_path):
+    inputs, output, known = str(tmp_path / "in"), str(tmp_path / "out"), odd_rows()["routes_raw"]
+    imports.full_refresh(spark, odd_dir, output)
+    trip_imports.store_trips(as_frame(spark, "routes_raw", known), Warehouse(spark, output))
+    add_file(inputs, "routes_raw", [*known, record("newcomer", northward(0, 1))])
+    for query in (live.stream_routes_clean, live.stream_trips_ingest):
+        assert_same_rows(query(spark, inputs, output), ANSWERS[query.__name__](World(inputs)))

@@ -27,11 +27,11 @@ def test_a_table_that_was_never_written_cannot_be_read(table):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, frame):
-    table.replace(frame(("a", 1)), stamp=7)
+    table.replace(frame(("a", 1)), stamp="first")
     with pytest.raises(PySparkException):
-        table.replace(frame(("b", 2)).selectExpr("id", "INT(raise_error('stop')) AS value"), stamp=8)
+        table.replace(frame(("b", 2)).where("raise_error('stop') IS NULL"), stamp="second")
     assert_same_rows(table.read(), [("a", 1)])
-    assert table.stamp() == 7
+    assert table.stamp() == "first"
 
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(table, frame):
@@ -39,7 +39,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(table, frame):
     table.replace(table.read().selectExpr("id", "value + 1 AS value"))
     assert_same_rows(table.read(), [("a", 2)])
     assert_same_rows(table.read(version=1), [("a", 1)])
-    assert table.changes_since(1) is None
+    assert [commit.kind for commit in table.changes_since(1)] == ["replace"]
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path, frame):
@@ -63,18 +63,20 @@ def test_upserts_replace_insert_and_remove_whole_keys(table, frame, either_size)
     wanted = frame(("c", 0), ("d", 0)).selectExpr("id AS key")
     assert_same_rows(table.read_matching(wanted, "id"), [("d", 10), ("d", 11)])
     assert_same_rows(table.read_matching(wanted.limit(0), "id"), [])
-    assert_same_rows(table.changes_since(1).select("id").distinct(), zip([None, "b", "c", "d"]))
+    changed = table.rows_of(table.changes_since(1))
+    assert_same_rows(changed.select("id").distinct(), zip([None, "b", "c", "d"]))
 
 
 def test_many_upserts_are_folded_into_one_snapshot(table, frame):
     for value in range(17):
-        table.upsert(frame(("a", value)), ["id"], stamp=value)
+        table.upsert(frame(("a", value)), ["id"])
     assert_same_rows(table.read(), [("a", 16)])
     assert len(table.read().inputFiles()) == 2
 
 
 def test_an_area_lookup_is_pushed_down_and_meets_few_files(spark, table):
-    places = spark.range(6400).selectExpr("10 + id % 80 / 100 AS west", "50 + id div 80 / 100 AS south")
+    lattice = ("10 + id % 80 / 100 AS west", "50 + id div 80 / 100 AS south")
+    places = spark.range(6400).selectExpr(*lattice)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         table.replace(sorted_by_area(places.selectExpr("*", "west AS east", "south AS north")))
     found = filter_viewport(table.read(), 10.095, 50.095, 10.115, 50.105)

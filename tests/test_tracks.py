@@ -85,7 +85,9 @@ def test_routes_do_not_depend_on_ansi_mode_or_batch_size(spark, routes):
             assert_same_rows(derive(tracks.build_routes(records)), expected)
 
 
-@pytest.mark.parametrize("position, hours", [(12, range(10, 15)), (0, range(3)), (23, range(21, 24))])
+@pytest.mark.parametrize(
+    "position, hours", [(12, range(10, 15)), (0, range(3)), (23, range(21, 24))]
+)
 def test_the_hour_window_stops_at_midnight(spark, position, hours):
     every_hour = spark.range(24).toDF("hour")
     assert_same_rows(trip_reports.filter_hour_window(every_hour, position), zip(hours))

@@ -108,13 +108,14 @@ class Edge(NamedTuple):
 
     def distance_to_point(self, point: Point) -> str:
         """The distance from ``point`` to the nearest point of the edge."""
-        (dx, dy), x, y = self.vector, f"({point.x} - {self.start.x})", f"({point.y} - {self.start.y})"
+        x, y = f"({point.x} - {self.start.x})", f"({point.y} - {self.start.y})"
+        dx, dy = self.vector
         along = f"try_divide({x} * {dx} + {y} * {dy}, {dx} * {dx} + {dy} * {dy})"
         share = f"least(greatest({along}, 0D), 1D)"
         return distance(Point(x, y), Point(f"{share} * {dx}", f"{share} * {dy}"))
 
     def touches(self, box: Box) -> str:
-        """True if the boxes overlap and the corners of ``box`` are not all on one side of the edge."""
+        """True if the boxes overlap and the edge's line passes between the corners of ``box``."""
         corners = (Point(x, y) for x in (box.west, box.east) for y in (box.south, box.north))
         sides = ", ".join(map(self.side, corners))
         return f"({self.box.overlaps(box)} AND least({sides}) <= 0 AND greatest({sides}) >= 0)"

@@ -25,7 +25,8 @@ def band(value: str, stops: Sequence[int]) -> str:
 def ramp(value: str, stops: Sequence[int]) -> str:
     """0 at the first stop, 1 at the second and so on; linear between them and flat beyond."""
     climbed = " + ".join(
-        f"least(greatest(({value} - {low}) / {high - low}, 0D), 1D)" for low, high in pairwise(stops)
+        f"least(greatest(({value} - {low}) / {high - low}, 0D), 1D)"
+        for low, high in pairwise(stops)
     )
     return f"IF({value} IS NULL, NULL, {climbed})"
 

@@ -73,8 +73,8 @@ def cluster(points: np.ndarray, keys: np.ndarray, radius: float, min_points: int
     borders = ~is_core[asker] & is_core[neighbour]
     point, in_group = np.r_[own, asker[borders]], group[cell[np.r_[own, neighbour[borders]]]]
     once = ragged.dense_ranks([point, in_group])[1]
-    point = point[once]
-    return Labels(point, is_core[point], is_dense[point], leads_cell[point], anchors[in_group[once]])
+    point, anchor = point[once], anchors[in_group[once]]
+    return Labels(point, is_core[point], is_dense[point], leads_cell[point], anchor)
 
 
 def outline(points: np.ndarray, depth: int) -> np.ndarray:
@@ -109,7 +109,8 @@ def _any_within(a: np.ndarray, b: np.ndarray, radius: float) -> bool:
     if len(a) * len(b) <= _BRUTE_FORCE_PAIRS:
         return bool((_distance(a[:, None] - b) <= radius).any())
     axes = ((a.real, b.real), (a.imag, b.imag))
-    if _distance(complex(*(max(p.min() - q.max(), q.min() - p.max(), 0) for p, q in axes))) > radius:
+    box_gap = complex(*(max(p.min() - q.max(), q.min() - p.max(), 0) for p, q in axes))
+    if _distance(box_gap) > radius:
         return False
     a, b = sorted((a, b), key=len)
     along = b.real if np.ptp(b.real) > np.ptp(b.imag) else b.imag

@@ -14,7 +14,9 @@ _CLOSE_ENOUGH_RAD = 1e-10
 _NEWTON_AIMS, _MAX_AIMS = 8, 64
 
 
-def geodesic_m(lng1: np.ndarray, lat1: np.ndarray, lng2: np.ndarray, lat2: np.ndarray) -> np.ndarray:
+def geodesic_m(
+    lng1: np.ndarray, lat1: np.ndarray, lng2: np.ndarray, lat2: np.ndarray
+) -> np.ndarray:
     """The shortest distances over the ellipsoid between pairs of points, however far apart."""
     d_lng = np.abs(lng2 - lng1)
     gap = np.radians(np.minimum(d_lng, 360 - d_lng))

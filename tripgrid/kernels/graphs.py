@@ -30,7 +30,7 @@ class Graph:
     def explore(
         self, seeds: Iterable[tuple[int, float]], limit: float
     ) -> dict[int, tuple[float, int]]:
-        """Dijkstra from (node, distance) seeds: node -> (distance, last edge or -1), up to a limit."""
+        """Dijkstra from (node, distance) seeds: each node's distance and last edge, or -1."""
         queue = sorted((distance, node, -1) for node, distance in seeds)
         reached: dict[int, tuple[float, int]] = {}
         while queue:

@@ -16,12 +16,15 @@ class Histograms(NamedTuple):
     counts: np.ndarray
 
     @classmethod
-    def count(cls, n: int, owner: np.ndarray, choices: np.ndarray, chosen: np.ndarray) -> "Histograms":
-        """``n`` histograms, where ``owner`` counts ``choices[chosen]``. The choices are ascending."""
+    def count(
+        cls, n: int, owner: np.ndarray, choices: np.ndarray, chosen: np.ndarray
+    ) -> "Histograms":
+        """``n`` histograms in which each ``owner`` counts one of the ascending ``choices``."""
         keys = ragged.sort_small(owner * len(choices) + chosen)
         starts = ragged.run_starts(keys)
         owner, chosen = np.divmod(keys[starts], max(len(choices), 1))
-        return cls(np.bincount(owner, minlength=n), choices[chosen], ragged.run_sizes(starts, len(keys)))
+        counts = ragged.run_sizes(starts, len(keys))
+        return cls(np.bincount(owner, minlength=n), choices[chosen], counts)
 
     @classmethod
     def from_arrow(cls, values: pa.Array, counts: pa.Array) -> "Histograms":
@@ -36,14 +39,14 @@ class Histograms(NamedTuple):
         bins, examples = ragged.dense_ranks([owner, self.values])
         counts = np.zeros(len(examples), np.int64)
         np.add.at(counts, bins, self.counts)
-        kept = examples[counts != 0]
-        return Histograms(np.bincount(owner[kept], minlength=n), self.values[kept], counts[counts != 0])
+        kept, counts = examples[counts != 0], counts[counts != 0]
+        return Histograms(np.bincount(owner[kept], minlength=n), self.values[kept], counts)
 
     def totals(self) -> np.ndarray:
         return np.diff(ragged.offsets_of(self.counts)[ragged.offsets_of(self.sizes)])
 
     def percentile(self, share: float) -> np.ndarray:
-        """The interpolated value at ``share`` of the way through each histogram, NaN if it is empty."""
+        """The interpolated value ``share`` of the way through each histogram; NaN if empty."""
         totals, so_far = self.totals(), np.cumsum(self.counts)
         rank, before = share * (totals - 1), ragged.offsets_of(totals)[:-1]
         values = np.append(self.values, 0)

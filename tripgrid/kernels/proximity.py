@@ -12,7 +12,7 @@ import pyarrow as pa
 from tripgrid.kernels import graphs, ragged
 from tripgrid.kernels.ragged import Lines
 
-_CELL_DEG = 0.0003
+_CELL_DEG = 0.0005
 _MAX_CELLS_PER_SIDE = 256
 _SLACK_DEG = 1e-10
 
@@ -55,7 +55,8 @@ def within(
         # One end of the edge is near in most pairs; only the others take the full test.
         is_near = to_edge(edges[0][i], edges[1][i], others.take(j, axis=1)) <= radius
         rest = np.flatnonzero(~is_near)
-        is_near[rest] = _between(edges.take(i[rest], axis=1), others.take(j[rest], axis=1)) <= radius
+        apart = _between(edges.take(i[rest], axis=1), others.take(j[rest], axis=1))
+        is_near[rest] = apart <= radius
         found.append(owner[j[is_near]] * n_edges + i[is_near])
     pairs = ragged.sort_small(np.concatenate(found))
     line, edge = np.divmod(pairs[ragged.run_starts(pairs)], n_edges)
@@ -143,7 +144,8 @@ def _candidates(
     def cover(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         present = np.flatnonzero(((low <= far) & (high >= origin)).all(axis=0))
         first, last = (
-            ((np.clip(side[:, present], origin, far) - origin) / size).astype(int) for side in (low, high)
+            ((np.clip(side[:, present], origin, far) - origin) / size).astype(int)
+            for side in (low, high)
         )
         box, x, y = ragged.cells_between(first, last)
         return present[box], x * _MAX_CELLS_PER_SIDE + y
@@ -159,6 +161,7 @@ def _candidates(
     for i, j in ragged.join_keys(a_cell, b_cell[by_cell], up_to):
         i, j = a_edge[i], b_edge[j]
         for axis in (0, 1):
-            meet = np.flatnonzero((a_low[axis][i] <= b_high[axis][j]) & (a_high[axis][i] >= b_low[axis][j]))
+            starts_in_time = a_low[axis][i] <= b_high[axis][j]
+            meet = np.flatnonzero(starts_in_time & (a_high[axis][i] >= b_low[axis][j]))
             i, j = i[meet], j[meet]
         yield i, j

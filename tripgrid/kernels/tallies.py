@@ -14,7 +14,11 @@ from tripgrid.kernels.histograms import Histograms
 
 
 def of_matches(
-    legs: pa.Table, leg_keys: Sequence[str], lines: pa.Table, line_keys: Sequence[str], radius: float
+    legs: pa.Table,
+    leg_keys: Sequence[str],
+    lines: pa.Table,
+    line_keys: Sequence[str],
+    radius: float,
 ) -> pa.Table:
     """Tally the segments within the radius of each line."""
     tallied_apart = (*leg_keys, "scattered_id")
@@ -31,7 +35,8 @@ def of_matches(
     tenths = np.rint(ragged.items_of(legs["speeds"]) * 10)
     choices, chosen = np.unique(np.nan_to_num(tenths).astype(np.int64), return_inverse=True)
     timed = np.isfinite(tenths)[segment]
-    speeds, counts = Histograms.count(len(starts), tally[timed], choices, chosen[segment[timed]]).to_arrow()
+    histograms = Histograms.count(len(starts), tally[timed], choices, chosen[segment[timed]])
+    speeds, counts = histograms.to_arrow()
     return pa.table(
         {
             **{name: lines[name].take(line[starts]) for name in line_keys},

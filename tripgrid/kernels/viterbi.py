@@ -4,9 +4,11 @@ A fix is likelier on a nearer edge, and a move is likelier the closer its length
 to the straight distance between the fixes. Points are complex numbers in degrees.
 """
 
+import math
 from collections.abc import Iterator
 from functools import cache
 from itertools import groupby, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -48,16 +50,18 @@ class Corridor:
     def match(self, fixes: np.ndarray, radius_m: float) -> list[list[tuple]]:
         """Legs of connected steps (fix, edge, from, to). A leg ends where no road leads on."""
         legs, states = [], []
-        for fix, group in groupby(self._candidates(fixes, radius_m), lambda state: state.fix):
+        places, squeeze = fixes.tolist(), np.cos(np.radians(fixes.imag)).tolist()
+        for fix, group in groupby(self._candidates(fixes, radius_m), attrgetter("fix")):
             options, advanced = list(group), []
             if states:
-                straight = abs(_in_metres(fixes[fix] - fixes[states[0].fix], fixes[fix].imag))
+                move = places[fix] - places[states[0].fix]
+                straight = math.hypot(move.real * squeeze[fix], move.imag) * _METRES_PER_DEGREE
                 advanced = [new for o in options if (new := self._advance(states, o, straight))]
                 if not advanced:
-                    legs.append(self._steps(min(states, key=_cost)))
-            states = advanced or options
+                    legs.append(self._steps(states[0]))
+            states = sorted(advanced or options)
         if states:
-            legs.append(self._steps(min(states, key=_cost)))
+            legs.append(self._steps(states[0]))
         return [leg for leg in legs if leg]
 
     def _candidates(self, fixes: np.ndarray, radius_m: float) -> Iterator[_State]:
@@ -71,13 +75,16 @@ class Corridor:
             away = np.abs(offsets - share * vectors)
             nearest = np.minimum.reduceat(away, way_starts, axis=1)[:, way_no]
             fix, edge = np.nonzero((away == nearest) & (away <= radius_m))
-            columns = ((away[fix, edge] / GPS_NOISE_M) ** 2 / 2, fix + first, edge, share[fix, edge])
+            costs = (away[fix, edge] / GPS_NOISE_M) ** 2 / 2
+            columns = (costs, fix + first, edge, share[fix, edge])
             yield from map(_State, *(column.tolist() for column in columns))
 
     def _advance(self, states: list[_State], option: _State, straight_m: float) -> _State | None:
-        """``option`` with its best predecessor, or None if none of them can reach it."""
+        """``option`` after the best of the states, cheapest first; None if none can reach it."""
         best, entries = None, self._exits(option)
         for state in states:
+            if best and state.cost + option.cost >= best[0]:
+                break
             if state.edge == option.edge:
                 moves = [(abs(state.share - option.share) * self._lengths[state.edge], -1, -1)]
             else:
@@ -115,9 +122,5 @@ class Corridor:
         return self._starts[state.edge] + state.share * self._vectors[state.edge]
 
 
-def _cost(state: _State) -> float:
-    return state.cost
-
-
 def _in_metres(offset: np.ndarray, latitude: np.ndarray) -> np.ndarray:
     return (offset.real * np.cos(np.radians(latitude)) + 1j * offset.imag) * _METRES_PER_DEGREE

@@ -66,13 +66,13 @@ def forecast_week(records: DataFrame, first_day: datetime.date, history_weeks: i
         f"count(*) OVER (PARTITION BY city, slot) * {history_weeks} AS hours_seen",
     )
     rhythm = "sum(recent) OVER (PARTITION BY slot) / sum(level) OVER (PARTITION BY slot)"
-    correction = f"(own_rate * hours_seen + {_PRIOR_TRIPS}) / (expected * hours_seen + {_PRIOR_TRIPS})"
+    seen, expected = (f"({r} * hours_seen + {_PRIOR_TRIPS})" for r in ("own_rate", "expected"))
     return checkpoint(
         levels.selectExpr("*", f"level * {rhythm} AS expected").selectExpr(
             "city",
             "hour_start",
             "actual_trips",
-            f"expected * {correction} AS predicted_trips",
+            f"expected * {seen} / {expected} AS predicted_trips",
             "last_week_trips",
             "mean_trips",
         )

@@ -26,7 +26,7 @@ _MAX_STEPS = 200
 
 
 def fit_sites(points: DataFrame, cities: DataFrame, per_city: int = 20) -> DataFrame:
-    """Up to ``per_city`` sites for the points in each city's box, with the points nearest to each."""
+    """Up to ``per_city`` sites for the points in each city's box, and how many each serves."""
     places = checkpoint(
         points.selectExpr("lng", "lat", *CITY_GRID.cell_of(Point()))
         .join(city_cells(cities), CELL)
@@ -49,7 +49,7 @@ def fit_sites(points: DataFrame, cities: DataFrame, per_city: int = 20) -> DataF
 
 
 def _seed(places: DataFrame, per_city: int) -> DataFrame:
-    """One row per city with its starting ``sites``, fitted to a sample that favours heavy places."""
+    """Each city's starting ``sites``, fitted to a sample that favours heavy places."""
 
     @F.arrow_udf(LINE)
     def seed(samples: pa.Array) -> pa.Array:
@@ -60,7 +60,8 @@ def _seed(places: DataFrame, per_city: int) -> DataFrame:
             fitted.append(ragged.Lines([len(sites)], sites.real, sites.imag).to_arrow())
         return pa.concat_arrays(fitted)
 
-    draw = "row_number() OVER (PARTITION BY city ORDER BY (xxhash64(lng, lat) >>> 1) / weight) AS draw"
+    luck = "(xxhash64(lng, lat) >>> 1) / weight"
+    draw = f"row_number() OVER (PARTITION BY city ORDER BY {luck}) AS draw"
     sample = places.selectExpr("*", draw).where(f"draw <= {max(_SEED_SAMPLE, per_city)}")
     gathered = F.expr("sort_array(collect_list(struct(lng, lat, weight))) AS sample")
     return sample.groupBy("city").agg(gathered).select("city", seed("sample").alias("sites"))

@@ -62,7 +62,8 @@ def fit_trip_duration(clean: DataFrame, test_from: datetime.date, max_seconds: i
         "mean_step": "length_filtered / n_segments",
     }
     is_test = f"started_at >= TIMESTAMP_NTZ '{test_from}'"
-    return _fit(clean.selectExpr("*", observed), TRIP, features, is_test, "observed_s", "predicted_s")
+    examples = clean.selectExpr("*", observed)
+    return _fit(examples, TRIP, features, is_test, "observed_s", "predicted_s")
 
 
 def _fit(
@@ -73,7 +74,7 @@ def _fit(
     observed: str,
     predicted: str,
 ) -> Fit:
-    split = f"CASE WHEN {observed} IS NULL THEN 'unlabelled' WHEN {is_test} THEN 'test' ELSE 'train' END"
+    split = f"IF({observed} IS NULL, 'unlabelled', IF({is_test}, 'test', 'train'))"
     inputs = (f"{value} AS {name}" for name, value in features.items())
     examples = checkpoint(rows.selectExpr(*key, f"{split} AS split", observed, *inputs))
     train = examples.where("split = 'train'")
@@ -90,7 +91,8 @@ def _fit(
         pipeline = Pipeline(stages=[hasher, LinearRegression(solver="normal", regParam=_RIDGE)])
         model = pipeline.fit(train.withColumn("label", F.ln(observed)))
         scored, baseline = model.transform(examples), double(median)
-        estimate = f"least(greatest(exp(prediction), {double(least / 2)}), {double(greatest * 100)})"
+        low, high = double(least / 2), double(greatest * 100)
+        estimate = f"least(greatest(exp(prediction), {low}), {high})"
 
     predictions = scored.selectExpr(*key, "split", observed, f"{estimate} AS {predicted}")
     report = predictions.where("split = 'test'").selectExpr(

@@ -86,6 +86,7 @@ def _descend(
     found: DataFrame, children: DataFrame, by: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
     """Replace each cell that its view overlaps only in part with the children that it overlaps."""
+    inherited = ("node_x", "node_y", *measures)
     is_child = " AND ".join(
         [
             "parent.node_x = child.cell_x AND parent.node_y = child.cell_y AND NOT is_whole",
@@ -99,7 +100,7 @@ def _descend(
         .where("is_whole OR child.cell_x IS NOT NULL")
         .selectExpr(
             "view",
-            *(f"IF(is_whole, parent.{n}, child.{n}) AS {n}" for n in ("node_x", "node_y", *measures)),
+            *(f"IF(is_whole, parent.{name}, child.{name}) AS {name}" for name in inherited),
             f"is_whole OR {_VIEW.overlaps(_INNER)} AS is_whole",
         )
     )

@@ -47,7 +47,8 @@ def sum_in_views(
     sees a feature only if the integer ``feature_class`` is in its array ``view_classes``.
     """
     names = list(weights)
-    keyed = views.selectExpr("*", f"struct(west, south, east, north, {view_classes} classes) AS view")
+    view = f"struct(west, south, east, north, {view_classes} AS classes) AS view"
+    keyed = views.selectExpr("*", view)
     asked = (
         keyed.where(Box.named().is_proper())
         .select("view")
@@ -108,8 +109,10 @@ def _sums_below(
         slabs = rows.repartitionByRange(n_slabs, *order)
         return slabs.selectExpr("*", f"spark_partition_id() AS {name}")
 
-    columns = checkpoint(_add_local_sums(cut(points, x_order, "slab_x"), x_order, y_order, weights))
-    rows = checkpoint(_add_local_sums(cut(columns, y_order, "slab_y"), ["slab_x"], y_order, weights))
+    columns = cut(points, x_order, "slab_x")
+    columns = checkpoint(_add_local_sums(columns, x_order, y_order, weights))
+    rows = cut(columns, y_order, "slab_y")
+    rows = checkpoint(_add_local_sums(rows, ["slab_x"], y_order, weights))
     # Within a column or a row the two orders run against each other, so such cells do not count.
     cells = _merge(rows, ["slab_x", "slab_y"], weights).selectExpr(
         "slab_x AS x", "slab_y AS y", "-slab_x AS minus_x", "-slab_y AS minus_y", *weights
@@ -125,7 +128,7 @@ def _sums_below(
 def _add_local_sums(
     points: DataFrame, x_order: Sequence[str], y_order: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:
-    """Add to each ``below_<weight>`` the points of the same partition that are earlier both ways."""
+    """Add to ``below_<weight>`` the points of the same partition that are earlier both ways."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if share := list(batches):

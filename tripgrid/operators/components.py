@@ -45,8 +45,8 @@ def _label_by_leader(links: DataFrame, n_tasks: int, seed: int) -> DataFrame:
     shares = links.selectExpr("stack(2, a, b, b, a) AS (a, b)").repartitionByRange(
         2 * n_tasks, "a", "b"
     )
-    drawn = shares.selectExpr(*(f"struct(xxhash64({seed}, {n}) AS lot, {n}.*) AS {n}" for n in "ab"))
-    groups = checkpoint(_contract(drawn))
+    with_lots = (f"struct(xxhash64({seed}, {end}) AS lot, {end}.*) AS {end}" for end in "ab")
+    groups = checkpoint(_contract(shares.selectExpr(*with_lots)))
     parents = checkpoint(groups.groupBy("node").agg(F.expr("min(component) AS parent")))
 
     ties = groups.join(parents, "node").where("component != parent")

@@ -79,7 +79,7 @@ def dbscan(
     column, row = (grid.index(axis) for axis in Point.named("label.anchor."))
     return located.join(lookup_side(labels, n_labels), F.expr(applies), "left").selectExpr(
         *points.columns,
-        "CASE label.is_core WHEN true THEN 'core' WHEN false THEN 'border' ELSE 'noise' END AS role",
+        "IF(label IS NULL, 'noise', IF(label.is_core, 'core', 'border')) AS role",
         "label.anchor.lng AS anchor_lng",
         "label.anchor.lat AS anchor_lat",
         f"({column} + {n_rows}L) * {n_rows} + {row} + {n_rows // 2} AS cluster_id",
@@ -89,7 +89,7 @@ def dbscan(
 def _fit_into_blocks(
     points: DataFrame, n_points: int, by: Sequence[str], min_points: int
 ) -> tuple[DataFrame, int]:
-    """Thin the blocks that are too full while that pays, then choose a block size for what is left."""
+    """Thin overfull blocks while that pays, then choose a block size for what is left."""
     per_task = limit(points.sparkSession, ROWS_PER_TASK)
     block = ", ".join([*by, *(f"{name} >> {_MAX_BLOCK_BITS}" for name in CELL)])
     is_crowded = f"count >= {_WORTH_THINNING}"

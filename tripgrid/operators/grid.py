@@ -53,7 +53,8 @@ class Grid:
 
         left = height(f"cell_x / {self._per_degree} - {margin}", "0D")
         right = height(f"(cell_x + 1) / {self._per_degree} + {margin}", "1D")
-        low, high = f"(least({left}, {right}) - {margin})", f"(greatest({left}, {right}) + {margin})"
+        low = f"(least({left}, {right}) - {margin})"
+        high = f"(greatest({left}, {right}) + {margin})"
         columns = rows.selectExpr("*", f"{self._each(reach.west, reach.east)} AS cell_x")
         return columns.selectExpr("*", f"{self._each(low, high)} AS cell_y")
 

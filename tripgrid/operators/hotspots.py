@@ -78,10 +78,11 @@ def flows(clustered: DataFrame) -> DataFrame:
 def hourly_balance(clustered: DataFrame) -> DataFrame:
     """Departures, arrivals and their running difference for every cluster and hour of the day."""
     own_hour = "hour(IF(point_type = 'start', started_at, finished_at)) AS own_hour"
+    starts, ends = "count_if(point_type = 'start')", "count_if(point_type = 'end')"
     counts = (
         clustered.where("cluster_id IS NOT NULL")
         .groupBy(*exprs(*ANCHOR, own_hour))
-        .agg(F.expr("array(count_if(point_type = 'start'), count_if(point_type = 'end')) AS counts"))
+        .agg(F.expr(f"array({starts}, {ends}) AS counts"))
     )
     by_hour = "map_from_entries(collect_list(struct(coalesce(own_hour, -1), counts))) AS by_hour"
     hours = (

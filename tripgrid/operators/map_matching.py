@@ -15,7 +15,7 @@ from tripgrid.functions.sql import hashed_first
 from tripgrid.kernels import ragged, viterbi
 from tripgrid.operators.grid import CELL, STREET_GRID, edge_cells
 from tripgrid.operators.network import distinct_ways
-from tripgrid.runtime import checkpoint, measured_side
+from tripgrid.runtime import checkpoint, lookup_side
 from tripgrid.schemas import EDGE_ENDS, TRIP
 
 # How far from a road a fix may lie, and how far around the fixes roads are fetched.
@@ -58,9 +58,9 @@ def match_routes(routes: DataFrame, roads: DataFrame) -> DataFrame:
     fixes = tracks.selectExpr("trip", "inline(geom)")
     visited = fixes.selectExpr("trip", *STREET_GRID.cell_of(Point())).distinct()
     edge = f"struct(way_id, {', '.join(EDGE_ENDS)}) AS edge"
-    edges = edge_cells(distinct_ways(roads), ["way_id"], CORRIDOR_DEG)
+    edges = edge_cells(distinct_ways(roads), ["way_id"], CORRIDOR_DEG).where(f"{Edge().length} > 0")
     corridors = (
-        visited.join(measured_side(edges.where(f"{Edge().length} > 0").selectExpr(*CELL, edge)), CELL)
+        visited.join(lookup_side(edges.selectExpr(*CELL, edge), edges.count()), CELL)
         .groupBy(*hashed_first("trip"))
         .agg(F.expr("sort_array(collect_set(edge)) AS edges"))
     )

@@ -61,7 +61,8 @@ def passes(
 
     counts = "n_segments int, first_sid int, last_sid int, length double"
     groups = grouping(legs.drop("speeds"), lines, carried, radius_deg)
-    return groups.applyInArrow(match, f"{fields_of(lines, carried)}, {fields_of(legs, TRIP)}, {counts}")
+    schema = f"{fields_of(lines, carried)}, {fields_of(legs, TRIP)}, {counts}"
+    return groups.applyInArrow(match, schema)
 
 
 def trips_by_piece(legs: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -128,13 +129,14 @@ def nearest_pieces(
         some_pieces = some_pieces.sort_by([(name, "ascending") for name in PIECE])
         midpoints = (segments.edges[:2] + segments.edges[2:]) / 2
         geoms = Lines.from_arrow(some_pieces["geom"])
-        winner = proximity.nearest(*midpoints, geoms, radius_deg, TIE_DEG)
+        nearest = proximity.nearest(*midpoints, geoms, radius_deg, TIE_DEG)
+        winner = pa.array(nearest, mask=nearest < 0)
         return pa.table(
             {
                 **{name: some_legs[name].take(segments.leg) for name in TRIP},
                 "sid": segments.sid,
                 **dict(zip(EDGE_ENDS, segments.edges)),
-                **{name: some_pieces[name].take(pa.array(winner, mask=winner < 0)) for name in shown},
+                **{name: some_pieces[name].take(winner) for name in shown},
             }
         )
 

@@ -38,8 +38,8 @@ def group_pieces(road_stats: DataFrame) -> DataFrame:
 
     def group(pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by([(name, "ascending") for name in PIECE])
-        geoms, level = ragged.Lines.from_arrow(pieces["geom"]), ragged.to_numpy(pieces["level_value"])
-        least = proximity.connected(geoms, level, TOUCH_DEG)
+        geoms = ragged.Lines.from_arrow(pieces["geom"])
+        least = proximity.connected(geoms, ragged.to_numpy(pieces["level_value"]), TOUCH_DEG)
         for name in PIECE:
             pieces = pieces.append_column(f"local_{name}", pieces[name].take(least))
         return pieces
@@ -47,12 +47,12 @@ def group_pieces(road_stats: DataFrame) -> DataFrame:
     def node(prefix: str) -> str:
         return f"struct(by_count, {', '.join(f'{prefix}{name} AS {name}' for name in PIECE)})"
 
-    box = Box.named().grown(SLACK_DEG)
+    box, bucket = Box.named().grown(SLACK_DEG), f"BIGINT({usage_bucket('trip_count')})"
     members = _GRID.cover_boxes(road_stats, box).selectExpr(
         *CELL,
         *PIECE,
         "geom",
-        f"stack(2, true, trip_count, false, BIGINT({usage_bucket('trip_count')})) AS (by_count, level_value)",
+        f"stack(2, true, trip_count, false, {bucket}) AS (by_count, level_value)",
         f"{_GRID.count_cells(box)} > 1 AS is_shared",
         f"{_GRID.overlap_here(box, box)} AS is_at_home",
     )

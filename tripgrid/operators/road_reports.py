@@ -66,7 +66,7 @@ def trips_per_day(passes: DataFrame, pieces: DataFrame, clean: DataFrame) -> Dat
 
 
 def weekly_change(passes: DataFrame, records: DataFrame) -> DataFrame:
-    """Each way's distinct trips in a week beside those of the week before, up to the latest week."""
+    """Each way's distinct trips per week beside the week before's, up to the latest week."""
     weekly = (
         passes.where("started_at IS NOT NULL AND trip_id IS NOT NULL")
         .groupBy(*exprs("way_id", f"{week_start('started_at')} AS monday"))
@@ -142,7 +142,9 @@ def slow_stretches(road_stats: DataFrame, min_trips: int = 5, max_kmh: int = 7)
 def direction_flows(legs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Trips and segments with and against the direction of the piece they are nearest to."""
     headed = pieces.selectExpr(
-        "*", *(f"element_at(geom, -1).{axis} - geom[0].{axis} AS d_{axis}" for axis in ("lng", "lat"))
+        "*",
+        "element_at(geom, -1).lng - geom[0].lng AS d_lng",
+        "element_at(geom, -1).lat - geom[0].lat AS d_lat",
     )
     assigned = matching.nearest_pieces(legs, headed, "d_lng", "d_lat")
     dx, dy = Edge().vector
@@ -163,7 +165,8 @@ def excluded_way_contacts(legs: DataFrame, all_ways: DataFrame) -> DataFrame:
     """Highways that the tag filter leaves out but trips touch, with how much riding they see."""
     described = ("way_id", "verdict", "highway")
     excluded = (
-        all_ways.where(f"{ways.VERDICT} NOT IN ('rideable', 'no_highway') AND {ways.HAS_VALID_LINE}")
+        all_ways.where(f"{ways.VERDICT} NOT IN ('rideable', 'no_highway')")
+        .where(ways.HAS_VALID_LINE)
         .dropDuplicates(["way_id"])
         .selectExpr(
             "way_id",
@@ -175,5 +178,5 @@ def excluded_way_contacts(legs: DataFrame, all_ways: DataFrame) -> DataFrame:
     lines = checkpoint(excluded.selectExpr("*", *Box.around("geom").columns()))
     # A whole way can be very long, so it visits the legs rather than they it.
     contacts = matching.passes(legs, lines, described, TOUCH_RADIUS_DEG, districts.around_legs)
-    totals = ("sum(n_segments) AS n_segments", f"{sum_of_tenths('length')} AS length_m", _TRIP_COUNT)
-    return contacts.groupBy(*described).agg(*exprs(*totals))
+    totals = ("sum(n_segments) AS n_segments", f"{sum_of_tenths('length')} AS length_m")
+    return contacts.groupBy(*described).agg(*exprs(*totals, _TRIP_COUNT))

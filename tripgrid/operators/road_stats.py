@@ -24,7 +24,7 @@ _TALLY_FIELDS = "scattered_id string, n_trips bigint, speeds array<bigint>, coun
 def tally(
     legs: DataFrame, pieces: DataFrame, by: Sequence[str] = (), radius_deg: float = MATCH_RADIUS_DEG
 ) -> DataFrame:
-    """Partial tallies for each piece and each value of the legs' ``by`` columns that has a match."""
+    """Partial tallies for each matched piece and each value of the legs' ``by`` columns."""
 
     def match(some_legs: pa.Table, some_pieces: pa.Table) -> pa.Table:
         return tallies.of_matches(some_legs, by, some_pieces, PIECE, radius_deg)
@@ -41,7 +41,7 @@ def add_up(partial: DataFrame) -> DataFrame:
 
 
 def summarise(partial: DataFrame, shares: Mapping[str, float]) -> DataFrame:
-    """For each key: trip_count, n_speeds, and the exact percentiles named in ``shares``, in km/h."""
+    """For each key: trip_count, n_speeds, and the exact speed percentiles named in ``shares``."""
     keys, in_order = _by_key(partial)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +78,7 @@ def with_stats(pieces: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def build_road_stats(legs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Every piece with the distinct non-null trip ids and the median speed of the segments near it."""
+    """Every piece with the distinct trip ids and the median speed of the segments near it."""
     return with_stats(pieces, usage_and_speed(tally(legs, pieces)))
 
 

@@ -58,7 +58,8 @@ def typical_rides(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def daily_summary(clean: DataFrame) -> DataFrame:
     """``typical_rides`` for each city and start date."""
-    return typical_rides(clean.selectExpr("*", f"{START_DATE} AS start_date"), ("city", "start_date"))
+    dated = clean.selectExpr("*", f"{START_DATE} AS start_date")
+    return typical_rides(dated, ("city", "start_date"))
 
 
 def filter_hour_window(

@@ -44,7 +44,9 @@ def tag_verdicts(ways: DataFrame) -> DataFrame:
 def city_cells(cities: DataFrame) -> DataFrame:
     """Each city with a proper box, cut to the globe, once per cell of ``CITY_GRID`` it reaches."""
     box = Box.named()
-    cut = Box("greatest(west, -180)", "greatest(south, -90)", "least(east, 180)", "least(north, 90)")
+    cut = Box(
+        "greatest(west, -180)", "greatest(south, -90)", "least(east, 180)", "least(north, 90)"
+    )
     on_globe = cities.where(box.is_proper()).selectExpr("city", *cut.columns())
     return CITY_GRID.cover_boxes(on_globe.where(box.is_proper()), box)
 

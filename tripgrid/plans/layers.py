@@ -11,7 +11,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgrid.operators import hotspots, matching, road_pieces, road_stats, route_lines, tracks, ways
+from tripgrid.operators import (
+    hotspots,
+    matching,
+    road_pieces,
+    road_stats,
+    route_lines,
+    tracks,
+    ways,
+)
 from tripgrid.runtime import checkpoint, concurrently
 from tripgrid.sources.inputs import read_input
 

@@ -10,7 +10,7 @@ from tripgrid.schemas import TILE
 from tripgrid.sources.layout import sorted_by, sorted_by_area
 from tripgrid.sources.table import Table
 
-# Each table is ordered by what it is looked up by. Tables that are only ever scanned are not listed.
+# Each table is ordered by what it is looked up by. Those that are only scanned are not listed.
 _ROW_ORDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "roads": lambda rows: sorted_by_area(rows, "city"),
     "road_segments": lambda rows: sorted_by_area(rows, "city"),
@@ -47,7 +47,7 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def store(self, name: str, rows: DataFrame, stamp: int | None = None) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, stamp: str | None = None) -> DataFrame:
         """Replace a table with ``rows`` in their usual order, and return them as stored."""
         self[name].replace(in_table_order(name, rows), stamp)
         return self[name].read()

@@ -69,7 +69,7 @@ def stream_road_tile_requests(
 
 
 def _fixed_pieces(data_dir: str, warehouse: Warehouse) -> DataFrame:
-    """The road pieces as the first run stored them, so that a resumed stream sees the same roads."""
+    """The road pieces as the first run stored them, so a resumed stream sees the same roads."""
     if warehouse["road_pieces"].version() == 0:
         roads = Layers(warehouse.spark, data_dir).roads
         warehouse.store("road_pieces", distinct_pieces(cut_roads(roads)))

@@ -89,7 +89,8 @@ def road_overviews_build(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store road usage at three levels of detail; return each group's size, length and bounds."""
-    return publishing.publish_overviews(Layers(spark, data_dir).road_stats, Warehouse(spark, output))
+    stats = Layers(spark, data_dir).road_stats
+    return publishing.publish_overviews(stats, Warehouse(spark, output))
 
 
 def road_stats_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +149,7 @@ def road_direction_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def excluded_way_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Motorways, steps, indoor and underground ways that trips touch in spite of the road filter."""
+    """Motorways, steps, indoor and underground ways that trips touch despite the road filter."""
     layers = Layers(spark, data_dir)
     return road_reports.excluded_way_contacts(layers.legs, layers.ways)
 
@@ -159,7 +160,7 @@ def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_usage_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a small sketch of the trips per piece and day; estimate each piece's total from them."""
+    """Store a small sketch of the trips per piece and day, and estimate each piece's total."""
     layers = Layers(spark, data_dir)
     daily = sketches.daily_usage_sketches(layers.passes)
     stored = Warehouse(spark, output).store("road_usage_sketches", daily)

@@ -67,12 +67,6 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(1, -(-n_rows // limit(spark, ROWS_PER_TASK)))
 
 
-def fits_broadcast(spark: SparkSession, n_rows: int) -> bool:
-    """Whether ``n_rows`` narrow rows may be broadcast. Turning Spark's own threshold off says no."""
-    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not turned_off and n_rows <= limit(spark, BROADCAST_ROWS)
-
-
 def lookup_side(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark the smaller side of a join: broadcast if its measured size allows, else shuffled.
 
@@ -80,12 +74,11 @@ def lookup_side(rows: DataFrame, n_rows: int) -> DataFrame:
     itself it may broadcast the wrong side. Adaptive execution splits the hot keys of the shuffled
     join.
     """
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, n_rows) else rows.hint("merge")
-
-
-def measured_side(rows: DataFrame, weight: str = "1") -> DataFrame:
-    """``lookup_side`` for rows that are cheap to compute twice. A wide row can weigh more than 1."""
-    return lookup_side(rows, rows.selectExpr(f"coalesce(sum({weight}), 0)").collect()[0][0])
+    spark = rows.sparkSession
+    is_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if is_allowed and n_rows <= limit(spark, BROADCAST_ROWS):
+        return F.broadcast(rows)
+    return rows.hint("merge")
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keys, geometry types and the schemas of the input tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -51,6 +51,12 @@ def fields_of(rows: DataFrame, columns: Sequence[str]) -> str:
     return ", ".join(f"{name} {types[name]}" for name in columns)
 
 
+def with_nulls(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add those of the typed columns that ``rows`` lacks, as nulls."""
+    missing = (name for name in types if name not in rows.columns)
+    return rows.selectExpr("*", *(f"CAST(NULL AS {types[name]}) AS {name}" for name in missing))
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of input ``table``, or raise with everything that is wrong."""
     expected = StructType.fromDDL(INPUT_SCHEMAS[table])

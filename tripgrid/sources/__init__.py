@@ -1 +1 @@
-"""Reading and writing: input tables, CSV exports, street-map files, stored tables and tile files."""
+"""Reading and writing: input tables, CSV exports, street maps, stored tables and tile files."""

@@ -19,6 +19,10 @@ def flatten_groups(groups: DataFrame, city_id: str | None = None) -> DataFrame:
     box = Box(*(f"get(get(city.bounds, {corner}), {axis})" for corner in (0, 1) for axis in (0, 1)))
     entries = groups.selectExpr("name AS group_name", "posexplode(cities) AS (i, city)")
     catalog = entries.where("city IS NOT NULL").selectExpr(
-        "group_name", "i + 1 AS entry_no", "city.id AS city_id", "city.name city_name", *box.columns()
+        "group_name",
+        "i + 1 AS entry_no",
+        "city.id AS city_id",
+        "city.name AS city_name",
+        *box.columns(),
     )
     return catalog if city_id is None else catalog.where(F.col("city_id") == city_id)

@@ -14,7 +14,7 @@ from tripgrid.runtime import checkpoint
 
 
 def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """``rows`` in the order of ``columns``. The checkpoint keeps sampling from computing them twice."""
+    """``rows`` in that order. Without the checkpoint, sampling would compute them twice."""
     keys = exprs(*columns)
     return checkpoint(rows).repartitionByRange(*keys).sortWithinPartitions(*keys)
 

@@ -1,4 +1,4 @@
-"""Street-map downloads: one JSON document with an ``elements`` array per ``<folder>/<city>.json``."""
+"""Street-map downloads: a JSON document of ``elements`` in each ``<folder>/<city>.json``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -9,6 +9,7 @@ rewritten; expire superseded folders with the storage's own retention rules. One
 import json
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,7 +29,7 @@ class Commit(NamedTuple):
     kind: str
     name: str
     n_rows: int
-    stamp: int | None
+    stamp: str | None
     schema: dict
     key: Sequence[str]
 
@@ -36,8 +37,8 @@ class Commit(NamedTuple):
 class Table:
     """A table at ``path``.
 
-    Every write takes an optional ``stamp``, which says how far the job has got in its source: a
-    batch number, say. It is committed with the rows, so a restarted job can skip what is done.
+    Every write takes an optional ``stamp``, which says how far the job has got in its source, such
+    as a batch. It is committed with the rows, so a restarted job can skip what is done.
     """
 
     def __init__(
@@ -60,7 +61,7 @@ class Table:
     def last_commit(self) -> Commit | None:
         return next(self._history(), None)
 
-    def stamp(self) -> int | None:
+    def stamp(self) -> str | None:
         """The stamp of the latest commit, if there is one and it has one."""
         commit = self.last_commit()
         return commit.stamp if commit else None
@@ -83,19 +84,20 @@ class Table:
             rows = rows.where(F.col("_metadata.file_name").isin([row.file for row in files]))
         return self._current_rows(rows.join(keys, is_wanted, "left_semi"), commits)
 
-    def changes_since(self, version: int) -> DataFrame | None:
-        """Rows appended, upserted or removed after ``version``; None if the table was replaced."""
-        later = [commit for _, commit in zip(range(self.version() - version), self._history())]
-        if any(commit.kind == "replace" for commit in later):
-            return None
-        changes = [commit for commit in later if commit.kind != "compact"]
-        return self._load(changes).drop("commit", "is_removed") if changes else self.read().limit(0)
+    def changes_since(self, version: int) -> list[Commit]:
+        """The commits after ``version`` that changed the content, newest first."""
+        later = islice(self._history(), self.version() - version)
+        return [commit for commit in later if commit.kind != "compact"]
 
-    def replace(self, rows: DataFrame, stamp: int | None = None) -> Commit:
+    def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
+        """What the commits wrote, with a row for every key that they removed."""
+        return self._load(commits).drop("commit", "is_removed")
+
+    def replace(self, rows: DataFrame, stamp: str | None = None) -> Commit:
         """Make ``rows`` the table's whole content."""
         return self._write(rows, "replace", stamp)
 
-    def append(self, rows: DataFrame, stamp: int | None = None) -> Commit:
+    def append(self, rows: DataFrame, stamp: str | None = None) -> Commit:
         """Add ``rows``, creating the table if it does not exist."""
         return self._write(rows, "append", stamp)
 
@@ -111,14 +113,15 @@ class Table:
         rows, n_rows = checkpoint_and_count(rows)
         offered = lookup_side(rows.selectExpr(f"{packed} AS key"), n_rows)
         known = self.read().selectExpr(f"{packed} AS key").join(offered, "key", "left_semi")
-        return rows.join(lookup_side(known.distinct(), n_rows), F.expr(f"{packed} = key"), "left_anti")
+        known = lookup_side(known.distinct(), n_rows)
+        return rows.join(known, F.expr(f"{packed} = key"), "left_anti")
 
     def upsert(
         self,
         rows: DataFrame,
         key: Sequence[str],
         removed: DataFrame | None = None,
-        stamp: int | None = None,
+        stamp: str | None = None,
     ) -> Commit:
         """Drop the stored rows whose key is in ``rows`` or in ``removed``, then add ``rows``.
 
@@ -130,7 +133,8 @@ class Table:
         commit = self._write(rows, "upsert", stamp, key)
         live = self._live_commits()
         upserts = [c.n_rows for c in live if c.kind == "upsert"]
-        if len(upserts) >= _UPSERTS_BEFORE_COMPACTION and 2 * sum(upserts) > sum(c.n_rows for c in live):
+        n_others = sum(c.n_rows for c in live) - sum(upserts)
+        if len(upserts) >= _UPSERTS_BEFORE_COMPACTION and sum(upserts) > n_others:
             self._write(self.read(), "compact", stamp)
         return commit
 
@@ -172,7 +176,9 @@ class Table:
             rows = rows.where("is_removed IS NULL")
         return rows.drop("commit", "is_removed")
 
-    def _write(self, rows: DataFrame, kind: str, stamp: int | None, key: Sequence[str] = ()) -> Commit:
+    def _write(
+        self, rows: DataFrame, kind: str, stamp: str | None, key: Sequence[str] = ()
+    ) -> Commit:
         number, written = self.version() + 1, Observation()
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         writer = rows.observe(written, F.expr("count(*) AS n")).write

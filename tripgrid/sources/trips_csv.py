@@ -59,19 +59,14 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     empty field is null, and nothing is trimmed.
     """
     cells = F.expr(f"regexp_extract_all(concat(line_text, ','), r'{_FIELD_AND_COMMA}')")
-    texts = {
-        name: F.expr(
-            f"""replace(regexp_replace(nullif(get(cells, {i}), ''), r'{_QUOTED_TEXT}', '$1'), '""', '"')"""
-        )
-        for i, name in enumerate(FIELDS)
-    }
+    texts = {name: F.expr(_unquote(f"get(cells, {i})")) for i, name in enumerate(FIELDS)}
     split = compute_once(compute_once(lines.where("line_no != 1"), cells=cells), **texts)
 
     times = {
         name: f"IF({name} RLIKE r'{_TIME}', try_cast({name} AS TIMESTAMP_NTZ), NULL)"
         for name in FIELDS[2:]
     }
-    has_bad_time = " OR ".join(f"{text} IS NOT NULL AND {time} IS NULL" for text, time in times.items())
+    has_bad_time = " OR ".join(f"{name} IS NOT NULL AND {times[name]} IS NULL" for name in times)
     # Splitting stops at an unclosed quote, so the cells then fall short of the line.
     status = f"""CASE
         WHEN size(cells) != {len(FIELDS)} OR array_join(cells, ',') != line_text THEN 'bad_fields'
@@ -85,3 +80,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         *FIELDS[:2],
         *(f"{time} AS {name}" for name, time in times.items()),
     )
+
+
+def _unquote(cell: str) -> str:
+    bare = f"regexp_replace(nullif({cell}, ''), r'{_QUOTED_TEXT}', '$1')"
+    return f"""replace({bare}, '""', '"')"""

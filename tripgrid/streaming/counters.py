@@ -39,7 +39,9 @@ def count_hourly_trips(
             "trip_id",
         )
     )
-    counts = exprs("count_if(is_own_hour) AS hour_trips", "count_if(NOT is_own_hour) AS window_trips")
+    counts = exprs(
+        "count_if(is_own_hour) AS hour_trips", "count_if(NOT is_own_hour) AS window_trips"
+    )
     totals = _first_sightings(reports).groupBy(*key).agg(*counts)
     return sinks.start_upserting(totals, key, warehouse, "hourly_trips", every)
 
@@ -62,7 +64,7 @@ def count_endpoint_cells(
 
 
 def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once. Spark shuffles all copies of a streamed row, so they are thinned first."""
+    """Each distinct row once. Streams shuffle every copy of a row, so copies are thinned first."""
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -37,6 +37,6 @@ def start_upserting(
     """Keep a table equal to a streaming aggregate, writing only the groups that a batch changes."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        warehouse[table].upsert(changed, key, stamp=batch_id)
+        warehouse[table].upsert(changed, key, stamp=f"batch {batch_id}")
 
     return start(totals, upsert, warehouse, table, every, output_mode="update")

@@ -30,6 +30,6 @@ def answer_road_requests(
             f"IF({IS_VALID_TILE}, IF(n_features IS NULL, 'empty', 'ok'), 'invalid') AS status",
             f"IF({IS_VALID_TILE}, coalesce(n_features, 0), NULL) AS n_features",
         )
-        answers.append(answered, stamp=batch_id)
+        answers.append(answered, stamp=f"batch {batch_id}")
 
     return sinks.start(requests, commit, warehouse, "tile_answers", every)

@@ -8,21 +8,20 @@ a state store.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripgrid.functions.json_text import is_json
 from tripgrid.plans import incremental
+from tripgrid.plans.trip_imports import RECORD_KEY, as_stored
 from tripgrid.plans.warehouse import Warehouse
 from tripgrid.runtime import checkpoint
-from tripgrid.schemas import TRIP
 from tripgrid.streaming import sinks
 
-_RECORD_KEY = ["path_digest", *TRIP, "city"]
 
-
-def ingest_trips(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each distinct record to ``routes_raw``, or to ``broken_trips`` if its path is not JSON."""
+def ingest_trips(
+    records: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Append each distinct record to ``routes_raw``, or to ``broken_trips`` if it is not JSON."""
     return _ingest_then(lambda: None, records, warehouse, every)
 
 
@@ -30,7 +29,9 @@ def maintain_clean_routes(
     records: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Ingest the records and keep ``routes_clean`` current."""
-    return _ingest_then(lambda: incremental.update_clean_routes(warehouse), records, warehouse, every)
+    return _ingest_then(
+        lambda: incremental.update_clean_routes(warehouse), records, warehouse, every
+    )
 
 
 def maintain_road_stats(
@@ -46,12 +47,11 @@ def _ingest_then(
     follow_up: Callable[[], None], records: DataFrame, warehouse: Warehouse, every: str | None
 ) -> StreamingQuery:
     def commit(batch: DataFrame, batch_id: int) -> None:
-        # The digest lets later batches recognise a record without reading any stored path.
-        distinct = batch.withColumn("path_digest", F.expr("unhex(sha2(path, 256))"))
-        distinct = distinct.dropDuplicates(_RECORD_KEY)
-        judged = checkpoint(distinct.selectExpr("*", f"path IS NULL OR {is_json('path')} AS is_valid"))
+        distinct = as_stored(batch).dropDuplicates(list(RECORD_KEY))
+        is_valid = f"path IS NULL OR {is_json('path')} AS is_valid"
+        judged = checkpoint(distinct.selectExpr("*", is_valid))
         for table, belongs in (("broken_trips", "NOT is_valid"), ("routes_raw", "is_valid")):
-            warehouse[table].append_new(judged.where(belongs).drop("is_valid"), _RECORD_KEY)
+            warehouse[table].append_new(judged.where(belongs).drop("is_valid"), RECORD_KEY)
         follow_up()
 
     return sinks.start(records, commit, warehouse, "routes_raw", every)
