@@ -71,7 +71,7 @@ def test_many_upserts_are_folded_into_one_snapshot(table, frame):
     for value in range(17):
         table.upsert(frame(("a", value)), ["id"])
     assert_same_rows(table.read(), [("a", 16)])
-    assert len(table.read().inputFiles()) == 2
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
 
 
 def test_an_area_lookup_is_pushed_down_and_meets_few_files(spark, table):

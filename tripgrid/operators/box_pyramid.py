@@ -7,13 +7,13 @@ only along its own border, so a view of the world costs no more than a view of a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.planar import Box, Point
 from tripgrid.functions.sql import exprs
 from tripgrid.operators.grid import CELL, Grid
-from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
+from tripgrid.runtime import checkpoint_and_count, lookup_side
 from tripgrid.schemas import BOUNDS
 
 # The smallest cells are about 200 m wide, and each of the levels above joins 32 by 32 of them.
@@ -22,39 +22,35 @@ _LEVEL_BITS = 5
 _TOP_LEVEL = 2
 _ROOT_GRID = Grid(per_degree=1 / 16)
 
+# A view that overlaps a cell's outer box may overlap some of its features; the inner box, all.
 _VIEW, _OUTER, _INNER = Box.named("view."), Box.named(), Box.named("inner_")
 
 
 def summarise_in_views(
-    views: DataFrame,
-    features: DataFrame,
-    sums: Mapping[str, str],
-    maxima: Mapping[str, str],
-    by: Sequence[str] = (),
+    views: DataFrame, features: DataFrame, sums: Mapping[str, str], maxima: Mapping[str, str]
 ) -> DataFrame:
     """Add to every view the ``sums`` (0 if empty) and ``maxima`` (null) of the features in view.
 
-    Both sides have bounds within the range of degrees; touching counts, and a view without a proper
-    box shows nothing. A view sees only the features that equal it in the ``by`` columns.
+    Both sides have bounds; touching counts, and a view without a proper box shows nothing. The
+    features are read more than once, so pass a stored table or a checkpoint.
     """
     measures = [*sums, *maxima]
-    combine = exprs(*(f"sum({n}) AS {n}" for n in sums), *(f"max({n}) AS {n}" for n in maxima))
-    values = features.selectExpr(
-        *by, *BOUNDS, *(f"{value} AS {name}" for name, value in {**sums, **maxima}.items())
+    combined = [*(f"sum({n}) AS {n}" for n in sums), *(f"max({n}) AS {n}" for n in maxima)]
+    leaves = features.where(_OUTER.is_proper()).selectExpr(
+        *BOUNDS,
+        *_OUTER.columns("inner_"),
+        *_LEAF_GRID.cell_of(Point("west", "south")),
+        *(f"{value} AS {name}" for name, value in {**sums, **maxima}.items()),
     )
-    boxes = values.where(_OUTER.is_proper()).groupBy(*by, *BOUNDS).agg(*combine)
-    leaves, n_leaves = checkpoint_and_count(
-        boxes.selectExpr("*", *_LEAF_GRID.cell_of(Point("west", "south")))
-    )
-    nodes = checkpoint(_summarise_cells(leaves, by, combine))
+    nodes, n_nodes = checkpoint_and_count(_summarise_cells(leaves, combined))
 
-    keyed = views.selectExpr("*", f"struct({', '.join((*by, *BOUNDS))}) AS view")
-    distinct = keyed.where(_OUTER.is_proper()).select(*by, "view").distinct()
-    on_map = Box(*(f"least(greatest({side}, -360D), 360D)" for side in _VIEW))
+    keyed = views.selectExpr("*", f"struct({', '.join(BOUNDS)}) AS view")
+    distinct = keyed.where(_OUTER.is_proper()).select("view").distinct()
+    on_map = Box(*(f"least(greatest({side}, -180D), 180D)" for side in _VIEW))
     top = _ROOT_GRID.cover_boxes(nodes.where(f"height = {_TOP_LEVEL}"), _OUTER)
     found = (
         _ROOT_GRID.cover_boxes(distinct, on_map)
-        .join(lookup_side(top, n_leaves), [*by, *CELL])
+        .join(lookup_side(top, n_nodes), CELL)
         .where(_ROOT_GRID.overlap_here(_VIEW, _OUTER))
         .selectExpr("view", "node_x", "node_y", f"{_VIEW.overlaps(_INNER)} AS is_whole", *measures)
     )
@@ -62,38 +58,29 @@ def summarise_in_views(
         children = nodes.where(f"height = {height}").selectExpr(
             "*", f"node_x >> {_LEVEL_BITS} AS cell_x", f"node_y >> {_LEVEL_BITS} AS cell_y"
         )
-        found = _descend(found, lookup_side(children, n_leaves), by, measures)
-    as_nodes = leaves.selectExpr("*", *_OUTER.columns("inner_"), "0 AS node_x", "0 AS node_y")
-    found = _descend(found, lookup_side(as_nodes, n_leaves), by, measures)
+        found = _descend(found, lookup_side(children, n_nodes), measures)
+    as_nodes = leaves.selectExpr("*", "0 AS node_x", "0 AS node_y")
+    found = _descend(found, lookup_side(as_nodes, features.count()), measures)
 
-    return keyed.join(found.groupBy("view").agg(*combine), "view", "left").selectExpr(
+    return keyed.join(found.groupBy("view").agg(*exprs(*combined)), "view", "left").selectExpr(
         *views.columns, *(f"coalesce({name}, 0) AS {name}" for name in sums), *maxima
     )
 
 
-def _summarise_cells(leaves: DataFrame, by: Sequence[str], combine: Sequence[Column]) -> DataFrame:
-    """Every level's cells, with the box around their features and the sides common to them all."""
-    inner = Box("max(west)", "max(south)", "min(east)", "min(north)")
+def _summarise_cells(leaves: DataFrame, combined: Sequence[str]) -> DataFrame:
+    """The cells of every ``height``, with their boxes and measures."""
+    inner = Box("max(inner_west)", "max(inner_south)", "min(inner_east)", "min(inner_north)")
+    summary = exprs(*inner.columns("inner_"), *_OUTER.union().columns(), *combined)
     node = (f"cell_{axis} >> ({_LEVEL_BITS} * height) AS node_{axis}" for axis in "xy")
-    return (
-        leaves.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS height")
-        .groupBy(*exprs(*by, "height", *node))
-        .agg(*exprs(*inner.columns("inner_"), *_OUTER.union().columns()), *combine)
-    )
+    every_height = leaves.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS height")
+    return every_height.groupBy(*exprs("height", *node)).agg(*summary)
 
 
-def _descend(
-    found: DataFrame, children: DataFrame, by: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
+def _descend(found: DataFrame, children: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Replace each cell that its view overlaps only in part with the children that it overlaps."""
     inherited = ("node_x", "node_y", *measures)
-    is_child = " AND ".join(
-        [
-            "parent.node_x = child.cell_x AND parent.node_y = child.cell_y AND NOT is_whole",
-            *(f"view.{name} = child.{name}" for name in by),
-            _VIEW.overlaps(_OUTER),
-        ]
-    )
+    is_child = f"""parent.node_x = child.cell_x AND parent.node_y = child.cell_y
+        AND NOT is_whole AND {_VIEW.overlaps(_OUTER)}"""
     return (
         found.alias("parent")
         .join(children.alias("child"), F.expr(is_child), "left")

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tripgrid.functions.planar import Edge, Point
+from tripgrid.functions.planar import Edge, Point, edges_of
 from tripgrid.functions.sql import hashed_first
 from tripgrid.kernels import ragged, viterbi
-from tripgrid.operators.grid import CELL, STREET_GRID, edge_cells
-from tripgrid.operators.network import distinct_ways
-from tripgrid.runtime import checkpoint, lookup_side
+from tripgrid.operators.grid import CELL, STREET_GRID
+from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
 from tripgrid.schemas import EDGE_ENDS, TRIP
 
 # How far from a road a fix may lie, and how far around the fixes roads are fetched.
@@ -57,13 +56,24 @@ def match_routes(routes: DataFrame, roads: DataFrame) -> DataFrame:
     tracks = checkpoint(routes.selectExpr(f"struct({', '.join(TRIP)}) AS trip", "track.geom"))
     fixes = tracks.selectExpr("trip", "inline(geom)")
     visited = fixes.selectExpr("trip", *STREET_GRID.cell_of(Point())).distinct()
-    edge = f"struct(way_id, {', '.join(EDGE_ENDS)}) AS edge"
-    edges = edge_cells(distinct_ways(roads), ["way_id"], CORRIDOR_DEG).where(f"{Edge().length} > 0")
     corridors = (
-        visited.join(lookup_side(edges.selectExpr(*CELL, edge), edges.count()), CELL)
+        visited.join(_edges_by_cell(roads), CELL)
         .groupBy(*hashed_first("trip"))
         .agg(F.expr("sort_array(collect_set(edge)) AS edges"))
     )
     return tracks.join(corridors.hint("merge"), "trip").select(
         "trip.*", F.inline(best_paths("geom", "edges"))
     )
+
+
+def _edges_by_cell(roads: DataFrame) -> DataFrame:
+    """Each distinct ``edge``, under the least way that has it, in the cells of its corridor."""
+    edges = (
+        roads.selectExpr("way_id", f"inline({edges_of('geom')})")
+        .where(f"{Edge().length} > 0")
+        .groupBy(*EDGE_ENDS)
+        .agg(F.expr("min(way_id) AS way_id"))
+    )
+    cells = STREET_GRID.cover_edges(edges, Edge(), CORRIDOR_DEG)
+    packed = cells.selectExpr(*CELL, f"struct(way_id, {', '.join(EDGE_ENDS)}) AS edge")
+    return lookup_side(*checkpoint_and_count(packed))

@@ -163,7 +163,6 @@ def direction_flows(legs: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def excluded_way_contacts(legs: DataFrame, all_ways: DataFrame) -> DataFrame:
     """Highways that the tag filter leaves out but trips touch, with how much riding they see."""
-    described = ("way_id", "verdict", "highway")
     excluded = (
         all_ways.where(f"{ways.VERDICT} NOT IN ('rideable', 'no_highway')")
         .where(ways.HAS_VALID_LINE)
@@ -175,8 +174,12 @@ def excluded_way_contacts(legs: DataFrame, all_ways: DataFrame) -> DataFrame:
             f"CAST(arrays_zip(geometry.lon, geometry.lat) AS {LINE}) AS geom",
         )
     )
-    lines = checkpoint(excluded.selectExpr("*", *Box.around("geom").columns()))
-    # A whole way can be very long, so it visits the legs rather than they it.
-    contacts = matching.passes(legs, lines, described, TOUCH_RADIUS_DEG, districts.around_legs)
-    totals = ("sum(n_segments) AS n_segments", f"{sum_of_tenths('length')} AS length_m")
-    return contacts.groupBy(*described).agg(*exprs(*totals, _TRIP_COUNT))
+    # Ways that share a line are matched once. A line can be very long, so it visits the legs.
+    lines = excluded.groupBy("geom").agg(F.expr("min(way_id) AS line_id"))
+    lines = checkpoint(lines.selectExpr("*", *Box.around("geom").columns()))
+    contacts = matching.passes(legs, lines, ["line_id"], TOUCH_RADIUS_DEG, districts.around_legs)
+    sums = ("sum(n_segments) AS n_segments", f"{sum_of_tenths('length')} AS length_m")
+    totals = contacts.groupBy("line_id").agg(*exprs(*sums, _TRIP_COUNT))
+    return excluded.join(lines.join(totals, "line_id"), "geom").select(
+        "way_id", "verdict", "highway", "n_segments", "length_m", "trip_count"
+    )

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 from tripgrid.functions.planar import Box, Point
 from tripgrid.functions.scales import hours_around
-from tripgrid.functions.sql import double
+from tripgrid.functions.sql import double, exprs
 from tripgrid.operators.box_pyramid import summarise_in_views
 from tripgrid.operators.box_sums import sum_in_views
+from tripgrid.operators.grid import CELL
+from tripgrid.operators.ways import CITY_GRID, city_cells
 from tripgrid.schemas import BOUNDS
 
 
@@ -19,6 +21,15 @@ def filter_viewport(
     return layer.where(f"{view.is_proper()} AND {feature.overlaps(view)}")
 
 
+def filter_city(layer: DataFrame, catalog: DataFrame, city_id: str) -> DataFrame:
+    """``filter_viewport`` for the bounds that the city menu gives the city with this id."""
+    entries = catalog.where(catalog.city_id == city_id).where(Box.named().is_proper())
+    bounds = entries.select(*BOUNDS).orderBy(*BOUNDS).first()
+    if bounds is None:
+        raise LookupError(f"the menu has no bounds for city {city_id!r}")
+    return filter_viewport(layer, *bounds)
+
+
 def count_trips(views: DataFrame, simplified: DataFrame) -> DataFrame:
     """Add ``n_trips``: the routes in view that the view's ``slider_hour`` selects."""
     return sum_in_views(views, simplified, {"n_trips": "1"}, "hour", hours_around("slider_hour"))
@@ -31,22 +42,37 @@ def total_hotspots(views: DataFrame, hotspots: DataFrame) -> DataFrame:
 
 
 def count_layers(
-    views: DataFrame, simplified: DataFrame, pieces: DataFrame, hotspots: DataFrame
+    cities: DataFrame, simplified: DataFrame, pieces: DataFrame, hotspots: DataFrame
 ) -> DataFrame:
-    """Add ``n_routes``, ``n_pieces`` and ``n_hotspots`` in view."""
+    """Add ``n_routes``, ``n_pieces`` and ``n_hotspots`` within each city's bounds.
+
+    Unlike map windows, different cities hardly overlap, so a plain grid join stays linear.
+    """
+    counters, feature = ("n_routes", "n_pieces", "n_hotspots"), Box.named("feature_")
     features = (
-        simplified.selectExpr(*BOUNDS, "'n_routes' AS counter")
+        simplified.selectExpr(*Box.named().columns("feature_"), "'n_routes' AS counter")
         .union(pieces.selectExpr(*BOUNDS, "'n_pieces'"))
         .union(hotspots.selectExpr(*Point().box, "'n_hotspots'"))
     )
-    counters = {name: f"counter = '{name}'" for name in ("n_routes", "n_pieces", "n_hotspots")}
-    return sum_in_views(views, features, counters)
+    keyed = cities.selectExpr("*", f"struct({', '.join(BOUNDS)}) AS city")
+    counts = (
+        CITY_GRID.cover_boxes(features, feature)
+        .join(city_cells(keyed.select("city", *BOUNDS).distinct()), CELL)
+        .where(CITY_GRID.overlap_here(feature, Box.named()))
+        .groupBy("city")
+        .agg(*exprs(*(f"count_if(counter = '{name}') AS {name}" for name in counters)))
+    )
+    return keyed.join(counts, "city", "left").fillna(0, counters).drop("city")
 
 
 def summarise_roads(views: DataFrame, road_stats: DataFrame) -> DataFrame:
     """Add the pieces in view, how many have a value for the view's ``layer``, and the greatest."""
-    values = road_stats.selectExpr(
-        *BOUNDS, "stack(2, 'usage', trip_count, 'speed', BIGINT(med_speed)) AS (layer, value)"
+    values = {"usage": "trip_count", "speed": "med_speed"}
+    sums = {f"n_{layer}": f"INT({value} != 0)" for layer, value in values.items()}
+    maxima = {f"max_{layer}": value for layer, value in values.items()}
+    return summarise_in_views(views, road_stats, {"n_pieces": "1", **sums}, maxima).selectExpr(
+        *views.columns,
+        "n_pieces",
+        "IF(layer = 'usage', n_usage, n_speed) AS n_with_data",
+        "IF(layer = 'usage', max_usage, max_speed) AS max_value",
     )
-    sums = {"n_pieces": "1", "n_with_data": "INT(value != 0)"}
-    return summarise_in_views(views, values, sums, {"max_value": "value"}, by=["layer"])

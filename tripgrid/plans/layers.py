@@ -7,7 +7,7 @@
     osm_elements -> roads -> pieces ----+
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +39,10 @@ class Layers:
         self.routes = checkpoint(self.routes)
         return self
 
+    def side_by_side(self, *names: str) -> list[DataFrame]:
+        """The named tables, for which the jobs that they need are run at the same time."""
+        return concurrently(self.spark, *(partial(getattr, self, name) for name in names))
+
     @cached_property
     def routes(self) -> DataFrame:
         return tracks.build_routes(self.input("routes_raw"))
@@ -86,8 +90,8 @@ class Layers:
         return checkpoint(tracks.split_legs(self.routes))
 
     def legs_and_pieces(self) -> list[DataFrame]:
-        """The two sides of the road match, computed side by side."""
-        return concurrently(self.spark, lambda: self.legs, lambda: self.pieces)
+        """The two sides of the road match."""
+        return self.side_by_side("legs", "pieces")
 
     @cached_property
     def passes(self) -> DataFrame:

@@ -40,7 +40,7 @@ def city_layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes, road pieces and hotspots within the bounds of each city in the menu."""
     layers = Layers(spark, data_dir).with_saved_routes()
     cities = city_catalog.flatten_groups(layers.input("city_groups"))
-    shown = (layers.simplified_routes, layers.pieces, layers.hotspots)
+    shown = layers.side_by_side("simplified_routes", "pieces", "hotspots")
     totals = viewports.count_layers(cities, *shown)
     return totals.select("city_id", "city_name", "n_routes", "n_pieces", "n_hotspots")
 

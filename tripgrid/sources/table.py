@@ -21,6 +21,8 @@ from tripgrid.sources.locations import Location
 
 # Upserts are folded into a new snapshot once there are this many and they outweigh the other rows.
 _UPSERTS_BEFORE_COMPACTION = 16
+# A lookup that would have to name more files than this scans the table instead.
+_MAX_FILES_TO_PICK = 20_000
 
 
 class Commit(NamedTuple):
@@ -80,8 +82,10 @@ class Table:
         rows, is_wanted = self._load(commits), F.expr(f"{key} = key")
         if tasks_for(self.spark, sum(commit.n_rows for commit in commits)) > 1:
             located = rows.selectExpr("*", "_metadata.file_name AS file")
-            files = located.join(keys, is_wanted, "left_semi").select("file").distinct().collect()
-            rows = rows.where(F.col("_metadata.file_name").isin([row.file for row in files]))
+            holding = located.join(keys, is_wanted, "left_semi").select("file").distinct()
+            files = [row.file for row in holding.take(_MAX_FILES_TO_PICK + 1)]
+            if len(files) <= _MAX_FILES_TO_PICK:
+                rows = rows.where(F.col("_metadata.file_name").isin(files))
         return self._current_rows(rows.join(keys, is_wanted, "left_semi"), commits)
 
     def changes_since(self, version: int) -> list[Commit]:
@@ -135,9 +139,13 @@ class Table:
         upserts = [c.n_rows for c in live if c.kind == "upsert"]
         n_others = sum(c.n_rows for c in live) - sum(upserts)
         if len(upserts) >= _UPSERTS_BEFORE_COMPACTION and sum(upserts) > n_others:
-            self._write(self.read(), "compact", stamp)
+            self.compact()
         return commit
 
+    def compact(self) -> Commit:
+        """Rewrite the current rows as one snapshot, so that reading no longer merges commits."""
+        return self._write(self.read(), "compact", self.stamp())
+
     def _history(self, version: int | None = None) -> Iterator[Commit]:
         """The commits up to ``version``, newest first."""
         for number in range(self.version() if version is None else version, 0, -1):
