@@ -1,126 +1,155 @@
-"""The most likely way through a trip's nearby edges (Newson and Krumm, 2009).
+"""The most likely way through a trip's nearby edges, as a hidden Markov model.
 
-A fix is likelier on a nearer edge, and a move is likelier the closer its length along the roads is
-to the straight distance between the fixes. Points are complex numbers in degrees.
+A fix is likelier on a nearer edge, and a move is likelier the shorter it is along the roads (Eisner
+et al., 2011). That cost adds up edge by edge, so one search from all states of a fix finds the best
+predecessor of every state of the next, and states are never paired. Points are complex numbers.
 """
 
-import math
-from collections.abc import Iterator
-from functools import cache
-from itertools import groupby, pairwise
-from operator import attrgetter
+import heapq
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import count, groupby, pairwise
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from tripgrid.kernels.graphs import Graph
+from tripgrid.kernels import proximity, ragged
 
-# The spread of GPS error, the typical detour between two fixes, and the longest move between them.
+# The spread of GPS error, the detour that makes a path e times less likely, and the longest move.
 GPS_NOISE_M = 5.0
 DETOUR_M = 4.0
 MAX_MOVE_M = 150.0
 
 _METRES_PER_DEGREE = 111_195.0
-_FIXES_PER_SLICE = 256
 
 
-class _State(NamedTuple):
-    """A fix placed on an edge, with the cheapest history that leads there."""
+class _Option(NamedTuple):
+    """A fix placed on an edge. Costs are in metres of detour."""
 
-    cost: float
-    fix: int
+    trip: int
+    fix_no: int
     edge: int
     share: float
-    left_at: int = -1
-    entered_at: int = -1
-    previous: "_State | None" = None
-
-
-class Corridor:
-    """The edges around one trip, sorted by way."""
-
-    def __init__(self, way: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-        self._way, self._starts, self._vectors = way, starts, ends - starts
-        self._nodes, numbers = np.unique(np.concatenate((starts, ends)), return_inverse=True)
-        lengths = np.abs(_in_metres(self._vectors, starts.imag))
-        graph = Graph(len(self._nodes), *numbers.reshape(2, -1), lengths)
-        self._reach = cache(lambda node: graph.explore([(node, 0.0)], MAX_MOVE_M))
-        self._ends, self._lengths = numbers.reshape(2, -1).T.tolist(), lengths.tolist()
-
-    def match(self, fixes: np.ndarray, radius_m: float) -> list[list[tuple]]:
-        """Legs of connected steps (fix, edge, from, to). A leg ends where no road leads on."""
-        legs, states = [], []
-        places, squeeze = fixes.tolist(), np.cos(np.radians(fixes.imag)).tolist()
-        for fix, group in groupby(self._candidates(fixes, radius_m), attrgetter("fix")):
-            options, advanced = list(group), []
-            if states:
-                move = places[fix] - places[states[0].fix]
-                straight = math.hypot(move.real * squeeze[fix], move.imag) * _METRES_PER_DEGREE
-                advanced = [new for o in options if (new := self._advance(states, o, straight))]
-                if not advanced:
-                    legs.append(self._steps(states[0]))
-            states = sorted(advanced or options)
-        if states:
-            legs.append(self._steps(states[0]))
-        return [leg for leg in legs if leg]
-
-    def _candidates(self, fixes: np.ndarray, radius_m: float) -> Iterator[_State]:
-        """Each fix on the nearest edge of every way within the radius."""
-        _, way_starts, way_no = np.unique(self._way, return_index=True, return_inverse=True)
-        vectors = _in_metres(self._vectors, self._starts.imag)
-        for first in range(0, len(fixes), _FIXES_PER_SLICE):
-            some = fixes[first : first + _FIXES_PER_SLICE, None]
-            offsets = _in_metres(some - self._starts, self._starts.imag)
-            share = np.clip((offsets / vectors).real, 0, 1)
-            away = np.abs(offsets - share * vectors)
-            nearest = np.minimum.reduceat(away, way_starts, axis=1)[:, way_no]
-            fix, edge = np.nonzero((away == nearest) & (away <= radius_m))
-            costs = (away[fix, edge] / GPS_NOISE_M) ** 2 / 2
-            columns = (costs, fix + first, edge, share[fix, edge])
-            yield from map(_State, *(column.tolist() for column in columns))
-
-    def _advance(self, states: list[_State], option: _State, straight_m: float) -> _State | None:
-        """``option`` after the best of the states, cheapest first; None if none can reach it."""
-        best, entries = None, self._exits(option)
-        for state in states:
-            if best and state.cost + option.cost >= best[0]:
-                break
-            if state.edge == option.edge:
-                moves = [(abs(state.share - option.share) * self._lengths[state.edge], -1, -1)]
-            else:
-                moves = [
-                    (to_exit + between[0] + from_entry, left, entered)
-                    for left, to_exit in self._exits(state)
-                    for entered, from_entry in entries
-                    if (between := self._reach(left).get(entered))
-                ]
-            if moves:
-                metres, left, entered = min(moves)
-                cost = state.cost + option.cost + abs(metres - straight_m) / DETOUR_M
-                if best is None or cost < best[0]:
-                    best = (cost, option.fix, option.edge, option.share, left, entered, state)
-        return _State(*best) if best else None
-
-    def _exits(self, state: _State) -> tuple[tuple[int, float], tuple[int, float]]:
-        (start, end), length = self._ends[state.edge], self._lengths[state.edge]
-        return (start, state.share * length), (end, (1 - state.share) * length)
-
-    def _steps(self, state: _State) -> list[tuple]:
-        """Follow a leg's last state back to its first, and list the edges ridden in between."""
-        marks = [(state.fix, state.edge, self._position(state))]
-        while state.previous:
-            node, edge = state.entered_at, state.edge
-            while edge != -1 and node != -1:
-                marks.append((state.fix, edge, self._nodes[node]))
-                edge = self._reach(state.left_at)[node][1]
-                node = sum(self._ends[edge]) - node
-            state = state.previous
-        marks.append((state.fix, state.edge, self._position(state)))
-        return [(*mark, to) for mark, (_, _, to) in pairwise(reversed(marks)) if mark[2] != to]
-
-    def _position(self, state: _State) -> complex:
-        return self._starts[state.edge] + state.share * self._vectors[state.edge]
-
-
-def _in_metres(offset: np.ndarray, latitude: np.ndarray) -> np.ndarray:
-    return (offset.real * np.cos(np.radians(latitude)) + 1j * offset.imag) * _METRES_PER_DEGREE
+    cost: float
+
+
+class _Mark(NamedTuple):
+    """The place where a path enters an edge, on its way to a fix."""
+
+    fix_no: int
+    edge: int
+    place: complex
+    previous: "_Mark | None"
+
+
+# The cost of the cheapest path to an option, the option, and that path's last mark.
+_State = tuple[float, _Option, _Mark]
+
+
+def match_tracks(tracks: pa.Array, corridors: pa.Array, radius_deg: float) -> list[list[tuple]]:
+    """For each track, its steps (leg_no, step_no, fix_no, way_id, lng1, lat1, lng2, lat2).
+
+    A corridor lists edges (way_id, lng1, lat1, lng2, lat2). A leg ends where no road leads on.
+    """
+    way, *ends = map(ragged.to_numpy, corridors.flatten().flatten())
+    edges, n_edges = np.array(ends), ragged.sizes_of(corridors)
+    first_edge, paths = ragged.offsets_of(n_edges), [[] for _ in n_edges]
+    options = _options(ragged.Lines.from_arrow(tracks), way, edges, n_edges, radius_deg)
+    for trip, own in groupby(options, attrgetter("trip")):
+        nearby = slice(first_edge[trip], first_edge[trip + 1])
+        way_ids = way[nearby].tolist()
+        paths[trip] = [
+            (leg_no, step_no, fix_no, way_ids[edge], a.real, a.imag, b.real, b.imag)
+            for leg_no, leg in enumerate(filter(None, _Corridor(edges[:, nearby]).legs(own)), 1)
+            for step_no, (fix_no, edge, a, b) in enumerate(leg, 1)
+        ]
+    return paths
+
+
+def _options(
+    tracks: ragged.Lines, way: np.ndarray, edges: np.ndarray, n_edges: np.ndarray, radius: float
+) -> Iterator[_Option]:
+    """Each fix, in order, on the nearest edge of every way of its corridor within the radius."""
+    (trip, position), (edge_trip, edge_no) = ragged.expand(tracks.sizes), ragged.expand(n_edges)
+    own_corridor = proximity.Ranks(trip, trip, edge_trip)
+    for fix, edge, _ in proximity.near_points(tracks.lng, tracks.lat, edges, radius, own_corridor):
+        lng1, lat1, lng2, lat2 = edges.take(edge, axis=1)
+        vector = _in_metres(lng2 - lng1, lat2 - lat1, lat1)
+        offset = _in_metres(tracks.lng[fix] - lng1, tracks.lat[fix] - lat1, lat1)
+        share = np.clip((offset / vector).real, 0, 1)
+        cost = DETOUR_M * (np.abs(offset - share * vector) / GPS_NOISE_M) ** 2 / 2
+        order = np.lexsort((edge, cost, way[edge], fix))
+        best = order[ragged.run_starts(fix[order], way[edge[order]])]
+        columns = (trip[fix], position[fix] + 1, edge_no[edge], share, cost)
+        yield from map(_Option._make, zip(*(column[best].tolist() for column in columns)))
+
+
+class _Corridor:
+    """The edges around one trip."""
+
+    def __init__(self, edges: np.ndarray):
+        lng1, lat1, lng2, lat2 = edges
+        self._ends = list(zip((lng1 + 1j * lat1).tolist(), (lng2 + 1j * lat2).tolist()))
+        self._lengths = np.abs(_in_metres(lng2 - lng1, lat2 - lat1, lat1)).tolist()
+        self._edges_at = defaultdict(list)
+        for edge, ends in enumerate(self._ends):
+            for side, node in enumerate(ends):
+                self._edges_at[node].append((edge, side))
+
+    def legs(self, options: Iterable[_Option]) -> Iterator[list[tuple]]:
+        """The steps (fix_no, edge, from, to) of each connected leg."""
+        states: list[_State] = []
+        for fix_no, of_fix in groupby(options, attrgetter("fix_no")):
+            by_edge = {option.edge: option for option in of_fix}
+            if not (advanced := self._advance(states, fix_no, by_edge)):
+                yield self._steps(states)
+                advanced = [(o.cost, o, self._mark(o, None)) for o in by_edge.values()]
+            states = advanced
+        yield self._steps(states)
+
+    def _advance(
+        self, states: list[_State], fix_no: int, ahead: dict[int, _Option]
+    ) -> list[_State]:
+        """Dijkstra from all states at once, until the options ahead are reached or out of range."""
+        queue, serial, passed, reached = [], count(), set(), {}
+
+        def ride(cost: float, metres: float, share: float, mark: _Mark) -> None:
+            """Offer the places that can be reached along the mark's edge, from ``share`` of it."""
+            goals = list(enumerate(self._ends[mark.edge]))
+            if mark.edge in ahead:
+                goals.append((ahead[mark.edge].share, None))
+            for goal, node in goals:
+                step = abs(goal - share) * self._lengths[mark.edge]
+                if node not in passed and metres + step <= MAX_MOVE_M:
+                    heapq.heappush(queue, (cost + step, next(serial), metres + step, node, mark))
+
+        for cost, option, mark in states:
+            ride(cost, 0.0, option.share, mark)
+        while queue and len(reached) < len(ahead):
+            cost, _, metres, node, mark = heapq.heappop(queue)
+            if node is None:
+                option = ahead[mark.edge]
+                reached.setdefault(mark.edge, (cost + option.cost, option, mark))
+            elif node not in passed:
+                passed.add(node)
+                for edge, side in self._edges_at[node]:
+                    if edge != mark.edge:
+                        ride(cost, metres, side, _Mark(fix_no, edge, node, mark))
+        return list(reached.values())
+
+    def _steps(self, states: list[_State]) -> list[tuple]:
+        """Follow the cheapest state back to the start of its leg, and list the edges in between."""
+        marks = [self._mark(*min(states, key=itemgetter(0))[1:])] if states else []
+        while marks and marks[-1].previous:
+            marks.append(marks[-1].previous)
+        return [(*a[:3], b.place) for a, b in pairwise(reversed(marks)) if a.place != b.place]
+
+    def _mark(self, option: _Option, previous: _Mark | None) -> _Mark:
+        start, end = self._ends[option.edge]
+        return _Mark(option.fix_no, option.edge, start + option.share * (end - start), previous)
+
+
+def _in_metres(east: np.ndarray, north: np.ndarray, latitude: np.ndarray) -> np.ndarray:
+    return (east * np.cos(np.radians(latitude)) + 1j * north) * _METRES_PER_DEGREE

@@ -12,13 +12,13 @@ from pyspark.sql.types import DataType
 
 from tripgrid.functions.planar import Edge, Point, edges_of
 from tripgrid.functions.sql import hashed_first
-from tripgrid.kernels import ragged, viterbi
+from tripgrid.kernels import viterbi
 from tripgrid.operators.grid import CELL, STREET_GRID
+from tripgrid.operators.matching import MATCH_RADIUS_DEG
 from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
 from tripgrid.schemas import EDGE_ENDS, TRIP
 
-# How far from a road a fix may lie, and how far around the fixes roads are fetched.
-SEARCH_RADIUS_M = 20
+# Roads are fetched this far around the fixes, which takes in the links between nearer ones.
 CORRIDOR_DEG = 0.0004
 
 _STEPS = (
@@ -35,23 +35,10 @@ def match_routes(routes: DataFrame, roads: DataFrame) -> DataFrame:
     near no road has no rows.
     """
     steps_type = to_arrow_type(DataType.fromDDL(_STEPS))
-    radius_m = SEARCH_RADIUS_M
 
     @F.arrow_udf(_STEPS)
     def best_paths(tracks: pa.Array, corridors: pa.Array) -> pa.Array:
-        paths = []
-        for track, corridor in zip(tracks, corridors):
-            lng, lat = map(ragged.to_numpy, track.values.flatten())
-            way, lng1, lat1, lng2, lat2 = map(ragged.to_numpy, corridor.values.flatten())
-            nearby = viterbi.Corridor(way, lng1 + 1j * lat1, lng2 + 1j * lat2)
-            paths.append(
-                [
-                    (leg_no, step_no, fix + 1, way[edge], a.real, a.imag, b.real, b.imag)
-                    for leg_no, leg in enumerate(nearby.match(lng + 1j * lat, radius_m), 1)
-                    for step_no, (fix, edge, a, b) in enumerate(leg, 1)
-                ]
-            )
-        return pa.array(paths, steps_type)
+        return pa.array(viterbi.match_tracks(tracks, corridors, MATCH_RADIUS_DEG), steps_type)
 
     tracks = checkpoint(routes.selectExpr(f"struct({', '.join(TRIP)}) AS trip", "track.geom"))
     fixes = tracks.selectExpr("trip", "inline(geom)")
