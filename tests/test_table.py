@@ -40,6 +40,8 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(table, frame):
     assert_same_rows(table.read(), [("a", 2)])
     assert_same_rows(table.read(version=1), [("a", 1)])
     assert [commit.kind for commit in table.changes_since(1)] == ["replace"]
+    (superseded,) = table.superseded_folders()
+    assert "commit=00000001-" in superseded
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path, frame):

@@ -45,15 +45,18 @@ def cluster(points: np.ndarray, keys: np.ndarray, radius: float, min_points: int
     a, b = _neighbouring_cells(keys[starts])
 
     # Few points of ordinary cells fit around any place, so they can all look up their neighbours.
-    is_crowded = sizes >= max(_CROWDED_FROM, min_points)
+    # Of the neighbours in a dense cell only their number matters, and its first point stands in.
+    is_crowded, is_dense = sizes >= max(_CROWDED_FROM, min_points), sizes[cell] >= min_points
+    stand_in = np.where(is_dense, starts[cell], np.arange(len(points)))
     pair, step = ragged.expand(np.where(is_crowded[a], 0, sizes[a]))
     askers, found = starts[a[pair]] + step, []
     for i, j in ragged.join_keys(b[pair], cell):
         is_near = _distance(points[askers[i]] - points[j]) <= radius
-        found.append((askers[i[is_near]], j[is_near]))
-    asker, neighbour = map(np.concatenate, zip(*found))
-    is_dense = sizes[cell] >= min_points
-    is_core = is_dense | (np.bincount(asker, minlength=len(points)) >= min_points)
+        i, j = askers[i[is_near]], stand_in[j[is_near]]
+        runs = ragged.run_starts(i, j)
+        found.append((i[runs], j[runs], ragged.run_sizes(runs, len(i))))
+    asker, neighbour, n_near = map(np.concatenate, zip(*found))
+    is_core = is_dense | (np.bincount(asker, n_near, len(points)) >= min_points)
 
     linked = is_core[asker] & is_core[neighbour]
     group = graphs.least_connected(len(starts), cell[asker[linked]], cell[neighbour[linked]])

@@ -49,40 +49,25 @@ def dbscan(
     with the least anchor, so the result does not depend on row order. Rows that differ in the
     non-null ``by`` columns are never neighbours.
     """
-    spark, per_degree = points.sparkSession, _CELLS_PER_RADIUS / radius_deg
-    grid, cell = Grid(per_degree), [*by, *CELL]
+    spark, grid, cell = points.sparkSession, Grid(_CELLS_PER_RADIUS / radius_deg), [*by, *CELL]
     located, n_points = checkpoint_and_count(points.selectExpr("*", *grid.cell_of(Point())))
     places = located.select(*cell, "lng", "lat")
     deciding, block_bits = _fit_into_blocks(places, n_points, by, min_points)
-    blocks = _in_blocks(deciding, block_bits).repartition(
-        max(tasks_for(spark, n_points), spark.sparkContext.defaultParallelism), *by, *_BLOCK
-    )
+    n_tasks = max(tasks_for(spark, n_points), spark.sparkContext.defaultParallelism)
+    blocks = _in_blocks(deciding, block_bits).repartition(n_tasks, *by, *_BLOCK)
     local = _cluster_blocks(blocks, block_bits, by, radius_deg, min_points)
     local, n_labels = checkpoint_and_count(local)
+    labels = _join_blocks(local, by).selectExpr("struct(*) AS label")
 
-    def node(prefix: str) -> str:
-        return f"struct({', '.join([*by, f'{prefix}lng AS lng', f'{prefix}lat AS lat'])})"
-
-    links = local.where("is_shared").selectExpr(f"{node('')} AS a", f"{node('anchor_')} AS b")
-    anchored = local.where("is_own").selectExpr("*", f"{node('anchor_')} AS node")
-    labels = (
-        label_nodes(anchored, connected_components(links))
-        .groupBy("lng", "lat", *cell, "is_core", "is_dense")
-        .agg(F.expr("min(component) AS anchor"))
-        .selectExpr("struct(*) AS label")
-    )
     same_cell = " AND ".join(f"{name} = label.{name}" for name in cell)
     applies = f"{same_cell} AND (label.is_dense OR lng = label.lng AND lat = label.lat)"
-
-    # No two clusters have core points in the same cell, so the anchor's cell numbers its cluster.
-    n_rows = int(180 * per_degree) + 4
-    column, row = (grid.index(axis) for axis in Point.named("label.anchor."))
     return located.join(lookup_side(labels, n_labels), F.expr(applies), "left").selectExpr(
         *points.columns,
         "IF(label IS NULL, 'noise', IF(label.is_core, 'core', 'border')) AS role",
         "label.anchor.lng AS anchor_lng",
         "label.anchor.lat AS anchor_lat",
-        f"({column} + {n_rows}L) * {n_rows} + {row} + {n_rows // 2} AS cluster_id",
+        # No two clusters have core points in the same cell.
+        f"{grid.cell_number(Point.named('label.anchor.'))} AS cluster_id",
     )
 
 
@@ -175,3 +160,16 @@ def _cluster_blocks(
     flags = ", ".join(f"is_{name} boolean" for name in ("core", "dense", "own", "shared"))
     schema = f"{fields_of(blocks, carried)}, anchor_lng double, anchor_lat double, {flags}"
     return blocks.groupBy(*by, *_BLOCK).applyInArrow(cluster, schema)
+
+
+def _join_blocks(local: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each block's own labels the ``anchor`` of the whole cluster."""
+    place = f"struct({', '.join([*by, 'lng', 'lat'])})"
+    local_anchor = f"struct({', '.join([*by, 'anchor_lng AS lng', 'anchor_lat AS lat'])})"
+    links = local.where("is_shared").selectExpr(f"{place} AS a", f"{local_anchor} AS b")
+    own = local.where("is_own").selectExpr("*", f"{local_anchor} AS node")
+    return (
+        label_nodes(own, connected_components(links))
+        .groupBy("lng", "lat", *by, *CELL, "is_core", "is_dense")
+        .agg(F.expr("min(component) AS anchor"))
+    )

@@ -1,10 +1,8 @@
 """Spatial joins as equi-joins on grid cells (Patel and DeWitt, 1996)."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from tripgrid.functions.planar import Box, Edge, Point, edges_of
+from tripgrid.functions.planar import Box, Edge, Point
 from tripgrid.functions.sql import double
 
 CELL = ["cell_x", "cell_y"]
@@ -18,6 +16,7 @@ class Grid:
 
     def __init__(self, per_degree: float):
         self._per_degree = double(per_degree)
+        self._n_rows = int(180 * per_degree) + 4
 
     def index(self, coordinate: str) -> str:
         """The number of the column or row of cells that holds a coordinate."""
@@ -27,6 +26,11 @@ class Grid:
         """Projections of the cell that holds ``point``."""
         return [f"{self.index(axis)} AS {name}" for axis, name in zip(point, CELL)]
 
+    def cell_number(self, point: Point) -> str:
+        """One non-negative integer for the cell that holds a point on the globe."""
+        column, row = map(self.index, point)
+        return f"(({column} + {self._n_rows}L) * {self._n_rows} + {row} + {self._n_rows // 2})"
+
     def cover_boxes(self, rows: DataFrame, box: Box) -> DataFrame:
         """Repeat each row for every cell that its box reaches."""
         columns = rows.selectExpr("*", f"{self._each(box.west, box.east)} AS cell_x")
@@ -72,10 +76,5 @@ class Grid:
         return f"explode(sequence({self.index(low)}, {self.index(high)}))"
 
 
+# Cells of about 50 metres, for lookups along streets.
 STREET_GRID = Grid(per_degree=2000)
-
-
-def edge_cells(lines: DataFrame, carried: Sequence[str], radius_deg: float) -> DataFrame:
-    """Every edge of every ``geom``, once for each cell of ``STREET_GRID`` within the radius."""
-    edges = lines.selectExpr(*carried, f"inline({edges_of('geom')})")
-    return STREET_GRID.cover_edges(edges, Edge(), radius_deg)

@@ -44,9 +44,6 @@ def group_pieces(road_stats: DataFrame) -> DataFrame:
             pieces = pieces.append_column(f"local_{name}", pieces[name].take(least))
         return pieces
 
-    def node(prefix: str) -> str:
-        return f"struct(by_count, {', '.join(f'{prefix}{name} AS {name}' for name in PIECE)})"
-
     box, bucket = Box.named().grown(SLACK_DEG), f"BIGINT({usage_bucket('trip_count')})"
     members = _GRID.cover_boxes(road_stats, box).selectExpr(
         *CELL,
@@ -58,8 +55,10 @@ def group_pieces(road_stats: DataFrame) -> DataFrame:
     )
     schema = f"{fields_of(members, members.columns)}, local_way_id bigint, local_segment_id int"
     local = checkpoint(members.groupBy(*CELL, "by_count").applyInArrow(group, schema))
-    links = local.where("is_shared").selectExpr(f"{node('')} AS a", f"{node('local_')} AS b")
-    at_home = local.where("is_at_home").selectExpr("*", f"{node('local_')} AS node")
+    piece = "struct(by_count, way_id, segment_id)"
+    local_group = "struct(by_count, local_way_id AS way_id, local_segment_id AS segment_id)"
+    links = local.where("is_shared").selectExpr(f"{piece} AS a", f"{local_group} AS b")
+    at_home = local.where("is_at_home").selectExpr("*", f"{local_group} AS node")
     return label_nodes(at_home, connected_components(links)).selectExpr(
         "IF(by_count, 'count', 'bucket') AS basis",
         *PIECE,
@@ -102,8 +101,8 @@ def summarise_levels(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_lines(features: DataFrame, lines: DataFrame) -> DataFrame:
-    """Repeat rows that name a level and a group for each line of that group, as ``geom``."""
-    keyed = features.selectExpr("*", "IF(level = 'detail', 'count', 'bucket') AS basis")
-    drawn = lines.where("geom IS NOT NULL").select("basis", *GROUP, "geom")
-    return drawn.join(keyed, ["basis", *GROUP]).select(*features.columns, "geom")
+def lines_by_level(lines: DataFrame, levels: DataFrame) -> DataFrame:
+    """The drawn ``overview_lines``, once for each of the ``levels`` that shows their group."""
+    shown = levels.selectExpr("level", "IF(level = 'detail', 'count', 'bucket') AS basis", *GROUP)
+    drawn = lines.where("geom IS NOT NULL").join(shown, ["basis", *GROUP])
+    return drawn.select("level", *GROUP, "trip_count", "geom")

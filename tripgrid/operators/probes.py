@@ -6,12 +6,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.planar import Box, Edge, Point
+from tripgrid.functions.planar import Box, Edge, Point, edges_of
 from tripgrid.functions.scales import SLIDER_REACH_HOURS
 from tripgrid.functions.sql import double, exprs
 from tripgrid.kernels import clicks, proximity, ragged
 from tripgrid.operators import districts
-from tripgrid.operators.grid import CELL, STREET_GRID, edge_cells
+from tripgrid.operators.grid import CELL, STREET_GRID
 from tripgrid.operators.hotspots import HOTSPOT
 from tripgrid.operators.matching import MATCH_RADIUS_DEG, TIE_DEG
 from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
@@ -87,9 +87,10 @@ def _places(probes: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _nearest_at(probes: DataFrame, lines: DataFrame, details: Sequence[str]) -> DataFrame:
     """Add the ``details`` of the nearest line; of lines equally near, those that sort first."""
+    edges = lines.selectExpr(*details, f"inline({edges_of('geom')})")
     places = _places(probes, _PLACE).selectExpr("*", *STREET_GRID.cell_of(Point()))
     answers = (
-        edge_cells(lines, details, MATCH_RADIUS_DEG)
+        STREET_GRID.cover_edges(edges, Edge(), MATCH_RADIUS_DEG)
         .join(lookup_side(*checkpoint_and_count(places)), CELL)
         .selectExpr("*", f"{Edge().distance_to_point(Point())} AS distance")
         .where(f"distance <= {double(MATCH_RADIUS_DEG)}")

@@ -20,13 +20,13 @@ _ROW_ORDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     ),
     "clusters": lambda rows: sorted_by(rows, "-trip_count", "cluster_id", "point_type"),
     "road_usage_sketches": lambda rows: rows.sortWithinPartitions("start_date"),
-    "tiles": lambda rows: sorted_by(rows, *TILE, f"hash({', '.join(rows.columns[:6])})"),
+    "tiles": lambda rows: sorted_by(rows, *TILE),
 }
 _PARTITIONS = {
     "tiles": ["z"],
     "routes_by_zoom": ["z"],
     "road_overviews": ["level"],
-    "road_overview_lines": ["basis"],
+    "road_overview_lines": ["level"],
 }
 
 

@@ -6,24 +6,28 @@ makes files of even size, however much of the table one city or tile holds.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripgrid.functions.mercator import z_order
 from tripgrid.functions.planar import Point
-from tripgrid.functions.sql import exprs
 from tripgrid.runtime import checkpoint
 
 
-def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """``rows`` in that order. Without the checkpoint, sampling would compute them twice."""
-    keys = exprs(*columns)
-    return checkpoint(rows).repartitionByRange(*keys).sortWithinPartitions(*keys)
+def sorted_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` in the order of some expressions.
+
+    A last, hashed key spreads rows that tie, which may be a third of all, over several files.
+    Without the checkpoint, sampling the ranges would compute the rows twice.
+    """
+    scalars = [name for name, kind in rows.dtypes if "<" not in kind]
+    keys = (*keys, f"hash({', '.join(scalars)})")
+    # Plain columns keep their names, so that a partitioned write sees its order and sorts no more.
+    order = [key if key in scalars else f"order_{i}" for i, key in enumerate(keys)]
+    computed = {name: F.expr(key) for name, key in zip(order, keys) if name != key}
+    keyed = checkpoint(rows.withColumns(computed))
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop(*computed)
 
 
 def sorted_by_area(rows: DataFrame, *leading: str) -> DataFrame:
     """Rows with bounds, ordered by the ``leading`` expressions and then by place."""
-    # The hash spreads rows of the very same place, which may be a third of all, over several files.
-    scalars = [name for name, kind in rows.dtypes if "<" not in kind]
-    keyed = rows.selectExpr(
-        "*", f"{z_order(Point('west', 'south'))} AS place", f"hash({', '.join(scalars)}) AS spread"
-    )
-    return sorted_by(keyed, *leading, "place", "spread").drop("place", "spread")
+    return sorted_by(rows, *leading, z_order(Point("west", "south")))

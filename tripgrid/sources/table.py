@@ -3,7 +3,7 @@
 Overwriting a folder in place loses the table if the job stops, and cannot read what it replaces.
 So each change is an ordinary Spark write into a new subfolder, followed by a small numbered file in
 ``_commits`` that makes it count. Readers ignore folders without one. Nothing is ever deleted or
-rewritten; expire superseded folders with the storage's own retention rules. One writer at a time.
+rewritten; ``superseded_folders`` says what may be removed. One writer at a time.
 """
 
 import json
@@ -130,6 +130,7 @@ class Table:
         """Drop the stored rows whose key is in ``rows`` or in ``removed``, then add ``rows``.
 
         Only the change is written. Null keys equal each other, and a key can have many rows.
+        All upserts of a table must use the same ``key``.
         """
         if removed is not None:
             markers = removed.selectExpr(*key, "true AS is_removed")
@@ -146,6 +147,11 @@ class Table:
         """Rewrite the current rows as one snapshot, so that reading no longer merges commits."""
         return self._write(self.read(), "compact", self.stamp())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions need. Let derived tables catch up first."""
+        earlier = islice(self._history(), len(self._live_commits()), None)
+        return [self._folder(commit.name) for commit in earlier]
+
     def _history(self, version: int | None = None) -> Iterator[Commit]:
         """The commits up to ``version``, newest first."""
         for number in range(self.version() if version is None else version, 0, -1):
