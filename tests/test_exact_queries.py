@@ -11,15 +11,14 @@ from tripgrid.cli import available_queries
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected queries' results as futures. One small query leaves most cores idle."""
+    """The selected queries' outcomes, run side by side since one leaves most cores idle."""
     queries = available_queries()
     selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name])
-        for name in (item.callspec.params["name"] for item in selected)
-    }
-    pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name])
+            for name in (item.callspec.params["name"] for item in selected)
+        }
 
 
 @pytest.mark.parametrize("name", ANSWERS)

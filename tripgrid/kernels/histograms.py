@@ -36,10 +36,11 @@ class Histograms(NamedTuple):
     def add_up(self, n: int, into: np.ndarray) -> "Histograms":
         """``n`` histograms, each the sum of those assigned ``into`` it, less bins that cancel."""
         owner = np.repeat(into, self.sizes)
-        bins, examples = ragged.dense_ranks([owner, self.values])
-        counts = np.zeros(len(examples), np.int64)
-        np.add.at(counts, bins, self.counts)
-        kept, counts = examples[counts != 0], counts[counts != 0]
+        # Complex numbers sort by owner, then value, and a stable sort only merges the sorted runs.
+        order = np.argsort(owner + 1j * self.values, kind="stable")
+        starts = ragged.run_starts(owner[order], self.values[order])
+        counts = np.add.reduceat(self.counts[order], starts)
+        kept, counts = order[starts[counts != 0]], counts[counts != 0]
         return Histograms(np.bincount(owner[kept], minlength=n), self.values[kept], counts)
 
     def totals(self) -> np.ndarray:
