@@ -2,6 +2,7 @@
 
 import datetime
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from tests.support import (
     assert_same_rows,
     at,
     box,
+    path_of,
     record,
     rows_of,
     settings,
@@ -32,10 +34,27 @@ from tripgrid.schemas import BOX_FIELDS, PIECE
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
+SKEWED_QUERIES = (
+    "roads_stat_incremental",
+    "hotspot_road_reach",
+    "road_piece_groups",
+    "road_stats_by_hour",
+    "road_trips_per_day",
+    "segment_road_matches",
+    "segment_nearest_road",
+    "speed_by_highway",
+    "probe_routes",
+    "route_segments_build",
+    "trip_endpoints",
+    "trip_stops",
+    "city_daily_summary",
+    "fix_density_pyramid",
+)
+
 
 @pytest.fixture(scope="module")
 def busy_square(spark, tmp_path_factory):
-    """Streets where four districts meet. One id has a third of the trips, one row many copies."""
+    """Streets where four districts meet, with a hot id, a hot record and trips of many paths."""
     folder, draw = tmp_path_factory.mktemp("square"), random.Random(1)
 
     def ride(number):
@@ -47,11 +66,14 @@ def busy_square(spark, tmp_path_factory):
         return record(ids[number % 3], track, draw.randint(20, 90), started_at)
 
     trips = [ride(number) for number in range(120)]
+    paths = [ride(0)["path"] for _ in range(12)] + [path_of([at(0, 0)] * n) for n in (2, 3)]
+    pooled = [record("pooled", path, 3600) for path in paths]
+    pooled += [record(None, path, started_at=None) for path in paths[:7] * 2]
     lines = [[(fixed, step) for step in range(-60, 61, 4)] for fixed in (-8, 0, 12)]
     lines += [[point[::-1] for point in line] for line in lines]
     probes = [at(draw.gauss(0, 3), draw.gauss(0, 3)) for _ in range(20)]
     tables = {
-        "routes_raw": trips + trips[:1] * 60,
+        "routes_raw": trips + trips[:1] * 60 + pooled,
         "route_updates": [{**ride(n), "delivered_at": TEN_O_CLOCK} for n in range(0, 24, 2)],
         "osm_elements": [way(i, [at(*point) for point in line]) for i, line in enumerate(lines)],
         "city_boxes": [box(at(-99, -99), at(99, 99), city="Testville")],
@@ -65,23 +87,17 @@ def busy_square(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "roads_stat_incremental",
-        "road_stats_by_hour",
-        "segment_road_matches",
-        "segment_nearest_road",
-        "speed_by_highway",
-        "road_piece_groups",
-        "hotspot_road_reach",
-        "probe_routes",
-    ],
-)
-def test_a_busy_square_gives_the_exact_answer(spark, busy_square, name):
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
-        result = available_queries()[name](spark, busy_square)
-        assert_same_rows(result, ANSWERS[name](world.World(busy_square)))
+def test_a_busy_square_gives_the_exact_answers(spark, busy_square):
+    def run(name):
+        return rows_of(available_queries()[name](spark, busy_square))
+
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}
+    with settings(spark, small_batches), ThreadPoolExecutor(6) as pool:
+        results = list(pool.map(run, SKEWED_QUERIES))
+    square = world.World(busy_square)
+    for name, rows in zip(SKEWED_QUERIES, results):
+        assert rows, name
+        assert_same_rows(rows, ANSWERS[name](square))
 
 
 @pytest.mark.parametrize("grouping", [districts.around_lines, districts.around_legs])
@@ -94,6 +110,12 @@ def test_no_group_of_a_busy_district_outgrows_a_task(spark, busy_square, groupin
     assert sum(sizes) > 900 and max(sizes) <= 150
 
 
+def test_a_trip_of_many_paths_is_never_gathered(spark, busy_square):
+    pooled = Layers(spark, busy_square).stretches.where("trip_id = 'pooled'")
+    sizes = rows_of(pooled.selectExpr("min(track.n_points)", "max(size(track.geom))"))
+    assert sizes == [(12 * 9 + 5, 5)]
+
+
 def test_components_of_long_chains_stars_and_pairs(spark):
     shuffled = random.Random(2).sample(range(1000, 1700), 700)
     links = [*zip(range(400), range(1, 401)), *zip(shuffled, shuffled[1:])]

@@ -5,8 +5,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, plan_of, settings
+from tripgrid.operators.ordering import sorted_by_area
 from tripgrid.operators.viewports import filter_viewport
-from tripgrid.sources.layout import sorted_by_area
 from tripgrid.sources.table import Table
 
 

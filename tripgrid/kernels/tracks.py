@@ -1,4 +1,4 @@
-"""Tracks, the (geom, lengths, speeds) structs of a batch of trips, and what is cut from them."""
+"""Tracks, the measured lines of a batch of trips, and what is cut from them."""
 
 from typing import NamedTuple
 
@@ -24,8 +24,10 @@ class Parts(NamedTuple):
         return to_lists(self.counts, parts)
 
 
-def measure(routes: Lines, micros: np.ndarray) -> pa.StructArray:
-    """Make tracks of lines, given each one's duration in microseconds, or 0 if it has none.
+def measure(
+    routes: Lines, micros: np.ndarray, first_sid: np.ndarray, n_points: np.ndarray
+) -> pa.StructArray:
+    """Make tracks of lines, given their whole trips' durations (0 if none) and numbers of fixes.
 
     Fixes carry no time, so each segment gets an equal share of the duration. The speed is rounded
     in integers, where a half is exactly a half. Only a jump across the globe in a very long track
@@ -33,13 +35,16 @@ def measure(routes: Lines, micros: np.ndarray) -> pa.StructArray:
     """
     n_segments = routes.edge_counts()
     decimetres = np.floor(geodesic_m(*routes.edges()) * 10 + 0.5)
-    scale, duration = np.repeat(3_600_000 * n_segments, n_segments), np.repeat(micros, n_segments)
+    scale = np.repeat(3_600_000 * (n_points.astype(np.int64) - 1), n_segments)
+    duration = np.repeat(micros, n_segments)
     divisor = np.maximum(np.abs(duration), 1)
     exact = (2 * decimetres.astype(np.int64) * scale + divisor) // (2 * divisor)
     tenths = np.where(decimetres * scale < 4e18, exact, np.rint(decimetres * scale / divisor))
     # Adding zero turns the -0.0 of a standing rider with swapped times into 0.0.
     speeds = pa.array(np.sign(duration) * tenths / 10 + 0.0, mask=duration == 0)
     return to_structs(
+        n_points=n_points.astype(np.int32),
+        first_sid=first_sid.astype(np.int32),
         geom=routes.to_arrow(),
         lengths=to_lists(n_segments, decimetres / 10),
         speeds=to_lists(n_segments, speeds),
@@ -98,5 +103,5 @@ def _kept_segments(tracks: pa.StructArray, jump_m: float) -> tuple[np.ndarray, .
     geom = Lines.from_arrow(tracks.field("geom"))
     trip, position = expand(geom.edge_counts())
     kept = np.flatnonzero(ragged.items_of(tracks.field("lengths")) < jump_m)
-    sid = position[kept].astype(np.int32) + 1
+    sid = position[kept].astype(np.int32) + ragged.to_numpy(tracks.field("first_sid"))[trip[kept]]
     return trip[kept], sid, kept, np.array(geom.edges()).take(kept, axis=1)

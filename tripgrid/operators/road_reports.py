@@ -33,7 +33,7 @@ def speed_quantiles(legs: DataFrame, pieces: DataFrame) -> DataFrame:
     return summary.where("n_speeds > 0").drop("trip_count")
 
 
-def trips_per_day(passes: DataFrame, pieces: DataFrame, clean: DataFrame) -> DataFrame:
+def trips_per_day(passes: DataFrame, pieces: DataFrame, legs: DataFrame) -> DataFrame:
     """Each piece's trips per day on which anyone rode, and its busiest day."""
     daily = (
         passes.where("started_at IS NOT NULL AND trip_id IS NOT NULL")
@@ -50,7 +50,7 @@ def trips_per_day(passes: DataFrame, pieces: DataFrame, clean: DataFrame) -> Dat
             f"max_by(day, {busiest_then_earliest}) AS peak_date",
         )
     )
-    n_days = clean.selectExpr(f"count(DISTINCT {START_DATE})").scalar()
+    n_days = legs.selectExpr(f"count(DISTINCT {START_DATE})").scalar()
     return (
         pieces.select(*PIECE)
         .join(per_piece, list(PIECE), "left")

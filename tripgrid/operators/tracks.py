@@ -20,14 +20,18 @@ from tripgrid.schemas import BOX_FIELDS, EDGE_ENDS, LINE, TRIP
 # A segment whose rounded length reaches this many metres is a GPS jump, not riding.
 JUMP_M = 30
 
-_SEGMENTS_PER_LEG = 64
 _MEASURES = "lengths array<double>, speeds array<double>"
+TRACK_FIELDS = f"n_points int, first_sid int, geom {LINE}, {_MEASURES}"
+
+_SEGMENTS_PER_LEG = 64
 _LEG = f"first_sid int, lngs array<double>, lats array<double>, {_MEASURES}, {BOX_FIELDS}"
-_SEGMENT_ENDS = (
-    "geom[sid - 1].lng AS lng1",
-    "geom[sid - 1].lat AS lat1",
-    "geom[sid].lng AS lng2",
-    "geom[sid].lat AS lat2",
+# The segment at position ``i`` of a track.
+_SEGMENT = (
+    "first_sid + i AS sid",
+    "geom[i].lng AS lng1",
+    "geom[i].lat AS lat1",
+    "geom[i + 1].lng AS lng2",
+    "geom[i + 1].lat AS lat2",
 )
 
 
@@ -59,7 +63,8 @@ def build_routes(records: DataFrame) -> DataFrame:
 
     A track holds the usable fixes as ``geom``, which may be empty, and its segments' ``lengths``
     and ``speeds`` to a tenth of a metre and of a km/h. Copies of a record collapse before the
-    shuffle and are parsed once. Different paths of one trip pool their fixes.
+    shuffle and are parsed once. Different paths of one trip pool their fixes. A job that does not
+    need each trip in one row should use ``stretches.build_stretches``, which gathers no large trip.
     """
     trips = records.groupBy(*TRIP).agg(*exprs("collect_set(path) AS paths", "min(city) AS city"))
     return trips.select(*TRIP, "city", _track_of("paths"))
@@ -72,15 +77,14 @@ def routes_by_record(records: DataFrame) -> DataFrame:
 
 def drop_empty(routes: DataFrame) -> DataFrame:
     """The routes that have a usable fix, with their ``n_points``."""
-    return compute_once(routes, n_points=F.size("track.geom")).where("n_points > 0")
+    return compute_once(routes, n_points=F.expr("track.n_points")).where("n_points > 0")
 
 
 def split_segments(routes: DataFrame, *carried: str) -> DataFrame:
     """One row per pair of consecutive fixes, jumps included, with its length and speed."""
     lengths = _unpack(routes).selectExpr("*", "posexplode_outer(lengths) AS (i, segment_length)")
-    numbered = lengths.where("i IS NOT NULL").selectExpr("*", "i + 1 AS sid")
-    return numbered.selectExpr(
-        *TRIP, "sid", *_SEGMENT_ENDS, "segment_length", "speeds[i] AS segment_speed_kmh", *carried
+    return lengths.where("i IS NOT NULL").selectExpr(
+        *TRIP, *_SEGMENT, "segment_length", "speeds[i] AS segment_speed_kmh", *carried
     )
 
 
@@ -109,21 +113,22 @@ def clean_routes(routes: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
     A trip without a kept segment disappears. Building ``segments`` is the costly part, so only the
     bounds depend on it, and a query that needs neither never pays for it.
     """
-    kept = f"filter(sequence(0, n_points), sid -> get(lengths, sid - 1) < {jump_m})"
-    tenths = f"aggregate(sids, 0L, (total, sid) -> total + {to_tenths('lengths[sid - 1]')})"
+    kept = f"filter(sequence(0, size(lengths)), i -> get(lengths, i) < {jump_m})"
+    tenths = f"aggregate(kept, 0L, (total, i) -> total + {to_tenths('lengths[i]')})"
     clean = (
-        compute_once(_unpack(routes), sids=F.expr(kept))
-        .where("size(sids) > 0")
+        compute_once(_unpack(routes), kept=F.expr(kept))
+        .where("size(kept) > 0")
         .selectExpr(
             *TRIP,
             "city",
             "hour(started_at) AS hour",
             "n_points",
-            "size(sids) AS n_segments",
+            "size(kept) AS n_segments",
             f"{tenths} / 10D AS length_filtered",
-            "geom[sids[0] - 1] AS start_point",
-            "geom[element_at(sids, -1)] AS end_point",
-            f"transform(sids, sid -> struct(sid AS sid, {', '.join(_SEGMENT_ENDS)})) AS segments",
+            "geom[kept[0]] AS start_point",
+            "geom[element_at(kept, -1) + 1] AS end_point",
+            f"transform(kept, i -> struct({', '.join(_SEGMENT)})) AS segments",
+            "first_sid + kept[0] AS first_sid",
         )
     )
     lng1, lat1, lng2, lat2 = (f"segments.{name}" for name in EDGE_ENDS)
@@ -158,12 +163,13 @@ def attach_recorded_times(segments: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _track_of(paths_of_trip: str) -> Column:
-    @F.arrow_udf(f"geom {LINE}, {_MEASURES}")
+    @F.arrow_udf(TRACK_FIELDS)
     def read_track(paths_by_trip: pa.Array, micros: pa.Array) -> pa.Array:
-        return kernel.measure(paths.pool_fixes(paths_by_trip), ragged.to_numpy(micros.fill_null(0)))
+        lines, durations = paths.pool_fixes(paths_by_trip), ragged.to_numpy(micros.fill_null(0))
+        return kernel.measure(lines, durations, np.ones_like(lines.sizes), lines.sizes)
 
     return read_track(*exprs(paths_of_trip, TRIP_MICROS)).alias("track")
 
 
 def _unpack(routes: DataFrame) -> DataFrame:
-    return routes.selectExpr(*TRIP, "city", "size(track.geom) AS n_points", "track.*")
+    return routes.selectExpr(*TRIP, "city", "track.*")

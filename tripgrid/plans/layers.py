@@ -1,10 +1,10 @@
 """How the tables derive from one another, for jobs that start from the inputs.
 
-    routes_raw -> routes -+-> segments
-                          +-> simplified routes
-                          +-> clean routes -> endpoints -> clusters -> hotspots
-                          +-> legs -----+-> passes, road statistics
-    osm_elements -> roads -> pieces ----+
+    routes_raw -+-> routes ------> clean routes, simplified routes
+                +-> stretches -+-> segments
+                               +-> clean trips -> endpoints -> clusters -> hotspots
+                               +-> legs ---+-> passes, road statistics
+    osm_elements -> roads -> pieces -------+
 """
 
 from functools import cached_property, partial
@@ -17,11 +17,13 @@ from tripgrid.operators import (
     road_pieces,
     road_stats,
     route_lines,
+    stretches,
     tracks,
     ways,
 )
 from tripgrid.runtime import checkpoint, concurrently
-from tripgrid.sources.inputs import read_input
+from tripgrid.sources.inputs import input_path, read_input
+from tripgrid.sources.locations import Location
 
 
 class Layers:
@@ -35,8 +37,8 @@ class Layers:
         return read_input(self.spark, self._data_dir, table)
 
     def with_saved_routes(self) -> "Layers":
-        """Parse the paths now, once, for a job that derives several tables from them."""
-        self.routes = checkpoint(self.routes)
+        """Parse the paths now, once, for a job that needs whole routes and more besides."""
+        self.routes = self.stretches = checkpoint(self.routes)
         return self
 
     def side_by_side(self, *names: str) -> list[DataFrame]:
@@ -47,9 +49,20 @@ class Layers:
     def routes(self) -> DataFrame:
         return tracks.build_routes(self.input("routes_raw"))
 
+    @cached_property
+    def stretches(self) -> DataFrame:
+        """The routes, with any oversized trip in several rows."""
+        files = Location(self.spark, input_path(self._data_dir, "routes_raw"))
+        return stretches.build_stretches(self.input("routes_raw"), files.size())
+
+    @cached_property
+    def clean_trips(self) -> DataFrame:
+        """The clean routes without their geometry."""
+        return stretches.summarise_trips(self.stretches)
+
     @cached_property
     def segments(self) -> DataFrame:
-        return tracks.split_segments(self.routes)
+        return tracks.split_segments(self.stretches)
 
     @cached_property
     def clean_routes(self) -> DataFrame:
@@ -61,7 +74,7 @@ class Layers:
 
     @cached_property
     def endpoints(self) -> DataFrame:
-        return tracks.endpoints(self.clean_routes)
+        return tracks.endpoints(self.clean_trips)
 
     @cached_property
     def clustered_endpoints(self) -> DataFrame:
@@ -87,7 +100,7 @@ class Layers:
     @cached_property
     def legs(self) -> DataFrame:
         """The ridden stretches of the routes, as a checkpoint for the same reason."""
-        return checkpoint(tracks.split_legs(self.routes))
+        return checkpoint(tracks.split_legs(self.stretches))
 
     def legs_and_pieces(self) -> list[DataFrame]:
         """The two sides of the road match."""

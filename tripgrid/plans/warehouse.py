@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.functions.scales import SPEED_STOPS, band, usage_bucket
+from tripgrid.operators.ordering import sorted_by, sorted_by_area
 from tripgrid.runtime import new_workspace
 from tripgrid.schemas import TILE
-from tripgrid.sources.layout import sorted_by, sorted_by_area
 from tripgrid.sources.table import Table
 
 # Each table is ordered by what it is looked up by. Those that are only scanned are not listed.

@@ -29,7 +29,7 @@ def trip_duration_model(
     test_from: datetime.date = datetime.date(2024, 6, 17),
 ) -> DataFrame:
     """Learn trip duration from the track, for trips whose times are missing or impossible."""
-    fit = regression.fit_trip_duration(Layers(spark, data_dir).clean_routes, test_from)
+    fit = regression.fit_trip_duration(Layers(spark, data_dir).clean_trips, test_from)
     return _save(fit, "trip_duration_model", Warehouse(spark, output))
 
 

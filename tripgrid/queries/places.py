@@ -31,7 +31,7 @@ def hotspot_markers_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips between each pair of clusters, with their median length and duration."""
-    endpoints = tracks.endpoints(Layers(spark, data_dir).clean_routes, "length_filtered")
+    endpoints = tracks.endpoints(Layers(spark, data_dir).clean_trips, "length_filtered")
     return hotspots.flows(hotspots.cluster_endpoints(endpoints))
 
 

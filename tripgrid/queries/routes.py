@@ -82,12 +82,12 @@ def routes_simplify_by_zoom(
 
 def route_hour_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route's place on the time-of-day colour scale, and its part of the day."""
-    return styles.style_routes(Layers(spark, data_dir).clean_routes.select(*TRIP, "hour"))
+    return styles.style_routes(Layers(spark, data_dir).clean_trips.select(*TRIP, "hour"))
 
 
 def routes_hour_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many routes, and how many metres, the time slider selects at each position."""
-    return trip_reports.slider_totals(Layers(spark, data_dir).clean_routes)
+    return trip_reports.slider_totals(Layers(spark, data_dir).clean_trips)
 
 
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +97,12 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, distance and the median ride per city and day."""
-    return trip_reports.daily_summary(Layers(spark, data_dir).clean_routes)
+    return trip_reports.daily_summary(Layers(spark, data_dir).clean_trips)
 
 
 def trip_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where riders stayed below 2 km/h for at least 20 seconds."""
-    return trip_reports.find_stops(Layers(spark, data_dir).routes)
+    return trip_reports.find_stops(Layers(spark, data_dir).stretches)
 
 
 def gps_jump_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,10 @@ class Location:
         """How many files and folders the path matches as a pattern."""
         return len(self._file_system.globStatus(self._hadoop_path) or ())
 
+    def size(self) -> int:
+        """The bytes in all files here."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def fingerprint(self) -> str:
         """Text that changes when files here are added, removed or resized."""
         summary = self._file_system.getContentSummary(self._hadoop_path)

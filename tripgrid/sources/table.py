@@ -60,6 +60,10 @@ class Table:
         """The number of commits so far; 0 if the table does not exist."""
         return (self._root / "_commits/*.json").count_matches()
 
+    def size(self) -> int:
+        """The stored bytes of all versions."""
+        return self._root.size()
+
     def last_commit(self) -> Commit | None:
         return next(self._history(), None)
 

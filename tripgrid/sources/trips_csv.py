@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.functions.json_text import is_json
-from tripgrid.runtime import checkpoint, checkpoint_and_count, compute_once, lookup_side
+from tripgrid.operators.ordering import number_rows
+from tripgrid.runtime import compute_once
 from tripgrid.schemas import TRIP_RECORD
 
 FIELDS = ("trip_id", "path", "started_at", "finished_at")
@@ -33,23 +34,13 @@ def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under ``folder`` as file_name, line_no from 1, and line_text.
 
-    A large file is read in splits by many tasks. Each numbers its own lines, and the sizes of the
-    earlier splits are added afterwards, so no file is ever sorted or read by one task.
+    A large file is read in splits by many tasks, and is never sorted.
     """
-    split = ["file_name", "split_start"]
-    lines = checkpoint(
-        spark.read.text(str(folder), recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
-    )
-    before = "sum(count(*)) OVER (PARTITION BY file_name ORDER BY split_start) - count(*)"
-    shifts = lines.groupBy(*split).agg(F.expr(f"{before} + 1 - min(serial) AS shift"))
-    return lines.join(lookup_side(*checkpoint_and_count(shifts)), split).selectExpr(
-        "file_name", "serial + shift AS line_no", "line_text"
+    lines = spark.read.text(str(folder), recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start", "value"
     )
+    numbered = number_rows(lines, ["file_name"], slice_no="split_start")
+    return numbered.selectExpr("file_name", "row_no AS line_no", "value AS line_text")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
