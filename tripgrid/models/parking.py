@@ -68,7 +68,7 @@ def _seed(places: DataFrame, per_city: int) -> DataFrame:
 
 
 def _serve(places: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per site that is nearest to some place, with what it takes to judge and move it."""
+    """One row per site that is nearest to some place, with the sums needed to rate and move it."""
     costs = "transform(sites, site -> pow(lng - site.lng, 2) + pow(lat - site.lat, 2))"
     assigned = (
         places.join(sites.selectExpr("city", "sort_array(sites) AS sites"), "city")
