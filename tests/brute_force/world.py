@@ -94,11 +94,14 @@ def fixes(path):
 
     def number(element, name):
         value = element.get(name) if isinstance(element, dict) else None
-        is_number = isinstance(value, str) and re.fullmatch(r"-?\d+(\.\d+)?([eE][-+]?\d+)?", value)
-        return float(value) if is_number else None
+        decimal = r"[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?"
+        return float(value) if isinstance(value, str) and re.fullmatch(decimal, value) else None
 
-    found = []
-    for element in array_member(path, "coordinates", parse_float=str, parse_int=str):
+    def with_repeated_keys(members):
+        return {**dict(members), None: members}
+
+    found, hooks = [], dict(parse_float=str, parse_int=str, object_pairs_hook=with_repeated_keys)
+    for element in array_member(path, "coordinates", **hooks):
         lng, lat = number(element, "lng"), number(element, "lat")
         if re.search(r"(?<!\w)0\.0(?!\w)", str(element)):
             status = "zero"
@@ -392,3 +395,15 @@ class World:
             latest = max(row["delivered_at"] for row in delivered)
             rows += [row for row in delivered if row["delivered_at"] == latest]
         return World(self.folder, routes_raw=rows)
+
+    @cached_property
+    def edited_ways(self):
+        ways = {way["id"]: way for way in self.ways}
+        for change in sorted(self.table("osm_changes"), key=lambda change: change["way_version"]):
+            ways[change["way_id"]] = {**change, "id": change["way_id"], "type": "way"}
+        return [way for way in ways.values() if way.get("change_kind") != "delete"]
+
+    @cached_property
+    def after_all_changes(self):
+        trips = self.after_deliveries.table("routes_raw")
+        return World(self.folder, routes_raw=trips, osm_elements=self.edited_ways)

@@ -66,23 +66,25 @@ def test_geodesics_agree_with_vincenty_at_every_length(lat, heading, log_degrees
     assert found == pytest.approx([geometry.vincenty(p, q)], abs=1e-4)
 
 
-# Made-up fragments of paths, chosen to fall on both sides of the usual shape.
+# Made-up fragments of paths, sound and broken, plain and nested.
 _VALUES = '1.5 -0.0 0.0 0 0.00 10.0 200 "0.0" "7.25" "" "n/a" "e" 1e1 null true [0.0] "-" 01'
-_key = st.sampled_from(["lat", "lng", "Lat", "lat_", "v"])
+_VALUES += r' {"lat":3} [{"lng":[]},2] "10:00:0.0Z" "a,\"b}" "\\" "0.0°" "é0.0" "+.5"'
+_key = st.sampled_from(["lat", "lng", "Lat", "lat_", "v", r"l\u0061t"])
 _member = st.builds('"{}":{}'.format, _key, st.sampled_from(_VALUES.split()))
 _object = st.lists(_member, max_size=3).map(lambda members: "{" + ",".join(members) + "}")
-_element = _object | st.sampled_from(["null", "3"])
+_element = _object | st.sampled_from(["null", "3", "0.0", "[]", " "])
 _path = st.builds(
-    lambda head, elements, comma: f'{{{head}"coordinates":[{comma.join(elements)}]}}',
+    lambda head, elements, comma, tail: f'{{{head}"coordinates":[{comma.join(elements)}]{tail}}}',
     st.sampled_from(["", '"fw":"3.0.0",', '"lat":5, ', '"coordinates":1,']),
     st.lists(_element, max_size=4),
-    st.sampled_from([",", ", ", " ,"]),
+    st.sampled_from([",", ", ", " ,", ",\n\t"]),
+    st.sampled_from(["", " ", ',"more":[{"lat":1},0.0]', ',"coordinates":[{}]', ',"v":{"a":0}']),
 )
 
 
-@thorough
+@settings(thorough, max_examples=500)
 @given(st.lists(_path | st.none(), max_size=8))
-def test_both_path_readers_agree_with_a_json_parser(texts):
+def test_the_path_reader_agrees_with_a_json_parser(texts):
     fixes = paths.read_fixes(pa.array(texts, pa.string()))
     status = np.select([fixes.is_ok(), fixes.is_zero], ["ok", "zero"], "unusable")
     lng, lat = (pa.array(axis, from_pandas=True).to_pylist() for axis in (fixes.lng, fixes.lat))
@@ -90,6 +92,19 @@ def test_both_path_readers_agree_with_a_json_parser(texts):
     assert list(zip(fixes.path_no, fixes.position + 1, lng, lat, status)) == expected
 
 
+@pytest.mark.parametrize("space", ["", " "])
+def test_a_zero_under_a_repeated_key_counts_however_the_path_is_spaced(space):
+    text = f'{{"coordinates":[{{{space}"lat":1,"lng":2,"speed":0.0,"speed":3}}]}}'
+    assert paths.read_fixes(pa.array([text])).is_zero.tolist() == [True]
+
+
+def test_times_trailing_keys_and_indentation_need_no_parser(monkeypatch):
+    fix = {"time": "2024-06-03T10:00:00Z", "lat": 1.5, "lng": 2.5}
+    text = json.dumps({"coordinates": [fix] * 3, "device": {"model": "x"}}, indent=2)
+    monkeypatch.delattr(json, "loads")
+    assert paths.read_fixes(pa.array([text])).lng.tolist() == [2.5] * 3
+
+
 def test_a_path_of_a_hundred_thousand_fixes_is_read_whole():
     text = json.dumps({"coordinates": [{"lat": 1 + i / 1e6, "lng": 2} for i in range(100_000)]})
     assert paths.read_fixes(pa.array([text, text + " "])).is_ok().sum() == 200_000

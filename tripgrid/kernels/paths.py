@@ -5,29 +5,20 @@ since ``0`` and ``0.000000`` are real values. That rules out ``from_json`` and `
 do not keep the spelling of numbers.
 """
 
-import json
-import re
-import string
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripgrid.kernels.ragged import Lines, expand, sizes_of, to_numpy
+from tripgrid.kernels.json_index import JsonIndex, is_object
+from tripgrid.kernels.ragged import Lines, expand, sizes_of, text_slices, to_numpy
 
 # 0.0 with no letter, digit or underscore next to it.
-ZERO_TOKEN = re.compile(r"\b0\.0\b")
+ZERO_TOKEN = r"(^|[^\pL\pN_])0\.0($|[^\pL\pN_])"
 
-_ANY_NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
-
-# The shape that nearly all paths have: fixes are null or flat objects of numbers and plain words.
-_NUMBER = r"-?(0|[1-9]\d*)(\.\d+)?"
-_MEMBER = rf'"[a-zA-Z_]+": ?({_NUMBER}|"{_NUMBER}"|"[a-zA-Z_/ ]*"|true|false|null)'
-_FIX = rf"(null|\{{({_MEMBER}(, ?{_MEMBER})*)?\}})"
-_HEADER = rf'"\w+": ?({_NUMBER}|"[\w .:+-]*"|true|false|null)'
-_USUAL_PATH = rf'^\{{({_HEADER}, ?)*"coordinates": ?\[{_FIX}(, ?{_FIX})*\]\}}$'
-_ALL_BUT_NUMBERS = string.ascii_letters + '_/ ":{}]'
+_IS_DIGIT = np.array([chr(byte) in "0123456789" for byte in range(256)])
+_BYTES_AT_ONCE = 2**20
 
 
 class Fixes(NamedTuple):
@@ -48,11 +39,11 @@ class Fixes(NamedTuple):
 
 def read_fixes(paths: pa.Array) -> Fixes:
     """All fixes of a batch of paths, in order. A path that is null or not JSON has none."""
-    is_usual = to_numpy(pc.match_substring_regex(paths, _USUAL_PATH).fill_null(False))
-    usual = _read_columnwise(paths, np.flatnonzero(is_usual))
-    others = _read_one_by_one(paths, np.flatnonzero(~is_usual))
-    fixes = Fixes(*map(np.concatenate, zip(usual, others)))
-    return fixes.take(np.argsort(fixes.path_no, kind="stable"))
+    numbers, parts = np.flatnonzero(is_object(paths)), []
+    for texts in text_slices(paths.take(numbers), _BYTES_AT_ONCE):
+        parts.append(_read_objects(JsonIndex(texts), numbers))
+        numbers = numbers[len(texts) :]
+    return Fixes(*map(np.concatenate, zip(*parts)))
 
 
 def pool_fixes(paths_by_trip: pa.Array) -> Lines:
@@ -69,50 +60,47 @@ def pool_fixes(paths_by_trip: pa.Array) -> Lines:
     return Lines(sizes, fixes.lng[order], fixes.lat[order])
 
 
-def _read_columnwise(paths: pa.Array, which: np.ndarray) -> Fixes:
-    """Read paths of the usual shape with Arrow's string kernels."""
-    arrays = pc.list_element(pc.split_pattern(paths.take(which), "[", max_splits=1), 1)
-    members_by_path = pc.split_pattern(arrays, ",")
-    members = pc.ascii_ltrim(members_by_path.flatten(), " ")
-    # The first member of a fix begins with "{" or "null", every other with its key's quote.
-    opens_fix = ~to_numpy(pc.starts_with(members, '"'))
-    fix_no = np.cumsum(opens_fix) - 1
-    owner, position = expand(np.bincount(expand(sizes_of(members_by_path))[0][opens_fix]))
-
-    texts = pc.ascii_trim(members, _ALL_BUT_NUMBERS)
-    numbers = to_numpy(pc.if_else(pc.equal(texts, ""), None, texts).cast(pa.float64()))
-    keys = pc.ascii_ltrim(members, "{")
-    lng, lat = np.full((2, len(owner)), np.nan)
-    for key, coordinates in (('"lng"', lng), ('"lat"', lat)):
-        has_key = to_numpy(pc.starts_with(keys, key))
-        coordinates[fix_no[has_key]] = numbers[has_key]
-    is_zero = np.zeros(len(owner), bool)
-    is_zero[fix_no[to_numpy(pc.is_in(texts, pa.array(["0.0", "-0.0"])))]] = True
-    return Fixes(which[owner], position, lng, lat, is_zero)
-
-
-def _read_one_by_one(paths: pa.Array, which: np.ndarray) -> Fixes:
-    """Read paths of any shape with the standard library's parser."""
-    arrays = [_coordinates(path) for path in paths.take(which).to_pylist()]
-    owner, position = expand(np.array([len(array) for array in arrays], np.int64))
-    elements = [element for array in arrays for element in array]
-    lng, lat = (np.array([_number(e, axis) for e in elements], float) for axis in ("lng", "lat"))
-    as_text = json.JSONEncoder(ensure_ascii=False).encode
-    is_zero = np.array([ZERO_TOKEN.search(as_text(e)) is not None for e in elements], bool)
-    return Fixes(which[owner], position, lng, lat, is_zero)
-
-
-def _coordinates(path: str | None) -> list:
-    """The coordinates array with its numbers left as text; empty if there is none."""
-    try:
-        # int() rejects NaN and Infinity, which Python would otherwise accept as JSON.
-        document = json.loads(path or "", parse_float=str, parse_int=str, parse_constant=int)
-    except (ValueError, RecursionError):
-        return []
-    array = document.get("coordinates") if isinstance(document, dict) else None
-    return array if isinstance(array, list) else []
-
-
-def _number(element: object, key: str) -> float:
-    text = element.get(key) if isinstance(element, dict) else None
-    return float(text) if isinstance(text, str) and _ANY_NUMBER.fullmatch(text) else np.nan
+def _read_objects(index: JsonIndex, path_numbers: np.ndarray) -> Fixes:
+    path, before, after = _elements(index)
+    # The element that each mark lies in or directly precedes; -1 if there is none.
+    bounds = np.concatenate(([0], np.column_stack((before, after)).ravel(), [len(index.kinds)]))
+    spans = np.arange(len(bounds) - 1, dtype=np.int32)
+    element_of = np.where(spans & 1, spans >> 1, -1).repeat(np.diff(bounds))
+
+    colons = index.find(":", depth=3)
+    colons, (lng, lat) = colons[element_of[colons] >= 0], np.full((2, len(path)), np.nan)
+    for name, coordinates in (("lng", lng), ("lat", lat)):
+        named = colons[index.is_named(colons, name)]
+        coordinates[element_of[named]] = index.numbers(named)
+
+    # Only the few elements that have 0.0 with no digit next to it need the full test.
+    data = index.data
+    dots = np.flatnonzero((data[1:-1] == ord(".")) & (data[:-2] == ord("0"))) + 1
+    dots = dots[data[dots + 1] == ord("0")]
+    dots = dots[~_IS_DIGIT[data[dots - 2]] & ~_IS_DIGIT[data[dots + 2]]]
+    suspects = np.unique(element_of[np.searchsorted(index.places, dots) - 1])
+    suspects, is_zero = suspects[suspects >= 0], np.zeros(len(path), bool)
+    if len(suspects):
+        texts = index.between(before[suspects], after[suspects])
+        is_zero[suspects] = to_numpy(pc.match_substring_regex(texts, ZERO_TOKEN))
+    return Fixes(path_numbers[path], expand(np.bincount(path))[1], lng, lat, is_zero)
+
+
+def _elements(index: JsonIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every element of a coordinates array: its path, and the marks before and after it."""
+    colons = index.find(":", depth=1)
+    colons = colons[index.is_named(colons, "coordinates")]
+    path = np.searchsorted(index.text_offsets, index.places[colons], side="right") - 1
+    # Of several members with that name, the last counts.
+    is_array = (np.diff(path, append=-1) != 0) & (index.kinds[colons + 1] == ord("["))
+    path, opening = path[is_array], colons[is_array] + 1
+
+    closings = index.find("]", depth=1)
+    bounds = np.sort(np.concatenate((opening, index.find(",", depth=2), closings)))
+    first = np.searchsorted(bounds, opening)
+    sizes = np.searchsorted(bounds, closings[np.searchsorted(closings, opening)]) - first
+    lone = np.flatnonzero(sizes == 1)
+    content = pc.ascii_trim_whitespace(index.between(opening[lone], bounds[first[lone] + 1]))
+    sizes[lone] = to_numpy(pc.not_equal(content, ""))
+    array, position = expand(sizes)
+    return path[array], bounds[first[array] + position], bounds[first[array] + position + 1]

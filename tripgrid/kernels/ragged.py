@@ -54,6 +54,30 @@ def to_lists(sizes: np.ndarray, items: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), items)
 
 
+def utf8_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each text begins and the last ends. Null is empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def to_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of ``utf8_bytes``."""
+    buffers = map(pa.py_buffer, (offsets, data))
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+
+
+def text_slices(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts of about ``n_bytes``, to keep working arrays small."""
+    sizes = to_numpy(pc.binary_length(texts).fill_null(0))
+    cuts = run_starts(offsets_of(sizes)[:-1] // n_bytes)[1:]
+    for low, high in zip([0, *cuts], [*cuts, len(texts)]):
+        yield texts[low:high]
+
+
 class Lines(NamedTuple):
     """A batch of lines: how many vertices each has, and the coordinates of all vertices."""
 
