@@ -1,4 +1,4 @@
-"""Starting sites for k-means, from a bounded sample. Points are complex numbers."""
+"""Starting sites for k-means, from a summary of bounded size. Points are complex numbers."""
 
 import numpy as np
 

@@ -1,7 +1,8 @@
 """Parking sites near where trips start and end: k-means for all cities at once.
 
-A bounded sample of each city gives the starting sites. Lloyd's iteration then runs over all points,
-as one aggregation per step, so the largest city is spread over the cluster like any other.
+A grid that sums up all of a city's points gives the starting sites. Lloyd's iteration then runs
+over the points themselves, as one aggregation per step, so the largest city is spread over the
+cluster like any other.
 """
 
 from functools import reduce
@@ -18,8 +19,7 @@ from tripgrid.operators.ways import CITY_GRID, city_cells
 from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
 from tripgrid.schemas import LINE
 
-# Up to 1000, Spark cuts a sample down in every partition before the shuffle.
-_SEED_SAMPLE = 1000
+_SEED_GRID_SIDE = 256
 # A city is settled once another step would lower its cost by no more than this share.
 _SETTLED_GAIN = 0.01
 _MAX_STEPS = 200
@@ -49,22 +49,35 @@ def fit_sites(points: DataFrame, cities: DataFrame, per_city: int = 20) -> DataF
 
 
 def _seed(places: DataFrame, per_city: int) -> DataFrame:
-    """Each city's starting ``sites``, fitted to a sample that favours heavy places."""
+    """Each city's starting ``sites``, fitted to a grid over its places.
+
+    A cell stands at its heaviest place and weighs as much as all its points. If there are fewer
+    cells than sites, some start out doubled, and ``_move`` finds them a place.
+    """
 
     @F.arrow_udf(LINE)
-    def seed(samples: pa.Array) -> pa.Array:
+    def seed(summaries: pa.Array) -> pa.Array:
         fitted = []
-        for sample in samples:
-            lng, lat, weight = map(ragged.to_numpy, sample.values.flatten())
+        for cells in summaries:
+            lng, lat, weight = map(ragged.to_numpy, cells.values.flatten())
             sites = kmeans.seed_sites(lng + 1j * lat, weight, per_city)
             fitted.append(ragged.Lines([len(sites)], sites.real, sites.imag).to_arrow())
         return pa.concat_arrays(fitted)
 
-    luck = "(xxhash64(lng, lat) >>> 1) / weight"
-    draw = f"row_number() OVER (PARTITION BY city ORDER BY {luck}) AS draw"
-    sample = places.selectExpr("*", draw).where(f"draw <= {max(_SEED_SAMPLE, per_city)}")
-    gathered = F.expr("sort_array(collect_list(struct(lng, lat, weight))) AS sample")
-    return sample.groupBy("city").agg(gathered).select("city", seed("sample").alias("sites"))
+    n_sites = f"INT(least(count(*), {per_city})) AS n_sites"
+    extents = places.groupBy("city").agg(*exprs(n_sites, *Point().box.union().columns()))
+    cell = (
+        f"floor(try_divide({axis} - {low}, {high} - {low}) * {_SEED_GRID_SIDE})"
+        for axis, low, high in (("lng", "west", "east"), ("lat", "south", "north"))
+    )
+    cells = (
+        places.join(lookup_side(*checkpoint_and_count(extents)), "city")
+        .groupBy(*exprs("city", "n_sites", *cell))
+        .agg(*exprs("max(struct(weight, lng, lat)) AS heaviest", "sum(weight) AS weight"))
+    )
+    gathered = "sort_array(collect_list(struct(heaviest.lng, heaviest.lat, weight))) AS cells"
+    seeded = cells.groupBy("city", "n_sites").agg(F.expr(gathered)).withColumn("few", seed("cells"))
+    return seeded.selectExpr("city", "slice(flatten(array_repeat(few, n_sites)), 1, n_sites) sites")
 
 
 def _serve(places: DataFrame, sites: DataFrame) -> DataFrame:

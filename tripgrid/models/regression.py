@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.sql import double
 from tripgrid.functions.times import MICROS_PER_SECOND, TRIP_MICROS
+from tripgrid.operators.percentiles import medians
 from tripgrid.runtime import checkpoint
 from tripgrid.schemas import PIECE, TRIP
 
@@ -78,11 +79,9 @@ def _fit(
     inputs = (f"{value} AS {name}" for name, value in features.items())
     examples = checkpoint(rows.selectExpr(*key, f"{split} AS split", observed, *inputs))
     train = examples.where("split = 'train'")
-    least, median, greatest = train.selectExpr(
-        f"min({observed})", f"percentile_approx({observed}, 0.5)", f"max({observed})"
-    ).first()
+    least, greatest = train.selectExpr(f"min({observed})", f"max({observed})").first()
 
-    if median is None:
+    if least is None:
         model, scored, estimate, baseline = None, examples, "DOUBLE(NULL)", "DOUBLE(NULL)"
     else:
         hasher = FeatureHasher(
@@ -90,7 +89,8 @@ def _fit(
         )
         pipeline = Pipeline(stages=[hasher, LinearRegression(solver="normal", regParam=_RIDGE)])
         model = pipeline.fit(train.withColumn("label", F.ln(observed)))
-        scored, baseline = model.transform(examples), double(median)
+        millionths = medians(train, ["split"], f"BIGINT(rint({observed} * 1e6))").first().median
+        scored, baseline = model.transform(examples), double(millionths / 1e6)
         low, high = double(least / 2), double(greatest * 100)
         estimate = f"least(greatest(exp(prediction), {low}), {high})"
 
