@@ -17,6 +17,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_ROWS = "spark.tripgrid.broadcastRows"
 ROWS_PER_TASK = "spark.tripgrid.rowsPerTask"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DEFAULT_LIMITS = {BROADCAST_ROWS: 1_000_000, ROWS_PER_TASK: 400_000}
 
 
@@ -54,6 +55,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """``checkpoint``, after which Spark frees the shuffles that led up to it at once.
+
+    Otherwise they stay on the executors' disks until some later garbage collection. A query takes
+    this setting when it is defined, so the session has it only for a moment.
+    """
+    conf = rows.sparkSession.conf
+    usual = conf.get(_SHUFFLE_CLEANUP)
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows = rows.select("*")
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, usual)
+    return checkpoint(rows)
+
+
 def checkpoint_and_count(rows: DataFrame, weight: str = "1") -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them in the same pass, each with a number or a condition."""
     observation = Observation()
