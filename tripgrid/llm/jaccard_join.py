@@ -26,7 +26,7 @@ from tripgrid.llm.duplicates import FINDINGS, TileFindings, form_groups, in_tile
 from tripgrid.llm.frames import text_column
 from tripgrid.llm.kernels.prefix_join import Tile, shingle_sets
 from tripgrid.llm.shards import ROW_BYTES, Entries, Found, Shards
-from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
+from tripgrid.runtime import checkpoint, checkpoint_and_count, checkpoint_and_release, lookup_side
 
 # A larger set takes the room of several in a block.
 _GRAMS_PER_SET = 512
@@ -94,7 +94,7 @@ def _group_texts(
     # A node's row goes to the shard of its first copy, and picks that text out there.
     claims = nodes.withColumnRenamed("first_id", "id")
     shards = Shards(texts.unionByName(claims, allowMissingColumns=True), n_bytes, "id", "digest")
-    sets = checkpoint(_rare_first_sets(shards, width, ratio))
+    sets = checkpoint_and_release(_rare_first_sets(shards, width, ratio))
     findings = _find_links(sets.where("size(grams) > 0"), ratio, block_size, counts_links)
     return members, form_groups(nodes.join(sets.select("node", "size"), "node"), findings)
 

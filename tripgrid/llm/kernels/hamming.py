@@ -4,8 +4,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tripgrid.kernels import ragged
-
 SUBSTRING_BITS = 16
 _N_BUCKETS = 2**SUBSTRING_BITS
 _FITTING_ROUNDS = 12

@@ -15,7 +15,6 @@ from tokenizers import Tokenizer
 
 from tripgrid.kernels import ragged
 from tripgrid.llm.kernels.hashing import SortedHashes, hash_spans
-from tripgrid.llm.kernels.words import to_texts, utf8_bytes
 
 # The two ways of normalising and splitting that the cuts below are known to agree with: byte-level
 # BPE with its built-in pattern, and lower-case BPE with word ends.
@@ -63,7 +62,7 @@ class Parts(NamedTuple):
         return hash_spans(self.data, self.bounds[:-1], self.bounds[1:])
 
     def texts(self) -> pa.Array:
-        return to_texts(self.data, self.bounds)
+        return ragged.to_texts(self.data, self.bounds)
 
 
 class Encoder:
@@ -88,7 +87,7 @@ class Encoder:
 
     def split(self, texts: pa.Array) -> Parts:
         """Cut before white space, before a word's punctuation, and after a lone line feed."""
-        data, offsets = utf8_bytes(texts)
+        data, offsets = ragged.utf8_bytes(texts)
         pairs = np.concatenate((np.zeros(2, np.uint16), data))
         pairs = pairs[:-1] << 8 | pairs[1:]
         cuts = np.flatnonzero(self._is_cut.take(pairs[1:]))
@@ -100,7 +99,7 @@ class Encoder:
 
     def set_table(self, pretokens: pa.Array) -> None:
         """Encode the given pre-tokens now, as the fixed table."""
-        data, offsets = utf8_bytes(pretokens)
+        data, offsets = ragged.utf8_bytes(pretokens)
         hashes, firsts = np.unique(hash_spans(data, offsets[:-1], offsets[1:]), return_index=True)
         self._offsets, self._ids = self._offsets[:1], self._ids[:0]
         self._add_entries(pretokens.take(firsts))

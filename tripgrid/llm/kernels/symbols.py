@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from tripgrid.kernels import ragged
 from tripgrid.llm.kernels import hashing
-from tripgrid.llm.kernels.words import Words, utf8_bytes, with_final_space
+from tripgrid.llm.kernels.words import Words, with_final_space
 
 # What precedes a text. No symbol is 0, which stands for the places that a shorter n-gram lacks.
 START = 1
@@ -57,7 +57,7 @@ class LetterSymbols:
 
     def __call__(self, texts: pa.Array) -> Sequences:
         texts = with_final_space(texts)
-        data, _ = utf8_bytes(texts)
+        data, _ = ragged.utf8_bytes(texts)
         codes = np.frombuffer(str(data.data, "utf-8").encode("utf-32-le"), "<u4")
         symbols = self._folded.take(codes)
         is_kept = symbols != _SPACE

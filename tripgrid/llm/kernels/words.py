@@ -1,40 +1,15 @@
-"""Arrow texts as flat bytes, and the words in them."""
+"""The words of Arrow texts, as spans of their bytes."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripgrid.kernels import ragged
+from tripgrid.kernels.ragged import utf8_bytes
 from tripgrid.llm.kernels import hashing
 
 
-def utf8_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, and where each text begins and the last ends. Null is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def to_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The inverse of ``utf8_bytes``."""
-    buffers = map(pa.py_buffer, (offsets, data))
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
-
-
-def slices(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts of about ``n_bytes``, to keep working arrays small."""
-    sizes = ragged.to_numpy(pc.binary_length(texts).fill_null(0))
-    cuts = ragged.run_starts(ragged.offsets_of(sizes)[:-1] // n_bytes)[1:]
-    for low, high in zip([0, *cuts], [*cuts, len(texts)]):
-        yield texts[low:high]
-
-
 def with_final_space(texts: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
     """The texts with a space after each, so that no word runs on into the next text."""
     return pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")

@@ -6,6 +6,7 @@ label, so that one lookup serves all labels. What is pruned adds to the weight o
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from tripgrid.kernels import ragged
 from tripgrid.llm.kernels.hashing import SortedHashes, hash_columns, mix
 from tripgrid.llm.kernels.symbols import START, Sequences
-from tripgrid.llm.kernels.words import slices
 from tripgrid.runtime import checkpoint
 
 ToSymbols = Callable[[pa.Array], Sequences]
@@ -46,7 +46,8 @@ def count_ngrams(
         for batch in batches:
             for label in pc.unique(batch["label"]):
                 texts = batch["text"].filter(pc.equal(batch["label"], label))
-                for counted in (c for s in slices(texts, _SLICE_BYTES) for c in count_slice(s)):
+                parts = ragged.text_slices(texts, _SLICE_BYTES)
+                for counted in chain.from_iterable(map(count_slice, parts)):
                     yield pa.record_batch({"label": pa.repeat(label, len(counted["n"])), **counted})
 
     numbers = ", ".join(f"{name} bigint" for name in (*names, "n"))
@@ -119,7 +120,7 @@ class KneserNey:
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Nats per symbol for every text and label, 0 without symbols; and the texts' lengths."""
-        parts = map(self._to_symbols, slices(texts, _SLICE_BYTES))
+        parts = map(self._to_symbols, ragged.text_slices(texts, _SLICE_BYTES))
         scored = [(self._log_likelihoods(sequences), sequences.counts) for sequences in parts]
         totals, lengths = map(np.concatenate, zip(*scored))
         return -totals / np.maximum(lengths, 1)[:, None], lengths

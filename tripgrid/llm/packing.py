@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tripgrid.kernels import ragged
 from tripgrid.llm.frames import WorkerCopy, running_total, slice_count, text_column
 from tripgrid.llm.kernels.pretokens import Encoder
-from tripgrid.llm.kernels.words import slices
 from tripgrid.llm.packing_plan import Pattern, plan_packing
 from tripgrid.llm.token_counts import SLICE_BYTES
 from tripgrid.runtime import checkpoint, lookup_side
@@ -97,7 +96,7 @@ def _cut_pieces(
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch["doc_id"]
-            for texts in slices(batch["text"], SLICE_BYTES):
+            for texts in ragged.text_slices(batch["text"], SLICE_BYTES):
                 yield cut(doc_ids, texts)
                 doc_ids = doc_ids[len(texts) :]
 

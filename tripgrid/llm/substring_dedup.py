@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tripgrid.kernels import ragged
 from tripgrid.llm.frames import text_column
 from tripgrid.llm.kernels import hashing
-from tripgrid.llm.kernels.words import Words, to_texts, window_starts
+from tripgrid.llm.kernels.words import Words, window_starts
 from tripgrid.llm.shards import ROW_BYTES, Entries, Found, Shards
 
 _RESULT = (
@@ -181,4 +181,4 @@ def _without(text: _Text, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     is_kept[words.text_offsets[1:] - 1] = False
     n_bytes = np.diff(words.text_offsets) - 1
     np.subtract.at(n_bytes, owners, high - low)
-    return to_texts(words.data[is_kept], ragged.offsets_of(n_bytes)).cast(text.texts.type)
+    return ragged.to_texts(words.data[is_kept], ragged.offsets_of(n_bytes)).cast(text.texts.type)

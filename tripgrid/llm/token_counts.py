@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.kernels.ragged import text_slices
 from tripgrid.llm.frames import WorkerCopy, is_drawn, text_column
 from tripgrid.llm.kernels.pretokens import Encoder
-from tripgrid.llm.kernels.words import slices
 
 SLICE_BYTES = 2**22
 _LONGEST_TABLE_ENTRY = 48
@@ -45,7 +45,8 @@ def count_tokens(
 
     @F.arrow_udf("bigint")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([shared.get().count(s) for s in slices(texts, SLICE_BYTES)]))
+        counts = map(shared.get().count, text_slices(texts, SLICE_BYTES))
+        return pa.array(np.concatenate(list(counts)))
 
     return docs.withColumn("n_tokens", n_tokens(text_column()))
 
@@ -53,7 +54,7 @@ def count_tokens(
 def _frequent_pretokens(docs: DataFrame, encoder: Encoder, size: int, n_docs: int) -> pa.Array:
     def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = pa.table({"text": pa.array([], pa.large_string()), "n": pa.array([], pa.int64())})
-        for texts in (s for batch in batches for s in slices(batch["text"], SLICE_BYTES)):
+        for texts in (s for batch in batches for s in text_slices(batch["text"], SLICE_BYTES)):
             parts = encoder.split(texts).texts()
             short = parts.filter(pc.less_equal(pc.binary_length(parts), _LONGEST_TABLE_ENTRY))
             counts = pa.table(pc.value_counts(short).flatten(), names=top.column_names)
