@@ -57,6 +57,12 @@ def point_to_edge(p, a, b):
     return math.hypot(x - t * dx, y - t * dy)
 
 
+def nearest_on_edge(p, a, b):
+    p, a, b = (complex(*point) for point in (p, a, b))
+    foot = a + max(0, min(1, ((p - a) / (b - a)).real)) * (b - a)
+    return foot.real, foot.imag
+
+
 def point_to_line(p, line):
     return min(point_to_edge(p, a, b) for a, b in pairwise(line))
 

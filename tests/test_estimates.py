@@ -2,10 +2,12 @@
 
 import datetime
 import math
+import os
 import random
 import statistics
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -99,8 +101,8 @@ def test_the_speed_model_beats_the_median_and_is_saved(spark, data_dir, world, t
     assert report.model_mae < report.median_mae and PipelineModel.load(report.model_path).stages
 
 
-def test_the_duration_model_halves_the_error_of_the_median(spark, data_dir, world):
-    rows = rows_of(estimates.trip_duration_model(spark, data_dir))
+def test_the_duration_model_halves_the_error_of_the_median(spark, data_dir, world, tmp_path):
+    rows = rows_of(estimates.trip_duration_model(spark, data_dir, tmp_path))
     assert Counter(row[:3] for row in rows) == Counter(world.clean.keys())
     for *trip, split, observed, _ in rows:
         if 0 < (seconds(trip) or 0) <= 3600:
@@ -109,6 +111,10 @@ def test_the_duration_model_halves_the_error_of_the_median(spark, data_dir, worl
         else:
             assert (split, observed) == ("unlabelled", None)
     assert error_against_median([row[3:] for row in rows]) <= 0.5
+    median = statistics.median(row[4] for row in rows if row[3] == "train")
+    baseline = statistics.fmean(abs(row[4] - median) for row in rows if row[3] == "test")
+    report = Warehouse(spark, tmp_path)["trip_duration_model_report"].read().first()
+    assert math.isclose(report.median_mae, baseline)
 
 
 def test_the_forecast_beats_both_baselines_unseen(spark, data_dir, world, tmp_path):
@@ -132,6 +138,13 @@ def test_the_forecast_beats_both_baselines_unseen(spark, data_dir, world, tmp_pa
     assert_same_rows(blind, [(*row[:2], row[3]) for row in rows])
 
 
+def test_the_forecast_of_a_busier_week_is_well_below_the_error_of_the_mean(spark, tmp_path):
+    busier = Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    rows = rows_of(estimates.city_demand_forecast(spark, str(busier), tmp_path))
+    report = Warehouse(spark, tmp_path)["demand_forecast_report"].read().first()
+    assert sum(row[2] for row in rows) >= 2000 and report.predicted_sse <= 0.97 * report.mean_sse
+
+
 def assert_settled(sites, points):
     numbers, totals, lng, lat, served = zip(*sorted(sites))
     places, points = np.array(lng) + 1j * np.array(lat), np.array(points) @ [1, 1j]
@@ -154,7 +167,7 @@ def test_parking_sites_are_settled_in_every_city(spark, data_dir, world):
     assert not sites
 
 
-def test_parking_sites_settle_on_far_more_points_than_the_seed_sample(spark):
+def test_parking_sites_settle_in_a_crowd_with_outskirts(spark):
     draw = np.random.default_rng(6)
     points = np.vstack([draw.normal(0, 1e-4, (6000, 2)), draw.normal(0, 0.05, (300, 2))]).tolist()
     city = as_frame(spark, "city_boxes", [box((-1.0, -1.0), (1.0, 1.0), city="Origin")])
@@ -162,10 +175,27 @@ def test_parking_sites_settle_on_far_more_points_than_the_seed_sample(spark):
     assert_settled([row[1:] for row in rows_of(fitted)], points)
 
 
+def test_a_few_remote_points_beside_a_crowd_get_sites_of_their_own(spark):
+    remote = [[0.9, 0.9], [0.9, 0.8], [0.8, 0.9]]
+    points = np.random.default_rng(7).normal(0, 1e-4, (20_000, 2)).tolist() + remote
+    city = as_frame(spark, "city_boxes", [box((-1.0, -1.0), (1.0, 1.0), city="Origin")])
+    fitted = parking.fit_sites(spark.createDataFrame(points, "lng double, lat double"), city)
+    sites = [row[1:] for row in rows_of(fitted)]
+    assert_settled(sites, points)
+    assert {site[2:4] for site in sites} > set(map(tuple, remote))
+
+
 def test_matched_paths_are_connected_and_lie_on_the_roads(spark, data_dir, world):
     lines = {road.way_id: road.line for road in world.roads}
     rows = rows_of(roads.trip_map_matching(spark, data_dir))
-    legs = group(rows, lambda row: row[:4], lambda row: row[4:])
+    extents = group({row[:5] for row in rows}, lambda leg: leg[:3], lambda leg: leg[3:])
+    assert extents.keys() == {segment.trip for segment in world.segments} >= world.clean.keys()
+    for trip, own in extents.items():
+        firsts, lasts = zip(*sorted(own))
+        assert (*firsts, len(world.routes[trip])) == (1, *lasts)
+
+    matched = [row for row in rows if row[5] == "matched"]
+    legs = group(matched, lambda row: row[:4], lambda row: row[6:])
     for steps in map(sorted, legs.values()):
         assert [step[0] for step in steps] == list(range(1, len(steps) + 1))
         assert all(a[5:] == b[3:5] and a[1] <= b[1] for a, b in pairwise(steps))
@@ -191,4 +221,28 @@ def test_map_matching_recovers_the_ridden_path_beside_a_parallel_road(spark):
     city_ways = ways.only_ways(elements).selectExpr("*", "'Testville' AS city")
     steps = map_matching.match_routes(tracks.build_routes(records), ways.as_roads(city_ways))
     expected = [(str(i), 1, *step) for i in range(20) for step in enumerate([1, 1, 2, 2], 1)]
-    assert_same_rows(steps.select("trip_id", "leg_no", "step_no", "way_id"), expected)
+    assert_same_rows(steps.select("trip_id", "first_fix", "step_no", "way_id"), expected)
+
+
+def test_what_cannot_be_matched_says_why(spark):
+    streets = [way(1, [at(0, 0), at(0, 10)]), way(2, [at(0, 14), at(0, 20)])]
+    track = [at(0, north) for north in (7, 9, 11.5, 13, 15, 19, 21, 23, 25, 90)]
+    rides = {"ride": track, "parked": [at(0, 5)] * 3, "far": [at(90, 0)] * 2}
+    records = [record(name, points) for name, points in rides.items()]
+    city_ways = ways.only_ways(as_frame(spark, "osm_elements", streets))
+    steps = map_matching.match_routes(
+        tracks.build_routes(as_frame(spark, "routes_raw", records)),
+        ways.as_roads(city_ways.selectExpr("*", "'Testville' AS city")),
+    )
+    assert_same_rows(
+        steps.select("trip_id", "first_fix", "last_fix", "status", "way_id"),
+        [
+            ("ride", 1, 3, "matched", 1),
+            ("ride", 3, 4, "unconnected", None),
+            ("ride", 4, 7, "matched", 2),
+            ("ride", 7, 9, "off_road", None),
+            ("ride", 9, 10, "jump", None),
+            ("parked", 1, 3, "matched", 1),
+            ("far", 1, 2, "off_road", None),
+        ],
+    )

@@ -1,5 +1,7 @@
 """Web Mercator: metres, map tiles, and a sort key that keeps neighbours together."""
 
+import math
+
 from tripgrid.functions.planar import Box, Point
 from tripgrid.functions.sql import double
 
@@ -29,6 +31,12 @@ def box_to_world(box: Box) -> Box:
     return Box(*to_world(Point(box.west, box.north)), *to_world(Point(box.east, box.south)))
 
 
+def box_from_world(left: float, top: float, right: float, bottom: float) -> tuple[float, ...]:
+    """West, south, east and north in degrees, for numbers in the units of ``to_world``."""
+    south, north = (math.atan(math.sinh(math.pi * (1 - 2 * y))) for y in (bottom, top))
+    return left * 360 - 180, math.degrees(south), right * 360 - 180, math.degrees(north)
+
+
 def tile_index(world_coordinate: str, zoom: str | int = "z") -> str:
     """The column or row of tiles that holds a coordinate of ``to_world``. It may be off the map."""
     return f"CAST(floor({world_coordinate} * shiftleft(1, {zoom})) AS INT)"

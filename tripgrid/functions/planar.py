@@ -5,6 +5,9 @@ from typing import NamedTuple
 from tripgrid.functions.sql import double
 from tripgrid.schemas import BOUNDS, EDGE_ENDS
 
+# The length of a degree of latitude at the equator, where it is shortest, rounded down.
+_LEAST_METRES_PER_DEGREE = 110_500
+
 
 class Point(NamedTuple):
     """The SQL expressions of a point's coordinates."""
@@ -53,6 +56,14 @@ class Box(NamedTuple):
         """The box with ``margin`` added on every side."""
         return Box(*(f"({side} {sign} {double(margin)})" for side, sign in zip(self, "--++")))
 
+    def grown_by_metres(self, metres: str) -> "Box":
+        """A box that holds everything within that distance, short of the poles' last degree."""
+        dy = f"({metres}) / {double(_LEAST_METRES_PER_DEGREE)}"
+        farthest = f"least(greatest(abs({self.south}), abs({self.north})) + {dy}, 89)"
+        dx = f"{dy} / cos(radians({farthest}))"
+        margins = (f"- {dx}", f"- {dy}", f"+ {dx}", f"+ {dy}")
+        return Box(*(f"({side} {margin})" for side, margin in zip(self, margins)))
+
     def union(self) -> "Box":
         """Aggregate: the box around all boxes of a group."""
         return Box(*(f"{pick}({side})" for side, pick in zip(self, ("min", "min", "max", "max"))))
@@ -106,13 +117,15 @@ class Edge(NamedTuple):
         (x, y), (dx, dy) = self.start, self.vector
         return f"(({point.x} - {x}) * {dy} - ({point.y} - {y}) * {dx})"
 
+    def nearest_to(self, point: Point) -> Point:
+        """The point of the edge that is nearest to ``point``."""
+        share = self._share_at(point)
+        return Point(*(f"({low} + {share} * {step})" for low, step in zip(self.start, self.vector)))
+
     def distance_to_point(self, point: Point) -> str:
         """The distance from ``point`` to the nearest point of the edge."""
-        x, y = f"({point.x} - {self.start.x})", f"({point.y} - {self.start.y})"
-        dx, dy = self.vector
-        along = f"try_divide({x} * {dx} + {y} * {dy}, {dx} * {dx} + {dy} * {dy})"
-        share = f"least(greatest({along}, 0D), 1D)"
-        return distance(Point(x, y), Point(f"{share} * {dx}", f"{share} * {dy}"))
+        offset = Point(f"({point.x} - {self.start.x})", f"({point.y} - {self.start.y})")
+        return distance(offset, Point(*(f"{self._share_at(point)} * {d}" for d in self.vector)))
 
     def touches(self, box: Box) -> str:
         """True if the boxes overlap and the edge's line passes between the corners of ``box``."""
@@ -120,6 +133,12 @@ class Edge(NamedTuple):
         sides = ", ".join(map(self.side, corners))
         return f"({self.box.overlaps(box)} AND least({sides}) <= 0 AND greatest({sides}) >= 0)"
 
+    def _share_at(self, point: Point) -> str:
+        x, y = f"({point.x} - {self.start.x})", f"({point.y} - {self.start.y})"
+        dx, dy = self.vector
+        along = f"try_divide({x} * {dx} + {y} * {dy}, {dx} * {dx} + {dy} * {dy})"
+        return f"least(greatest({along}, 0D), 1D)"
+
 
 def distance(a: Point, b: Point) -> str:
     """The distance between two points."""

@@ -27,6 +27,14 @@ def geodesic_m(
     return metres
 
 
+def in_space(lng: np.ndarray, lat: np.ndarray) -> np.ndarray:
+    """Rows of x, y and z in metres. No way over the surface is shorter than a line between them."""
+    lng, lat = np.radians(lng), np.radians(lat)
+    normal = EQUATORIAL_RADIUS_M / np.sqrt(1 - _E2 * np.sin(lat) ** 2)
+    axes = (np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), (1 - _E2) * np.sin(lat))
+    return np.column_stack(axes) * normal[:, None]
+
+
 def _short_lines(lat1: np.ndarray, lat2: np.ndarray, gap: np.ndarray) -> np.ndarray:
     """A haversine with the ellipsoid's radii of curvature at the middle latitude."""
     cos2_middle = np.cos(np.radians(lat1 + lat2) / 2) ** 2

@@ -1,10 +1,22 @@
 """Searches over one task's share of a graph, whose nodes are numbered from 0."""
 
-import heapq
-from collections.abc import Iterable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
+from tripgrid.kernels import ragged
+
+_LABELS_AT_ONCE = 2**23
+
+
+class Labels(NamedTuple):
+    """Distances at which searches, numbered from 0, reach nodes."""
+
+    search: np.ndarray
+    node: np.ndarray
+    distance: np.ndarray
+
 
 def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For every node, the least node that the links between ``a`` and ``b`` connect it to."""
@@ -19,26 +31,48 @@ def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class Graph:
-    """Undirected edges with lengths."""
+    """Undirected edges between the nodes in two rows, which are numbered without gaps."""
 
-    def __init__(self, n_nodes: int, a: np.ndarray, b: np.ndarray, lengths: np.ndarray):
-        self._exits: list[list[tuple[int, float, int]]] = [[] for _ in range(n_nodes)]
-        for edge, (i, j, length) in enumerate(zip(a.tolist(), b.tolist(), lengths.tolist())):
-            self._exits[i].append((j, length, edge))
-            self._exits[j].append((i, length, edge))
+    def __init__(self, ends: np.ndarray, lengths: np.ndarray):
+        self.ends, self.lengths = ends, lengths
+        side, self._exit_edges = np.divmod(np.argsort(ends.ravel(), stable=True), len(lengths) or 1)
+        self._exit_nodes = ends[1 - side, self._exit_edges]
+        self._first_exit = ragged.offsets_of(np.bincount(ends.ravel()))
+        self.n_nodes = len(self._first_exit) - 1
+
+    def leaving(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every edge at any of the nodes: that node's position, the edge and its other node."""
+        origin, step = ragged.expand(self._first_exit[nodes + 1] - self._first_exit[nodes])
+        exits = self._first_exit[nodes[origin]] + step
+        return origin, self._exit_edges[exits], self._exit_nodes[exits]
 
     def explore(
-        self, seeds: Iterable[tuple[int, float]], limit: float
-    ) -> dict[int, tuple[float, int]]:
-        """Dijkstra from (node, distance) seeds: each node's distance and last edge, or -1."""
-        queue = sorted((distance, node, -1) for node, distance in seeds)
-        reached: dict[int, tuple[float, int]] = {}
-        while queue:
-            distance, node, via = heapq.heappop(queue)
-            if node in reached:
-                continue
-            reached[node] = (distance, via)
-            for neighbour, length, edge in self._exits[node]:
-                if neighbour not in reached and distance + length <= limit:
-                    heapq.heappush(queue, (distance + length, neighbour, edge))
-        return reached
+        self, seeds: Labels, allowance: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> Iterator[Labels]:
+        """The shortest distances of many searches, from seeds in the order of their searches.
+
+        A search goes to a node only at a distance within its ``allowance`` there. As many searches
+        as fit one table advance together, each from all the nodes that have just come nearer.
+        """
+        at_once = min(max(_LABELS_AT_ONCE // self.n_nodes, 1), seeds.search.max() + 1)
+        best = np.full(at_once * self.n_nodes, np.inf)
+        rounds = ragged.run_starts(seeds.search // at_once)[1:]
+        for search, node, distance in zip(*(np.split(field, rounds) for field in seeds)):
+            first, reached = search[0] // at_once * at_once, [node[:0]]
+            while len(node):
+                cell = (search - first) * self.n_nodes + node
+                nearer = np.flatnonzero(distance < best[cell])
+                nearer = nearer[distance[nearer] <= allowance(search[nearer], node[nearer])]
+                np.minimum.at(best, cell[nearer], distance[nearer])
+                reached.append(_distinct(cell[nearer]))
+                origin, edge, node = self.leaving(reached[-1] % self.n_nodes)
+                search = first + reached[-1][origin] // self.n_nodes
+                distance = best[reached[-1][origin]] + self.lengths[edge]
+            cell = _distinct(np.concatenate(reached))
+            yield Labels(first + cell // self.n_nodes, cell % self.n_nodes, best[cell])
+            best[cell] = np.inf
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    in_order = ragged.sort_small(values)
+    return in_order[ragged.run_starts(in_order)]

@@ -1,155 +1,248 @@
-"""The most likely way through a trip's nearby edges, as a hidden Markov model.
+"""The most likely way through each track's nearby edges, as a hidden Markov model.
 
 A fix is likelier on a nearer edge, and a move is likelier the shorter it is along the roads (Eisner
 et al., 2011). That cost adds up edge by edge, so one search from all states of a fix finds the best
-predecessor of every state of the next, and states are never paired. Points are complex numbers.
+predecessor of every state of the next, and states are never paired. All tracks of a batch take each
+step together. Points are complex numbers.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import count, groupby, pairwise
-from operator import attrgetter, itemgetter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tripgrid.kernels import proximity, ragged
+from tripgrid.kernels.graphs import Graph
 
-# The spread of GPS error, the detour that makes a path e times less likely, and the longest move.
+# The spread of GPS error, and the detour that makes a path e times less likely.
 GPS_NOISE_M = 5.0
 DETOUR_M = 4.0
-MAX_MOVE_M = 150.0
+METRES_PER_DEGREE = 111_195.0
+# A move along the roads is at most this many times the gap between its fixes plus the match radius.
+WINDING = 2
 
-_METRES_PER_DEGREE = 111_195.0
+STATUSES = ("matched", "jump", "off_road", "unconnected")
+_MATCHED, _JUMP, _OFF_ROAD, _UNCONNECTED = range(len(STATUSES))
+_STATES_AT_ONCE = 400_000
 
 
-class _Option(NamedTuple):
-    """A fix placed on an edge. Costs are in metres of detour."""
+class _States(NamedTuple):
+    """Fixes placed on edges, a ``share`` of the way along. Costs are in metres of detour."""
 
-    trip: int
-    fix_no: int
-    edge: int
-    share: float
-    cost: float
+    fix: np.ndarray
+    edge: np.ndarray
+    share: np.ndarray
+    cost: np.ndarray
 
+    def take(self, which: np.ndarray | slice) -> "_States":
+        return _States(*(field[which] for field in self))
 
-class _Mark(NamedTuple):
-    """The place where a path enters an edge, on its way to a fix."""
 
-    fix_no: int
-    edge: int
-    place: complex
-    previous: "_Mark | None"
+class _Marks(NamedTuple):
+    """Places that paths pass, each reached along an ``edge`` on the way to a ``fix``."""
 
+    fix: np.ndarray
+    edge: np.ndarray
+    place: np.ndarray
+    previous: np.ndarray
 
-# The cost of the cheapest path to an option, the option, and that path's last mark.
-_State = tuple[float, _Option, _Mark]
 
+class _Corridors:
+    """The edges around each track. Tracks share no node, so all can be searched side by side."""
 
-def match_tracks(tracks: pa.Array, corridors: pa.Array, radius_deg: float) -> list[list[tuple]]:
-    """For each track, its steps (leg_no, step_no, fix_no, way_id, lng1, lat1, lng2, lat2).
+    def __init__(self, corridors: pa.Array):
+        self.way, *ends = map(ragged.to_numpy, corridors.flatten().flatten())
+        self.edges, self.track = np.array(ends), ragged.expand(ragged.sizes_of(corridors))[0]
+        self.ends = self.edges[::2] + 1j * self.edges[1::2]
+        self.vectors = _in_metres(self.ends[1] - self.ends[0], self.ends[0].imag)
+        nodes, examples = ragged.dense_ranks([np.tile(self.track, 2), self.ends.ravel()])
+        self.graph = Graph(nodes.reshape(2, -1), np.abs(self.vectors))
+        self.places = self.ends.ravel()[examples]
 
-    A corridor lists edges (way_id, lng1, lat1, lng2, lat2). A leg ends where no road leads on.
+    def place_of(self, states: _States) -> np.ndarray:
+        start, end = self.ends[:, states.edge]
+        return np.where(states.share == 1, end, start + states.share * (end - start))
+
+
+def match_tracks(
+    tracks: pa.StructArray, corridors: pa.Array, radius_deg: float, jump_m: float, bridge_m: float
+) -> pa.ListArray:
+    """For each track, the steps of its legs. A corridor lists edges as way_id and their ends.
+
+    A leg is a run of segments with the same status. A matched one has a step for every edge that it
+    rides, and any other one step from its first fix to its last.
     """
-    way, *ends = map(ragged.to_numpy, corridors.flatten().flatten())
-    edges, n_edges = np.array(ends), ragged.sizes_of(corridors)
-    first_edge, paths = ragged.offsets_of(n_edges), [[] for _ in n_edges]
-    options = _options(ragged.Lines.from_arrow(tracks), way, edges, n_edges, radius_deg)
-    for trip, own in groupby(options, attrgetter("trip")):
-        nearby = slice(first_edge[trip], first_edge[trip + 1])
-        way_ids = way[nearby].tolist()
-        paths[trip] = [
-            (leg_no, step_no, fix_no, way_ids[edge], a.real, a.imag, b.real, b.imag)
-            for leg_no, leg in enumerate(filter(None, _Corridor(edges[:, nearby]).legs(own)), 1)
-            for step_no, (fix_no, edge, a, b) in enumerate(leg, 1)
-        ]
-    return paths
-
-
-def _options(
-    tracks: ragged.Lines, way: np.ndarray, edges: np.ndarray, n_edges: np.ndarray, radius: float
-) -> Iterator[_Option]:
-    """Each fix, in order, on the nearest edge of every way of its corridor within the radius."""
-    (trip, position), (edge_trip, edge_no) = ragged.expand(tracks.sizes), ragged.expand(n_edges)
-    own_corridor = proximity.Ranks(trip, trip, edge_trip)
-    for fix, edge, _ in proximity.near_points(tracks.lng, tracks.lat, edges, radius, own_corridor):
-        lng1, lat1, lng2, lat2 = edges.take(edge, axis=1)
-        vector = _in_metres(lng2 - lng1, lat2 - lat1, lat1)
-        offset = _in_metres(tracks.lng[fix] - lng1, tracks.lat[fix] - lat1, lat1)
+    lines, roads = ragged.Lines.from_arrow(tracks.field("geom")), _Corridors(corridors)
+    (track, position), points = ragged.expand(lines.sizes), lines.lng + 1j * lines.lat
+    # What is said of a fix here holds for the segment that ends in it.
+    gaps = np.full(len(track), np.inf)
+    gaps[position > 0] = ragged.items_of(tracks.field("lengths"))
+    ranges = np.where(gaps < bridge_m, WINDING * (gaps + radius_deg * METRES_PER_DEGREE), -1)
+
+    is_placed, is_reached = np.zeros((2, len(track)), bool)
+    paths = [_Marks(track[:0], track[:0], points[:0], track[:0])]
+    for states in _candidates(points, track, roads, radius_deg):
+        is_placed[states.fix] = True
+        by_step = states.take(np.argsort(position[states.fix], kind="stable"))
+        paths.append(_Search(roads, by_step, ranges).best_paths(position, is_reached))
+    is_off = ~(is_placed & np.roll(is_placed, 1))
+    reasons = {_MATCHED: is_reached, _JUMP: gaps >= jump_m, _OFF_ROAD: is_off}
+    status = np.select(list(reasons.values()), list(reasons), _UNCONNECTED)
+
+    fix_no = ragged.to_numpy(tracks.field("first_sid"))[track] + position.astype(np.int32)
+    marks = _Marks(*map(np.concatenate, zip(*paths)))
+    first, steps = _steps(marks, status, np.flatnonzero(position > 0), points, fix_no, roads.way)
+    return ragged.to_lists(np.bincount(track[first], minlength=len(tracks)), steps)
+
+
+def _candidates(
+    points: np.ndarray, track: np.ndarray, roads: _Corridors, radius: float
+) -> Iterator[_States]:
+    """Every fix on every edge of its corridor within the radius, some whole tracks at a time."""
+    own, held, n_held = proximity.Ranks(track, track, roads.track), [], 0
+    for fix, edge, _ in proximity.near_points(points.real, points.imag, roads.edges, radius, own):
+        fix, edge = np.divmod(np.unique(fix * len(roads.way) + edge), max(len(roads.way), 1))
+        start, vector = roads.ends[0, edge], roads.vectors[edge]
+        offset = _in_metres(points[fix] - start, start.imag)
         share = np.clip((offset / vector).real, 0, 1)
         cost = DETOUR_M * (np.abs(offset - share * vector) / GPS_NOISE_M) ** 2 / 2
-        order = np.lexsort((edge, cost, way[edge], fix))
-        best = order[ragged.run_starts(fix[order], way[edge[order]])]
-        columns = (trip[fix], position[fix] + 1, edge_no[edge], share, cost)
-        yield from map(_Option._make, zip(*(column[best].tolist() for column in columns)))
-
-
-class _Corridor:
-    """The edges around one trip."""
-
-    def __init__(self, edges: np.ndarray):
-        lng1, lat1, lng2, lat2 = edges
-        self._ends = list(zip((lng1 + 1j * lat1).tolist(), (lng2 + 1j * lat2).tolist()))
-        self._lengths = np.abs(_in_metres(lng2 - lng1, lat2 - lat1, lat1)).tolist()
-        self._edges_at = defaultdict(list)
-        for edge, ends in enumerate(self._ends):
-            for side, node in enumerate(ends):
-                self._edges_at[node].append((edge, side))
-
-    def legs(self, options: Iterable[_Option]) -> Iterator[list[tuple]]:
-        """The steps (fix_no, edge, from, to) of each connected leg."""
-        states: list[_State] = []
-        for fix_no, of_fix in groupby(options, attrgetter("fix_no")):
-            by_edge = {option.edge: option for option in of_fix}
-            if not (advanced := self._advance(states, fix_no, by_edge)):
-                yield self._steps(states)
-                advanced = [(o.cost, o, self._mark(o, None)) for o in by_edge.values()]
-            states = advanced
-        yield self._steps(states)
-
-    def _advance(
-        self, states: list[_State], fix_no: int, ahead: dict[int, _Option]
-    ) -> list[_State]:
-        """Dijkstra from all states at once, until the options ahead are reached or out of range."""
-        queue, serial, passed, reached = [], count(), set(), {}
-
-        def ride(cost: float, metres: float, share: float, mark: _Mark) -> None:
-            """Offer the places that can be reached along the mark's edge, from ``share`` of it."""
-            goals = list(enumerate(self._ends[mark.edge]))
-            if mark.edge in ahead:
-                goals.append((ahead[mark.edge].share, None))
-            for goal, node in goals:
-                step = abs(goal - share) * self._lengths[mark.edge]
-                if node not in passed and metres + step <= MAX_MOVE_M:
-                    heapq.heappush(queue, (cost + step, next(serial), metres + step, node, mark))
-
-        for cost, option, mark in states:
-            ride(cost, 0.0, option.share, mark)
-        while queue and len(reached) < len(ahead):
-            cost, _, metres, node, mark = heapq.heappop(queue)
-            if node is None:
-                option = ahead[mark.edge]
-                reached.setdefault(mark.edge, (cost + option.cost, option, mark))
-            elif node not in passed:
-                passed.add(node)
-                for edge, side in self._edges_at[node]:
-                    if edge != mark.edge:
-                        ride(cost, metres, side, _Mark(fix_no, edge, node, mark))
-        return list(reached.values())
-
-    def _steps(self, states: list[_State]) -> list[tuple]:
-        """Follow the cheapest state back to the start of its leg, and list the edges in between."""
-        marks = [self._mark(*min(states, key=itemgetter(0))[1:])] if states else []
-        while marks and marks[-1].previous:
-            marks.append(marks[-1].previous)
-        return [(*a[:3], b.place) for a, b in pairwise(reversed(marks)) if a.place != b.place]
-
-    def _mark(self, option: _Option, previous: _Mark | None) -> _Mark:
-        start, end = self._ends[option.edge]
-        return _Mark(option.fix_no, option.edge, start + option.share * (end - start), previous)
-
-
-def _in_metres(east: np.ndarray, north: np.ndarray, latitude: np.ndarray) -> np.ndarray:
-    return (east * np.cos(np.radians(latitude)) + 1j * north) * _METRES_PER_DEGREE
+        held.append(_States(fix, edge, share, cost))
+        n_held += len(fix)
+        if n_held > _STATES_AT_ONCE:
+            states = _States(*map(np.concatenate, zip(*held)))
+            is_open = track[states.fix] == track[states.fix[-1]]
+            held, n_held = [states.take(is_open)], 0
+            yield states.take(~is_open)
+    yield _States(*map(np.concatenate, zip(*held)))
+
+
+class _Search:
+    """Viterbi over states that are in the order of their fixes' positions, and then of the fixes.
+
+    A state's mark has the state's number. The marks of the nodes that searches pass follow them.
+    """
+
+    def __init__(self, roads: _Corridors, states: _States, ranges: np.ndarray):
+        self._roads, self._states, self._ranges = roads, states, ranges
+        self._totals, self._previous = states.cost.copy(), np.full(len(states.fix), -1)
+        self._marks = [_Marks(states.fix, states.edge, roads.place_of(states), self._previous)]
+        self._n_marks = len(states.fix)
+        # The cheapest arrival at each node, and the state on each edge, during the current step.
+        self._node_cost, self._node_metres = np.full((2, len(roads.places)), np.inf)
+        self._node_mark = np.zeros(len(roads.places), np.int64)
+        self._state_on = np.full(len(roads.way), -1)
+
+    def best_paths(self, position: np.ndarray, is_reached: np.ndarray) -> _Marks:
+        """The marks of every leg, in order. Notes which fixes are reached from the one before."""
+        fix, behind = self._states.fix, np.empty(0, np.int64)
+        for ahead in np.split(np.arange(len(fix)), ragged.run_starts(position[fix])[1:]):
+            behind = behind[np.isin(fix[behind] + 1, fix[ahead])]
+            cost, mark = self._arrivals(behind, self._states.take(ahead))
+            is_reached[fix[ahead[cost < np.inf]]] = True
+            goes_on = is_reached[fix[ahead]]
+            self._totals[ahead[goes_on]] += cost[goes_on]
+            self._previous[ahead[goes_on]] = mark[goes_on]
+            behind = ahead
+
+        last = np.flatnonzero(is_reached[fix] & ~np.append(is_reached, False)[fix + 1])
+        at, trail = last[_cheapest(fix[last], self._totals[last])], [last[:0]]
+        marks = _Marks(*map(np.concatenate, zip(*self._marks)))
+        while len(at):
+            trail.append(at)
+            at = marks.previous[at]
+            at = at[at >= 0]
+        passed = np.concatenate(trail[::-1])
+        passed = passed[np.argsort(marks.fix[passed], kind="stable")]
+        return _Marks(*(field[passed] for field in marks))
+
+    def _arrivals(self, behind: np.ndarray, ahead: _States) -> tuple[np.ndarray, np.ndarray]:
+        """The cost and the last mark of the cheapest way to each state ahead from those behind."""
+        roads, states = self._roads, self._states
+        passed = self._spread(behind)
+        self._state_on[states.edge[behind]] = behind
+        along, nodes = self._state_on[ahead.edge], roads.graph.ends[:, ahead.edge]
+        self._state_on[states.edge[behind]] = -1
+
+        # There are three ways: along the same edge, and through either of its ends.
+        shares = np.array([np.abs(ahead.share - states.share[along]), ahead.share, 1 - ahead.share])
+        rides = shares * roads.graph.lengths[ahead.edge]
+        costs = rides + np.vstack((self._totals[along], self._node_cost[nodes]))
+        metres = rides + np.vstack((np.where(along < 0, np.inf, 0), self._node_metres[nodes]))
+        costs[metres > self._ranges[ahead.fix]] = np.inf
+        self._node_cost[passed] = np.inf
+        best = costs.argmin(axis=0), np.arange(len(along))
+        return costs[best], np.vstack((along, self._node_mark[nodes]))[best]
+
+    def _spread(self, behind: np.ndarray) -> np.ndarray:
+        """Label the nodes within range of the states, edge by edge, and return them."""
+        roads, start = self._roads, self._states.take(behind)
+        mark, edge, fix = (np.tile(column, 2) for column in (behind, start.edge, start.fix + 1))
+        metres = np.concatenate((start.share, 1 - start.share)) * roads.graph.lengths[edge]
+        node, cost = roads.graph.ends[:, start.edge].ravel(), self._totals[mark] + metres
+        passed = [node[:0]]
+        while (is_better := (metres <= self._ranges[fix]) & (cost < self._node_cost[node])).any():
+            won = np.flatnonzero(is_better)[_cheapest(node[is_better], cost[is_better])]
+            reached = node[won]
+            self._node_cost[reached], self._node_metres[reached] = cost[won], metres[won]
+            self._node_mark[reached] = self._n_marks + np.arange(len(won))
+            self._marks.append(_Marks(fix[won], edge[won], roads.places[reached], mark[won]))
+            self._n_marks += len(won)
+            passed.append(reached)
+
+            origin, edge, node = roads.graph.leaving(reached)
+            mark, fix = self._node_mark[reached[origin]], fix[won[origin]]
+            ride = roads.graph.lengths[edge]
+            cost, metres = cost[won[origin]] + ride, metres[won[origin]] + ride
+        return np.concatenate(passed)
+
+
+def _steps(
+    marks: _Marks,
+    status: np.ndarray,
+    segment_ends: np.ndarray,
+    points: np.ndarray,
+    fix_no: np.ndarray,
+    way_ids: np.ndarray,
+) -> tuple[np.ndarray, pa.StructArray]:
+    """The steps of all legs in order, and the first fix of each one's leg."""
+    runs = ragged.run_starts(segment_ends - np.arange(len(segment_ends)), status[segment_ends])
+    first = segment_ends[runs] - 1
+    last = first + ragged.run_sizes(runs, len(segment_ends))
+
+    # Marks in a row on one edge are one step. A leg that gets nowhere keeps a step of no length.
+    moves = np.flatnonzero(marks.previous >= 0)
+    runs = ragged.run_starts(moves - np.arange(len(moves)), marks.edge[moves])
+    entry = moves[runs]
+    start, end = marks.place[entry - 1], marks.place[entry + ragged.run_sizes(runs, len(moves)) - 1]
+    leg = np.searchsorted(first, marks.fix[entry]) - 1
+    is_idle = np.bincount(leg, start != end, len(first))[leg] == 0
+    kept = (start != end) | (is_idle & (marks.previous[entry - 1] < 0))
+
+    others = np.flatnonzero(status[last] != _MATCHED)
+    ridden = leg[kept], marks.fix[entry[kept]], marks.edge[entry[kept]], start[kept], end[kept]
+    skipped = others, last[others], -1 - others, points[first[others]], points[last[others]]
+    columns = list(map(np.concatenate, zip(ridden, skipped)))
+    leg, fix, edge, start, end = (c[np.argsort(columns[0], kind="stable")] for c in columns)
+    return first[leg], ragged.to_structs(
+        first_fix=fix_no[first[leg]],
+        last_fix=fix_no[last[leg]],
+        status=pa.array(STATUSES).take(status[last[leg]]),
+        step_no=ragged.expand(np.bincount(leg))[1].astype(np.int32) + 1,
+        fix_no=fix_no[fix],
+        way_id=pa.array(way_ids).take(pa.array(edge, mask=edge < 0)),
+        lng1=start.real,
+        lat1=start.imag,
+        lng2=end.real,
+        lat2=end.imag,
+    )
+
+
+def _cheapest(groups: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The position of each group's least cost, the first on a tie."""
+    order = np.lexsort((costs, groups))
+    return order[ragged.run_starts(groups[order])]
+
+
+def _in_metres(offsets: np.ndarray, latitude: np.ndarray) -> np.ndarray:
+    return (offsets.real * np.cos(np.radians(latitude)) + 1j * offsets.imag) * METRES_PER_DEGREE

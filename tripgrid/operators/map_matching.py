@@ -1,66 +1,69 @@
 """Map matching: each trip's most likely connected path through the road network.
 
-A grid join hands every trip the edges along its own track, and the Viterbi search then runs trip by
-trip on that corridor. No task holds a city's network, and a busy city is as parallel as its trips.
+A grid join hands every stretch of a track all the edges that a search along it can reach, and
+Viterbi then runs on those corridors. No task holds a city's network, and a busy city is as parallel
+as its trips.
 """
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from tripgrid.functions.planar import Edge, Point, edges_of
-from tripgrid.functions.sql import hashed_first
+from tripgrid.functions.planar import Box, Edge
+from tripgrid.functions.sql import double, exprs, hashed_first
 from tripgrid.kernels import viterbi
-from tripgrid.operators.grid import CELL, STREET_GRID
+from tripgrid.operators import tracks
+from tripgrid.operators.grid import CELL, Grid
 from tripgrid.operators.matching import MATCH_RADIUS_DEG
-from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
+from tripgrid.operators.network import distinct_edges
+from tripgrid.operators.tracks import JUMP_M
+from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side, unnest
 from tripgrid.schemas import EDGE_ENDS, TRIP
 
-# Roads are fetched this far around the fixes, which takes in the links between nearer ones.
-CORRIDOR_DEG = 0.0004
-
+_GRID = Grid(per_degree=1000)
 _STEPS = (
-    "array<struct<leg_no:int,step_no:int,fix_no:int,way_id:bigint,"
+    "array<struct<first_fix:int,last_fix:int,status:string,step_no:int,fix_no:int,way_id:bigint,"
     "lng1:double,lat1:double,lng2:double,lat2:double>>"
 )
 
 
-def match_routes(routes: DataFrame, roads: DataFrame) -> DataFrame:
-    """One row per step of each trip's path: a stretch of one road edge, in riding direction.
+def match_routes(stretches: DataFrame, roads: DataFrame, bridge_m: float = 200) -> DataFrame:
+    """Every trip as legs, which follow one another from ``first_fix`` to ``last_fix``.
 
-    Within a leg each step begins where the last one ended. A new leg starts where the track jumps
-    or leaves the network. ``fix_no`` is the first fix taken on or after the step. A trip that is
-    near no road has no rows.
+    A leg whose ``status`` is ``matched`` has a row for each road edge that it rides, in riding
+    direction; each begins where the last one ended, and ``fix_no`` is the first fix taken on or
+    after it. Any other leg is one row, without a way, between its two fixes. It is a GPS ``jump``;
+    or ``off_road``, if no road is near one end of each segment; or ``unconnected``, if roads are
+    near but none leads from one fix to the next within twice their distance plus the GPS error. A
+    jump shorter than ``bridge_m`` may be a lost signal, and is matched if the roads allow it.
     """
-    steps_type = to_arrow_type(DataType.fromDDL(_STEPS))
 
     @F.arrow_udf(_STEPS)
-    def best_paths(tracks: pa.Array, corridors: pa.Array) -> pa.Array:
-        return pa.array(viterbi.match_tracks(tracks, corridors, MATCH_RADIUS_DEG), steps_type)
+    def best_paths(track: pa.Array, edges: pa.Array) -> pa.Array:
+        return viterbi.match_tracks(track, edges, MATCH_RADIUS_DEG, JUMP_M, bridge_m)
 
-    tracks = checkpoint(routes.selectExpr(f"struct({', '.join(TRIP)}) AS trip", "track.geom"))
-    fixes = tracks.selectExpr("trip", "inline(geom)")
-    visited = fixes.selectExpr("trip", *STREET_GRID.cell_of(Point())).distinct()
-    corridors = (
-        visited.join(_edges_by_cell(roads), CELL)
-        .groupBy(*hashed_first("trip"))
-        .agg(F.expr("sort_array(collect_set(edge)) AS edges"))
+    stretches = checkpoint(stretches)
+    stretch = f"struct({', '.join(TRIP)}, first_sid) AS stretch"
+    ridden = (
+        tracks.drop_jumps(tracks.split_segments(stretches, stretch), bridge_m)
+        .groupBy(*exprs("stretch", *_GRID.cell_of(Edge().start)))
+        .agg(*exprs("max(segment_length) AS gap_m", *Edge().box.union().columns()))
+        .drop(*CELL)
     )
-    return tracks.join(corridors.hint("merge"), "trip").select(
-        "trip.*", F.inline(best_paths("geom", "edges"))
+    # No move gets farther from its track than half its range, from as far off as a fix may be.
+    radius_m = double(MATCH_RADIUS_DEG * viterbi.METRES_PER_DEGREE)
+    margin_m = f"{viterbi.WINDING} * (gap_m + {radius_m}) / 2 + {radius_m}"
+    around = _GRID.cover_boxes(ridden, Box.named().grown_by_metres(margin_m))
+    edges = _GRID.cover_edges(distinct_edges(roads), Edge(), 0).selectExpr(
+        *CELL, f"struct(way_id, {', '.join(EDGE_ENDS)}) AS edge"
     )
-
-
-def _edges_by_cell(roads: DataFrame) -> DataFrame:
-    """Each distinct ``edge``, under the least way that has it, in the cells of its corridor."""
-    edges = (
-        roads.selectExpr("way_id", f"inline({edges_of('geom')})")
-        .where(f"{Edge().length} > 0")
-        .groupBy(*EDGE_ENDS)
-        .agg(F.expr("min(way_id) AS way_id"))
+    corridors = (
+        around.select("stretch", *CELL)
+        .distinct()
+        .join(lookup_side(*checkpoint_and_count(edges)), CELL)
+        .groupBy(*hashed_first("stretch"))
+        .agg(F.expr("sort_array(collect_set(edge)) AS edges"))
     )
-    cells = STREET_GRID.cover_edges(edges, Edge(), CORRIDOR_DEG)
-    packed = cells.selectExpr(*CELL, f"struct(way_id, {', '.join(EDGE_ENDS)}) AS edge")
-    return lookup_side(*checkpoint_and_count(packed))
+    keyed = stretches.selectExpr("*", "track.first_sid").selectExpr(*TRIP, "track", stretch)
+    equipped = keyed.join(corridors.hint("merge"), "stretch", "left")
+    return unnest(equipped, TRIP, best_paths("track", "edges")).select(*TRIP, "item.*")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.functions.planar import line_ends
 from tripgrid.operators import (
+    detours,
     map_matching,
     matching,
     network,
@@ -18,6 +19,7 @@ from tripgrid.operators import (
 from tripgrid.plans import incremental, publishing, trip_imports
 from tripgrid.plans.layers import Layers
 from tripgrid.plans.warehouse import Warehouse
+from tripgrid.runtime import checkpoint
 from tripgrid.schemas import EDGE_ENDS, PIECE, ROAD
 
 
@@ -138,9 +140,15 @@ def segment_nearest_road(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_map_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip's most likely connected path through the road network, edge by edge."""
+    """Each trip's most likely connected path through the road network, and where it has none."""
     layers = Layers(spark, data_dir)
-    return map_matching.match_routes(layers.routes, layers.roads)
+    return map_matching.match_routes(layers.stretches, layers.roads)
+
+
+def trip_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride beside the shortest way through the road network between its start and its end."""
+    layers = Layers(spark, data_dir)
+    return detours.compare_with_shortest(layers.clean_trips, checkpoint(layers.roads))
 
 
 def road_direction_flows(spark: SparkSession, data_dir: str) -> DataFrame:
