@@ -2,6 +2,7 @@
 
 import csv
 import datetime
+import heapq
 import math
 import re
 import statistics
@@ -68,6 +69,22 @@ def csv_control_sums(w):
     return [("routes_raw", len(records), len(ids)), *derived]
 
 
+def download_control_sums(w, records, files):
+    """For records as (file, line, status, record), and downloads as rows of osm_files."""
+    menu = [city for entry in w.table("city_groups") for city in entry["cities"] or () if city]
+    boxes = [{"city": city["name"]} for city in menu if city["name"] is not None]
+    imported = osm_files_import(World(w.folder, city_boxes=boxes, osm_files=files))
+    loaded = World(w.folder, routes_raw=[record for *_, record in records if record])
+    loaded.roads = [model.Road(*road[:2], *road[3:]) for road in imported]
+    ids = [record["trip_id"] for record in loaded.table("routes_raw")]
+    rejected = [file for file, *_, record in records if not record]
+    return [
+        ("routes_raw", len(ids), len(set(ids) - {None})),
+        ("rejected_records", len(rejected), len(set(rejected))),
+        *control_sums(loaded),
+    ]
+
+
 def cell(point, per_degree):
     return math.floor(point[0] * per_degree), math.floor(point[1] * per_degree)
 
@@ -102,6 +119,12 @@ def full_refresh(w):
     return control_sums(w)
 
 
+@answer
+def incremental_refresh(w):
+    both = zip(control_sums(w), control_sums(w.after_all_changes))
+    return [(*old, *new[1:]) for old, new in both]
+
+
 @answer
 def trips_csv_import(w):
     for *line, record in csv_records(w):
@@ -134,12 +157,8 @@ def roads_import(w):
 
 @answer
 def roads_merge_changes(w):
-    ways = {way["id"]: way for way in w.ways}
-    for change in sorted(w.table("osm_changes"), key=lambda change: change["way_version"]):
-        ways[change["way_id"]] = {**change, "id": change["way_id"], "type": "way"}
-    alive = [way for way in ways.values() if way.get("change_kind") != "delete"]
-    roads = World(w.folder, osm_elements=alive).roads
-    return [(*road, ways[road.way_id].get("way_version")) for road in roads]
+    versions = {way["id"]: way.get("way_version") for way in w.edited_ways}
+    return [(*road, versions[road.way_id]) for road in w.after_all_changes.roads]
 
 
 @answer
@@ -764,3 +783,35 @@ def stream_road_tile_requests(w):
             yield *request, "ok" if n else "empty", n
         else:
             yield *request, "invalid", None
+
+
+@answer
+def trip_detours(w):
+    edges = list({(a, b) for road in w.roads for a, b in pairwise(road.line) if a != b})
+    near, exits = model.Nearby(edges, lambda edge: edge), defaultdict(list)
+    for a, b in edges:
+        exits[a].append((b, geometry.vincenty(a, b)))
+        exits[b].append((a, geometry.vincenty(a, b)))
+
+    def feet(point):
+        found = near.within((point, point), 0.0002)
+        return {edge: geometry.nearest_on_edge(point, *edge) for _, edge in found}
+
+    def nodes(point, own):
+        return [(geometry.metres([point, own[edge], node]), node) for edge in own for node in edge]
+
+    for trip, kept in w.clean.items():
+        start, end = kept[0].a, kept[-1].b
+        first, last = feet(start), feet(end)
+        ways = [geometry.metres([start, first[e], last[e], end]) for e in first.keys() & last]
+        queue, rests, settled = sorted(nodes(start, first)), nodes(end, last), set()
+        while queue and last and queue[0][0] < min(ways, default=math.inf):
+            metres, node = heapq.heappop(queue)
+            if node not in settled:
+                settled.add(node)
+                ways += [metres + rest for rest, other in rests if other == node]
+                for other, length in exits[node]:
+                    heapq.heappush(queue, (metres + length, other))
+        shortest, length = min(ways, default=None), w.lengths[trip]
+        status = "ok" if ways else "unconnected" if first and last else "off_road"
+        yield *trip, status, length, shortest, shortest / length if ways and length else None

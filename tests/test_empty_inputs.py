@@ -1,23 +1,41 @@
-"""Every query runs on tables without rows."""
+"""Every query runs on tables without rows, and returns the columns that its users rely on."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
+import pytest
 
 from tests.support import add_file, rows_of
 from tripgrid.cli import available_queries
 from tripgrid.schemas import INPUT_SCHEMAS
 
 
-def test_empty_tables_give_empty_results_or_zeros(spark, tmp_path):
+@pytest.fixture(scope="module")
+def outcomes(spark, tmp_path_factory):
+    """Each query's columns as text, and its rows."""
+    folder, queries = tmp_path_factory.mktemp("empty"), available_queries()
     for table in INPUT_SCHEMAS:
-        add_file(tmp_path, table, [])
-    queries = available_queries()
+        add_file(folder, table, [])
+
+    def run(query):
+        result = query(spark, str(folder))
+        return ", ".join(map(" ".join, result.dtypes)), rows_of(result)
+
     with ThreadPoolExecutor(6) as pool:
-        collected = pool.map(lambda query: rows_of(query(spark, str(tmp_path))), queries.values())
-        results = dict(zip(queries, collected))
+        return dict(zip(queries, pool.map(run, queries.values())))
 
-    assert {name: len(rows) for name, rows in results.items() if rows} == {
+
+def test_empty_tables_give_empty_results_or_zeros(outcomes):
+    assert {name: len(rows) for name, (_, rows) in outcomes.items() if rows} == {
         "full_refresh": 8,
+        "incremental_refresh": 8,
         "routes_hour_window": 24,
         "road_import_counts": 1,
     }
-    assert {row[1:] for rows in results.values() for row in rows} == {(0, 0)}
+    assert {value for _, rows in outcomes.values() for row in rows for value in row[1:]} == {0}
+
+
+def test_column_names_and_types(outcomes):
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    expected = dict(line.split(": ") for line in lines)
+    assert {name: columns for name, (columns, _) in outcomes.items()} == expected

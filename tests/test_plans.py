@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tests.support import plan_of
-from tripgrid.operators import route_lines, tracks
+from tripgrid.operators import route_lines, tracks, trip_reports
+from tripgrid.plans.incremental import TRIP_TABLES
 from tripgrid.plans.layers import Layers
 from tripgrid.queries import places, roads, routes
 
@@ -13,12 +14,10 @@ from tripgrid.queries import places, roads, routes
 @pytest.mark.parametrize(
     "derive",
     [
-        tracks.drop_empty,
-        tracks.split_segments,
-        tracks.split_legs,
-        tracks.clean_routes,
+        *TRIP_TABLES.values(),
+        lambda routes: tracks.split_legs(routes.rows),
         route_lines.merge_lines,
-        route_lines.simplify_routes,
+        trip_reports.find_stops,
     ],
 )
 def test_trip_stages_shuffle_once_and_enter_python_once(spark, odd_dir, derive):

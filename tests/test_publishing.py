@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 
 from tests.brute_force.answers import ANSWERS
 from tests.brute_force.world import World
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 from tripgrid.operators.overviews import GROUP
+from tripgrid.operators.tiles import features_in_tiles
 from tripgrid.plans import publishing
+from tripgrid.plans.layers import Layers
 from tripgrid.plans.warehouse import Warehouse
 from tripgrid.queries import places, tiles
 from tripgrid.schemas import TILE
@@ -46,6 +48,19 @@ def test_overviews_and_their_tiles_are_stored_with_geometry(spark, odd_dir, tmp_
             if (level, *group) in shown and piece.line[0] != piece.line[-1]
         ],
     )
-    features = warehouse[publishing.OVERVIEW_TILES].read().select(*TILE, *GROUP).distinct()
-    n_features = Counter(row[:3] for row in rows_of(features))
+    n_features = Counter(rows_of(warehouse[publishing.OVERVIEW_TILES].read().select(*TILE)))
     assert n_features == {row[:3]: row[5] for row in answered if row[5]}
+
+    *tile, level, _, n_groups, _, most_trips = max(answered, key=lambda row: row[6])
+    drawn = rows_of(publishing.read_overview_tile(warehouse, *tile))
+    groups = {line[:3] for line in drawn}
+    stored = rows_of(warehouse["road_overview_lines"].read())
+    assert_same_rows(drawn, [line for line in stored if line[:3] in groups and line[0] == level])
+    assert (len(groups), max(line[3] for line in drawn)) == (n_groups, most_trips)
+
+
+def test_requested_tiles_are_pushed_into_the_scan_of_the_pieces(spark, odd_dir, tmp_path):
+    pieces = Warehouse(spark, tmp_path).store("road_pieces", Layers(spark, odd_dir).pieces)
+    wanted = spark.sql("SELECT 2 AS z, 2 AS x, 1 AS y")
+    plan = plan_of(features_in_tiles(pieces, wanted), "formatted")
+    assert "LessThanOrEqual(west,90.000001)" in plan

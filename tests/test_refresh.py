@@ -1,11 +1,13 @@
 """The full refresh: checks, failures, restarts and reruns."""
 
+import json
+
 import pytest
 
 from tests.brute_force import answers
 from tests.brute_force.world import World, group
 from tests.odd_rows import odd_rows
-from tests.support import add_file, assert_same_rows, northward, record
+from tests.support import add_file, assert_same_rows, northward, path_of, record
 from tripgrid import cli
 from tripgrid.operators import hotspots
 from tripgrid.plans import refresh
@@ -22,8 +24,7 @@ def inputs(spark, tmp_path):
 
 def versions(spark, output):
     warehouse = Warehouse(spark, output)
-    names = refresh.CONTROL_SUMS.keys() - {"routes_raw"}
-    return {name: warehouse[name].version() for name in names}
+    return {name: warehouse[name].version() for name in refresh.DERIVED_TABLES}
 
 
 def test_a_stopped_run_resumes_and_a_finished_one_is_redone(spark, inputs, tmp_path, monkeypatch):
@@ -77,6 +78,30 @@ def test_the_command_line_refreshes_from_csv_files(spark, inputs, tmp_path):
     assert_same_rows(rejected.select("line_no", "reason"), expected)
 
 
+def test_the_command_line_refreshes_from_downloads_alone(spark, inputs, tmp_path, capsys):
+    world = World(inputs)
+    path = json.dumps(json.loads(path_of(northward(0, 1, 2))), indent=1).replace('"', '""')
+    texts = [f'tall,"{path}",2024-06-03 10:00:00,2024-06-03 10:00:09', 'cut,"{\n",,', "short,,"]
+    files = {f"maps/{file['file_path']}": file["body"] for file in world.table("osm_files")}
+    files["csv/trips.csv"] = "\r\n".join(["a header", *texts])
+    files["menu.json"] = json.dumps({"groups": world.table("city_groups")}, indent=1)
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    places = {"csv-folder": "csv", "download-folder": "maps", "menu": "menu.json", "output": "o[1]"}
+    options = [f"--{option}={tmp_path / place}" for option, place in places.items()]
+    cli.main(["refresh-from-downloads", *options, f"--result={tmp_path}/report"])
+
+    records = [("trips.csv", *answers.csv_record(text)) for text in texts]
+    expected = answers.download_control_sums(world, records, world.table("osm_files"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), expected)
+    rejected = Warehouse(spark, tmp_path / "o[1]")["rejected_records"].read()
+    reasons = rejected.select("line_text", "reason")
+    assert_same_rows(reasons, zip(texts[1:], ("bad_path", "bad_fields")))
+    cli.main(["unused-folders", options[-1]])
+    assert capsys.readouterr().out == ""
+
+
 def test_the_command_line_lists_and_previews_queries(spark, inputs, capsys):
     cli.main(["list"])
     cli.main(["run", "city_catalog_flatten", inputs])

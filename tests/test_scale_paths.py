@@ -49,6 +49,13 @@ SKEWED_QUERIES = (
     "trip_stops",
     "city_daily_summary",
     "fix_density_pyramid",
+    "full_refresh",
+    "routes_build",
+    "routes_clean_build",
+    "route_lines_merge",
+    "routes_simplified_build",
+    "route_tiles_publish",
+    "trip_detours",
 )
 
 
@@ -69,6 +76,10 @@ def busy_square(spark, tmp_path_factory):
     paths = [ride(0)["path"] for _ in range(12)] + [path_of([at(0, 0)] * n) for n in (2, 3)]
     pooled = [record("pooled", path, 3600) for path in paths]
     pooled += [record(None, path, started_at=None) for path in paths[:7] * 2]
+    # A loop with a tail, a ring and a stand, each in enough copies to count as oversized.
+    loop = [at(0, 0), at(1, 0.1), at(2.1, 1), at(1.2, 2), at(0.3, 1.4), at(1, 0.1), at(1.1, -1)]
+    for name, points in {"loop": loop, "ring": loop[1:-1], "stand": loop[:1] * 12}.items():
+        pooled += [record(name, points, 600)] * 5
     lines = [[(fixed, step) for step in range(-60, 61, 4)] for fixed in (-8, 0, 12)]
     lines += [[point[::-1] for point in line] for line in lines]
     probes = [at(draw.gauss(0, 3), draw.gauss(0, 3)) for _ in range(20)]
@@ -110,6 +121,24 @@ def test_no_group_of_a_busy_district_outgrows_a_task(spark, busy_square, groupin
     assert sum(sizes) > 900 and max(sizes) <= 150
 
 
+def test_an_export_without_ids_and_times_is_spread_at_the_usual_limits(spark, tmp_path):
+    draw = random.Random(8)
+    tracks = [[at(draw.random(), i + draw.random()) for i in range(30)] for _ in range(4200)]
+    add_file(tmp_path, "routes_raw", [record(None, track, started_at=None) for track in tracks])
+    add_file(tmp_path, "osm_elements", [way(1, [at(0, 0), at(0, 30)])])
+    add_file(tmp_path, "city_boxes", [box(at(-99, -99), at(99, 99), city="Testville")])
+
+    def measure(legs, pieces):
+        return pa.table({"n": [sum(map(len, legs["lengths"].to_pylist()))]})
+
+    with settings(spark, {ROWS_PER_TASK: 400_000}):
+        layers = Layers(spark, str(tmp_path))
+        assert rows_of(layers.stretches.selectExpr("max(size(track.geom))")) == [(4001,)]
+        groups = districts.around_lines(*layers.legs_and_pieces(), PIECE, 0.0002)
+        sizes = [n for n, in rows_of(groups.applyInArrow(measure, "n bigint"))]
+    assert sum(sizes) == 4200 * 30 - 1 and max(sizes) <= 50_000
+
+
 def test_a_trip_of_many_paths_is_never_gathered(spark, busy_square):
     pooled = Layers(spark, busy_square).stretches.where("trip_id = 'pooled'")
     sizes = rows_of(pooled.selectExpr("min(track.n_points)", "max(size(track.geom))"))

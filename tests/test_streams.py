@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, the batches and the restarts."""
 
+import datetime
 import random
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.brute_force.answers import ANSWERS
 from tests.brute_force.world import World
 from tests.odd_rows import odd_rows
-from tests.support import add_file, as_frame, assert_same_rows, at, northward, record
+from tests.support import TEN_O_CLOCK, add_file, as_frame, assert_same_rows, at, northward, record
 from tripgrid.plans import trip_imports
 from tripgrid.plans.warehouse import Warehouse
 from tripgrid.queries import imports, live
@@ -60,3 +61,34 @@ def test_a_stream_takes_over_tables_that_batch_jobs_wrote(spark, odd_dir, tmp_pa
     assert_same_rows(clean, ANSWERS["stream_routes_clean"](World(inputs)))
     stored = Warehouse(spark, output)["routes_raw"].read()
     assert stored.count() == len(World(inputs).distinct("routes_raw"))
+
+
+def test_the_trip_streams_share_one_output_in_any_order(spark, tmp_path):
+    inputs, output, tables = str(tmp_path / "in"), str(tmp_path / "out"), odd_rows()
+    for table in ("osm_elements", "city_boxes"):
+        add_file(inputs, table, tables[table])
+    ingest, clean = live.stream_trips_ingest, live.stream_routes_clean
+    stats = live.stream_roads_stat
+    for number, streams in enumerate([(ingest, clean, stats), (stats, ingest, clean)]):
+        add_file(inputs, "routes_raw", [record(f"trip {number}", northward(0, 1, 2))])
+        for query in streams:
+            assert_same_rows(query(spark, inputs, output), ANSWERS[query.__name__](World(inputs)))
+
+    delivery = [record("trip 0", northward(0, 1), delivered_at=TEN_O_CLOCK)]
+    updates = as_frame(spark, "route_updates", delivery)
+    trip_imports.merge_delivery(updates, Warehouse(spark, output))
+    caught_up = clean(spark, inputs, output).select("trip_id", "n_segments")
+    assert_same_rows(caught_up, [("trip 0", 1), ("trip 1", 2)])
+
+
+def test_a_batch_never_opens_the_stored_trips_of_other_days(spark, tmp_path):
+    inputs, output = str(tmp_path / "in"), str(tmp_path / "out")
+    days = [TEN_O_CLOCK - datetime.timedelta(days) for days in range(10)]
+    add_file(inputs, "routes_raw", [record("old", northward(0, 1), 9, day) for day in days])
+    live.stream_routes_clean(spark, inputs, output)
+    others = list(tmp_path.glob("out/routes_raw/*/start_date=2024-05-*/*.parquet"))
+    for file in others:
+        file.write_bytes(b"spoiled on purpose, so that reading it fails")
+
+    add_file(inputs, "routes_raw", [record(name, northward(0, 1)) for name in ("old", "new")])
+    assert len(others) == 7 and live.stream_routes_clean(spark, inputs, output).count() == 11

@@ -4,15 +4,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from tests.brute_force.geometry import bounds, in_view
+from tests.brute_force.world import box_of, group
 from tests.support import assert_same_rows, plan_of, settings
-from tripgrid.operators.ordering import sorted_by_area
 from tripgrid.operators.viewports import filter_viewport
+from tripgrid.plans.warehouse import Warehouse
+from tripgrid.queries import roads
+from tripgrid.sources.locations import Location
 from tripgrid.sources.table import Table
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, tmp_path / "a table")
+    return Table(spark, tmp_path / "a table [1] {*}")
 
 
 @pytest.fixture
@@ -26,12 +30,12 @@ def test_a_table_that_was_never_written_cannot_be_read(table):
         table.read()
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(table, frame):
+def test_a_failed_write_leaves_the_table_as_it_was(table, frame, tmp_path):
     table.replace(frame(("a", 1)), stamp="first")
     with pytest.raises(PySparkException):
         table.replace(frame(("b", 2)).where("raise_error('stop') IS NULL"), stamp="second")
     assert_same_rows(table.read(), [("a", 1)])
-    assert table.stamp() == "first"
+    assert table.stamp() == "first" and len(list(tmp_path.glob("*/commit=*"))) == 1
 
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(table, frame):
@@ -40,7 +44,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(table, frame):
     assert_same_rows(table.read(), [("a", 2)])
     assert_same_rows(table.read(version=1), [("a", 1)])
     assert [commit.kind for commit in table.changes_since(1)] == ["replace"]
-    (superseded,) = table.superseded_folders()
+    (superseded,) = table.unused_folders()
     assert "commit=00000001-" in superseded
 
 
@@ -76,19 +80,44 @@ def test_many_upserts_are_folded_into_one_snapshot(table, frame):
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
 
 
-def test_an_area_lookup_is_pushed_down_and_meets_few_files(spark, table):
-    lattice = ("10 + id % 80 / 100 AS west", "50 + id div 80 / 100 AS south")
-    places = spark.range(6400).selectExpr(*lattice)
+def test_appends_are_folded_without_rewriting_a_larger_base(table, frame):
+    base = table.replace(frame(*[("base", 0)] * 100))
+    for value in range(18):
+        table.append(frame(("a", value)), stamp=f"batch {value}")
+    assert_same_rows(table.read().where("id = 'a'"), [("a", value) for value in range(18)])
+    folders = {file.rpartition("/")[0] for file in table.read().inputFiles()}
+    assert len(folders) == 4 and any(base.name in folder for folder in folders)
+    assert len(table.changes_since(1)) == 18 and len(table.unused_folders()) == 16
+
+
+def test_unused_folders_spare_what_a_derived_table_still_needs(spark, tmp_path, frame, monkeypatch):
+    warehouse = Warehouse(spark, tmp_path)
+    first, second, _ = (warehouse["source"].replace(frame(("a", n))) for n in range(3))
+    warehouse["derived"].replace(frame(), stamp="source@2")
+    (tmp_path / "source/notes").mkdir()
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Location, "create_text", None)
+        warehouse["derived"].append(frame(("cut off", 0)))
+    assert warehouse.unused_folders() == [f"{tmp_path}/source/commit={first.name}"]
+
+    warehouse["derived"].append(frame(), stamp="source@3")
+    cut_off, *superseded = warehouse.unused_folders()
+    assert spark.read.parquet(cut_off).first().id == "cut off"
+    assert [folder.rpartition("=")[2] for folder in superseded] == [first.name, second.name]
+
+
+def test_a_citys_road_statistics_lie_in_a_minority_of_the_row_groups(spark, data_dir, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        table.replace(sorted_by_area(places.selectExpr("*", "west AS east", "south AS north")))
-    found = filter_viewport(table.read(), 10.095, 50.095, 10.115, 50.105)
-    assert found.count() == 2
-    assert "LessThanOrEqual(west,10.115)" in plan_of(found, "formatted")
-
-    def may_hold_it(file):
-        group = pq.read_metadata(file).row_group(0)
-        west, south = (group.column(i).statistics for i in (0, 1))
-        return west.min <= 10.1 <= west.max and south.min <= 50.1 <= south.max
-
-    files = table.read().inputFiles()
-    assert len(files) == 8 and sum(map(may_hold_it, files)) <= 3
+        roads.roads_stat_build(spark, data_dir, tmp_path)
+    stored = Warehouse(spark, tmp_path)["roads_stat"].read()
+    plan = plan_of(filter_viewport(stored, 10.095, 50.095, 10.115, 50.105), "formatted")
+    assert "LessThanOrEqual(west,10.115)" in plan
+
+    def extent(rows):
+        return bounds([row[side : side + 2] for row in map(box_of, rows) for side in (0, 2)])
+
+    files = map(pq.ParquetFile, stored.inputFiles())
+    parts = [f.read_row_group(i).to_pylist() for f in files for i in range(f.num_row_groups)]
+    extents, cities = list(map(extent, parts)), group(sum(parts, []), lambda row: row["city"])
+    n_met = [sum(in_view(part, extent(rows)) for part in extents) for rows in cities.values()]
+    assert len(parts) == 8 and max(n_met) < 4

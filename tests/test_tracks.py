@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import as_frame, assert_same_rows, at, northward, record, rows_of, settings
 from tripgrid.operators import route_lines, tracks, trip_reports
+from tripgrid.operators.stretches import Stretches
 
 STRAIGHT = northward(0, 1, 2, 3)
 
@@ -34,6 +35,10 @@ CASES = {
 }
 
 
+def simplified(routes):
+    return route_lines.simplify_routes(Stretches(routes))
+
+
 @pytest.fixture(scope="module")
 def routes(spark):
     records = as_frame(spark, "routes_raw", [case[0] for case in CASES.values()] * 2)
@@ -53,7 +58,7 @@ def test_segments_and_clean_length(routes, name):
 def test_a_jump_splits_the_line_and_straight_lines_keep_only_their_ends(routes):
     chosen = routes.where("trip_id IN ('straight', 'jump', 'parked', 'rounds to the cut')")
     assert_same_rows(
-        route_lines.simplify_routes(chosen).select("trip_id", "parts.geom"),
+        simplified(chosen).select("trip_id", "parts.geom"),
         [
             ("straight", [northward(0, 3)]),
             ("jump", [northward(0, 1), northward(11, 12)]),
@@ -79,7 +84,7 @@ def test_legs_hold_exactly_the_kept_segments(spark):
 def test_routes_do_not_depend_on_ansi_mode_or_batch_size(spark, routes):
     records = as_frame(spark, "routes_raw", [case[0] for case in CASES.values()])
     changed = {"spark.sql.ansi.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 1}
-    for derive in (tracks.clean_routes, tracks.split_legs, route_lines.simplify_routes):
+    for derive in (tracks.clean_routes, tracks.split_legs, simplified):
         expected = rows_of(derive(routes))
         with settings(spark, changed):
             assert_same_rows(derive(tracks.build_routes(records)), expected)

@@ -1,4 +1,4 @@
-"""The command line: ``python -m tripgrid list``, ``run`` and ``refresh-from-files``."""
+"""The command line: ``python -m tripgrid --help`` names its commands."""
 
 import argparse
 import inspect
@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgrid.plans.refresh import refresh_from_files
+from tripgrid.plans.refresh import refresh_from_downloads, refresh_from_files
+from tripgrid.plans.warehouse import Warehouse
 from tripgrid.queries import estimates, imports, live, map_page, places, roads, routes, tiles
 
 
@@ -41,8 +42,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tripgrid").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tripgrid").getOrCreate()
+    if options.command == "unused-folders":
+        for folder in Warehouse(spark, options.output).unused_folders():
+            print(folder)
+        return
     if options.command == "run":
         result = queries[options.query](spark, options.data_dir, **stores)
+    elif options.command == "refresh-from-downloads":
+        result = refresh_from_downloads(
+            spark, options.csv_folder, options.download_folder, options.menu, options.output
+        )
     else:
         result = refresh_from_files(
             spark, options.csv_folder, options.extract_folder, options.output, options.data_dir
@@ -63,11 +72,22 @@ def _parser(queries: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--output", help="where the query keeps its tables")
 
     files = commands.add_parser("refresh-from-files", help="rebuild all tables from CSV exports")
-    files.add_argument("--csv-folder", required=True, help="the trip exports")
     files.add_argument("--extract-folder", required=True, help="where city extracts are kept")
-    files.add_argument("--output", required=True, help="where the tables are kept")
 
+    downloads = commands.add_parser(
+        "refresh-from-downloads", help="rebuild all tables from CSV exports and city downloads"
+    )
+    downloads.add_argument("--download-folder", required=True, help="the <city>.json street maps")
+    downloads.add_argument("--menu", required=True, help="the JSON file that lists the cities")
+
+    unused = commands.add_parser("unused-folders", help="list old versions and cut-off writes")
+
+    for command in (files, downloads):
+        command.add_argument("--csv-folder", required=True, help="the trip exports")
+    for command in (files, downloads, unused):
+        command.add_argument("--output", required=True, help="where the tables are kept")
     for command in (run, files):
         command.add_argument("data_dir", help="the folder of <table>.parquet inputs")
+    for command in (run, files, downloads):
         command.add_argument("--result", help="a new folder for the rows, instead of a preview")
     return parser

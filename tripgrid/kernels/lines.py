@@ -50,8 +50,10 @@ def cut(roads: Lines, piece_m: float) -> tuple[np.ndarray, np.ndarray, Lines]:
     return counts, np.where(is_whole, 1, number), Lines(sizes, lng, lat)
 
 
-def sew(trip: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, Lines]:
-    """Join each trip's segments wherever exactly two of their ends meet.
+def sew(
+    trip: np.ndarray, starts: np.ndarray, ends: np.ndarray, may_join: np.ndarray | None = None
+) -> tuple[np.ndarray, Lines]:
+    """Join each trip's segments wherever exactly two of their ends meet, and ``may_join``.
 
     Segments come in riding order, with points as complex numbers, and none has equal ends. Returns
     each part's earliest segment, ascending, and the parts, each heading the way of that segment.
@@ -64,6 +66,8 @@ def sew(trip: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndar
     is_new[1:-1] = (np.diff(points[order]) != 0) | (np.diff(owner[order]) != 0)
     node_starts = np.flatnonzero(is_new)
     pairs = node_starts[:-1][np.diff(node_starts) == 2]
+    if may_join is not None:
+        pairs = pairs[may_join[order[pairs]]]
     partner = np.full(2 * n, -1)
     partner[order[pairs]], partner[order[pairs + 1]] = order[pairs + 1], order[pairs]
 

@@ -18,6 +18,11 @@ class Parts(NamedTuple):
     first_sid: np.ndarray
     geom: Lines
 
+    @classmethod
+    def from_arrow(cls, lists: pa.ListArray) -> "Parts":
+        *numbers, geom = lists.flatten().flatten()
+        return cls(ragged.sizes_of(lists), *map(ragged.to_numpy, numbers), Lines.from_arrow(geom))
+
     def to_arrow(self) -> pa.ListArray:
         geom = self.geom.to_arrow()
         parts = to_structs(part_no=self.part_no, first_sid=self.first_sid, geom=geom)
@@ -84,18 +89,25 @@ def sew_parts(tracks: pa.StructArray, jump_m: float) -> tuple[Parts, np.ndarray]
     return parts, np.bincount(trip, minlength=len(tracks)) > 0
 
 
-def simplify(tracks: pa.StructArray, jump_m: float, tolerances: list[float]) -> pa.ListArray:
-    """For each track with a kept segment, what remains of its parts under each tolerance."""
-    parts, is_clean = sew_parts(tracks, jump_m)
+def sew_chains(chains: pa.Array) -> pa.Array:
+    """Sew each list of segments (sid, its four ends, and which ends are joined) into one line."""
+    _, lng1, lat1, lng2, lat2, joined = map(ragged.to_numpy, chains.flatten().flatten())
+    may_join = np.column_stack((joined & 1, joined & 2)).ravel() > 0
+    chain = expand(ragged.sizes_of(chains))[0]
+    return lines.sew(chain, lng1 + 1j * lat1, lng2 + 1j * lat2, may_join)[1].to_arrow()
+
+
+def simplify(parts: Parts, is_clean: np.ndarray, tolerances: list[float]) -> pa.ListArray:
+    """For each clean trip, what remains of its parts under each tolerance."""
     trip, significance = expand(parts.counts)[0], lines.significance(parts.geom, min(tolerances))
     versions = []
     for tolerance in tolerances:
         remains, geom = lines.thin(parts.geom, significance > tolerance)
-        counts = np.bincount(trip[remains], minlength=len(tracks))
+        counts = np.bincount(trip[remains], minlength=len(is_clean))
         versions.append(Parts(counts, parts.part_no[remains], parts.first_sid[remains], geom))
     stacked = pa.concat_arrays([version.to_arrow() for version in versions])
     trip, version = expand(is_clean * len(versions))
-    return to_lists(is_clean * len(versions), stacked.take(version * len(tracks) + trip))
+    return to_lists(is_clean * len(versions), stacked.take(version * len(is_clean) + trip))
 
 
 def _kept_segments(tracks: pa.StructArray, jump_m: float) -> tuple[np.ndarray, ...]:

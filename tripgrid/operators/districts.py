@@ -24,6 +24,7 @@ _GRID = Grid(per_degree=50)
 _HOME = _GRID.cell_of(Point("west", "south"))
 _REACH = Box.named("reach_")
 _GROUP = ("district_x", "district_y", "lot", "share")
+_LEG_HASH = f"xxhash64({', '.join(TRIP)}, first_sid)"
 
 # How far a district's lines usually reach beyond it. Only the estimate of its load relies on this.
 _USUAL_REACH_DEG = 0.001
@@ -34,8 +35,8 @@ def around_lines(
 ) -> PandasCogroupedOps:
     """Groups of (legs, lines) in which a line meets all segments of a trip id together.
 
-    The exception is an id with too many segments for one task. Its trips are dealt to all shares,
-    and its legs name it in ``scattered_id``, which is otherwise null.
+    The exception is an id with more than a small part of a share. Its legs are dealt one by one to
+    all shares and name it in ``scattered_id``, which is otherwise null. So are legs without an id.
     """
     size = _share_size(legs)
     homed = lines.selectExpr("*", *_HOME)
@@ -47,7 +48,7 @@ def around_lines(
     division = exprs(
         f"ceil(sum(n_segments) / {size}) AS n_shares",
         f"ceil(sum(n_vertices) / {size}) AS n_lots",
-        f"collect_list(IF(n_segments > {size}, trip_id, NULL)) AS heavy_ids",
+        f"collect_list(IF(n_segments > {size // 4}, trip_id, NULL)) AS heavy_ids",
         *Box.named().union().grown(radius_deg + SLACK_DEG).columns("reach_"),
     )
     districts = _Districts(
@@ -60,7 +61,7 @@ def around_lines(
     )
 
     is_heavy = "array_contains(heavy_ids, trip_id)"
-    dealt_by = f"IF(trip_id IS NULL OR {is_heavy}, xxhash64({', '.join(TRIP)}), xxhash64(trip_id))"
+    dealt_by = f"IF(trip_id IS NULL OR {is_heavy}, {_LEG_HASH}, xxhash64(trip_id))"
     visiting = districts.visited_by(legs).selectExpr(
         *_GROUP[:2],
         "explode(sequence(0, n_lots - 1)) AS lot",
@@ -91,7 +92,7 @@ def around_legs(
     group = (*_GROUP[:2], "share")
     at_home = districts.home_of(homed).selectExpr(
         *group[:2],
-        f"pmod(xxhash64({', '.join(TRIP)}, first_sid), n_shares) AS share",
+        f"pmod({_LEG_HASH}, n_shares) AS share",
         *legs.drop(*BOUNDS).columns,
     )
     visiting = districts.visited_by(lines).selectExpr(

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from tripgrid.functions.sql import exprs
 from tripgrid.kernels import proximity, ragged
 from tripgrid.kernels.proximity import Segments
 from tripgrid.kernels.ragged import Lines
@@ -35,8 +36,8 @@ def passes(
 ) -> DataFrame:
     """Which trips come within the radius of which lines: n_segments, first_sid, last_sid, length.
 
-    Lines that agree in the ``carried`` columns count as one. If those are a key, there is one row
-    per line and trip; otherwise, and with ``around_legs``, a pair may have a row in several groups.
+    Lines that agree in the ``carried`` columns count as one. If those are a key, a line and a
+    trip have one row, except for rows marked ``is_partial``, which come from several groups.
     """
 
     def match(some_legs: pa.Table, some_lines: pa.Table) -> pa.Table:
@@ -56,10 +57,11 @@ def passes(
                 "first_sid": segments.sid[first],
                 "last_sid": segments.sid[last],
                 "length": np.add.reduceat(metres, starts),
+                "is_partial": _is_scattered(some_legs)[segments.leg[first]],
             }
         )
 
-    counts = "n_segments int, first_sid int, last_sid int, length double"
+    counts = "n_segments int, first_sid int, last_sid int, length double, is_partial boolean"
     groups = grouping(legs.drop("speeds"), lines, carried, radius_deg)
     schema = f"{fields_of(lines, carried)}, {fields_of(legs, TRIP)}, {counts}"
     return groups.applyInArrow(match, schema)
@@ -67,9 +69,12 @@ def passes(
 
 def trips_by_piece(legs: DataFrame, pieces: DataFrame) -> DataFrame:
     """One row per piece and trip along it; a piece without trips gets one row with no segments."""
-    used = checkpoint(passes(legs, pieces).drop("length"))
+    found = checkpoint(passes(legs, pieces).drop("length"))
+    totals = exprs("INT(sum(n_segments))", "min(first_sid)", "max(last_sid)")
+    merged = found.where("is_partial").groupBy(*PIECE, *TRIP).agg(*totals)
+    used = found.where("NOT is_partial").drop("is_partial").union(merged)
     # An outer join would send all passes of a busy piece to one task; a union moves none of them.
-    unused = pieces.select(*PIECE).join(used.select(*PIECE).distinct(), list(PIECE), "left_anti")
+    unused = pieces.select(*PIECE).join(found.select(*PIECE).distinct(), list(PIECE), "left_anti")
     return used.unionByName(unused.selectExpr("*", "0 AS n_segments"), allowMissingColumns=True)
 
 
@@ -143,3 +148,11 @@ def nearest_pieces(
     schema = f"{fields_of(legs, TRIP)}, sid int, {_EDGE_FIELDS}, {fields_of(pieces, shown)}"
     groups = districts.around_legs(legs.drop("speeds"), pieces, shown, radius_deg)
     return groups.applyInArrow(assign, schema)
+
+
+def _is_scattered(legs: pa.Table) -> np.ndarray:
+    """Which legs of a group may belong to a trip that meets the same lines in another group."""
+    if "scattered_id" not in legs.column_names:
+        return np.ones(len(legs), bool)
+    is_nameless, is_heavy = legs["trip_id"].is_null(), legs["scattered_id"].is_valid()
+    return ragged.to_numpy(is_nameless) | ragged.to_numpy(is_heavy)

@@ -9,30 +9,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.mercator import z_order
-from tripgrid.functions.planar import Point
 from tripgrid.functions.sql import exprs
 from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
 
 
 def sorted_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` in the order of some expressions.
+    """``rows`` in the order of some expressions, across all partitions.
 
     A last, hashed key spreads rows that tie, which may be a third of all, over several files.
-    Without the checkpoint, sampling the ranges would compute the rows twice.
+    Sampling the ranges repeats the last stage of ``rows``, so checkpoint them if that is costly.
     """
     scalars = [name for name, kind in rows.dtypes if "<" not in kind]
-    keys = (*keys, f"hash({', '.join(scalars)})")
-    # Plain columns keep their names, so that a partitioned write sees its order and sorts no more.
-    order = [key if key in scalars else f"order_{i}" for i, key in enumerate(keys)]
-    computed = {name: F.expr(key) for name, key in zip(order, keys) if name != key}
-    keyed = checkpoint(rows.withColumns(computed))
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop(*computed)
+    keyed, order = _with_keys(rows, (*keys, f"hash({', '.join(scalars)})"))
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).select(*rows.columns)
+
 
+def clustered_by(rows: DataFrame, cluster: Sequence[str], *keys: str) -> DataFrame:
+    """``rows`` with each ``cluster`` in few partitions, which are in the order of ``keys``.
 
-def sorted_by_area(rows: DataFrame, *leading: str) -> DataFrame:
-    """Rows with bounds, ordered by the ``leading`` expressions and then by place."""
-    return sorted_by(rows, *leading, z_order(Point("west", "south")))
+    This takes one shuffle and no sample. Adaptive execution splits a cluster that is too large.
+    """
+    keyed, names = _with_keys(rows, (*cluster, *keys))
+    balanced = keyed.hint("rebalance", *names[: len(cluster)])
+    return balanced.sortWithinPartitions(*names[len(cluster) :]).select(*rows.columns)
 
 
 def number_rows(
@@ -60,3 +59,10 @@ def number_rows(
     )
     shifted = rows.join(lookup_side(*checkpoint_and_count(shifts)), ["group_key", "slice_no"])
     return shifted.selectExpr(*ordered.columns, "serial + shift AS row_no", "n_rows")
+
+
+def _with_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    # Plain columns keep their names, so that a partitioned write sees its order and sorts no more.
+    names = [key if key in rows.columns else f"order_{i}" for i, key in enumerate(keys)]
+    computed = {name: F.expr(key) for name, key in zip(names, keys) if name != key}
+    return rows.withColumns(computed), names

@@ -1,54 +1,67 @@
 """Display geometry for routes: kept segments sewn into lines, and lines simplified.
 
 Both steps are recursive, so they run as vectorised kernels over batches of trips. They need no
-shuffle, and share one pass where both are wanted.
+shuffle, and share one pass where both are wanted. Only a trip that is too large for a task is sewn
+by joins instead, after which each of its lines is handled on its own.
 """
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.mercator import to_metres
 from tripgrid.functions.planar import Box, Point
+from tripgrid.functions.sql import exprs
 from tripgrid.kernels import tracks as kernel
+from tripgrid.operators import tracks
+from tripgrid.operators.components import connected_components, label_nodes
+from tripgrid.operators.ordering import number_rows, sorted_by
+from tripgrid.operators.stretches import TRIP_NAME, Stretches
 from tripgrid.operators.tracks import JUMP_M
-from tripgrid.runtime import unnest
-from tripgrid.schemas import LINE, TRIP
+from tripgrid.runtime import checkpoint, unnest
+from tripgrid.schemas import EDGE_ENDS, LINE, TRIP
 
 SIMPLIFY_TOLERANCE_DEG = 0.00002
 # The tolerance at zoom 0; it halves with every zoom.
 ZOOM_TOLERANCE_DEG = 0.5
 
 _PARTS = f"array<struct<part_no:int,first_sid:int,geom:{LINE}>>"
+_PARTS_PER_ROW = 1000
 
 
-def merge_lines(routes: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
+def merge_lines(routes: Stretches, jump_m: float = JUMP_M) -> DataFrame:
     """One row per longest unbranched line of a trip's kept segments: part_no, first_sid, geom."""
 
     @F.arrow_udf(_PARTS)
-    def sew(tracks: pa.Array) -> pa.Array:
-        return kernel.sew_parts(tracks, jump_m)[0].to_arrow()
+    def sew(track: pa.Array) -> pa.Array:
+        return kernel.sew_parts(track, jump_m)[0].to_arrow()
 
-    return unnest(routes, TRIP, sew("track")).selectExpr(*TRIP, "item.*")
+    parts = unnest(routes.whole, TRIP, sew("track")).selectExpr(*TRIP, "item.*")
+    return parts if routes.split is None else parts.union(_sew_by_joins(routes.split, jump_m))
 
 
 def simplify_routes(
-    routes: DataFrame, tolerance_deg: float = SIMPLIFY_TOLERANCE_DEG, jump_m: float = JUMP_M
+    routes: Stretches,
+    tolerance_deg: float = SIMPLIFY_TOLERANCE_DEG,
+    jump_m: float = JUMP_M,
+    one_row_per_trip: bool = False,
 ) -> DataFrame:
-    """The route layer: one row per clean trip with its sewn and simplified ``parts``, and bounds.
+    """The route layer: each clean trip with its sewn and simplified ``parts``, and their bounds.
 
-    A part that shrinks to a point is dropped. A trip without parts stays, with null bounds.
+    A part that shrinks to a point is dropped. A trip without parts stays, with null bounds. An
+    oversized trip has a row for every thousand parts, unless ``one_row_per_trip`` is asked for.
     """
-    simplified = unnest(routes, TRIP, _simplified([tolerance_deg], jump_m))
+    simplified = _versions(routes, [tolerance_deg], jump_m, one_row_per_trip)
     bounds = Box.around("flatten(item.geom)").columns()
     return simplified.selectExpr(*TRIP, "hour(started_at) AS hour", "item AS parts", *bounds)
 
 
-def simplify_by_zoom(routes: DataFrame, zooms: Sequence[int], jump_m: float = JUMP_M) -> DataFrame:
-    """One row per clean trip and zoom ``z``, with ``parts`` simplified to suit that zoom."""
-    versions = unnest(routes, TRIP, _simplified([ZOOM_TOLERANCE_DEG / 2**z for z in zooms], jump_m))
+def simplify_by_zoom(routes: Stretches, zooms: Sequence[int], jump_m: float = JUMP_M) -> DataFrame:
+    """Like ``simplify_routes`` for each zoom ``z``, with a tolerance that suits that zoom."""
+    tolerances = [ZOOM_TOLERANCE_DEG / 2**z for z in zooms]
+    versions = _versions(routes, tolerances, jump_m, one_row_per_trip=False)
     zoom = f"array({', '.join(map(str, zooms))})[position] AS z"
     return versions.selectExpr(*TRIP, zoom, "item AS parts")
 
@@ -66,11 +79,53 @@ def to_web_mercator(points: DataFrame) -> DataFrame:
     return points.selectExpr("* EXCEPT (lng, lat)", f"{x} AS x_m", f"{y} AS y_m")
 
 
-def _simplified(tolerances: list[float], jump_m: float) -> Column:
-    """For each tolerance, the parts of the row's track after Douglas-Peucker."""
+def _versions(
+    routes: Stretches, tolerances: list[float], jump_m: float, one_row_per_trip: bool
+) -> DataFrame:
+    """As ``item``, a trip's parts after Douglas-Peucker with the tolerance at each ``position``."""
 
     @F.arrow_udf(f"array<{_PARTS}>")
-    def sew_and_simplify(tracks: pa.Array) -> pa.Array:
-        return kernel.simplify(tracks, jump_m, tolerances)
+    def sew_and_simplify(track: pa.Array) -> pa.Array:
+        return kernel.simplify(*kernel.sew_parts(track, jump_m), tolerances)
 
-    return sew_and_simplify("track")
+    @F.arrow_udf(f"array<{_PARTS}>")
+    def simplify(parts: pa.Array) -> pa.Array:
+        sewn = kernel.Parts.from_arrow(parts)
+        return kernel.simplify(sewn, sewn.counts >= 0, tolerances)
+
+    versions = unnest(routes.whole, TRIP, sew_and_simplify("track"))
+    if routes.split is None:
+        return versions
+    parts = _sew_by_joins(routes.split, jump_m).selectExpr(
+        *TRIP, f"part_no div {_PARTS_PER_ROW} AS lot", "struct(part_no, first_sid, geom) AS part"
+    )
+    # A trip that never moves has no part, but keeps its row.
+    clean = tracks.clean_routes(routes.split, jump_m).selectExpr(*TRIP, "0L", "NULL")
+    gathered = F.expr("sort_array(collect_list(part)) AS parts")
+    lots = unnest(parts.union(clean).groupBy(*TRIP, "lot").agg(gathered), TRIP, simplify("parts"))
+    if one_row_per_trip:
+        joined = F.expr("flatten(sort_array(collect_list(item)))")
+        lots = lots.groupBy(*TRIP, "position").agg(joined)
+    return versions.union(lots)
+
+
+def _sew_by_joins(stretches: DataFrame, jump_m: float) -> DataFrame:
+    """``merge_lines`` for split trips. A line is a component of segments that meet in twos."""
+    kept = tracks.drop_jumps(tracks.split_segments(stretches), jump_m)
+    moving = kept.where("lng1 != lng2 OR lat1 != lat2").selectExpr(
+        *TRIP, "sid", *EDGE_ENDS, f"struct({TRIP_NAME} AS trip, sid) AS node"
+    )
+    # The two ends of a segment are the bits 1 and 2 of its ``joined``.
+    ends = moving.selectExpr("node", "stack(2, 1, lng1, lat1, 2, lng2, lat2) AS (side, lng, lat)")
+    pair = exprs("count(*) AS n", "min(struct(node, side)) AS a", "max(struct(node, side)) AS b")
+    joints = checkpoint(ends.groupBy("node.trip", "lng", "lat").agg(*pair).where("n = 2"))
+    sides = joints.selectExpr("inline(array(a, b))").groupBy("node")
+    flagged = moving.join(sides.agg(F.expr("sum(side) AS joined")), "node", "left")
+    components = connected_components(joints.selectExpr("a.node AS a", "b.node AS b"))
+
+    segment = f"struct(sid, {', '.join(EDGE_ENDS)}, coalesce(joined, 0))"
+    line = F.arrow_udf(kernel.sew_chains, LINE)(F.expr(f"sort_array(collect_list({segment}))"))
+    chains = label_nodes(flagged, components).groupBy(*TRIP, F.expr("component.sid AS first_sid"))
+    lines = checkpoint(chains.agg(line.alias("geom")))
+    numbered = number_rows(sorted_by(lines, *TRIP, "first_sid"), TRIP)
+    return numbered.selectExpr(*TRIP, "INT(row_no) AS part_no", "first_sid", "geom")

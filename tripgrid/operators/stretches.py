@@ -1,61 +1,97 @@
-"""Routes for jobs that never need a whole trip in one row.
+"""Routes in rows of bounded size, however many records a trip has.
 
 An export that has lost its ids and times turns a third of all records into one "trip" with millions
 of paths. Its fixes are therefore pooled by a distributed sort, and its line is handed on as
 *stretches*: rows like those of ``tracks.build_routes``, each beginning where the last one ended.
 """
 
-import math
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.functions.planar import Box
 from tripgrid.functions.sql import exprs, sum_of_tenths
 from tripgrid.functions.times import TRIP_MICROS
 from tripgrid.kernels import ragged
 from tripgrid.kernels import tracks as kernel
 from tripgrid.operators import tracks
 from tripgrid.operators.ordering import number_rows, sorted_by
-from tripgrid.runtime import ROWS_PER_TASK, checkpoint_and_count, limit, lookup_side
+from tripgrid.runtime import ROWS_PER_TASK, checkpoint, checkpoint_and_count, limit, lookup_side
 from tripgrid.schemas import TRIP
 
+# A trip as one value that is never null.
+TRIP_NAME = f"STRING(struct(trip_id IS NULL, {', '.join(TRIP)}))"
+
 # What a record is assumed to hold when judging whether a trip fits one task.
 _FIXES_PER_RECORD = 100
-_STORED_BYTES_PER_RECORD = 4000
 
 
-def build_stretches(records: DataFrame, stored_bytes: float = math.inf) -> DataFrame:
-    """Every trip's line as one stretch, or as many if the trip has too many records for a task.
+class Stretches(NamedTuple):
+    """The trips that are ``whole`` in one row each, and the rows of the others if there are any."""
+
+    whole: DataFrame
+    split: DataFrame | None = None
+
+    @classmethod
+    def of_records(cls, records: DataFrame) -> "Stretches":
+        """Every trip's line. A scan of the key columns finds those with too many records."""
+        per_row = max(limit(records.sparkSession, ROWS_PER_TASK) // _FIXES_PER_RECORD, 4)
+        keyed = records.selectExpr(f"struct({', '.join(TRIP)}) AS trip", *TRIP, "city", "path")
+        sizes = records.groupBy(*TRIP).count().where(f"count > {per_row}")
+        oversized, n_oversized = checkpoint_and_count(sizes.select(F.struct(*TRIP).alias("trip")))
+        if n_oversized == 0:
+            return cls(tracks.build_routes(records))
+
+        large = keyed.join(lookup_side(oversized, n_oversized), "trip", "left_semi")
+        cities = lookup_side(large.groupBy("trip").agg(F.expr("min(city) AS city")), n_oversized)
+        paths = large.drop("city").distinct().join(cities, "trip")
+        ordinary = keyed.join(lookup_side(oversized, n_oversized), "trip", "left_anti")
+        return cls(tracks.build_routes(ordinary), checkpoint(_pool(paths, per_row)))
+
+    @classmethod
+    def of_table(cls, routes: DataFrame) -> "Stretches":
+        """The stretches again, from stored rows of ``as_table``."""
+        whole, split = routes.where("NOT is_split"), routes.where("is_split")
+        return cls(whole, None if split.isEmpty() else split)
+
+    @property
+    def rows(self) -> DataFrame:
+        """All stretches, for the steps that treat each on its own."""
+        return self.whole if self.split is None else self.whole.union(self.split)
+
+    def saved(self) -> "Stretches":
+        """The same with the paths parsed now, once, for several readers."""
+        return self._replace(whole=checkpoint(self.whole))
 
-    Such trips are found by a scan of the key columns. It is skipped if ``stored_bytes``, the size
-    of the records' files, shows that there can be none.
-    """
-    per_row = max(limit(records.sparkSession, ROWS_PER_TASK) // _FIXES_PER_RECORD, 4)
-    if stored_bytes <= per_row * _STORED_BYTES_PER_RECORD:
-        return tracks.build_routes(records)
-    keyed = records.selectExpr(f"struct({', '.join(TRIP)}) AS trip", *TRIP, "city", "path")
-    sizes = keyed.groupBy("trip").agg(*exprs("count(*) AS n_records", "min(city) AS least_city"))
-    oversized, n_oversized = checkpoint_and_count(sizes.where(f"n_records > {per_row}"))
-    if n_oversized == 0:
-        return tracks.build_routes(records)
+    def as_table(self) -> DataFrame:
+        """The routes table: the stretches, with their trip's ``n_points`` and ``is_split``."""
+        routes = tracks.drop_empty(self.rows)
+        return routes.selectExpr("*", "size(track.geom) < n_points AS is_split")
 
-    oversized = lookup_side(oversized, n_oversized)
-    paths = keyed.join(oversized, "trip").selectExpr(*TRIP, "least_city AS city", "path").distinct()
-    ordinary = tracks.build_routes(keyed.join(oversized, "trip", "left_anti"))
-    return ordinary.union(_pool(paths, segments_per_stretch=per_row))
+    def whole_lines(self) -> DataFrame:
+        """Each trip's ``n_points`` and ``geom`` in one row, which has to fit a task."""
+        lines = self.whole.select(*TRIP, "track.n_points", "track.geom")
+        if self.split is None:
+            return lines
+        own = "slice(track.geom, IF(track.first_sid = 1, 1, 2), size(track.geom))"
+        in_order = f"sort_array(collect_list(struct(track.first_sid, {own} AS own)))"
+        joined = self.split.groupBy(*TRIP, "track.n_points").agg(F.expr(f"flatten({in_order}.own)"))
+        return lines.union(joined)
 
 
-def summarise_trips(stretches: DataFrame) -> DataFrame:
-    """The rows of ``tracks.clean_routes`` without their segments and bounds."""
+def summarise_trips(clean: DataFrame) -> DataFrame:
+    """One row per trip from ``tracks.clean_routes`` of its stretches, without the segments."""
     totals = exprs(
         *(f"min({name}) AS {name}" for name in ("city", "hour", "n_points")),
         "INT(sum(n_segments)) AS n_segments",
         f"{sum_of_tenths('length_filtered')} AS length_filtered",
         "min_by(start_point, first_sid) AS start_point",
         "max_by(end_point, first_sid) AS end_point",
+        *Box.named().union().columns(),
     )
-    return tracks.clean_routes(stretches).groupBy(*TRIP).agg(*totals)
+    return clean.groupBy(*TRIP).agg(*totals)
 
 
 def _pool(paths: DataFrame, segments_per_stretch: int) -> DataFrame:
@@ -70,10 +106,10 @@ def _pool(paths: DataFrame, segments_per_stretch: int) -> DataFrame:
         .where("fix.status = 'ok'")
         .selectExpr("* EXCEPT (fix)", "fix.lng", "fix.lat")
     )
-    numbered = number_rows(sorted_by(fixes, *TRIP, "position", "lng", "lat"), TRIP)
+    numbered = number_rows(sorted_by(checkpoint(fixes), *TRIP, "position", "lng", "lat"), TRIP)
     # A fix belongs to the stretches of the segments before and after it, which are mostly the same.
     before = f"greatest(row_no - 2, 0) div {segments_per_stretch}"
-    after = f"(row_no - 1) div {segments_per_stretch}"
+    after = f"greatest(least(row_no, n_rows - 1) - 1, 0) div {segments_per_stretch}"
     lines = (
         numbered.selectExpr("*", f"explode(sequence({before}, {after})) AS stretch")
         .groupBy(*TRIP, "city", "n_rows", "stretch")

@@ -63,8 +63,8 @@ def build_routes(records: DataFrame) -> DataFrame:
 
     A track holds the usable fixes as ``geom``, which may be empty, and its segments' ``lengths``
     and ``speeds`` to a tenth of a metre and of a km/h. Copies of a record collapse before the
-    shuffle and are parsed once. Different paths of one trip pool their fixes. A job that does not
-    need each trip in one row should use ``stretches.build_stretches``, which gathers no large trip.
+    shuffle and are parsed once. Different paths of one trip pool their fixes. Jobs reach this
+    through ``stretches.Stretches``, which first sets aside the trips that are too large to gather.
     """
     trips = records.groupBy(*TRIP).agg(*exprs("collect_set(path) AS paths", "min(city) AS city"))
     return trips.select(*TRIP, "city", _track_of("paths"))

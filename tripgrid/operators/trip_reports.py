@@ -10,8 +10,11 @@ from tripgrid.functions.planar import Edge
 from tripgrid.functions.sql import exprs, sum_of_tenths, to_tenths
 from tripgrid.functions.times import MICROS_PER_SECOND, START_DATE, TRIP_MICROS
 from tripgrid.operators import tracks
+from tripgrid.operators.components import connected_components, label_nodes
 from tripgrid.operators.grid import CELL, Grid
 from tripgrid.operators.percentiles import medians
+from tripgrid.operators.stretches import TRIP_NAME, Stretches
+from tripgrid.runtime import checkpoint, compute_once
 from tripgrid.schemas import TRIP
 
 
@@ -85,28 +88,19 @@ def slider_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def find_stops(routes: DataFrame, below_kmh: float = 2, min_seconds: int = 20) -> DataFrame:
-    """Runs of consecutive slow segments that last long enough, with the place where each begins."""
-    segments = tracks.split_segments(routes.where("finished_at > started_at"), "n_points")
-    still = tracks.drop_jumps(segments).where(f"segment_speed_kmh < {below_kmh}")
-    run = f"sid - row_number() OVER (PARTITION BY {', '.join(TRIP)} ORDER BY sid) AS run"
-    runs = (
-        still.selectExpr("*", run)
-        .groupBy(*TRIP, "n_points", "run")
-        .agg(
-            *exprs(
-                "min(sid) AS first_sid",
-                "max(sid) AS last_sid",
-                f"CAST(count(*) AS DECIMAL(10)) * {TRIP_MICROS} AS weighted_micros",
-                "min_by(lng1, sid) AS lng",
-                "min_by(lat1, sid) AS lat",
-            )
-        )
-    )
+def find_stops(routes: Stretches, below_kmh: float = 2, min_seconds: int = 20) -> DataFrame:
+    """Runs of consecutive slow segments that last long enough, with the place where each begins.
+
+    Runs are found within each stretch, without a shuffle, and then joined across stretch borders.
+    """
+    runs = _slow_runs(routes.whole, below_kmh).drop("ends_stretch")
+    if routes.split is not None:
+        runs = runs.union(_join_at_borders(checkpoint(_slow_runs(routes.split, below_kmh))))
+    weighted_micros = f"CAST(last_sid - first_sid + 1 AS DECIMAL(10)) * {TRIP_MICROS}"
     one_second = f"({MICROS_PER_SECOND}L * (n_points - 1))"
-    duration = f"CAST(weighted_micros AS DOUBLE) / {one_second} AS duration_s"
-    long_enough = runs.where(f"weighted_micros >= {min_seconds} * {one_second}")
-    return long_enough.selectExpr(*TRIP, "first_sid", "last_sid", duration, "lng", "lat")
+    duration = f"CAST({weighted_micros} AS DOUBLE) / {one_second} AS duration_s"
+    long_enough = runs.where(f"{weighted_micros} >= {min_seconds} * {one_second}")
+    return long_enough.selectExpr(*TRIP, "first_sid", "last_sid", duration, "place.*")
 
 
 def jump_cells(segments: DataFrame, cells_per_degree: int = 500) -> DataFrame:
@@ -132,3 +126,30 @@ def busy_cells(segments: DataFrame, cells_per_degree: int = 2000, min_trips: int
         F.expr(f"{sum_of_tenths('segment_length')} AS length_m"),
     )
     return cells.where(f"trip_count >= {min_trips}")
+
+
+def _slow_runs(stretches: DataFrame, below_kmh: float) -> DataFrame:
+    timed = stretches.where("finished_at > started_at").selectExpr(*TRIP, "track.*")
+    is_slow = f"zip_with(lengths, speeds, (m, kmh) -> m < {tracks.JUMP_M} AND kmh < {below_kmh})"
+    # The places where slowness changes are, in turn, the start of a run and the place after it.
+    changes = "(get(is_slow, i) IS TRUE) != (get(is_slow, i - 1) IS TRUE)"
+    flagged = compute_once(timed, is_slow=F.expr(is_slow))
+    cuts = compute_once(flagged, cuts=F.expr(f"filter(sequence(0, size(is_slow)), i -> {changes})"))
+    starts = cuts.selectExpr("*", "posexplode(cuts) AS (cut_no, i)").where("cut_no % 2 = 0")
+    return starts.selectExpr(
+        *TRIP,
+        "n_points",
+        "first_sid + i AS first_sid",
+        "first_sid + get(cuts, cut_no + 1) - 1 AS last_sid",
+        "geom[i] AS place",
+        "get(cuts, cut_no + 1) = size(is_slow) AS ends_stretch",
+    )
+
+
+def _join_at_borders(runs: DataFrame) -> DataFrame:
+    """Link each run that ends its stretch to the sid after it, where another may begin."""
+    own, after = (f"struct({TRIP_NAME} trip, {sid} sid)" for sid in ("first_sid", "last_sid + 1"))
+    links = runs.where("ends_stretch").selectExpr(f"{own} AS a", f"{after} AS b")
+    labelled = label_nodes(runs.selectExpr("*", f"{own} AS node"), connected_components(links))
+    whole = exprs("max(last_sid)", "min_by(place, first_sid)")
+    return labelled.groupBy(*TRIP, "n_points", "component.sid").agg(*whole)

@@ -1,10 +1,9 @@
 """How the tables derive from one another, for jobs that start from the inputs.
 
-    routes_raw -+-> routes ------> clean routes, simplified routes
-                +-> stretches -+-> segments
-                               +-> clean trips -> endpoints -> clusters -> hotspots
-                               +-> legs ---+-> passes, road statistics
-    osm_elements -> roads -> pieces -------+
+    routes_raw -> stretches -+-> segments, simplified routes
+                             +-> clean routes -> clean trips -> endpoints -> clusters -> hotspots
+                             +-> legs ---+-> passes, road statistics
+    osm_elements -> roads -> pieces -----+
 """
 
 from functools import cached_property, partial
@@ -17,13 +16,12 @@ from tripgrid.operators import (
     road_pieces,
     road_stats,
     route_lines,
-    stretches,
     tracks,
     ways,
 )
+from tripgrid.operators.stretches import Stretches, summarise_trips
 from tripgrid.runtime import checkpoint, concurrently
-from tripgrid.sources.inputs import input_path, read_input
-from tripgrid.sources.locations import Location
+from tripgrid.sources.inputs import read_input
 
 
 class Layers:
@@ -37,8 +35,8 @@ class Layers:
         return read_input(self.spark, self._data_dir, table)
 
     def with_saved_routes(self) -> "Layers":
-        """Parse the paths now, once, for a job that needs whole routes and more besides."""
-        self.routes = self.stretches = checkpoint(self.routes)
+        """Parse the paths now, once, for a job that derives several tables from them."""
+        self.routes = self.routes.saved()
         return self
 
     def side_by_side(self, *names: str) -> list[DataFrame]:
@@ -46,19 +44,13 @@ class Layers:
         return concurrently(self.spark, *(partial(getattr, self, name) for name in names))
 
     @cached_property
-    def routes(self) -> DataFrame:
-        return tracks.build_routes(self.input("routes_raw"))
+    def routes(self) -> Stretches:
+        return Stretches.of_records(self.input("routes_raw"))
 
-    @cached_property
+    @property
     def stretches(self) -> DataFrame:
         """The routes, with any oversized trip in several rows."""
-        files = Location(self.spark, input_path(self._data_dir, "routes_raw"))
-        return stretches.build_stretches(self.input("routes_raw"), files.size())
-
-    @cached_property
-    def clean_trips(self) -> DataFrame:
-        """The clean routes without their geometry."""
-        return stretches.summarise_trips(self.stretches)
+        return self.routes.rows
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -66,11 +58,17 @@ class Layers:
 
     @cached_property
     def clean_routes(self) -> DataFrame:
-        return tracks.clean_routes(self.routes)
+        return tracks.clean_routes(self.stretches)
+
+    @cached_property
+    def clean_trips(self) -> DataFrame:
+        """One row per clean trip, without its geometry."""
+        return summarise_trips(self.clean_routes)
 
     @cached_property
     def simplified_routes(self) -> DataFrame:
-        return route_lines.simplify_routes(self.routes)
+        """One row per clean trip, as the map shows it."""
+        return route_lines.simplify_routes(self.routes, one_row_per_trip=True)
 
     @cached_property
     def endpoints(self) -> DataFrame:

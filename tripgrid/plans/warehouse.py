@@ -4,25 +4,37 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripgrid.functions.mercator import z_order
+from tripgrid.functions.planar import Point
 from tripgrid.functions.scales import SPEED_STOPS, band, usage_bucket
-from tripgrid.operators.ordering import sorted_by, sorted_by_area
+from tripgrid.operators.ordering import clustered_by, sorted_by
 from tripgrid.runtime import new_workspace
 from tripgrid.schemas import TILE
+from tripgrid.sources.locations import Location
 from tripgrid.sources.table import Table
 
+# A row's place on a curve over the map, and the squares of about 2.5 and 40 km that hold it.
+_PLACE = z_order(Point("west", "south"))
+_DISTRICT, _REGION = f"{_PLACE} >> 12", f"{_PLACE} >> 20"
+
 # Each table is ordered by what it is looked up by. Those that are only scanned are not listed.
 _ROW_ORDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "roads": lambda rows: sorted_by_area(rows, "city"),
-    "road_segments": lambda rows: sorted_by_area(rows, "city"),
-    "routes_simplified": sorted_by_area,
-    "roads_stat": lambda rows: sorted_by_area(
-        rows, usage_bucket("trip_count"), band("med_speed", SPEED_STOPS)
+    "routes_raw": lambda rows: clustered_by(rows, ["start_date"], "start_date", "trip_id"),
+    "roads": lambda rows: clustered_by(rows, ["city"], "city", _PLACE),
+    "road_segments": lambda rows: clustered_by(rows, ["city"], "city", _PLACE),
+    "road_pieces": lambda rows: sorted_by(rows, _PLACE),
+    "routes_simplified": lambda rows: clustered_by(rows, [_REGION], _PLACE),
+    "roads_stat": lambda rows: sorted_by(
+        rows, _DISTRICT, usage_bucket("trip_count"), band("med_speed", SPEED_STOPS), _PLACE
     ),
     "clusters": lambda rows: sorted_by(rows, "-trip_count", "cluster_id", "point_type"),
     "road_usage_sketches": lambda rows: rows.sortWithinPartitions("start_date"),
-    "tiles": lambda rows: sorted_by(rows, *TILE),
+    "tile_answers": lambda rows: clustered_by(rows, ["request_date"], "request_date"),
+    "tiles": lambda rows: clustered_by(rows, ["z", "x >> 4", "y >> 4"], *TILE),
 }
 _PARTITIONS = {
+    "routes_raw": ["start_date"],
+    "tile_answers": ["request_date"],
     "tiles": ["z"],
     "routes_by_zoom": ["z"],
     "road_overviews": ["level"],
@@ -52,6 +64,23 @@ class Warehouse:
         self[name].replace(in_table_order(name, rows), stamp)
         return self[name].read()
 
+    def source_versions(self, name: str) -> dict[str, int]:
+        """The version of each table that this one is kept current from, as its stamp says."""
+        parts = (part.rpartition("@") for part in (self[name].stamp() or "").split())
+        return {source: int(version) for source, _, version in parts if source}
+
+    def unused_folders(self) -> list[str]:
+        """The folders that can be removed once no reader is open: old versions and cut-off writes.
+
+        A version that a derived table has yet to catch up from is still needed, and is not listed.
+        """
+        root = Location(self.spark, self.folder)
+        found = [*root.names(), *(f"tiles/{layer}" for layer in (root / "tiles").names())]
+        names = [name for name in found if self[name].version()]
+        followed = [self.source_versions(name) for name in names]
+        oldest = {n: min((seen[n] for seen in followed if n in seen), default=None) for n in names}
+        return [folder for name in names for folder in self[name].unused_folders(oldest[name])]
+
 
 def in_table_order(name: str, rows: DataFrame) -> DataFrame:
     """Arrange rows the way the named table keeps them."""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.functions.sql import exprs
-from tripgrid.functions.times import START_DATE
 from tripgrid.operators.road_pieces import cut_roads, distinct_pieces
+from tripgrid.operators.stretches import summarise_trips
 from tripgrid.plans.layers import Layers
 from tripgrid.plans.warehouse import Warehouse
 from tripgrid.schemas import PIECE, TRIP
@@ -23,14 +23,15 @@ def stream_trips_ingest(spark: SparkSession, data_dir: str, output: str | None =
         "count_if(NOT is_stored) AS n_quarantined",
         "coalesce(sum(IF(is_stored, length(path), 0)), 0) AS path_chars",
     )
-    return stored.union(broken).groupBy(*exprs("city", f"{START_DATE} AS start_date")).agg(*totals)
+    return stored.union(broken).groupBy("city", "start_date").agg(*totals)
 
 
 def stream_routes_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the clean routes current as records arrive, and list them."""
     warehouse, records = Warehouse(spark, output), stream_input(spark, data_dir, "routes_raw")
     trips.maintain_clean_routes(records, warehouse).awaitTermination()
-    return warehouse["routes_clean"].read().select(*TRIP, "hour", "n_segments", "length_filtered")
+    clean = summarise_trips(warehouse["routes_clean"].read())
+    return clean.select(*TRIP, "hour", "n_segments", "length_filtered")
 
 
 def stream_roads_stat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,7 +66,7 @@ def stream_road_tile_requests(
     pieces = _fixed_pieces(data_dir, warehouse)
     requests = stream_input(spark, data_dir, "tile_requests").where("layer = 'roads_stat'")
     tile_requests.answer_road_requests(requests, pieces, warehouse).awaitTermination()
-    return warehouse["tile_answers"].read()
+    return warehouse["tile_answers"].read().drop("request_date")
 
 
 def _fixed_pieces(data_dir: str, warehouse: Warehouse) -> DataFrame:

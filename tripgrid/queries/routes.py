@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.functions.planar import Edge, edges_of, line_ends
+from tripgrid.functions.sql import exprs
 from tripgrid.operators import matching, route_lines, styles, tracks, trip_reports
+from tripgrid.operators.stretches import Stretches, summarise_trips
 from tripgrid.operators.tiles import ZOOMS
 from tripgrid.plans.layers import Layers
 from tripgrid.plans.warehouse import Warehouse
@@ -18,8 +20,8 @@ def track_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routes_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each trip's usable fixes as one ordered line."""
-    routes = tracks.drop_empty(Layers(spark, data_dir).routes)
-    return Warehouse(spark, output).store("routes", routes).select(*TRIP, "n_points", "track.geom")
+    stored = Warehouse(spark, output).store("routes", Layers(spark, data_dir).routes.as_table())
+    return Stretches.of_table(stored).whole_lines()
 
 
 def route_segments_build(
@@ -38,7 +40,7 @@ def segments_with_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def routes_clean_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each route without its GPS jumps; return its start hour, length and bounds."""
     clean = Warehouse(spark, output).store("routes_clean", Layers(spark, data_dir).clean_routes)
-    return clean.select(*TRIP, "hour", "n_segments", "length_filtered", *BOUNDS)
+    return summarise_trips(clean).select(*TRIP, "hour", "n_segments", "length_filtered", *BOUNDS)
 
 
 def route_lines_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def routes_simplified_build(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the route layer, each trip sewn and simplified for display; return its vertices."""
-    simplified = Layers(spark, data_dir).simplified_routes
+    simplified = route_lines.simplify_routes(Layers(spark, data_dir).routes)
     stored = Warehouse(spark, output).store("routes_simplified", simplified)
     return route_lines.route_vertices(stored)
 
@@ -70,14 +72,14 @@ def routes_simplify_by_zoom(
     """Store a coarser version of every route for each zoom; return how much of it is left."""
     versions = route_lines.simplify_by_zoom(Layers(spark, data_dir).routes, ZOOMS)
     edges = f"flatten(transform(parts.geom, line -> {edges_of('line')}))"
-    stored = Warehouse(spark, output).store("routes_by_zoom", versions)
-    return stored.selectExpr(
-        *TRIP,
-        "z",
-        "size(parts) AS n_parts",
-        "size(flatten(parts.geom)) AS n_vertices",
-        f"aggregate({edges}, 0D, (total, edge) -> total + {Edge('edge.').length}) AS length_deg",
+    length = f"aggregate({edges}, 0D, (total, edge) -> total + {Edge('edge.').length})"
+    totals = exprs(
+        "INT(sum(size(parts))) AS n_parts",
+        "INT(sum(size(flatten(parts.geom)))) AS n_vertices",
+        f"sum({length}) AS length_deg",
     )
+    stored = Warehouse(spark, output).store("routes_by_zoom", versions)
+    return stored.groupBy(*TRIP, "z").agg(*totals)
 
 
 def route_hour_styles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def city_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where riders stayed below 2 km/h for at least 20 seconds."""
-    return trip_reports.find_stops(Layers(spark, data_dir).stretches)
+    return trip_reports.find_stops(Layers(spark, data_dir).routes)
 
 
 def gps_jump_cells(spark: SparkSession, data_dir: str) -> DataFrame:

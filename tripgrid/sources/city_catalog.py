@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.planar import Box
 from tripgrid.schemas import INPUT_SCHEMAS
+from tripgrid.sources.locations import literal
 
 
 def read_city_groups(spark: SparkSession, path: str) -> DataFrame:
     """The groups of a JSON document ``{"groups": [{"name": .., "cities": [..]}, ..]}``."""
     schema = f"groups array<struct<{INPUT_SCHEMAS['city_groups']}>>"
-    return spark.read.json(str(path), schema, multiLine=True).selectExpr("inline(groups)")
+    menu = spark.read.json(literal(path), schema, multiLine=True, mode="FAILFAST")
+    return menu.selectExpr("inline(groups)")
 
 
 def flatten_groups(groups: DataFrame, city_id: str | None = None) -> DataFrame:

@@ -1,10 +1,18 @@
 """Files and folders on whichever file system Spark is configured for."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A path for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Location:
     """A path, with the few operations on it that Spark's readers and writers do not offer."""
 
@@ -24,13 +32,21 @@ class Location:
         """The full address, with the scheme that a bare path gets from the configuration."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
-    def count_matches(self) -> int:
-        """How many files and folders the path matches as a pattern."""
-        return len(self._file_system.globStatus(self._hadoop_path) or ())
+    def names(self) -> list[str]:
+        """The files and folders directly in this folder."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else ()
+        return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self) -> int:
-        """The bytes in all files here."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+    @contextmanager
+    def new_folder(self) -> Iterator[None]:
+        """Claim this unused path for a write, and take back what that write leaves if it fails."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        try:
+            yield
+        except Exception:
+            self._file_system.delete(self._hadoop_path, True)
+            raise
 
     def fingerprint(self) -> str:
         """Text that changes when files here are added, removed or resized."""

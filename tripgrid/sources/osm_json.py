@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.json_text import is_json
 from tripgrid.schemas import INPUT_SCHEMAS
+from tripgrid.sources.locations import literal
 
 _CITY_LOTS = 16
 
@@ -12,7 +13,7 @@ _CITY_LOTS = 16
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON file under ``folder`` as file_path and body. Spark skips those of 0 bytes."""
     files = spark.read.text(
-        str(folder), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+        literal(folder), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
     )
     plain_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
     return files.selectExpr(f"{plain_path} AS file_path", "value AS body")

@@ -2,31 +2,36 @@
 
 Overwriting a folder in place loses the table if the job stops, and cannot read what it replaces.
 So each change is an ordinary Spark write into a new subfolder, followed by a small numbered file in
-``_commits`` that makes it count. Readers ignore folders without one. Nothing is ever deleted or
-rewritten; ``superseded_folders`` says what may be removed. One writer at a time.
+``_commits`` that makes it count. Readers ignore folders without one. A write that fails removes its
+own folder. Nothing else is ever deleted; ``unused_folders`` says what may be. One writer at a time.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from bisect import bisect_left
+from collections.abc import Sequence
+from itertools import accumulate, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripgrid.runtime import checkpoint_and_count, lookup_side, tasks_for
-from tripgrid.sources.locations import Location
+from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side, tasks_for
+from tripgrid.sources.locations import Location, literal
 
-# Upserts are folded into a new snapshot once there are this many and they outweigh the other rows.
-_UPSERTS_BEFORE_COMPACTION = 16
-# A lookup that would have to name more files than this scans the table instead.
-_MAX_FILES_TO_PICK = 20_000
+# Small commits are folded into one once there are this many and they outweigh what they join.
+_COMMITS_BEFORE_FOLDING = 16
+# A lookup that would have to name more files or partitions than this scans the table instead.
+_MAX_TO_PICK = 20_000
 
 
 class Commit(NamedTuple):
-    """One finished write. Its ``kind`` is replace, compact, append or upsert."""
+    """One finished write. Its ``kind`` is replace, append, upsert or compact.
+
+    A compaction stands for all the commits since the version that it is ``based_on``.
+    """
 
     kind: str
     name: str
@@ -34,6 +39,12 @@ class Commit(NamedTuple):
     stamp: str | None
     schema: dict
     key: Sequence[str]
+    based_on: int = 0
+
+    @property
+    def earlier_version(self) -> int:
+        """The version whose rows this commit adds to; 0 if it holds the whole table."""
+        return self.based_on if self.kind in ("replace", "compact") else int(self.name[:8]) - 1
 
 
 class Table:
@@ -57,15 +68,15 @@ class Table:
         self._commits: dict[int, Commit] = {}
 
     def version(self) -> int:
-        """The number of commits so far; 0 if the table does not exist."""
-        return (self._root / "_commits/*.json").count_matches()
-
-    def size(self) -> int:
-        """The stored bytes of all versions."""
-        return self._root.size()
+        """The number of commits so far; 0 if the table does not exist. It lists no folder."""
+        known, step = max(self._commits, default=0), 1
+        while self._marker(known + step).exists():
+            known, step = known + step, 2 * step
+        unknown = range(known + 1, known + step)
+        return known + bisect_left(unknown, True, key=lambda n: not self._marker(n).exists())
 
     def last_commit(self) -> Commit | None:
-        return next(self._history(), None)
+        return self._commit(version) if (version := self.version()) else None
 
     def stamp(self) -> str | None:
         """The stamp of the latest commit, if there is one and it has one."""
@@ -77,24 +88,37 @@ class Table:
         commits = self._live_commits(version)
         return self._current_rows(self._load(commits), commits)
 
-    def read_matching(self, keys: DataFrame, key: str, version: int | None = None) -> DataFrame:
-        """The rows for which the expression ``key`` is in the ``key`` column of ``keys``.
-
-        In a large table a scan of the key columns alone first finds the files worth reading.
-        """
-        commits = self._live_commits(version)
-        rows, is_wanted = self._load(commits), F.expr(f"{key} = key")
-        if tasks_for(self.spark, sum(commit.n_rows for commit in commits)) > 1:
-            located = rows.selectExpr("*", "_metadata.file_name AS file")
-            holding = located.join(keys, is_wanted, "left_semi").select("file").distinct()
-            files = [row.file for row in holding.take(_MAX_FILES_TO_PICK + 1)]
-            if len(files) <= _MAX_FILES_TO_PICK:
-                rows = rows.where(F.col("_metadata.file_name").isin(files))
-        return self._current_rows(rows.join(keys, is_wanted, "left_semi"), commits)
+    def read_matching(self, keys: DataFrame, key: str) -> DataFrame:
+        """The rows for which the expression ``key`` is in the ``key`` column of ``keys``."""
+        commits = self._live_commits()
+        return self._current_rows(self._find(commits, keys, key, F.lit(True)), commits)
+
+    def read_matching_at(
+        self, versions: Sequence[int], keys: DataFrame, key: str, among: Column
+    ) -> list[DataFrame]:
+        """``read_matching`` at several versions, with one lookup ``among`` some of the rows."""
+        live = [self._live_commits(version) for version in versions]
+        every = {commit.name: commit for commits in live for commit in commits}
+        newest_first = [every[name] for name in sorted(every, reverse=True)]
+        found = checkpoint(self._find(newest_first, keys, key, among))
+        return [
+            self._current_rows(found.where(found.commit.isin([c.name for c in commits])), commits)
+            for commits in live
+        ]
+
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """A filter that lets a scan skip the partitions to which none of ``rows`` belongs."""
+        condition = F.lit(True)
+        for name in self._partition_by:
+            found = rows.selectExpr(f"STRING({name})").distinct().take(_MAX_TO_PICK + 1)
+            if len(values := [value for value, in found]) <= _MAX_TO_PICK:
+                is_listed = F.col(name).cast("string").isin(values)
+                condition &= is_listed | F.isnull(name) if None in values else is_listed
+        return condition
 
     def changes_since(self, version: int) -> list[Commit]:
         """The commits after ``version`` that changed the content, newest first."""
-        later = islice(self._history(), self.version() - version)
+        later = map(self._commit, range(self.version(), version, -1))
         return [commit for commit in later if commit.kind != "compact"]
 
     def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
@@ -106,21 +130,38 @@ class Table:
         return self._write(rows, "replace", stamp)
 
     def append(self, rows: DataFrame, stamp: str | None = None) -> Commit:
-        """Add ``rows``, creating the table if it does not exist."""
-        return self._write(rows, "append", stamp)
+        """Add ``rows``, creating the table if it does not exist.
+
+        Recent appends are folded together as they pile up, so a reader meets a number of folders,
+        and a row is rewritten a number of times, that grow with the logarithm of the table's size.
+        """
+        commit = self._write(rows, "append", stamp)
+        recent = list(takewhile(lambda c: c.kind != "upsert", self._live_commits()))
+        totals = enumerate(accumulate(c.n_rows for c in recent))
+        oldest = max((i for i, total in totals if 2 * recent[i].n_rows <= total), default=0)
+        if oldest + 1 >= _COMMITS_BEFORE_FOLDING:
+            folded = self.rows_of(recent[: oldest + 1])
+            self._write(folded, "compact", stamp, based_on=recent[oldest].earlier_version)
+        return commit
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> Commit:
         """Add the ``rows`` whose key is not stored yet, so that doing it again adds nothing."""
         return self.append(self.without_stored(rows, key))
 
     def without_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The ``rows`` whose key the table does not hold. Null keys equal each other."""
+        """The ``rows`` whose key the table does not hold. Null keys equal each other.
+
+        The keys may be broadcast, so they must be short. If they include the partition columns,
+        only the partitions of ``rows`` are read.
+        """
         if self.version() == 0:
             return rows
         packed = f"struct({', '.join(key)})"
-        rows, n_rows = checkpoint_and_count(rows)
+        (rows, n_rows), stored = checkpoint_and_count(rows), self.read()
+        if set(self._partition_by) <= set(key):
+            stored = stored.where(self.partitions_of(rows))
         offered = lookup_side(rows.selectExpr(f"{packed} AS key"), n_rows)
-        known = self.read().selectExpr(f"{packed} AS key").join(offered, "key", "left_semi")
+        known = stored.selectExpr(f"{packed} AS key").join(offered, "key", "left_semi")
         known = lookup_side(known.distinct(), n_rows)
         return rows.join(known, F.expr(f"{packed} = key"), "left_anti")
 
@@ -143,7 +184,7 @@ class Table:
         live = self._live_commits()
         upserts = [c.n_rows for c in live if c.kind == "upsert"]
         n_others = sum(c.n_rows for c in live) - sum(upserts)
-        if len(upserts) >= _UPSERTS_BEFORE_COMPACTION and sum(upserts) > n_others:
+        if len(upserts) >= _COMMITS_BEFORE_FOLDING and sum(upserts) > n_others:
             self.compact()
         return commit
 
@@ -151,24 +192,31 @@ class Table:
         """Rewrite the current rows as one snapshot, so that reading no longer merges commits."""
         return self._write(self.read(), "compact", self.stamp())
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that only earlier versions need. Let derived tables catch up first."""
-        earlier = islice(self._history(), len(self._live_commits()), None)
-        return [self._folder(commit.name) for commit in earlier]
+    def unused_folders(self, oldest_needed: int | None = None) -> list[str]:
+        """The table's own folders that no version from ``oldest_needed``, or now, on reads.
 
-    def _history(self, version: int | None = None) -> Iterator[Commit]:
-        """The commits up to ``version``, newest first."""
-        for number in range(self.version() if version is None else version, 0, -1):
-            if number not in self._commits:
-                self._commits[number] = Commit(**json.loads(self._marker(number).read_text()))
-            yield self._commits[number]
+        They hold superseded versions, or writes that were cut off. One that may still be under way
+        is not listed.
+        """
+        version = self.version()
+        oldest = min(oldest_needed or version, version)
+        later = map(self._commit, range(oldest + 1, version + 1))
+        needed = {commit.name for commit in (*self._live_commits(oldest), *later)}
+        own = (re.fullmatch(r"commit=((\d{8})-[0-9a-f]{8})", name) for name in self._root.names())
+        settled = (match[1] for match in own if match and int(match[2]) <= version)
+        return [self._folder(name) for name in settled if name not in needed]
+
+    def _commit(self, number: int) -> Commit:
+        if number not in self._commits:
+            self._commits[number] = Commit(**json.loads(self._marker(number).read_text()))
+        return self._commits[number]
 
     def _live_commits(self, version: int | None = None) -> list[Commit]:
-        commits = []
-        for commit in self._history(version):
-            commits.append(commit)
-            if commit.kind in ("replace", "compact"):
-                break
+        """The commits that make up a version, newest first."""
+        commits, number = [], self.version() if version is None else version
+        while number:
+            commits.append(self._commit(number))
+            number = commits[-1].earlier_version
         if not commits:
             raise FileNotFoundError(f"no table at {self._root.path}")
         return commits
@@ -178,9 +226,22 @@ class Table:
         schema = StructType.fromJson(commits[0].schema)
         schema = schema.add("is_removed", "boolean").add("commit", "string")
         reader = self.spark.read.format(self._format).option("basePath", self._root.path)
-        folders = [self._folder(commit.name) for commit in commits]
+        folders = [literal(self._folder(commit.name)) for commit in commits]
         return reader.schema(schema).load(folders).select(*schema.names)
 
+    def _find(
+        self, commits: Sequence[Commit], keys: DataFrame, key: str, among: Column
+    ) -> DataFrame:
+        """In a large table, a scan of the key columns alone first finds the files worth reading."""
+        rows, is_wanted = self._load(commits).where(among), F.expr(f"{key} = key")
+        if tasks_for(self.spark, sum(commit.n_rows for commit in commits)) > 1:
+            located = rows.selectExpr("*", "_metadata.file_path AS file")
+            holding = located.join(keys, is_wanted, "left_semi").select("file").distinct()
+            files = [row.file for row in holding.take(_MAX_TO_PICK + 1)]
+            if len(files) <= _MAX_TO_PICK:
+                rows = rows.where(F.col("_metadata.file_path").isin(files))
+        return rows.join(keys, is_wanted, "left_semi")
+
     def _current_rows(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         """Drop the loaded rows that a later upsert has superseded."""
         if upserts := [commit for commit in commits if commit.kind == "upsert"]:
@@ -195,14 +256,20 @@ class Table:
         return rows.drop("commit", "is_removed")
 
     def _write(
-        self, rows: DataFrame, kind: str, stamp: str | None, key: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        stamp: str | None,
+        key: Sequence[str] = (),
+        based_on: int = 0,
     ) -> Commit:
         number, written = self.version() + 1, Observation()
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         writer = rows.observe(written, F.expr("count(*) AS n")).write
-        writer.save(self._folder(name), self._format, partitionBy=self._partition_by)
+        with Location(self.spark, self._folder(name)).new_folder():
+            writer.save(self._folder(name), self._format, partitionBy=self._partition_by)
         schema = rows.drop("is_removed").schema.jsonValue()
-        commit = Commit(kind, name, written.get["n"], stamp, schema, list(key))
+        commit = Commit(kind, name, written.get["n"], stamp, schema, list(key), based_on)
         self._marker(number).create_text(json.dumps(commit._asdict()))
         self._commits[number] = commit
         return commit

@@ -8,17 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.functions.json_text import is_json
+from tripgrid.functions.sql import exprs, hashed_first
 from tripgrid.operators.ordering import number_rows
-from tripgrid.runtime import compute_once
+from tripgrid.runtime import checkpoint_and_count, compute_once, lookup_side
 from tripgrid.schemas import TRIP_RECORD
+from tripgrid.sources.locations import literal
 
 FIELDS = ("trip_id", "path", "started_at", "finished_at")
 LINE_KEY = ("file_name", "line_no")
 
+_SPLIT = ["file_name", "split_start"]
 _FIELD_AND_COMMA = r'\G((?:"[^"]*+"|[^",]++)*+),'
 _QUOTED_TEXT = r'"((?:[^"]++|"")*+)"'
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d(\.\d{1,6})?\z"
 
+# The fields of ``line_text`` as they are written, with their quotes.
+CELLS = f"regexp_extract_all(concat(line_text, ','), r'{_FIELD_AND_COMMA}')"
+
 
 def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read trusted exports directly; the first malformed record fails the job.
@@ -36,22 +42,72 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A large file is read in splits by many tasks, and is never sorted.
     """
-    lines = spark.read.text(str(folder), recursiveFileLookup=True).selectExpr(
+    lines = spark.read.text(literal(folder), recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start", "value"
     )
     numbered = number_rows(lines, ["file_name"], slice_no="split_start")
     return numbered.selectExpr("file_name", "row_no AS line_no", "value AS line_text")
 
 
+def read_csv_records(spark: SparkSession, folder: str, max_lines: int = 1_000_000) -> DataFrame:
+    """Like ``read_csv_lines``, but a line break within quotes belongs to its field.
+
+    ``line_no`` is that of a record's first line. A line continues a record if an odd number of
+    quotes precede it in its file, so large files are still read in splits. After a quote that is
+    never closed, or not within ``max_lines``, the lines stand alone and are judged one by one.
+    """
+    lines = spark.read.text(literal(folder), lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS serial",
+        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS odd""",
+        "value",
+    )
+    # The header is skipped unread, so its quotes do not count.
+    n_odd = "sum(odd) - IF(split_start = 0, min_by(odd, serial), 0) AS n_odd"
+    earlier = "OVER (PARTITION BY file_name ORDER BY split_start)"
+    splits = lines.groupBy(*_SPLIT).agg(*exprs("count(*) AS n_lines", n_odd))
+    shifts = splits.selectExpr(
+        *_SPLIT,
+        f"sum(n_lines) {earlier} - n_lines AS lines_before",
+        f"sum(n_odd) {earlier} AS odd_to_end",
+        "sum(n_odd) OVER (PARTITION BY file_name) AS odd_in_file",
+    )
+    own = f"PARTITION BY {', '.join(_SPLIT)}"
+    counted = lines.selectExpr(
+        "*",
+        f"row_number() OVER ({own} ORDER BY serial) AS row_no",
+        f"sum(odd) OVER ({own}) - sum(odd) OVER ({own} ORDER BY serial) + odd AS odd_from_here",
+    )
+    placed = counted.join(lookup_side(*checkpoint_and_count(shifts)), _SPLIT).selectExpr(
+        "*", "lines_before + row_no AS line_no", "odd_to_end - odd_from_here AS odd_before"
+    )
+
+    # Lines with an odd number of quotes pair off, and each pair encloses one record.
+    is_closed = "odd_before div 2 < odd_in_file div 2"
+    is_enclosed = f"line_no > 1 AND (odd = 1 OR odd_before % 2 = 1) AND {is_closed}"
+    record = ["file_name", "record_no"]
+    keyed = placed.selectExpr(
+        *LINE_KEY, "value", f"IF({is_enclosed}, odd_before div 2, -line_no) AS record_no"
+    )
+    runaways = keyed.where("record_no >= 0").groupBy(*record).count().where(f"count > {max_lines}")
+    records = (
+        keyed.join(lookup_side(*checkpoint_and_count(runaways)), record, "left")
+        .groupBy(*hashed_first("file_name", "IF(count IS NULL, record_no, -line_no)"))
+        .agg(F.expr("sort_array(collect_list(struct(line_no, value))) AS lines"))
+    )
+    text = r"regexp_replace(array_join(lines.value, '\n'), r'\r\z', '') AS line_text"
+    return records.selectExpr("file_name", "lines[0].line_no AS line_no", text)
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Parse every line but the headers, adding the four fields and a ``status``.
 
     The status is the first that applies of bad_fields, bad_path, bad_time and loaded. An unquoted
     empty field is null, and nothing is trimmed.
     """
-    cells = F.expr(f"regexp_extract_all(concat(line_text, ','), r'{_FIELD_AND_COMMA}')")
     texts = {name: F.expr(_unquote(f"get(cells, {i})")) for i, name in enumerate(FIELDS)}
-    split = compute_once(compute_once(lines.where("line_no != 1"), cells=cells), **texts)
+    split = compute_once(compute_once(lines.where("line_no != 1"), cells=F.expr(CELLS)), **texts)
 
     times = {
         name: f"IF({name} RLIKE r'{_TIME}', try_cast({name} AS TIMESTAMP_NTZ), NULL)"

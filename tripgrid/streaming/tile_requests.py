@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripgrid.functions.mercator import IS_VALID_TILE
 from tripgrid.operators import tiles
-from tripgrid.plans.warehouse import Warehouse
+from tripgrid.plans.warehouse import Warehouse, in_table_order
 from tripgrid.runtime import checkpoint_and_count, lookup_side
 from tripgrid.schemas import TILE
 from tripgrid.streaming import sinks
@@ -16,20 +16,23 @@ def answer_road_requests(
 ) -> StreamingQuery:
     """Append one row per request id to ``tile_answers``: invalid, empty, or ok with a piece count.
 
-    A batch clips each tile once, however many requests name it.
+    A batch clips each tile once, however many requests name it. It reads the earlier answers of
+    its own days only, and the pieces around its own tiles.
     """
     answers = warehouse["tile_answers"]
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.select("request_id", *TILE).distinct()
-        fresh, n_fresh = checkpoint_and_count(answers.without_stored(distinct, ["request_id"]))
+        dated = batch.selectExpr("request_id", *TILE, "DATE(requested_at) AS request_date")
+        unanswered = answers.without_stored(dated.distinct(), ["request_id", "request_date"])
+        fresh, n_fresh = checkpoint_and_count(unanswered)
         counts = tiles.count_visible(pieces, fresh.where(IS_VALID_TILE).select(*TILE).distinct())
         answered = fresh.join(lookup_side(counts, n_fresh), list(TILE), "left").selectExpr(
             "request_id",
             *TILE,
             f"IF({IS_VALID_TILE}, IF(n_features IS NULL, 'empty', 'ok'), 'invalid') AS status",
             f"IF({IS_VALID_TILE}, coalesce(n_features, 0), NULL) AS n_features",
+            "request_date",
         )
-        answers.append(answered, stamp=f"batch {batch_id}")
+        answers.append(in_table_order("tile_answers", answered), stamp=f"batch {batch_id}")
 
     return sinks.start(requests, commit, warehouse, "tile_answers", every)

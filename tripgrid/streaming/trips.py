@@ -2,10 +2,11 @@
 
 A repeat or a second path can arrive months after a trip, so no watermark may forget anything. The
 memory of these streams is therefore the stored table itself, which grows on cheap storage, and not
-a state store.
+a state store. A batch is checked against the days on which its trips started, and no others.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripgrid.functions.json_text import is_json
 from tripgrid.plans import incremental
 from tripgrid.plans.trip_imports import RECORD_KEY, as_stored
-from tripgrid.plans.warehouse import Warehouse
+from tripgrid.plans.warehouse import Warehouse, in_table_order
 from tripgrid.runtime import checkpoint
 from tripgrid.streaming import sinks
 
@@ -22,36 +23,44 @@ def ingest_trips(
     records: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each distinct record to ``routes_raw``, or to ``broken_trips`` if it is not JSON."""
-    return _ingest_then(lambda: None, records, warehouse, every)
+    return _ingest_then(lambda: None, "routes_raw", records, warehouse, every)
 
 
 def maintain_clean_routes(
     records: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Ingest the records and keep ``routes_clean`` current."""
-    return _ingest_then(
-        lambda: incremental.update_clean_routes(warehouse), records, warehouse, every
-    )
+    update = partial(incremental.update_trip_tables, warehouse, ["routes_clean"])
+    return _ingest_then(update, "routes_clean", records, warehouse, every)
 
 
 def maintain_road_stats(
     records: DataFrame, pieces: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Ingest the records and keep ``roads_stat`` current for a fixed set of pieces."""
-    return _ingest_then(
-        lambda: incremental.update_road_stats(pieces, warehouse), records, warehouse, every
-    )
+    update = partial(incremental.update_road_stats, pieces, warehouse)
+    return _ingest_then(update, "roads_stat", records, warehouse, every)
 
 
 def _ingest_then(
-    follow_up: Callable[[], None], records: DataFrame, warehouse: Warehouse, every: str | None
+    follow_up: Callable[[], None],
+    name: str,
+    records: DataFrame,
+    warehouse: Warehouse,
+    every: str | None,
 ) -> StreamingQuery:
+    """Each stream keeps its own progress, and first catches up with what other jobs have stored."""
+
     def commit(batch: DataFrame, batch_id: int) -> None:
         distinct = as_stored(batch).dropDuplicates(list(RECORD_KEY))
         is_valid = f"path IS NULL OR {is_json('path')} AS is_valid"
         judged = checkpoint(distinct.selectExpr("*", is_valid))
         for table, belongs in (("broken_trips", "NOT is_valid"), ("routes_raw", "is_valid")):
-            warehouse[table].append_new(judged.where(belongs).drop("is_valid"), RECORD_KEY)
+            offered = judged.where(belongs).drop("is_valid")
+            new = warehouse[table].without_stored(offered, RECORD_KEY)
+            warehouse[table].append(in_table_order(table, new))
         follow_up()
 
-    return sinks.start(records, commit, warehouse, "routes_raw", every)
+    if warehouse["routes_raw"].version():
+        follow_up()
+    return sinks.start(records, commit, warehouse, name, every)
