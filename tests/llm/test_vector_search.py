@@ -47,9 +47,7 @@ def test_recall_over_several_blocks_with_clusters_copies_and_uneven_lengths(spar
     matrix[::3] = matrix[0]
     matrix = matrix.astype(np.float32).astype(float)
     rows = as_frame(spark, matrix)
-    found = nearest_neighbours(
-        rows.where("vec_id % 20 = 0"), rows, 20, block_numbers=600 * width, queries_per_task=40
-    )
+    found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, 20, block_numbers=600 * width)
     assert recall_of(found, matrix) >= 0.93
 
 

@@ -25,7 +25,6 @@ def nearest_neighbours(
     recall: float = 0.96,
     sample_size: int = 10_000,
     block_numbers: int = 2**22,
-    queries_per_task: int = 256,
 ) -> DataFrame:
     """For each query, the ``k`` candidates found with the largest inner product.
 
@@ -58,8 +57,9 @@ def nearest_neighbours(
                 found.append((np.full(len(rows), query_id), ids[rows], scores))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
-    n_batches = asked.n_rows // queries_per_task + 1
-    n_blocks = offered.n_rows * width // block_numbers + 1
+    # Batches as large as blocks shuffle least. They are smaller only to keep all cores busy.
+    n_batches, n_blocks = (side.n_rows * width // block_numbers + 1 for side in (asked, offered))
+    n_batches = max(n_batches, queries.sparkSession.sparkContext.defaultParallelism // n_blocks)
     batches = _spread(queries, "batch", n_batches, "block", n_blocks).groupBy("batch", "block")
     blocks = _spread(candidates, "block", n_blocks, "batch", n_batches).groupBy("batch", "block")
     found = batches.cogroup(blocks).applyInArrow(
