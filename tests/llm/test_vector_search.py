@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import UNUSABLE_VECTORS, VECTORS, frame, in_order, least_ids, with_clashes
-from tripgrid.llm import queries
+from tripgrid.llm import embedding_dedup, queries
 from tripgrid.llm.embedding_dedup import deduplicate_embeddings
 from tripgrid.llm.kernels.hamming import Codebook, MultiIndex
 from tripgrid.llm.nearest_neighbours import nearest_neighbours
@@ -107,6 +107,13 @@ def test_cells_find_nearly_all_links_once_and_none_below_the_threshold(spark):
     assert (components[found.component_id] == components).all()
 
 
+def test_a_tight_crowd_is_linked_without_multiplying_it_with_itself(spark, monkeypatch):
+    crowd = 1 + 0.01 * np.random.default_rng(0).normal(size=(6000, 16))
+    monkeypatch.setattr(embedding_dedup, "close_pairs", None)
+    found = deduplicate_embeddings(as_frame(spark, crowd)).select("n_links", "component_id")
+    assert in_order(found.distinct().collect()) == [(5999, 0)]
+
+
 def test_odd_rows_and_a_cosine_of_exactly_the_threshold(spark):
     usable = [(1, [3, 1]), (2, [3, 0, 1]), (3, [0, 5]), (3, [0, 5]), (None, [0, 1])]
     unusable = list(enumerate(2 * UNUSABLE_VECTORS, 10))

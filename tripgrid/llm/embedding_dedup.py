@@ -1,8 +1,10 @@
 """Semantic deduplication: cluster the embeddings, and compare only within cells.
 
-This follows SemDeDup (Abbas et al., 2023), with two additions. A vector lives in several cells, as
-many as it takes for nearly every close pair to share one. And a cell is cut into blocks that are
-multiplied pair by pair, so that one crowded cell spreads over many tasks.
+This follows SemDeDup (Abbas et al., 2023), with three additions. A vector lives in several cells,
+as many as it takes for nearly every close pair to share one. A cell is cut into blocks that are
+multiplied pair by pair, so that a crowded one spreads over many tasks. And the vectors within half
+the allowed angle of a centre are all linked with one another, so a large such *core* is never
+multiplied with itself.
 """
 
 import math
@@ -12,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.functions.sql import exprs
 from tripgrid.kernels import ragged
 from tripgrid.llm.duplicates import FINDINGS, TileFindings, form_groups, in_tiles, merge_copies
 from tripgrid.llm.frames import WorkerCopy
 from tripgrid.llm.kernels.cells import Cells, close_pairs, earlier_homes
 from tripgrid.llm.vectors import IS_USABLE, Shape, as_vectors, sample_directions, to_matrix, to_unit
-from tripgrid.runtime import checkpoint, lookup_side
+from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
 
 # Cosines this close to the threshold are worked out again from the original vectors.
 _ROUNDING = 1e-12
@@ -37,7 +40,7 @@ def deduplicate_embeddings(
     ``component_id`` (the least id that links reach) and ``kept``, true for the rows with that id.
     No pair below the threshold is linked; one just at it is found at about the rate ``recall``, and
     closer ones more surely. The cells, by default twice the root of the number of distinct vectors,
-    are fitted on at most ``sample_size`` of them. ``block_size`` does not affect the result.
+    are fitted on at most ``sample_size`` of them. A block has about ``block_size``.
 
     Vectors that are null, empty, zero or hold null or non-finite numbers link with nothing, and
     shorter ones are filled up with zeros. A repeated row is a copy like any other. A row without an
@@ -69,9 +72,10 @@ def deduplicate_embeddings(
             findings.add(a[is_link], b[is_link])
         return findings.to_arrow()
 
-    seats = _seat(nodes, cells, width, block_size)
-    findings = seats.groupBy("cell", "tile").applyInArrow(compare, FINDINGS)
-    groups = form_groups(nodes.drop("vector"), findings)
+    housed = _house(nodes, cells, width, threshold, block_size)
+    findings = _seat(housed, block_size).groupBy("cell", "tile").applyInArrow(compare, FINDINGS)
+    in_cores = housed.where("core >= 0").selectExpr("node", "root", "core_weight - weight")
+    groups = form_groups(nodes.drop("vector"), findings.union(in_cores))
     linked = rows.join(groups, "digest").select("id", "n_links", "component_id")
     alone = rows.where("digest IS NULL").selectExpr("id", "0L AS n_links", "id AS component_id")
     return linked.union(alone).selectExpr(
@@ -79,22 +83,46 @@ def deduplicate_embeddings(
     )
 
 
-def _seat(nodes: DataFrame, cells: Cells, width: int, block_size: int) -> DataFrame:
-    """A row for every tile of every cell in which a node is compared."""
+def _house(
+    nodes: DataFrame, cells: Cells, width: int, threshold: float, block_size: int
+) -> DataFrame:
+    """Add each node's ``homes`` and, if it is in a large one, its ``core``, or else -1."""
     shared = WorkerCopy(nodes.sparkSession, cells)
-
-    @F.arrow_udf("array<int>")
-    def homes_of(vectors: pa.Array) -> pa.Array:
-        homes = shared.get().homes(to_unit(to_matrix(vectors, width)))
-        return ragged.to_lists(np.full(len(homes), homes.shape[1]), homes.ravel())
-
-    housed = checkpoint(nodes.select("node", "weight", "vector", homes_of("vector").alias("homes")))
+    closeness = math.cos(math.acos(threshold) / 2) + _ROUNDING
+
+    @F.arrow_udf("homes array<int>, core int")
+    def place(vectors: pa.Array) -> pa.Array:
+        directions = to_unit(to_matrix(vectors, width))
+        homes = shared.get().homes(directions)
+        cosines = (directions * shared.get().centres[homes[:, 0]]).sum(axis=1)
+        return ragged.to_structs(
+            homes=ragged.to_lists(np.full(len(homes), homes.shape[1]), homes.ravel()),
+            core=np.where(cosines >= closeness, homes[:, 0], -1),
+        )
+
+    placed = nodes.withColumn("place", place("vector"))
+    placed = checkpoint(placed.select("node", "weight", "vector", "place.*"))
+    totals = exprs("count(*) AS n_nodes", "sum(weight) AS core_weight", "min(node) AS root")
+    cores = placed.groupBy("core").agg(*totals).where(f"core >= 0 AND n_nodes > {block_size}")
+    housed = placed.join(lookup_side(cores, len(cells.centres)), "core", "left")
+    return housed.withColumn("core", F.expr("IF(root IS NULL, -1, core)"))
+
+
+def _seat(housed: DataFrame, block_size: int) -> DataFrame:
+    """A row for every tile of every cell in which a node is compared."""
     members = housed.selectExpr("*", "explode(homes) AS cell")
-    loads = members.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_size}) AS n_blocks"))
-    visits = members.join(lookup_side(loads, len(cells.centres)), "cell").selectExpr(
-        "*", "explode(sequence(0, n_blocks - 1)) AS other"
+    n_blocks = F.expr(f"ceil(count(*) / {block_size}) AS n_blocks")
+    loads = lookup_side(*checkpoint_and_count(members.groupBy("cell", "core").agg(n_blocks)))
+    visits = (
+        members.join(loads, ["cell", "core"])
+        .join(loads.toDF("cell", "host", "host_blocks"), "cell")
+        .where("core < 0 OR core != host")
+        .selectExpr("*", "explode(sequence(0, host_blocks - 1)) AS host_block")
+    )
+    own, other = "array(core, pmod(xxhash64(node), n_blocks))", "array(host, host_block)"
+    return in_tiles(visits, own, other).select(
+        "cell", "tile", "is_left", "is_right", "node", "weight", "vector", "homes"
     )
-    return in_tiles(visits, "pmod(xxhash64(node), n_blocks)", "other").drop("n_blocks", "other")
 
 
 def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -43,7 +43,7 @@ class Cells(NamedTuple):
         return cls(centres, int(np.quantile(needed, recall, method="higher")))
 
     def homes(self, directions: np.ndarray) -> np.ndarray:
-        """The cells of every vector, in ascending order."""
+        """The cells of every vector, nearest first."""
         homes = np.empty((len(directions), self.n_homes), np.int32)
         step = max(_PRODUCTS_PER_SLICE // len(self.centres), 1)
         for low in range(0, len(directions), step):
@@ -51,7 +51,7 @@ class Cells(NamedTuple):
             for nearest in homes[low : low + step].T:
                 nearest[:] = cosines.argmax(axis=1)
                 cosines[np.arange(len(cosines)), nearest] = -np.inf
-        return np.sort(homes, axis=1)
+        return homes
 
 
 def _well_apart(centres: np.ndarray, threshold: float) -> np.ndarray:
