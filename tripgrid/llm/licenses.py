@@ -82,7 +82,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     # The entire text comes first, and the lines after it.
     lines = docs.select("doc_id", _canonical_lines(text_column()).alias("lines"))
     units = F.concat(F.array("lines"), F.split("lines", "\n"))
-    listed = lines.select("doc_id", F.xxhash64("lines").alias("version"), F.posexplode_outer(units))
+    listed = lines.withColumn("version", F.xxhash64("lines")).select("*", F.posexplode_outer(units))
     digests = listed.select(
         "doc_id", "version", F.expr("pos = 0 AS is_whole"), _digest(F.col("col")).alias("unit")
     )
