@@ -1,11 +1,12 @@
 """Counting tokens on the map side, with a two-tier lookup of pre-tokens.
 
-Frequent pre-tokens are encoded once, and their hashes and lengths are broadcast. Each worker
-encodes the others as it meets them and caches them. No pre-token is ever shuffled.
+Every task first sums up its most frequent pre-tokens in one row of bounded size. Those of the whole
+corpus are encoded once, and their hashes and lengths are broadcast. Each worker encodes the others
+as it meets them and caches them. Nothing is ever shuffled by pre-token.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.kernels.ragged import text_slices
-from tripgrid.llm.frames import WorkerCopy, is_drawn, text_column
+from tripgrid.kernels.ragged import text_slices, to_lists
+from tripgrid.llm.frames import WorkerCopy, text_column
 from tripgrid.llm.kernels.pretokens import Encoder
+from tripgrid.runtime import checkpoint_and_count
 
 SLICE_BYTES = 2**22
 _LONGEST_TABLE_ENTRY = 48
+_SUMMARY = "top array<struct<text: string, n: bigint>>"
+_SUMMARIES_PER_TASK = 64
 
 
 def read_tokenizer(file_name: str, folder: str | None = None) -> str:
@@ -27,20 +31,18 @@ def read_tokenizer(file_name: str, folder: str | None = None) -> str:
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / file_name).read_text(encoding="utf-8")
 
 
-def count_tokens(
-    docs: DataFrame, tokenizer: str, table_size: int = 2**16, table_docs: int = 4000
-) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, table_size: int = 2**16) -> DataFrame:
     """Add ``n_tokens``: how many tokens ``text`` has, with no special tokens added.
 
     ``tokenizer`` is a definition from ``read_tokenizer``. The broadcast table holds at most
-    ``table_size`` pre-tokens, at about 28 bytes each: the most frequent in about ``table_docs``
-    documents. It only saves time, and every count equals the library's whatever it holds.
+    ``table_size`` pre-tokens, at about 28 bytes each. It only saves time: every count equals the
+    library's, whatever the table holds.
 
     Null and empty texts have no tokens, and long ones are counted whole. Every row is kept,
     repeated or not, with its other columns; one named ``n_tokens`` is replaced.
     """
     encoder = Encoder(tokenizer)
-    encoder.set_table(_frequent_pretokens(docs, encoder, table_size, table_docs))
+    encoder.set_table(_frequent_pretokens(docs, encoder, table_size))
     shared = WorkerCopy(docs.sparkSession, encoder)
 
     @F.arrow_udf("bigint")
@@ -51,17 +53,35 @@ def count_tokens(
     return docs.withColumn("n_tokens", n_tokens(text_column()))
 
 
-def _frequent_pretokens(docs: DataFrame, encoder: Encoder, size: int, n_docs: int) -> pa.Array:
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top = pa.table({"text": pa.array([], pa.large_string()), "n": pa.array([], pa.int64())})
-        for texts in (s for batch in batches for s in text_slices(batch["text"], SLICE_BYTES)):
-            parts = encoder.split(texts).texts()
-            short = parts.filter(pc.less_equal(pc.binary_length(parts), _LONGEST_TABLE_ENTRY))
-            counts = pa.table(pc.value_counts(short).flatten(), names=top.column_names)
-            totals = pa.concat_tables([top, counts]).group_by("text").aggregate([("n", "sum")])
-            top = totals.rename_columns({"n_sum": "n"}).sort_by([("n", "descending")])[: 4 * size]
-        yield from pa.table({"text": top["text"][:size].cast(pa.string())}).to_batches()
-
-    drawn = docs.where(is_drawn(n_docs / max(docs.count(), 1), "doc_id")).select(text_column())
-    table = drawn.repartition(1).mapInArrow(most_frequent, "text string").toArrow()
-    return table["text"].combine_chunks()
+def _frequent_pretokens(docs: DataFrame, encoder: Encoder, size: int) -> pa.Array:
+    """The heavy hitters of all documents, from summaries that are merged level by level."""
+
+    def tally(texts: pa.Array) -> pa.StructArray:
+        parts = encoder.split(texts).texts().cast(pa.string())
+        counts = pc.value_counts(parts)
+        return counts.filter(pc.less_equal(pc.binary_length(counts.field(0)), _LONGEST_TABLE_ENTRY))
+
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (texts for batch in batches for texts in text_slices(batch["text"], SLICE_BYTES))
+        yield _summarise(map(tally, slices), size)
+
+    def of_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _summarise((row.values for batch in batches for row in batch["top"]), size)
+
+    summaries = docs.select(text_column()).mapInArrow(of_texts, _SUMMARY)
+    summaries, n_summaries = checkpoint_and_count(summaries)
+    while n_summaries > 1:
+        n_summaries = -(-n_summaries // _SUMMARIES_PER_TASK)
+        summaries = summaries.repartition(n_summaries).mapInArrow(of_summaries, _SUMMARY)
+    return summaries.selectExpr("explode(top.text)").toArrow()[0].combine_chunks()
+
+
+def _summarise(tallies: Iterable[pa.StructArray], size: int) -> pa.RecordBatch:
+    """Add up arrays of (text, count), keeping no more than the ``size`` highest at any time."""
+    top = pa.table({"text": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+    for tally in tallies:
+        both = pa.concat_tables([top, pa.table(tally.flatten(), top.column_names)])
+        totals = both.group_by("text", use_threads=False).aggregate([("n", "sum")])
+        top = totals.rename_columns({"n_sum": "n"}).sort_by([("n", "descending")])[:size]
+    entries = pa.StructArray.from_arrays([c.combine_chunks() for c in top], top.column_names)
+    return pa.record_batch({"top": to_lists([len(top)], entries)})
