@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tripgrid.kernels import ragged
 from tripgrid.llm.kernels.hashing import SortedHashes, hash_columns, mix
 from tripgrid.llm.kernels.symbols import START, Sequences
-from tripgrid.runtime import checkpoint
 
 ToSymbols = Callable[[pa.Array], Sequences]
 
@@ -67,9 +66,9 @@ class Counts(NamedTuple):
 
 
 def gather_counts(ngrams: DataFrame, order: int, max_ngrams: int) -> Counts:
-    """From ``count_ngrams``, up to ``max_ngrams`` of the highest counts of any length."""
+    """Up to ``max_ngrams`` of the highest counts of any length, from saved ``count_ngrams``."""
     names = _symbol_columns(order)
-    level = everything = checkpoint(ngrams)
+    level = everything = ngrams
     for shortened in range(1, order):
         level = level.groupBy("label", *names[shortened:]).agg(F.expr("count(*) AS n"))
         everything = everything.unionByName(level, allowMissingColumns=True)

@@ -1,9 +1,9 @@
 """Language identification with a Kneser-Ney character model for each language.
 
-A text gets the language whose model gives it the lowest cross-entropy per character. Even the
-lowest can be too high, as for gibberish or a language that was not learned. To tell, every model is
-tried on labelled texts of its language and on *foreign* ones: the same texts spelled backwards. The
-place of a cross-entropy between those two is calibrated into a score.
+A text gets the language whose model gives it the lowest cross-entropy per character. That can be
+wrong in two ways, and both are calibrated on labelled texts. Even the lowest may be too high, as
+for gibberish or a language that was not learned; the same texts spelled backwards show what such
+*foreign* text costs. And a rival language may come too close, as in a text that mixes two.
 """
 
 import numpy as np
@@ -17,16 +17,18 @@ from tripgrid.llm.calibration import Calibration
 from tripgrid.llm.frames import WorkerCopy, bounded_sample, text_column, with_fields
 from tripgrid.llm.kernels.symbols import LetterSymbols
 from tripgrid.llm.kneser_ney import KneserNey, count_ngrams, gather_counts
+from tripgrid.runtime import checkpoint
 
 UNDETERMINED = "und"
+# The most n-grams times languages, which keeps the broadcast models below 200 MB.
+_MAX_CELLS = 20_000_000
 
 
 class LanguageIdentifier:
     """Models learned from all ``text`` of the documents (``doc_id``) that have a ``lang``.
 
-    They keep at most ``max_ngrams`` n-grams of up to ``order`` characters, which take about 60
-    bytes each plus 8 per language. The scores are calibrated on at most ``calibration_docs``
-    documents.
+    They keep at most ``max_ngrams`` n-grams of up to ``order`` characters, and fewer if there are
+    very many languages. The scores are calibrated on at most ``calibration_docs`` documents.
     """
 
     def __init__(
@@ -40,10 +42,12 @@ class LanguageIdentifier:
             "doc_id", F.col("lang").cast("string").alias("label"), text_column()
         )
         letters = LetterSymbols()
-        counts = gather_counts(count_ngrams(labelled, letters, order), order, max_ngrams)
+        ngrams = checkpoint(count_ngrams(labelled, letters, order))
+        n_languages = max(ngrams.select("label").distinct().count(), 1)
+        counts = gather_counts(ngrams, order, min(max_ngrams, _MAX_CELLS // n_languages))
         self.languages = list(counts.labels)
         self._models = WorkerCopy(docs.sparkSession, KneserNey(counts, letters))
-        self._calibrate(bounded_sample(labelled, calibration_docs, "doc_id"))
+        self._confidence = self._calibrate(bounded_sample(labelled, calibration_docs, "doc_id"))
 
     def identify(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """Add ``lang_pred``, ``cross_entropy`` in nats, ``score`` from 0 to 1, and ``rejected``.
@@ -54,7 +58,7 @@ class LanguageIdentifier:
         the others are ``und`` too, but score 0.5. Every row is kept, repeated or not, and columns
         with the new names are replaced.
         """
-        models, curve, native, foreign = self._models, self._curve, self._native, self._foreign
+        models, confidence, n_languages = self._models, self._confidence, len(self.languages)
         names = pa.array([*self.languages, UNDETERMINED])
 
         @F.arrow_udf("lang_pred string, cross_entropy double, score double, rejected boolean")
@@ -62,12 +66,12 @@ class LanguageIdentifier:
             has_letter = ragged.to_numpy(pc.match_substring_regex(texts, r"\pL").fill_null(False))
             best, lowest = np.zeros(len(texts), np.int64), np.full(len(texts), np.nan)
             scores = np.full(len(texts), 0.5)
-            if len(native):
+            if n_languages:
                 entropies, _ = models.get().cross_entropies(texts)
                 best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-                scores = curve(_fluency(lowest, native[best], foreign[best]))
+                scores = confidence(entropies)
             return ragged.to_structs(
-                lang_pred=names.take(np.where(has_letter, best, len(native))),
+                lang_pred=names.take(np.where(has_letter, best, n_languages)),
                 cross_entropy=pa.array(lowest, mask=~has_letter | np.isnan(lowest)),
                 score=scores * has_letter,
                 rejected=~has_letter | (scores < min_score),
@@ -75,30 +79,45 @@ class LanguageIdentifier:
 
         return with_fields(docs, judge(text_column()), judge.returnType.names)
 
-    def _calibrate(self, sample: DataFrame) -> None:
+    def _calibrate(self, sample: DataFrame) -> "_Confidence":
         models, languages = self._models, pa.array(self.languages, pa.string())
 
-        @F.arrow_udf("language int, native double, foreign double")
-        def try_out(labels: pa.Array, texts: pa.Array) -> pa.Array:
-            language = pc.index_in(labels, languages)
-            own = np.arange(len(texts)), ragged.to_numpy(language)
-            native, foreign = (
-                models.get().cross_entropies(t)[0][own] for t in (texts, pc.utf8_reverse(texts))
-            )
-            return ragged.to_structs(language=language, native=native, foreign=foreign)
+        @F.arrow_udf("array<double>")
+        def entropies_of(texts: pa.Array) -> pa.Array:
+            entropies, _ = models.get().cross_entropies(texts)
+            return ragged.to_lists(np.full(len(texts), len(languages)), entropies.ravel())
 
         usable = sample.where(F.col("label").isin(self.languages) & F.col("text").rlike(r"\pL"))
-        tried = usable.select(try_out("label", "text").alias("tried")).select("tried.*").toArrow()
-        language, native, foreign = map(ragged.to_numpy, tried.columns)
-        self._native, self._foreign = (
-            _medians(entropies, language, len(languages)) for entropies in (native, foreign)
-        )
-        fluency = _fluency(
-            np.stack((native, foreign)), self._native[language], self._foreign[language]
-        )
-        # The two medians are examples too, so that the curve exists without a sample.
+        tried = usable.select("label", entropies_of("text"), entropies_of(F.reverse("text")))
+        labels, *both_ways = tried.toArrow().columns
+        tables = (ragged.items_of(rows).reshape(len(labels), len(languages)) for rows in both_ways)
+        return _Confidence(ragged.to_numpy(pc.index_in(labels, languages)), *tables)
+
+
+class _Confidence:
+    """The chance that a text is fluent in its best language, times that of this being its own.
+
+    It is fitted to the cross-entropies of texts of a known ``language``, and of them ``backwards``.
+    """
+
+    def __init__(self, language: np.ndarray, entropies: np.ndarray, backwards: np.ndarray):
+        own, n_languages = (np.arange(len(language)), language), entropies.shape[1]
+        self._native = _medians(entropies[own], language, n_languages)
+        self._span = np.maximum(_medians(backwards[own], language, n_languages) - self._native, 0.1)
+        # Each curve also gets clear-cut examples, so that it exists without a sample.
+        fluency = self._fluency(np.stack((entropies[own], backwards[own])), language)
         examples = np.hstack((fluency, [[1], [0]])).ravel()
-        self._curve = Calibration.fit(examples, np.repeat([True, False], len(language) + 1))
+        self._is_fluent = Calibration.fit(examples, np.repeat([True, False], len(language) + 1))
+        is_best = entropies[own] == entropies.min(axis=1, initial=np.inf)
+        self._is_right = Calibration.fit(np.append(_lead(entropies), 1), np.append(is_best, True))
+
+    def __call__(self, entropies: np.ndarray) -> np.ndarray:
+        fluency = self._fluency(entropies.min(axis=1), entropies.argmin(axis=1))
+        return self._is_fluent(fluency) * self._is_right(_lead(entropies))
+
+    def _fluency(self, entropies: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """1 at the usual cross-entropy of a language's own texts, and 0 at that of foreign ones."""
+        return 1 - (entropies - self._native[language]) / self._span[language]
 
 
 def keep_identified(
@@ -109,9 +128,10 @@ def keep_identified(
     return identifier.identify(rows, min_score).where("NOT rejected").select("row.*")
 
 
-def _fluency(entropies: np.ndarray, native: np.ndarray, foreign: np.ndarray) -> np.ndarray:
-    """1 at the usual cross-entropy of a language's own texts, and 0 at that of foreign ones."""
-    return 1 - (entropies - native) / np.maximum(foreign - native, 0.1)
+def _lead(entropies: np.ndarray) -> np.ndarray:
+    """From 0 to 1, how much likelier per character the best language is than the second."""
+    best, second = np.sort(np.pad(entropies, ((0, 0), (0, 2)), constant_values=np.inf))[:, :2].T
+    return 1 - np.exp(best - second)
 
 
 def _medians(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:

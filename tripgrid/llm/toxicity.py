@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.sql import double, exprs
+from tripgrid.functions.sql import exprs
 from tripgrid.kernels import ragged
 from tripgrid.llm.calibration import Calibration
 from tripgrid.llm.frames import WorkerCopy, bounded_sample, text_column, with_fields
@@ -24,8 +24,9 @@ class ToxicityScorer:
     """Models learned from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     At most ``max_docs`` labelled ids of each class are used, and at most ``max_ngrams`` n-grams of
-    up to ``order`` words are kept, at about 80 bytes each. A word is telling from a G statistic of
-    ``min_evidence``. Labels with a null are ignored, and an id that has both labels is toxic.
+    up to ``order`` words are kept, at about 80 bytes each. A word is telling if one class uses it
+    ``min_ratio`` times as often as the other, with a G statistic of ``min_evidence``. Copies of a
+    text count once, labels with a null are ignored, and an id that has both labels is toxic.
     """
 
     def __init__(
@@ -36,27 +37,32 @@ class ToxicityScorer:
         max_docs: int = 8000,
         max_ngrams: int = 300_000,
         min_evidence: float = 15.0,
+        min_ratio: float = 5.0,
     ):
+        if order < 2:
+            raise ValueError("continuation counts need n-grams of at least two words")
         complete = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         marks = checkpoint(complete.groupBy("doc_id").agg(F.expr("max(BOOLEAN(toxic)) AS label")))
         toxic, ordinary = (
             bounded_sample(marks.where(kind), max_docs, "doc_id") for kind in ("label", "NOT label")
         )
         chosen = lookup_side(toxic.union(ordinary), 2 * max_docs)
-        examples, n_toxic = checkpoint_and_count(
-            docs.select("doc_id", text_column()).join(chosen, "doc_id").distinct(), "label"
-        )
+        labelled = docs.select("doc_id", text_column()).join(chosen, "doc_id")
+        examples, n_toxic = checkpoint_and_count(labelled.drop("doc_id").distinct(), "label")
         n_ordinary = examples.count() - n_toxic
 
-        telling = _telling_words(examples, n_toxic, n_ordinary, min_evidence, max_ngrams)
-        ngrams = count_ngrams(examples, word_symbols, order, once_per_text=True)
+        ngrams = checkpoint(count_ngrams(examples, word_symbols, order, once_per_text=True))
+        tested = _test_words(_independent_uses(examples, ngrams, order), n_toxic, n_ordinary)
+        clear = tested.where((F.col("evidence") >= min_evidence) & (F.col("ratio") >= min_ratio))
+        strongest = clear.orderBy(F.desc("evidence"), "word").limit(max_ngrams)
+        telling = ragged.to_numpy(strongest.toArrow()["word"]).view(np.uint64)
         counts = gather_counts(ngrams, order, max_ngrams)
         models = KneserNey(counts, word_symbols, is_shared=lambda words: ~np.isin(words, telling))
         self._models = WorkerCopy(docs.sparkSession, models)
 
         # The classes were sampled at different rates, which the calibration undoes.
-        labelled = dict(marks.groupBy("label").count().collect())
-        odds = labelled.get(True, 1) * max(n_ordinary, 1) / labelled.get(False, 1) / max(n_toxic, 1)
+        sizes = dict(marks.groupBy("label").count().collect())
+        odds = sizes.get(True, 1) * max(n_ordinary, 1) / sizes.get(False, 1) / max(n_toxic, 1)
         untuned = self._judgement(Calibration(np.zeros(1), np.zeros(1)))
         tried = examples.select(untuned["log_ratio"], "label").toArrow()
         self._curve = Calibration.fit(*map(ragged.to_numpy, tried.columns), odds)
@@ -83,26 +89,27 @@ class ToxicityScorer:
         return judge(text_column())
 
 
-def _telling_words(
-    examples: DataFrame, n_toxic: int, n_ordinary: int, min_evidence: float, max_words: int
-) -> np.ndarray:
-    """The words that occur in clearly different shares of the two classes' documents."""
-    if not n_toxic or not n_ordinary:
-        return np.empty(0, np.uint64)
+def _independent_uses(examples: DataFrame, ngrams: DataFrame, order: int) -> DataFrame:
+    """How often each ``word`` is used, in ``toxic`` and in ``ordinary`` texts.
+
+    That is in how many documents or after how many different words, whichever is less. So neither a
+    text that repeats itself nor a crowd of near copies makes its words look telling.
+    """
     documents = count_ngrams(examples, word_symbols, order=1, once_per_text=True)
-    words = documents.groupBy("s0").agg(*exprs("sum(IF(label, n, 0)) AS toxic", "sum(n) AS n"))
-    n_docs = n_toxic + n_ordinary
-    # The cells of the table of class against having the word: observed, row total, column total.
-    cells = [
-        ("toxic", "n", n_toxic),
-        ("n - toxic", "n", n_ordinary),
-        (f"{n_toxic} - toxic", f"{n_docs} - n", n_toxic),
-        (f"{n_ordinary} - n + toxic", f"{n_docs} - n", n_ordinary),
-    ]
+    contexts = ngrams.groupBy("label", ngrams.columns[order]).count()
+    uses = documents.union(contexts).toDF("label", "word", "n").groupBy("label", "word").min("n")
+    by_class = exprs("sum(IF(label, n, 0)) AS toxic", "sum(IF(label, 0, n)) AS ordinary")
+    return uses.toDF("label", "word", "n").groupBy("word").agg(*by_class)
+
+
+def _test_words(uses: DataFrame, n_toxic: int, n_ordinary: int) -> DataFrame:
+    """The G statistic of class against use as ``evidence``, and the ``ratio`` of the two rates."""
+    n_docs, n_uses = n_toxic + n_ordinary, "(toxic + ordinary)"
     terms = (
-        f"IF({seen} > 0, ({seen}) * ln(({seen}) / ({row}) / {double(column / n_docs)}), 0)"
-        for seen, row, column in cells
+        f"IF({seen} > 0, {seen} * ln({seen} / {row_total} * {n_docs} / {size}), 0)"
+        for own, size in (("toxic", n_toxic), ("ordinary", n_ordinary))
+        for seen, row_total in ((own, n_uses), (f"({size} - {own})", f"({n_docs} - {n_uses})"))
     )
-    tested = words.selectExpr("s0", f"2 * ({' + '.join(terms)}) AS evidence")
-    telling = tested.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "s0")
-    return ragged.to_numpy(telling.limit(max_words).toArrow()["s0"]).view(np.uint64)
+    rates = f"toxic * {n_ordinary}D, ordinary * {n_toxic}D"
+    ratio = f"coalesce(try_divide(greatest({rates}), least({rates})), DOUBLE('inf')) AS ratio"
+    return uses.selectExpr("word", f"2 * ({' + '.join(terms)}) AS evidence", ratio)
