@@ -5,6 +5,8 @@ but the last return the columns that they were given, whatever else is among the
 passes through as an empty one. The operators' docstrings have the details of each odd case.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,8 +84,22 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, or with ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("inputs", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder, which gets a table for each stage")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
+    run(spark, options.inputs, options.output)
+
+
 def _with_lengths(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date with the texts."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.expr("BIGINT(char_length(text))"))
+
+
+if __name__ == "__main__":
+    main()
