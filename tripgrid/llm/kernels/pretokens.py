@@ -6,12 +6,12 @@ tokens are exactly the text's. Where that is in doubt, a part simply spans sever
 
 import json
 import os
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tripgrid.kernels import ragged
 from tripgrid.llm.kernels.hashing import SortedHashes, hash_spans
@@ -37,7 +37,10 @@ _KNOWN_FRONT_ENDS = [
     ),
 ]
 
-_PARTS_PER_CALL = 2000
+# One word of Latin or Cyrillic letters, which normalising can do no more to than lower its case.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+_WORDS_PER_TEXT = 100
+_TEXTS_PER_CALL = 200
 
 
 def _cut_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -76,14 +79,14 @@ class Encoder:
         self._definition, self._keeps_ids, self._cache_tokens = definition, keeps_ids, cache_tokens
         self._is_cut, self._ends_space = _cut_tables()
         self._require_known_cuts(json.loads(definition))
-        self._tokenizer: Tokenizer | None = None
+        self._library: _Library | None = None
         self._table = SortedHashes(np.empty(0, np.uint64))
         # Each entry, first the table's and then the cache's, has the tokens between two offsets.
         self._offsets, self._ids = np.zeros(1, np.int32), np.empty(0, np.uint32)
         self._clear_cache()
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"_tokenizer": None}
+        return vars(self) | {"_library": None}
 
     def split(self, texts: pa.Array) -> Parts:
         """Cut before white space, before a word's punctuation, and after a lone line feed."""
@@ -141,15 +144,12 @@ class Encoder:
         return entries
 
     def _add_entries(self, pretokens: pa.Array) -> None:
-        sizes, ids = [], [self._ids]
-        for low in range(0, len(pretokens), _PARTS_PER_CALL):
-            batch = pretokens[low : low + _PARTS_PER_CALL].to_pylist()
-            encoded = self._library().encode_batch_fast(batch, add_special_tokens=False)
-            sizes.extend(map(len, encoded))
-            if self._keeps_ids:
-                ids.append(np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32))
-        ends = self._offsets[-1] + np.cumsum(sizes, dtype=np.int32)
-        self._offsets, self._ids = np.append(self._offsets, ends), np.concatenate(ids)
+        self._library = self._library or _Library(self._definition)
+        encoded = self._library.encode(pretokens)
+        ends = self._offsets[-1] + np.cumsum(ragged.sizes_of(encoded), dtype=np.int32)
+        self._offsets = np.append(self._offsets, ends)
+        if self._keeps_ids:
+            self._ids = np.append(self._ids, ragged.items_of(encoded))
 
     def _clear_cache(self) -> None:
         """The cache is a sorted array of hashes, which ends with one that stands for none."""
@@ -157,15 +157,6 @@ class Encoder:
         self._offsets = self._offsets[: len(self._table) + 1]
         self._ids = self._ids[: self._offsets[-1]]
 
-    def _library(self) -> Tokenizer:
-        if self._tokenizer is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
-
     def _require_known_cuts(self, settings: dict) -> None:
         if (settings["normalizer"], settings["pre_tokenizer"]) not in _KNOWN_FRONT_ENDS:
             raise ValueError("the tokenizer normalises or splits text in an unsupported way")
@@ -175,3 +166,50 @@ class Encoder:
             is_cut = len(self.split(pa.array([content])).bounds) > 2 or content != content.strip()
             if looks_around or is_cut:
                 raise ValueError(f"the added token {content!r} reaches across pre-tokens")
+
+
+class _Library:
+    """Encodes pre-tokens with ``tokenizers``.
+
+    Normalising and splitting cost it several times what merging does. Plain words need neither, so
+    they go to the same model by the hundred, and are told apart again by their tokens' lengths.
+    """
+
+    def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._whole = Tokenizer.from_str(definition)
+        self._whole.no_truncation()
+        self._whole.no_padding()
+        self._bare = Tokenizer(self._whole.model)
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        steps = [pre_tokenizers.CharDelimiterSplit("\n"), to_bytes]
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence(steps)
+
+        vocabulary, word_end = self._bare.get_vocab(), self._bare.model.end_of_word_suffix or ""
+        self._n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self._n_bytes[number] = len(token.removesuffix(word_end))
+
+    def encode(self, pretokens: pa.Array) -> pa.ListArray:
+        """The ids of each pre-token."""
+        is_plain = ragged.to_numpy(pc.match_substring_regex(pretokens, _PLAIN_WORD))
+        words = pretokens.filter(is_plain).cast(pa.string())
+        if self._whole.normalizer is not None:
+            words = pc.utf8_lower(pc.ascii_ltrim(words, " "))
+        lots = ragged.to_lists(np.bincount(np.arange(len(words)) // _WORDS_PER_TEXT), words)
+        ids = ragged.items_of(_ids_of(self._bare, pc.binary_join(lots, "\n")))
+        bounds = np.searchsorted(ragged.offsets_of(self._n_bytes[ids]), ragged.utf8_bytes(words)[1])
+
+        others = _ids_of(self._whole, pretokens.filter(~is_plain))
+        both = pa.concat_arrays([others, ragged.to_lists(np.diff(bounds), ids)])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+
+def _ids_of(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    lists = [pa.array([], pa.list_(pa.uint32()))]
+    for low in range(0, len(texts), _TEXTS_PER_CALL):
+        batch = texts[low : low + _TEXTS_PER_CALL].to_pylist()
+        encodings = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        lists.append(pa.array([encoding.ids for encoding in encodings], lists[0].type))
+    return pa.concat_arrays(lists)
