@@ -11,6 +11,7 @@ import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import accumulate, takewhile
 from typing import NamedTuple
 
@@ -41,10 +42,14 @@ class Commit(NamedTuple):
     key: Sequence[str]
     based_on: int = 0
 
+    @property
+    def number(self) -> int:
+        return int(self.name.partition("-")[0])
+
     @property
     def earlier_version(self) -> int:
         """The version whose rows this commit adds to; 0 if it holds the whole table."""
-        return self.based_on if self.kind in ("replace", "compact") else int(self.name[:8]) - 1
+        return self.based_on if self.kind in ("replace", "compact") else self.number - 1
 
 
 class Table:
@@ -66,6 +71,8 @@ class Table:
         self._partition_by = list(partition_by)
         self._format = file_format
         self._commits: dict[int, Commit] = {}
+        # A commit's files never change, so the latest listings of them can be used again.
+        self._scan = lru_cache(maxsize=4)(self._open)
 
     def version(self) -> int:
         """The number of commits so far; 0 if the table does not exist. It lists no folder."""
@@ -102,8 +109,8 @@ class Table:
         newest_first = [every[name] for name in sorted(every, reverse=True)]
         found = checkpoint(self._find(newest_first, keys, key, among))
         return [
-            self._current_rows(found.where(found.commit.isin([c.name for c in commits])), commits)
-            for commits in live
+            self._current_rows(found.where(F.col("commit").isin([c.name for c in own])), own)
+            for own in live
         ]
 
     def partitions_of(self, rows: DataFrame) -> Column:
@@ -223,6 +230,10 @@ class Table:
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
         """Everything that the commits wrote. Their folder names arrive as the column ``commit``."""
+        return self._scan(tuple(commit.number for commit in commits))
+
+    def _open(self, numbers: Sequence[int]) -> DataFrame:
+        commits = list(map(self._commit, numbers))
         schema = StructType.fromJson(commits[0].schema)
         schema = schema.add("is_removed", "boolean").add("commit", "string")
         reader = self.spark.read.format(self._format).option("basePath", self._root.path)
