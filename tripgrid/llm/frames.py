@@ -13,6 +13,7 @@ from tripgrid.runtime import tasks_for
 
 _Value = TypeVar("_Value")
 _LOTS = 2**62
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class WorkerCopy(Generic[_Value]):
@@ -28,6 +29,15 @@ class WorkerCopy(Generic[_Value]):
         return held["value"]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session hand rows to Python 8 MB at a time, unless it has chosen a size itself.
+
+    A batch of texts is held several times over outside the heap, by the JVM and by the worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def text_column() -> Column:
     """``text`` as a string, even where a table of nothing but nulls has lost the type."""
     return F.col("text").cast("string").alias("text")
@@ -40,17 +50,13 @@ def with_fields(rows: DataFrame, result: Column, names: Iterable[str]) -> DataFr
     return rows.withColumn(scratch, result).withColumns(fields).drop(scratch)
 
 
-def is_drawn(share: float | Column, *keys: str) -> Column:
-    """A repeatable draw that holds for the given share of all keys."""
-    return F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(_LOTS)) / _LOTS <= share
-
-
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """At most ``size`` rows, drawn from the whole table by a hash of ``keys``.
 
     The same rows come in the same order however the table is partitioned.
     """
-    drawn = rows.where(is_drawn(size / max(rows.count(), 1), *keys))
+    lot = F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(_LOTS)) / _LOTS
+    drawn = rows.where(lot <= size / max(rows.count(), 1))
     return drawn.orderBy(F.xxhash64(*keys)).limit(size)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.kernels import ragged
+from tripgrid.llm.frames import use_small_batches
 from tripgrid.llm.kernels.hashing import SortedHashes, hash_columns, mix
 from tripgrid.llm.kernels.symbols import START, Sequences
 
@@ -29,6 +30,7 @@ def count_ngrams(
     labelled: DataFrame, to_symbols: ToSymbols, order: int, once_per_text: bool = False
 ) -> DataFrame:
     """How often (``n``) each ``label`` has each n-gram ``s0``, ``s1``, ... in its ``text``."""
+    use_small_batches(labelled.sparkSession)
     names = _symbol_columns(order)
 
     def count_slice(texts: pa.Array) -> Iterator[dict[str, np.ndarray]]:

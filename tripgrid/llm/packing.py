@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.kernels import ragged
-from tripgrid.llm.frames import WorkerCopy, running_total, slice_count, text_column
+from tripgrid.llm.frames import (
+    WorkerCopy,
+    running_total,
+    slice_count,
+    text_column,
+    use_small_batches,
+)
 from tripgrid.llm.kernels.pretokens import Encoder
 from tripgrid.llm.packing_plan import Pattern, plan_packing
 from tripgrid.llm.token_counts import SLICE_BYTES
@@ -42,6 +48,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     spark = docs.sparkSession
+    use_small_batches(spark)
     pieces = checkpoint(_cut_pieces(docs, tokenizer, capacity, end_id, with_ids))
     histogram = np.zeros(capacity + 1, np.int64)
     for length, n_pieces in pieces.groupBy("length").count().collect():

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.kernels.ragged import text_slices, to_lists
-from tripgrid.llm.frames import WorkerCopy, text_column
+from tripgrid.llm.frames import WorkerCopy, text_column, use_small_batches
 from tripgrid.llm.kernels.pretokens import Encoder
 from tripgrid.runtime import checkpoint_and_count
 
-SLICE_BYTES = 2**22
+SLICE_BYTES = 3 * 2**20
 _LONGEST_TABLE_ENTRY = 48
 _SUMMARY = "top array<struct<text: string, n: bigint>>"
 _SUMMARIES_PER_TASK = 64
@@ -41,6 +41,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, table_size: int = 2**16) -> Da
     Null and empty texts have no tokens, and long ones are counted whole. Every row is kept,
     repeated or not, with its other columns; one named ``n_tokens`` is replaced.
     """
+    use_small_batches(docs.sparkSession)
     encoder = Encoder(tokenizer)
     encoder.set_table(_frequent_pretokens(docs, encoder, table_size))
     shared = WorkerCopy(docs.sparkSession, encoder)
