@@ -97,22 +97,20 @@ class Mix:
     def documents(self) -> DataFrame:
         """The rows of ``docs``, each once for every epoch that takes it, in the order of the mix.
 
-        The document at which a source reaches its target is cut short there.
+        The document at which a source reaches its target is cut short there. Rows that agree in id,
+        source and text all take their other columns from the least of them.
         """
         uses = self._pieces.groupBy("document", "size", "copy", "epoch").agg(
             *exprs("sum(n_words) AS n_words", "min(struct(slot, offset)) AS place")
         )
         rows = self._docs.selectExpr(f"{_DOCUMENT} AS document", "struct(*) AS row")
-        copy = "row_number() OVER (PARTITION BY document ORDER BY others) AS copy"
+        turn = "row_number() OVER (PARTITION BY document ORDER BY others) AS turn"
         others = F.col("row").dropFields("text").cast("string")
-        copies = rows.withColumn("others", others).selectExpr("document", "row", copy)
-        # Copies are matched by a difference, so that the join reuses the window's shuffle.
-        taken = copies.join(uses.withColumnRenamed("copy", "used").hint("merge"), "document")
+        firsts = rows.withColumn("others", others).selectExpr("document", "row", turn)
+        taken = firsts.where("turn = 1").join(uses.hint("merge"), "document")
         words = r"split(row.text, '(?<=\\S)(?=\\s)')"
         text = f"IF(n_words = size, row.text, array_join(slice({words}, 1, INT(n_words)), ''))"
-        cut = taken.where("copy - used = 0").select(
-            F.col("row").withField("text", F.expr(text)).alias("row"), "place"
-        )
+        cut = taken.select(F.col("row").withField("text", F.expr(text)).alias("row"), "place")
         return cut.orderBy("place").select("row.*")
 
     def _with_sources(self, rows: DataFrame) -> DataFrame:
