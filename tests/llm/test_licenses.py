@@ -2,15 +2,18 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, with_clashes
 from tripgrid.llm import queries
-from tripgrid.llm.license_catalog import FULL_TEXTS
+from tripgrid.llm.license_catalog import DIGESTS, FULL_TEXTS, known_licenses, read_licenses
 from tripgrid.llm.licenses import scan_licenses
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 # The copyright holders are made up for the test.
 WHOLE_TEXTS = [
@@ -23,6 +26,12 @@ WHOLE_TEXTS = [
     (f"Copyright 2001 Example\nAll rights reserved.\n{BSD}".replace("2.", "b)"), "BSD-3-Clause"),
     (BSD.replace("copyright holder ", "copyright\nowner "), "BSD-3-Clause"),
     (FULL_TEXTS["Apache-2.0"].replace("http:", "https:"), "Apache-2.0"),
+    (f"Copyright The Example Authors\n{MIT}", "MIT"),
+    (f"MIT License\n\nCopyright Ada Example and others. All\nrights reserved.\n{MIT}", "MIT"),
+    (BSD.replace("of the copyright holder", "of Example, Inc."), "BSD-3-Clause"),
+    (BSD.replace("COPYRIGHT HOLDERS", "REGENTS").replace("HOLDER OR", "OR"), "BSD-3-Clause"),
+    (f"{MIT}\nCopyright holders may revoke this permission.", None),
+    (BSD.replace("IN NO EVENT", "IN ANY EVENT"), None),
     (MIT.replace("free of charge", "for a fee"), None),
     (f"{MIT} The Software shall not be used on Sundays.", None),
     (MIT[:-30], None),
@@ -36,6 +45,27 @@ def test_only_the_wording_of_a_whole_text_decides(spark):
     assert {row.category for row in found if row.license == "BSD-3-Clause"} == {"permissive"}
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of Debian")
+def test_every_listed_digest_is_that_of_a_published_licence(spark):
+    texts = []
+    for file in SYSTEM_LICENSES.iterdir():
+        terms, end, appendix = file.read_text("utf-8").partition("END OF TERMS AND CONDITIONS")
+        texts += [terms, terms + end, textwrap.indent(terms + end + appendix, "# ").upper()]
+    found = scan_licenses(frame(spark, enumerate(texts))).select("license", "digest")
+    assert set(map(tuple, found.collect())) >= set(DIGESTS)
+
+
+def test_a_folder_of_texts_adds_to_the_catalogue(spark, tmp_path):
+    # Both wordings are made up for the test.
+    (tmp_path / "Own 1.0+.txt").write_text("Copyright <year> <owner>\nKeep it\nto yourself.")
+    (tmp_path / "Unlicense.txt").write_text("Do as you please.")
+    catalog = known_licenses(spark).union(read_licenses(spark, tmp_path))
+    docs = frame(spark, enumerate(["KEEP IT TO YOURSELF", "Do as\nyou please!", MIT]))
+    found = scan_licenses(docs, catalog).orderBy("doc_id").select("license", "category")
+    expected = [("Own 1.0+", None), ("Unlicense", "public_domain"), ("MIT", "permissive")]
+    assert list(map(tuple, found.collect())) == expected
+
+
 def test_the_notices_of_the_sample_are_all_found(spark, corpus_dir):
     marks = {
         "Apache License": "Apache-2.0",

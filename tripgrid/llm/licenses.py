@@ -1,8 +1,9 @@
 """Recognising licences by the digest of their canonical form.
 
 The canonical form drops what the SPDX matching guidelines say to ignore: case, punctuation, white
-space, list markers, copyright lines and equivalent spellings. Any other change, even of one word,
-makes another text. Texts stay in the task that reads them; only digests are joined.
+space, list markers, copyright lines, the licensor's name and equivalent spellings. Any other
+change, even of one word, makes another text. Texts stay in the task that reads them; only digests
+are joined.
 """
 
 from functools import reduce
@@ -14,6 +15,7 @@ from tripgrid.functions.sql import exprs
 from tripgrid.llm.frames import text_column
 from tripgrid.llm.license_catalog import CATEGORIES, known_licenses
 from tripgrid.runtime import checkpoint_and_count, lookup_side
+from tripgrid.schemas import with_nulls
 
 # Spellings that mean the same in a licence, and the one that stands for both.
 _SPELLINGS = {
@@ -47,12 +49,22 @@ _SPELLINGS = {
     "wilful": "willful",
 }
 
+# The words between which a licence leaves room for the licensor's name.
+_NAME_SLOTS = {
+    "neither the name of": "contributors may be used",
+    "software is provided by": "as is and any",
+    "in no event shall": "be liable",
+}
+_NAME = r"(?:\S+ ){1,16}?"
+
 _LINE_START = r"(?m)^[^\pL\pN\n©(]*+"
+_REST_OF_NOTICE = r".*+(?:\n[^\pL\pN\n]*+(?:(?:all )?rights )?reserved)?"
 # A notice has a sign, a year or a placeholder, unlike a wrapped line that begins with "copyright".
 _COPYRIGHT_LINE = (
-    r"(?:copyright\h*(?:©|\(c\)|\d|[<\[])|©|\(c\)\h*(?:\d|copyright)).*+"
-    r"(?:\n[^\pL\pN\n]*+all rights reserved)?"
+    r"(?:copyright\h*(?:©|\(c\)|\d|[<\[{])|©|\(c\)\h*(?:\d|copyright))" + _REST_OF_NOTICE
 )
+# As a text's first line, or right under its title, it needs none of these.
+_OPENING_NOTICE = r"\A([^\pL\pN]*+(?:.*+\n[^\pL\pN]*+)??)copyright\h" + _REST_OF_NOTICE
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h"
 _SEPARATOR = r"[^\pL\pM\pN\n]"
 
@@ -60,11 +72,11 @@ _SEPARATOR = r"[^\pL\pM\pN\n]"
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Look the documents (``doc_id``, ``text``) up among known licences.
 
-    ``catalog`` has ``license``, ``category`` and ``text``, and defaults to ``known_licenses``. Both
-    the entire text and each of its lines are looked up, so a document can be a licence or carry a
-    one-line notice. Returns, per document: ``doc_id``; ``digest``, the SHA-256 of the canonical
-    text; ``license``, if the entire text is one; ``notices``, the sorted licences that lines name;
-    and ``category``, the most restrictive of all found, or null.
+    ``catalog`` has ``license``, ``category`` and a ``text`` or its ``digest``, and defaults to
+    ``known_licenses``. Both the entire text and each of its lines are looked up, so a document can
+    be a licence or carry a one-line notice. Returns, per document: ``doc_id``; ``digest``, the
+    SHA-256 of the canonical text; ``license``, if the entire text is one; ``notices``, the sorted
+    licences that lines name; and ``category``, the most restrictive of all found, or null.
 
     A null text counts as empty and matches nothing; long ones are read whole. Repeated rows and
     rows without an id each get their row. Of licences with the same wording the first by name is
@@ -73,7 +85,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
     strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category")).alias("strictness")
     known = (
-        catalog.withColumn("unit", _digest(_canonical_lines(F.col("text"))))
+        with_nulls(catalog, {"text": "string", "digest": "string"})
+        .withColumn("unit", F.coalesce("digest", _digest(_canonical_lines(F.col("text")))))
         .where("unit != sha2('', 256)")
         .groupBy("unit")
         .agg(F.min(F.struct("license", strictness, "category")).alias("known"))
@@ -106,17 +119,20 @@ def _canonical_lines(text: Column) -> Column:
     """The text's words and line feeds, in lower case and with single spaces between."""
     lower = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("\r\n"), F.lit("\n"))
     body = F.regexp_replace(lower, f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})", "")
+    body = F.regexp_replace(body, _OPENING_NOTICE, "$1")
     spaced = F.replace(F.replace(body, F.lit("&"), F.lit(" and ")), F.lit("\n"), F.lit(" \n "))
     return F.regexp_replace(spaced, f"{_SEPARATOR}+", " ")
 
 
 def _digest(lines: Column) -> Column:
-    """The digest of canonical lines, joined into one and in the standard spelling."""
+    """The digest of canonical lines, joined into one, in the standard spelling and nameless."""
     words = F.concat(F.lit(" "), F.replace(lines, F.lit("\n "), F.lit("")), F.lit(" "))
     respelled = reduce(
         lambda text, pair: F.replace(text, *(F.lit(f" {word} ") for word in pair)),
         _SPELLINGS.items(),
         words,
     )
-    has_variant = words.rlike(f" (?:{'|'.join(_SPELLINGS)}) ")
+    for before, after in _NAME_SLOTS.items():
+        respelled = F.regexp_replace(respelled, f" {before} {_NAME}{after} ", f" {before} {after} ")
+    has_variant = words.rlike(f" (?:{'|'.join([*_SPELLINGS, *_NAME_SLOTS])}) ")
     return F.sha2(F.trim(F.when(has_variant, respelled).otherwise(words)), 256)
