@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, with_clashes
@@ -20,7 +21,9 @@ from tripgrid.llm.packing_plan import best_fit, plan_packing
 from tripgrid.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from tripgrid.llm.token_counts import count_tokens, read_tokenizer
 
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 FRAGMENTS = [
+    *("▁", "Á", "\0", "\ufffd", "<s>", " " * 19),
     *" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000\u200b\u0301.,;:!?'<|>-a1sßàΣİ漢😀",
     *(" ", "\n", "'s", "'ll", "The", "word", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
@@ -29,6 +32,8 @@ ODD_ROWS = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id. " * 9), (50, "long
 
 @cache
 def library(name):
+    if name == PIECE_TOKENIZER:
+        return SentencePieceProcessor(model_proto=read_tokenizer(name))
     return Tokenizer.from_str(read_tokenizer(name))
 
 
@@ -40,6 +45,8 @@ def forgetful_encoder(name):
 
 
 def ids_of(text, name):
+    if name == PIECE_TOKENIZER:
+        return library(name).encode(text or "")
     return library(name).encode(text or "", add_special_tokens=False).ids
 
 
@@ -52,7 +59,7 @@ def sample_rows(corpus_dir):
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
-@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER, PIECE_TOKENIZER])
 @settings(max_examples=600, deadline=None)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_lookups_give_the_ids_of_the_library(name, texts):
@@ -66,6 +73,15 @@ def test_a_tokenizer_that_splits_in_another_way_is_refused():
     definition["pre_tokenizer"]["add_prefix_space"] = True
     with pytest.raises(ValueError, match="unsupported"):
         Encoder(json.dumps(definition))
+    with pytest.raises(ValueError, match="unsupported"):
+        read_tokenizer("byte_bpe_50k.tiktoken")
+
+
+def test_sentencepiece_counts_equal_the_library(spark, corpus_dir):
+    rows = sample_rows(corpus_dir) + ODD_ROWS
+    counted = count_tokens(frame(spark, rows), read_tokenizer(PIECE_TOKENIZER), table_size=500)
+    expected = [(doc_id, len(ids_of(text, PIECE_TOKENIZER))) for doc_id, text in rows]
+    assert in_order(counted.select("doc_id", "n_tokens").collect()) == in_order(expected)
 
 
 def test_counts_of_the_sample_need_no_shuffle_and_equal_the_library(spark, corpus_dir):

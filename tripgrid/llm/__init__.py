@@ -1,7 +1,8 @@
 """Preparing a text corpus for language-model training.
 
 Nothing else in the library depends on this package. Its code travels with the tasks that call it,
-so executors need NumPy and PyArrow, and ``tokenizers`` for counting and packing, but not tripgrid.
+so executors need NumPy and PyArrow, and ``tokenizers`` and ``sentencepiece`` for counting and
+packing, but not tripgrid.
 """
 
 import sys

@@ -1,105 +1,32 @@
-"""Tokenising by lookup: texts are cut into pre-tokens, and each distinct one is encoded once.
-
-A text is cut only where the tokenizer would split it whatever surrounds the place, so the parts'
-tokens are exactly the text's. Where that is in doubt, a part simply spans several pre-tokens.
-"""
-
-import json
-import os
-from typing import NamedTuple
+"""Tokenising by lookup: texts are cut into pre-tokens, and each distinct one is encoded once."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
 
 from tripgrid.kernels import ragged
 from tripgrid.llm.kernels.hashing import SortedHashes, hash_spans
+from tripgrid.llm.kernels.vocabularies import JsonVocabulary, Parts, PieceVocabulary
 
-# The two ways of normalising and splitting that the cuts below are known to agree with: byte-level
-# BPE with its built-in pattern, and lower-case BPE with word ends.
-_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_NORMALISERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_WORD_SPLITTERS = [
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-    _BYTE_LEVEL | {"use_regex": False},
-]
-_KNOWN_FRONT_ENDS = [
-    (None, _BYTE_LEVEL | {"use_regex": True}),
-    (
-        {"type": "Sequence", "normalizers": _WORD_NORMALISERS},
-        {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS},
-    ),
-]
-
-# One word of Latin or Cyrillic letters, which normalising can do no more to than lower its case.
-_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
-_WORDS_PER_TEXT = 100
-_TEXTS_PER_CALL = 200
-
-
-def _cut_tables() -> tuple[np.ndarray, np.ndarray]:
-    """By the value of two consecutive bytes: is there a cut between, and do they end a space?"""
-    is_cut, ends_space = np.zeros((2, 256, 256), bool)
-    is_cut[:, list(b" \t\n\r")] = True
-    is_cut[np.ix_([n for n in range(128) if chr(n).isalnum()], list(b".,;:!?"))] = True
-    is_cut[ord("\n"), ord("!") : ord("~") + 1] = True
-    for space in (chr(n).encode() for n in range(0x3001) if chr(n).isspace()):
-        ends_space[space[-2] if len(space) > 1 else slice(None), space[-1]] = True
-    return is_cut.ravel(), ends_space.ravel()
-
-
-class Parts(NamedTuple):
-    """The pre-tokens of a batch of texts: their bounds in ``data``, and each text's first."""
-
-    data: np.ndarray
-    bounds: np.ndarray
-    text_offsets: np.ndarray
-
-    def hashes(self) -> np.ndarray:
-        return hash_spans(self.data, self.bounds[:-1], self.bounds[1:])
-
-    def texts(self) -> pa.Array:
-        return ragged.to_texts(self.data, self.bounds)
+# The text of a ``tokenizers`` file, or the bytes of a SentencePiece model.
+Definition = str | bytes
 
 
 class Encoder:
     """Looks pre-tokens up in a fixed table, then in a cache, and encodes those that both lack.
 
-    ``definition`` is the content of a ``tokenizers`` file. Unless ``keeps_ids`` is set, only the
-    number of tokens is kept. The cache starts afresh once it holds ``cache_tokens`` tokens.
+    Unless ``keeps_ids`` is set, only the number of tokens is kept. The cache starts afresh once it
+    holds ``cache_tokens`` tokens.
     """
 
-    def __init__(self, definition: str, keeps_ids: bool = False, cache_tokens: int = 2**22):
-        self._definition, self._keeps_ids, self._cache_tokens = definition, keeps_ids, cache_tokens
-        self._is_cut, self._ends_space = _cut_tables()
-        self._require_known_cuts(json.loads(definition))
-        self._library: _Library | None = None
+    def __init__(self, definition: Definition, keeps_ids: bool = False, cache_tokens: int = 2**22):
+        kind = JsonVocabulary if isinstance(definition, str) else PieceVocabulary
+        self.vocabulary = kind(definition)
+        self._keeps_ids, self._cache_tokens = keeps_ids, cache_tokens
         self._table = SortedHashes(np.empty(0, np.uint64))
         # Each entry, first the table's and then the cache's, has the tokens between two offsets.
         self._offsets, self._ids = np.zeros(1, np.int32), np.empty(0, np.uint32)
         self._clear_cache()
 
-    def __getstate__(self) -> dict:
-        return vars(self) | {"_library": None}
-
-    def split(self, texts: pa.Array) -> Parts:
-        """Cut before white space, before a word's punctuation, and after a lone line feed."""
-        data, offsets = ragged.utf8_bytes(texts)
-        pairs = np.concatenate((np.zeros(2, np.uint16), data))
-        pairs = pairs[:-1] << 8 | pairs[1:]
-        cuts = np.flatnonzero(self._is_cut.take(pairs[1:]))
-        before = cuts - ((data[cuts - 1] == ord("\n")) & (data[cuts] > ord(" ")))
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[cuts[~self._ends_space.take(pairs[before])]] = is_bound[offsets] = True
-        bounds = np.flatnonzero(is_bound)
-        return Parts(data, bounds, np.searchsorted(bounds, offsets))
-
     def set_table(self, pretokens: pa.Array) -> None:
         """Encode the given pre-tokens now, as the fixed table."""
         data, offsets = ragged.utf8_bytes(pretokens)
@@ -111,14 +38,14 @@ class Encoder:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of every text."""
-        parts = self.split(texts)
+        parts = self.vocabulary.split(texts)
         entries = self._look_up(parts)
         sizes = self._offsets[entries + 1] - self._offsets[entries]
         return np.diff(ragged.offsets_of(sizes)[parts.text_offsets])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text begins and the last ends."""
-        parts = self.split(texts)
+        parts = self.vocabulary.split(texts)
         entries = self._look_up(parts)
         encoded = pa.ListArray.from_arrays(self._offsets, self._ids).take(entries)
         return ragged.items_of(encoded), ragged.to_numpy(encoded.offsets)[parts.text_offsets]
@@ -144,8 +71,7 @@ class Encoder:
         return entries
 
     def _add_entries(self, pretokens: pa.Array) -> None:
-        self._library = self._library or _Library(self._definition)
-        encoded = self._library.encode(pretokens)
+        encoded = self.vocabulary.encode(pretokens)
         ends = self._offsets[-1] + np.cumsum(ragged.sizes_of(encoded), dtype=np.int32)
         self._offsets = np.append(self._offsets, ends)
         if self._keeps_ids:
@@ -156,60 +82,3 @@ class Encoder:
         self._cached, self._cached_entries = np.full(1, 2**64 - 1, np.uint64), np.zeros(1, np.int32)
         self._offsets = self._offsets[: len(self._table) + 1]
         self._ids = self._ids[: self._offsets[-1]]
-
-    def _require_known_cuts(self, settings: dict) -> None:
-        if (settings["normalizer"], settings["pre_tokenizer"]) not in _KNOWN_FRONT_ENDS:
-            raise ValueError("the tokenizer normalises or splits text in an unsupported way")
-        for token in settings["added_tokens"]:
-            content = token["content"]
-            looks_around = any(token[flag] for flag in ("lstrip", "rstrip", "single_word"))
-            is_cut = len(self.split(pa.array([content])).bounds) > 2 or content != content.strip()
-            if looks_around or is_cut:
-                raise ValueError(f"the added token {content!r} reaches across pre-tokens")
-
-
-class _Library:
-    """Encodes pre-tokens with ``tokenizers``.
-
-    Normalising and splitting cost it several times what merging does. Plain words need neither, so
-    they go to the same model by the hundred, and are told apart again by their tokens' lengths.
-    """
-
-    def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._whole = Tokenizer.from_str(definition)
-        self._whole.no_truncation()
-        self._whole.no_padding()
-        self._bare = Tokenizer(self._whole.model)
-        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        steps = [pre_tokenizers.CharDelimiterSplit("\n"), to_bytes]
-        self._bare.pre_tokenizer = pre_tokenizers.Sequence(steps)
-
-        vocabulary, word_end = self._bare.get_vocab(), self._bare.model.end_of_word_suffix or ""
-        self._n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, number in vocabulary.items():
-            self._n_bytes[number] = len(token.removesuffix(word_end))
-
-    def encode(self, pretokens: pa.Array) -> pa.ListArray:
-        """The ids of each pre-token."""
-        is_plain = ragged.to_numpy(pc.match_substring_regex(pretokens, _PLAIN_WORD))
-        words = pretokens.filter(is_plain).cast(pa.string())
-        if self._whole.normalizer is not None:
-            words = pc.utf8_lower(pc.ascii_ltrim(words, " "))
-        lots = ragged.to_lists(np.bincount(np.arange(len(words)) // _WORDS_PER_TEXT), words)
-        ids = ragged.items_of(_ids_of(self._bare, pc.binary_join(lots, "\n")))
-        bounds = np.searchsorted(ragged.offsets_of(self._n_bytes[ids]), ragged.utf8_bytes(words)[1])
-
-        others = _ids_of(self._whole, pretokens.filter(~is_plain))
-        both = pa.concat_arrays([others, ragged.to_lists(np.diff(bounds), ids)])
-        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
-
-
-def _ids_of(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    lists = [pa.array([], pa.list_(pa.uint32()))]
-    for low in range(0, len(texts), _TEXTS_PER_CALL):
-        batch = texts[low : low + _TEXTS_PER_CALL].to_pylist()
-        encodings = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        lists.append(pa.array([encoding.ids for encoding in encodings], lists[0].type))
-    return pa.concat_arrays(lists)

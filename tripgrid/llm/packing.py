@@ -21,7 +21,7 @@ from tripgrid.llm.frames import (
     text_column,
     use_small_batches,
 )
-from tripgrid.llm.kernels.pretokens import Encoder
+from tripgrid.llm.kernels.pretokens import Definition, Encoder
 from tripgrid.llm.packing_plan import Pattern, plan_packing
 from tripgrid.llm.token_counts import SLICE_BYTES
 from tripgrid.runtime import checkpoint, lookup_side
@@ -31,7 +31,7 @@ _SEAT = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids: bool = False
+    docs: DataFrame, tokenizer: Definition, capacity: int, end_id: int, with_ids: bool = False
 ) -> DataFrame:
     """Place the documents (``doc_id``, ``text``) in few sequences of at most ``capacity`` tokens.
 
@@ -79,7 +79,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _cut_pieces(
-    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids: bool
+    docs: DataFrame, tokenizer: Definition, capacity: int, end_id: int, with_ids: bool
 ) -> DataFrame:
     encoder = WorkerCopy(docs.sparkSession, Encoder(tokenizer, keeps_ids=True))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.kernels.ragged import text_slices, to_lists
 from tripgrid.llm.frames import WorkerCopy, text_column, use_small_batches
-from tripgrid.llm.kernels.pretokens import Encoder
+from tripgrid.llm.kernels.pretokens import Definition, Encoder
 from tripgrid.runtime import checkpoint_and_count
 
 SLICE_BYTES = 3 * 2**20
@@ -26,12 +26,18 @@ _SUMMARY = "top array<struct<text: string, n: bigint>>"
 _SUMMARIES_PER_TASK = 64
 
 
-def read_tokenizer(file_name: str, folder: str | None = None) -> str:
-    """The definition in a ``tokenizers`` file. Only the machine that submits the job reads it."""
-    return (Path(folder or os.environ["TOKENIZER_DIR"]) / file_name).read_text(encoding="utf-8")
+def read_tokenizer(file_name: str, folder: str | None = None) -> Definition:
+    """The definition in a ``tokenizers`` file (.json) or a SentencePiece model (.model).
+
+    Only the machine that submits the job reads it.
+    """
+    file = Path(folder or os.environ["TOKENIZER_DIR"]) / file_name
+    if file.suffix not in (".json", ".model"):
+        raise ValueError(f"{file_name} is of an unsupported kind: give a .json or .model file")
+    return file.read_bytes() if file.suffix == ".model" else file.read_text(encoding="utf-8")
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, table_size: int = 2**16) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: Definition, table_size: int = 2**16) -> DataFrame:
     """Add ``n_tokens``: how many tokens ``text`` has, with no special tokens added.
 
     ``tokenizer`` is a definition from ``read_tokenizer``. The broadcast table holds at most
@@ -58,7 +64,7 @@ def _frequent_pretokens(docs: DataFrame, encoder: Encoder, size: int) -> pa.Arra
     """The heavy hitters of all documents, from summaries that are merged level by level."""
 
     def tally(texts: pa.Array) -> pa.StructArray:
-        parts = encoder.split(texts).texts().cast(pa.string())
+        parts = encoder.vocabulary.split(texts).texts().cast(pa.string())
         counts = pc.value_counts(parts)
         return counts.filter(pc.less_equal(pc.binary_length(counts.field(0)), _LONGEST_TABLE_ENTRY))
 
