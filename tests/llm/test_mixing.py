@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, prose, with_clashes, words_of
+from tests.support import settings
+from tripgrid.llm.frames import with_copies
 from tripgrid.llm.mixing import Mix, cycling_weights
 
 SOURCED = "doc_id bigint, text string, source string"
@@ -87,10 +89,19 @@ def test_the_documents_of_the_mix_hold_the_words_taken_in_its_order(mix):
 
 
 def test_a_rerun_on_other_partitions_agrees(spark, mix, as_if_huge):
-    again = mix_of(frame(spark, uneven_corpus()[::-1], SOURCED).repartition(5), block_words=16)
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        again = mix_of(frame(spark, uneven_corpus()[::-1], SOURCED).repartition(5), block_words=16)
     assert in_order(again.schedule().collect()) == in_order(mix.schedule().collect())
 
 
+def test_the_copies_of_a_much_repeated_row_are_made_by_many_tasks(spark):
+    counted = frame(spark, [("rare", 2), ("hot", 100_000)], "name string, n_copies bigint")
+    copies = with_copies(counted).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    numbers = {name: sorted(own["copy"]) for name, own in copies.groupby("name")}
+    assert numbers == {"rare": [1, 2], "hot": list(range(1, 100_001))}
+    assert copies.task.value_counts().max() < 35_000
+
+
 def test_a_budget_beyond_all_limits_and_a_source_without_weight(spark):
     docs = frame(spark, [(1, "a b", "x"), (2, "c d e", "y")], SOURCED)
     weights = frame(spark, [("x", 0.5)], "source string, weight double")

@@ -13,6 +13,7 @@ from tripgrid.runtime import tasks_for
 
 _Value = TypeVar("_Value")
 _LOTS = 2**62
+_COPIES_PER_RUN = 4096
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -60,11 +61,41 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return drawn.orderBy(F.xxhash64(*keys)).limit(size)
 
 
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Each row ``n_copies`` times, with that column replaced by the ``copy`` number, from 1.
+
+    A row with very many copies is first dealt out in runs, so no task makes or holds them all.
+    """
+    few = rows.where(f"n_copies <= {_COPIES_PER_RUN}").selectExpr("*", "1L AS run")
+    many = rows.where(f"n_copies > {_COPIES_PER_RUN}").selectExpr(
+        "*", f"explode(sequence(1L, n_copies, {_COPIES_PER_RUN})) AS run"
+    )
+    runs = few.union(many.repartition(slice_count(rows.sparkSession, 0), *many.columns))
+    copy = f"explode(sequence(run, least(run + {_COPIES_PER_RUN - 1}, n_copies))) AS copy"
+    return runs.selectExpr("*", copy).drop("n_copies", "run")
+
+
+def first_of_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """One ``row``, a struct with a ``text``, for each ``key``: the least by its other fields.
+
+    Spark applies such a limit before the shuffle too, so each task sends one row of a key.
+    """
+    others = F.col("row").dropFields("text").cast("string")
+    turn = F.row_number().over(Window.partitionBy(key).orderBy(others))
+    return rows.withColumn("turn", turn).where("turn = 1").drop("turn")
+
+
 def slice_count(spark: SparkSession, n_rows: int) -> int:
     """Into how many slices to cut a group that may hold all ``n_rows``, for ``running_total``."""
     return max(tasks_for(spark, n_rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def in_slices(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Add a ``slice_no`` that rises with the hash ``lot``, so the slices never affect the order."""
+    n_slices = slice_count(rows.sparkSession, n_rows)
+    return rows.selectExpr("*", f"shiftright(shiftright(lot, 32) * {n_slices}, 32) AS slice_no")
+
+
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], of: str) -> DataFrame:
     """Add ``before``: the sum of ``of`` over the earlier rows with the same non-null ``keys``.
 

@@ -17,13 +17,13 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.sql import exprs
 from tripgrid.kernels import ragged
 from tripgrid.llm.duplicates import FINDINGS, TileFindings, form_groups, in_tiles, merge_copies
-from tripgrid.llm.frames import text_column
+from tripgrid.llm.frames import first_of_repeats, text_column
 from tripgrid.llm.kernels.prefix_join import Tile, shingle_sets
 from tripgrid.llm.shards import ROW_BYTES, Entries, Found, Shards
 from tripgrid.runtime import checkpoint, checkpoint_and_count, checkpoint_and_release, lookup_side
@@ -64,15 +64,15 @@ def drop_near_duplicates(
 
     Exactly one row of a group stays, also if that row is repeated. Texts without words all stay.
     """
-    _, groups = _group_texts(docs, shingle_words, threshold, block_size, counts_links=False)
+    members, groups = _group_texts(docs, shingle_words, threshold, block_size, counts_links=False)
     leaders = groups.where("leads").selectExpr("struct(first_id AS id, digest) AS key", "leads")
     key = F.struct(F.expr("BIGINT(doc_id) AS id"), _digest()).alias("key")
-    rows = docs.select(key, F.struct("*").alias("row")).join(leaders.hint("merge"), "key", "left")
-    other_columns = F.col("row").dropFields("text").cast("string")
-    repeat_no = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
+    rows = docs.select(key, F.struct("*").alias("row"))
     is_blank = r"NOT coalesce(STRING(row.text), '') RLIKE '\\S'"
-    numbered = rows.withColumn("repeat_no", repeat_no)
-    return numbered.where(f"leads AND repeat_no = 1 OR {is_blank}").select("row.*")
+    if not members.groupBy("id", "digest").count().where("count > 1").isEmpty():
+        rows = first_of_repeats(rows.where(f"NOT ({is_blank})"), "key").union(rows.where(is_blank))
+    marked = rows.join(leaders.hint("merge"), "key", "left")
+    return marked.where(f"leads OR {is_blank}").select("row.*")
 
 
 def _digest() -> Column:

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.sql import exprs
-from tripgrid.llm.frames import text_column
+from tripgrid.llm.frames import text_column, with_copies
 from tripgrid.llm.license_catalog import CATEGORIES, known_licenses
-from tripgrid.runtime import checkpoint_and_count, lookup_side
+from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
 from tripgrid.schemas import with_nulls
 
 # Spellings that mean the same in a licence, and the one that stands for both.
@@ -106,13 +106,12 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
         "sort_array(collect_set(IF(is_whole, NULL, known.license))) AS notices",
         "max(struct(known.strictness, known.category)).category AS category",
     )
-    return (
+    judged = (
         found.where("is_whole OR known IS NOT NULL")
         .groupBy("doc_id", "version")
-        .agg(*verdict, F.expr("count_if(is_whole) AS n_rows"))
-        .selectExpr("*", "explode(sequence(1, n_rows)) AS copy")
-        .drop("version", "n_rows", "copy")
+        .agg(*verdict, F.expr("count_if(is_whole) AS n_copies"))
     )
+    return with_copies(checkpoint(judged)).drop("version", "copy")
 
 
 def _canonical_lines(text: Column) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.sql import double, exprs
-from tripgrid.llm.frames import running_total, slice_count
+from tripgrid.llm.frames import first_of_repeats, in_slices, running_total, slice_count, with_copies
+from tripgrid.operators.ordering import number_rows, sorted_by
 from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
 
 _SIZE = r"BIGINT(coalesce(regexp_count(STRING(text), '\\S+'), 0))"
@@ -28,9 +29,10 @@ _POINTS_PER_CELL = 64
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: those of ``cycle`` in turn, by code point and null last."""
-    turn = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(cycle)}"
-    weight = f"array({', '.join(map(double, cycle))})[{turn}] AS weight"
-    return docs.selectExpr("STRING(source) AS source").distinct().selectExpr("source", weight)
+    sources = docs.selectExpr("STRING(source) AS source").distinct()
+    numbered = number_rows(sorted_by(sources, "source IS NULL", "source"), ["true"])
+    weight = f"array({', '.join(map(double, cycle))})[INT((row_no - 1) % {len(cycle)})] AS weight"
+    return numbered.selectExpr("source", weight)
 
 
 class Mix:
@@ -58,17 +60,19 @@ class Mix:
         self._docs, self._block_words, self._seed = docs, block_words, int(seed)
         sized = docs.selectExpr(f"{_DOCUMENT} AS document", f"{_SIZE} AS size")
         distinct = sized.groupBy("document", "size").agg(F.expr("count(*) AS n_copies"))
-        self._documents, self._n_documents = checkpoint_and_count(
-            distinct.selectExpr(
-                "document", "document.source", "size", "explode(sequence(1, n_copies)) AS copy"
-            )
-        )
-        sources = _share_out(self._documents, weights, budget, max_epochs)
-        self._sources, self._n_sources = checkpoint_and_count(
-            sources.selectExpr(
-                "*", f"(quota + {block_words - 1}) div {block_words} AS n_blocks"
-            ).selectExpr("*", "sum(n_blocks) OVER (ORDER BY source) AS end_point")
+        distinct, self._n_documents = checkpoint_and_count(distinct, "n_copies")
+        distinct = distinct.selectExpr("*", "document.source")
+        self._documents = with_copies(distinct)
+
+        sources, self._n_sources = checkpoint_and_count(_weigh(distinct, weights, max_epochs))
+        shares = _share_out(sources, budget).selectExpr(
+            "*",
+            f"(quota + {block_words - 1}) div {block_words} AS n_blocks",
+            f"xxhash64({self._seed}, source) AS lot",
         )
+        laid = running_total(in_slices(shares, self._n_sources), [], ["lot", "source"], "n_blocks")
+        laid = laid.selectExpr("*", "before + n_blocks AS end_point")
+        self._sources = checkpoint(laid.drop("lot", "slice_no", "before"))
         self._pieces = checkpoint(self._blocks().join(self._slots(), ["source", "block"]))
 
     def schedule(self) -> DataFrame:
@@ -104,10 +108,9 @@ class Mix:
             *exprs("sum(n_words) AS n_words", "min(struct(slot, offset)) AS place")
         )
         rows = self._docs.selectExpr(f"{_DOCUMENT} AS document", "struct(*) AS row")
-        turn = "row_number() OVER (PARTITION BY document ORDER BY others) AS turn"
-        others = F.col("row").dropFields("text").cast("string")
-        firsts = rows.withColumn("others", others).selectExpr("document", "row", turn)
-        taken = firsts.where("turn = 1").join(uses.hint("merge"), "document")
+        if not self._documents.where("copy > 1").isEmpty():
+            rows = first_of_repeats(rows, "document")
+        taken = rows.join(uses.hint("merge"), "document")
         words = r"split(row.text, '(?<=\\S)(?=\\s)')"
         text = f"IF(n_words = size, row.text, array_join(slice({words}, 1, INT(n_words)), ''))"
         cut = taken.select(F.col("row").withField("text", F.expr(text)).alias("row"), "place")
@@ -118,15 +121,15 @@ class Mix:
 
     def _blocks(self) -> DataFrame:
         """Cut every source's shuffled epochs, as far as its quota, into pieces by ``block``."""
-        n_slices, width = slice_count(self._docs.sparkSession, self._n_documents), self._block_words
+        width = self._block_words
         shuffled = (
             self._with_sources(self._documents)
             .where("size > 0 AND quota > 0")
             .selectExpr("*", "explode(sequence(0, INT((quota - 1) div source_size))) AS epoch")
             .selectExpr("*", f"xxhash64({self._seed}, epoch, copy, document) AS lot")
-            .selectExpr("*", f"pmod(lot, {n_slices}) AS slice_no")
         )
-        laid = running_total(shuffled, ["source", "epoch"], ["lot", "document", "copy"], of="size")
+        sliced = in_slices(shuffled, self._n_documents)
+        laid = running_total(sliced, ["source", "epoch"], ["lot", "document", "copy"], of="size")
         return (
             laid.selectExpr("*", "epoch * source_size + before AS low")
             .where("low < quota")
@@ -165,35 +168,36 @@ class Mix:
         return ranked.selectExpr("slot", "source", "before AS block")
 
 
-def _share_out(
-    documents: DataFrame, weights: DataFrame, budget: float, max_epochs: int
-) -> DataFrame:
-    """Each source's ``source_size``, ``target`` and, in whole words, ``quota``.
-
-    Sources reach their limit in the order of size over weight. Holding the first few at their limit
-    leaves the others a certain ``level`` of words per weight, and the highest level is the one at
-    which repeated resharing would end.
-    """
-    sizes = documents.groupBy("source").agg(F.expr("sum(size) AS source_size"))
+def _weigh(documents: DataFrame, weights: DataFrame, max_epochs: int) -> DataFrame:
+    """Each source's ``source_size`` and ``weight``, and the ``most`` words that it may give."""
+    sizes = documents.groupBy("source").agg(F.expr("sum(size * n_copies) AS source_size"))
     given = weights.groupBy(F.expr("struct(STRING(source) AS name) AS source")).agg(
-        F.expr("max(DOUBLE(weight)) AS given")
+        F.expr("max(nanvl(DOUBLE(weight), 0D)) AS given")
     )
-    sources = sizes.join(given, "source", "left").selectExpr(
+    return sizes.join(given, "source", "left").selectExpr(
         "source",
         "source_size",
         "greatest(given, 0D) AS weight",
         f"IF(given > 0, source_size * {int(max_epochs)}, 0) AS most",
     )
-    order = "ORDER BY try_divide(most, weight), source"
-    held = f"sum(most) OVER ({order}) - most"
-    free = f"sum(weight) OVER () - sum(weight) OVER ({order}) + weight"
-    level = f"try_divide(sum(source_size) OVER () * {double(budget)} - ({held}), {free}) AS level"
-    target = "least(most, weight * coalesce(max(level) OVER (), 0)) AS target"
-    return (
-        sources.selectExpr("*", level)
-        .selectExpr("source", "source_size", target)
-        .selectExpr("*", "BIGINT(round(target)) AS quota")
-    )
+
+
+def _share_out(sources: DataFrame, budget: float) -> DataFrame:
+    """Each source's ``source_size``, ``target`` and, in whole words, ``quota``.
+
+    Holding the full sources at their limit leaves the others a higher ``level`` of words per
+    weight, which may fill more of them. Each such step takes one sum over the sources.
+    """
+    level, raised = -1.0, 0.0
+    while raised > level:
+        level = raised
+        is_full = f"most <= weight * {double(level)}"
+        left = f"sum(source_size) * {double(budget)} - sum(IF({is_full}, most, 0))"
+        per_weight = f"try_divide({left}, sum(IF({is_full}, 0, weight)))"
+        raised = sources.selectExpr(f"coalesce({per_weight}, 0D)").first()[0]
+    target = f"least(most, weight * {double(level)}) AS target"
+    shares = sources.selectExpr("source", "source_size", target)
+    return shares.selectExpr("*", "BIGINT(round(target)) AS quota")
 
 
 def _by_cell(shares: DataFrame) -> DataFrame:

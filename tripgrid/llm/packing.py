@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tripgrid.kernels import ragged
 from tripgrid.llm.frames import (
     WorkerCopy,
+    in_slices,
     running_total,
-    slice_count,
     text_column,
     use_small_batches,
 )
@@ -56,8 +56,8 @@ def pack_documents(
     seats = _seats(plan_packing(histogram))
 
     identity = ["doc_id", "piece", "ids_crc32"]
-    slice_no = F.pmod(F.xxhash64(*identity), F.lit(slice_count(spark, int(histogram.max()))))
-    ranked = running_total(pieces.withColumn("slice_no", slice_no), ["length"], identity, of="1")
+    sliced = in_slices(pieces.withColumn("lot", F.xxhash64(*identity)), int(histogram.max()))
+    ranked = running_total(sliced, ["length"], ["lot", *identity], of="1")
     seated = ranked.join(lookup_side(spark.createDataFrame(seats), len(seats)), "length")
     return seated.where("before >= first_rank AND before < end_rank").selectExpr(
         *pieces.columns,
