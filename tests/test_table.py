@@ -121,3 +121,22 @@ def test_a_citys_road_statistics_lie_in_a_minority_of_the_row_groups(spark, data
     extents, cities = list(map(extent, parts)), group(sum(parts, []), lambda row: row["city"])
     n_met = [sum(in_view(part, extent(rows)) for part in extents) for rows in cities.values()]
     assert len(parts) == 8 and max(n_met) < 4
+
+
+def test_small_upserts_to_a_large_table_are_folded_and_removals_hold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripgrid.sources.table._COMMITS_BEFORE_FOLDING", 3)
+    stored, expected = Table(spark, str(tmp_path)), dict.fromkeys(range(1000), 0)
+    base = stored.replace(spark.range(1000).selectExpr("id", "0 AS n"))
+    for n in range(1, 8):
+        changed = spark.range(2, numPartitions=1).selectExpr(f"id * {n} AS id", f"{n} AS n")
+        stored.upsert(changed, ["id"], spark.range(2 * n, 2 * n + 1), stamp=f"batch {n}")
+        expected |= {0: n, n: n}
+        del expected[2 * n]
+
+    reopened = Table(spark, str(tmp_path))
+    assert sorted(map(tuple, reopened.read().collect())) == sorted(expected.items())
+    folders = {file.split("/")[-2] for file in reopened.read().inputFiles()}
+    # The untouched base, five upserts folded into one, and the last two.
+    assert len(folders) == 4 and f"commit={base.name}" in folders
+    assert reopened.stamp() == "batch 7"
+    assert [commit.kind for commit in reopened.changes_since(1)] == ["upsert"] * 7

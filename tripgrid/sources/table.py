@@ -31,7 +31,8 @@ _MAX_TO_PICK = 20_000
 class Commit(NamedTuple):
     """One finished write. Its ``kind`` is replace, append, upsert or compact.
 
-    A compaction stands for all the commits since the version that it is ``based_on``.
+    A compaction stands for all the commits since the version that it is ``based_on``. If those are
+    upserts it has their ``key``, and supersedes earlier rows as they did.
     """
 
     kind: str
@@ -137,18 +138,9 @@ class Table:
         return self._write(rows, "replace", stamp)
 
     def append(self, rows: DataFrame, stamp: str | None = None) -> Commit:
-        """Add ``rows``, creating the table if it does not exist.
-
-        Recent appends are folded together as they pile up, so a reader meets a number of folders,
-        and a row is rewritten a number of times, that grow with the logarithm of the table's size.
-        """
+        """Add ``rows``, creating the table if it does not exist."""
         commit = self._write(rows, "append", stamp)
-        recent = list(takewhile(lambda c: c.kind != "upsert", self._live_commits()))
-        totals = enumerate(accumulate(c.n_rows for c in recent))
-        oldest = max((i for i, total in totals if 2 * recent[i].n_rows <= total), default=0)
-        if oldest + 1 >= _COMMITS_BEFORE_FOLDING:
-            folded = self.rows_of(recent[: oldest + 1])
-            self._write(folded, "compact", stamp, based_on=recent[oldest].earlier_version)
+        self._fold_recent(commit)
         return commit
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> Commit:
@@ -189,10 +181,12 @@ class Table:
             rows = rows.unionByName(markers, allowMissingColumns=True)
         commit = self._write(rows, "upsert", stamp, key)
         live = self._live_commits()
-        upserts = [c.n_rows for c in live if c.kind == "upsert"]
+        upserts = [c.n_rows for c in live if c.key]
         n_others = sum(c.n_rows for c in live) - sum(upserts)
         if len(upserts) >= _COMMITS_BEFORE_FOLDING and sum(upserts) > n_others:
             self.compact()
+        else:
+            self._fold_recent(commit)
         return commit
 
     def compact(self) -> Commit:
@@ -213,6 +207,19 @@ class Table:
         settled = (match[1] for match in own if match and int(match[2]) <= version)
         return [self._folder(name) for name in settled if name not in needed]
 
+    def _fold_recent(self, last: Commit) -> None:
+        """Fold a run of small appends, or of small upserts, together once they have piled up.
+
+        A reader then meets a number of folders, and a row is rewritten a number of times, that grow
+        with the logarithm of the table's size.
+        """
+        recent = list(takewhile(lambda c: c.key == last.key, self._live_commits()))
+        totals = enumerate(accumulate(c.n_rows for c in recent))
+        oldest = max((i for i, total in totals if 2 * recent[i].n_rows <= total), default=0)
+        if len(run := recent[: oldest + 1]) >= _COMMITS_BEFORE_FOLDING:
+            folded = self._latest_rows(self._load(run), run).drop("commit")
+            self._write(folded, "compact", last.stamp, last.key, run[-1].earlier_version)
+
     def _commit(self, number: int) -> Commit:
         if number not in self._commits:
             self._commits[number] = Commit(**json.loads(self._marker(number).read_text()))
@@ -254,17 +261,21 @@ class Table:
         return rows.join(keys, is_wanted, "left_semi")
 
     def _current_rows(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        """The loaded rows that are neither superseded nor marks of a removal."""
+        if any(commit.key for commit in commits):
+            rows = self._latest_rows(rows, commits).where("is_removed IS NULL")
+        return rows.drop("commit", "is_removed")
+
+    def _latest_rows(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         """Drop the loaded rows that a later upsert has superseded."""
-        if upserts := [commit for commit in commits if commit.kind == "upsert"]:
+        if len(commits) > 1 and (upserts := [commit for commit in commits if commit.key]):
             key = f"struct({', '.join(upserts[0].key)})"
             latest = self._load(upserts).groupBy(F.expr(f"{key} AS upserted_key"))
             latest = latest.agg(F.expr("max(commit) AS upserted_in"))
             latest = lookup_side(latest, sum(commit.n_rows for commit in upserts))
             is_stale = F.expr(f"{key} = upserted_key AND commit < upserted_in")
-            if len(commits) > 1:
-                rows = rows.join(latest, is_stale, "left_anti")
-            rows = rows.where("is_removed IS NULL")
-        return rows.drop("commit", "is_removed")
+            rows = rows.join(latest, is_stale, "left_anti")
+        return rows
 
     def _write(
         self,
