@@ -1,5 +1,6 @@
 """Street-map downloads: a JSON document of ``elements`` in each ``<folder>/<city>.json``."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,15 +9,23 @@ from tripgrid.schemas import INPUT_SCHEMAS
 from tripgrid.sources.locations import literal
 
 _CITY_LOTS = 16
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every JSON file under ``folder`` as file_path and body. Spark skips those of 0 bytes."""
-    files = spark.read.text(
-        literal(folder), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+    """Every JSON file under ``folder`` as file_path and body.
+
+    Spark lists the files of 0 bytes that a failed download leaves, but makes no row of them. They
+    are added with an empty body, so that they can be reported.
+    """
+    files = spark.read.load(
+        literal(folder), "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True
     )
-    plain_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return files.selectExpr(f"{plain_path} AS file_path", "value AS body")
+    read = files.selectExpr(_plain_path("_metadata.file_path"), "STRING(content) AS body")
+    read = read.withColumn("body", F.regexp_replace("body", f"\\A{_BYTE_ORDER_MARK}", ""))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.selectExpr(_plain_path("uri")).join(read, "file_path", "left_anti")
+    return read.union(empty.selectExpr("file_path", "'' AS body"))
 
 
 def open_downloads(files: DataFrame) -> DataFrame:
@@ -51,3 +60,7 @@ def missing_downloads(files: DataFrame, cities: DataFrame) -> DataFrame:
         .selectExpr("folder", "city", "coalesce(status, 'missing') AS status")
         .where("status != 'ok'")
     )
+
+
+def _plain_path(uri: str) -> str:
+    return f"url_decode(replace(replace({uri}, ':///', ':/'), '+', '%2B')) AS file_path"
