@@ -3,10 +3,11 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.support import settings
-from tripgrid.llm.shards import FAN_OUT, SHARD_BYTES
+from tripgrid.llm.shards import FAN_OUT, SHARD_BYTES, Shards
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +24,21 @@ def larger_corpus_dir():
 def many_shards(spark, as_if_huge):
     with settings(spark, {SHARD_BYTES: 3000, FAN_OUT: 5}):
         yield
+
+
+@pytest.fixture
+def fullest_shard(spark, monkeypatch):
+    """Makes shards small, and gives a function for the most rows in one of those dealt last."""
+    dealt, deal = [], Shards.__init__
+
+    def deal_and_remember(shards, *arguments):
+        deal(shards, *arguments)
+        dealt.append(shards)
+
+    def most_rows():
+        sizes = dealt[-1].map(lambda rows: pa.table({"n": [len(rows)]}), "n bigint")
+        return max(row.n for row in sizes.collect())
+
+    monkeypatch.setattr(Shards, "__init__", deal_and_remember)
+    with settings(spark, {SHARD_BYTES: 20_000}):
+        yield most_rows

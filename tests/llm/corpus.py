@@ -72,6 +72,13 @@ def tangled_corpus(seed):
     return [*rows, rows[40], rows[-20], (rows[0][0], rows[150][1]), (None, rows[160][1])]
 
 
+def corpus_with_hot_rows():
+    """Rows of which a third are one row, and another third one text without an id."""
+    rng = random.Random(0)
+    rows = [(doc_id, " ".join(prose(rng, 30))) for doc_id in range(300)]
+    return [*rows, *[(400, f"{rows[0][1]} more")] * 300, *[(None, rows[1][1])] * 300]
+
+
 def least_ids(ids, links):
     """For every row, the least id that the links between row numbers reach."""
     groups = [{row} for row in range(len(ids))]

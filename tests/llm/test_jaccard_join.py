@@ -10,7 +10,15 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import frame, in_order, jaccard_groups, prose, tangled_corpus, with_clashes
+from tests.llm.corpus import (
+    corpus_with_hot_rows,
+    frame,
+    in_order,
+    jaccard_groups,
+    prose,
+    tangled_corpus,
+    with_clashes,
+)
 from tripgrid.llm import jaccard_join as module
 from tripgrid.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tripgrid.llm.kernels.prefix_join import Tile
@@ -30,6 +38,12 @@ def test_many_shards_and_small_blocks_change_nothing(spark, many_shards):
     assert in_order(found.collect()) == in_order(jaccard_groups(rows, 3, Fraction(7, 10)))
 
 
+def test_the_repeats_of_one_row_all_count_but_do_not_fill_one_shard(spark, fullest_shard):
+    rows = corpus_with_hot_rows()
+    assert in_order(jaccard_join(frame(spark, rows)).collect()) == in_order(jaccard_groups(rows))
+    assert fullest_shard() < 150
+
+
 def test_the_threshold_is_inclusive_and_long_texts_are_read_to_the_end(spark):
     rng = random.Random(0)
     short, long = [f"s{n}" for n in range(14)], prose(rng, 60_000)

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.llm.corpus import (
+    corpus_with_hot_rows,
     frame,
     in_order,
     prose,
@@ -54,6 +55,12 @@ def test_many_shards_and_other_lengths_stay_exact(spark, many_shards, width):
     assert_equals_brute_force(find_repeats(frame(spark, rows), width), rows, width)
 
 
+def test_the_repeats_of_one_row_are_all_cut_but_do_not_fill_one_shard(spark, fullest_shard):
+    rows = corpus_with_hot_rows()
+    assert_equals_brute_force(find_repeats(frame(spark, rows)), rows, 13)
+    assert fullest_shard() < 150
+
+
 def test_the_shortest_repeat_is_found_at_every_alignment_and_a_shorter_one_at_none(spark):
     rng = random.Random(0)
     source = prose(rng, 50_000, n_kinds=10**9)

@@ -13,6 +13,7 @@ Shingles are compared by hashes of 56 bits.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tripgrid.kernels import ragged
 from tripgrid.llm.duplicates import FINDINGS, TileFindings, form_groups, in_tiles, merge_copies
 from tripgrid.llm.frames import first_of_repeats, text_column
 from tripgrid.llm.kernels.prefix_join import Tile, shingle_sets
-from tripgrid.llm.shards import ROW_BYTES, Entries, Found, Shards
+from tripgrid.llm.shards import ROW_BYTES, Entries, Found, Load, Shards
 from tripgrid.runtime import checkpoint, checkpoint_and_count, checkpoint_and_release, lookup_side
 
 # A larger set takes the room of several in a block.
@@ -48,8 +49,8 @@ def jaccard_join(
     usual, and a group without any id has a null ``component_id``. Other columns are ignored, and an
     empty table gives no rows.
     """
-    members, groups = _group_texts(docs, shingle_words, threshold, block_size, counts_links=True)
-    return members.join(groups, "digest").selectExpr(
+    grouped = _group_texts(docs, shingle_words, threshold, block_size, counts_links=True)
+    return grouped.members.join(grouped.texts, "digest").selectExpr(
         "id AS doc_id",
         "size AS n_shingles",
         "IF(size = 0, id, component_id) AS component_id",
@@ -64,12 +65,14 @@ def drop_near_duplicates(
 
     Exactly one row of a group stays, also if that row is repeated. Texts without words all stay.
     """
-    members, groups = _group_texts(docs, shingle_words, threshold, block_size, counts_links=False)
-    leaders = groups.where("leads").selectExpr("struct(first_id AS id, digest) AS key", "leads")
+    grouped = _group_texts(docs, shingle_words, threshold, block_size, counts_links=False)
+    leaders = grouped.texts.where("leads").selectExpr(
+        "struct(first_id AS id, digest) AS key", "leads"
+    )
     key = F.struct(F.expr("BIGINT(doc_id) AS id"), _digest()).alias("key")
     rows = docs.select(key, F.struct("*").alias("row"))
     is_blank = r"NOT coalesce(STRING(row.text), '') RLIKE '\\S'"
-    if not members.groupBy("id", "digest").count().where("count > 1").isEmpty():
+    if grouped.has_repeats:
         rows = first_of_repeats(rows.where(f"NOT ({is_blank})"), "key").union(rows.where(is_blank))
     marked = rows.join(leaders.hint("merge"), "key", "left")
     return marked.where(f"leads OR {is_blank}").select("row.*")
@@ -79,24 +82,34 @@ def _digest() -> Column:
     return F.expr("unhex(sha2(coalesce(STRING(text), ''), 256))").alias("digest")
 
 
+class _Grouped(NamedTuple):
+    """Every row's ``id`` and ``digest``, and for every digest its set's ``size`` and its group."""
+
+    members: DataFrame
+    texts: DataFrame
+    has_repeats: bool
+
+
 def _group_texts(
     docs: DataFrame, width: int, threshold: float, block_size: int, counts_links: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``id`` and ``digest``, and for every digest its set's ``size`` and its group."""
+) -> _Grouped:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.expr("BIGINT(doc_id) AS id"), _digest(), text_column())
-    measured = texts.selectExpr("id", "digest", f"{ROW_BYTES} AS n_bytes")
-    members, n_bytes = checkpoint_and_count(measured, "n_bytes")
-    nodes = merge_copies(members)
+    members = checkpoint(texts.selectExpr("id", "digest", f"{ROW_BYTES} AS n_bytes"))
+    nodes, load = merge_copies(members), Load.of(members, "id", "digest")
+    if load.has_hot_row:
+        texts = texts.distinct()
 
     # A node's row goes to the shard of its first copy, and picks that text out there.
     claims = nodes.withColumnRenamed("first_id", "id")
-    shards = Shards(texts.unionByName(claims, allowMissingColumns=True), n_bytes, "id", "digest")
+    rows = texts.unionByName(claims, allowMissingColumns=True)
+    shards = Shards(rows, load.n_bytes, "id", "digest")
     sets = checkpoint_and_release(_rare_first_sets(shards, width, ratio))
     findings = _find_links(sets.where("size(grams) > 0"), ratio, block_size, counts_links)
-    return members, form_groups(nodes.join(sets.select("node", "size"), "node"), findings)
+    groups = form_groups(nodes.join(sets.select("node", "size"), "node"), findings)
+    return _Grouped(members, groups, load.has_repeats)
 
 
 def _rare_first_sets(shards: Shards, width: int, threshold: Fraction) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripgrid.functions.sql import exprs
 from tripgrid.kernels import ragged
 from tripgrid.llm.kernels.hashing import SortedHashes
 
@@ -32,6 +33,24 @@ _PARCELS = "shard int, n_entries int, body binary"
 _SHARDS_PER_TASK = 16
 
 
+class Load(NamedTuple):
+    """How much text there is, whether any row is repeated, and whether one would fill a shard."""
+
+    n_bytes: int
+    has_repeats: bool
+    has_hot_row: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, *spread_by: str) -> "Load":
+        """Measure ``rows`` by their ``n_bytes``. Those that agree in ``spread_by`` are repeats."""
+        alike = rows.groupBy(F.xxhash64(*spread_by)).agg(
+            *exprs("sum(n_bytes) AS total", "sum(n_bytes) - max(n_bytes) AS repeated")
+        )
+        summary = alike.selectExpr("coalesce(sum(total), 0)", "coalesce(max(repeated), 0)")
+        n_bytes, most_repeated = summary.first()
+        return cls(n_bytes, most_repeated > 0, most_repeated > _shard_bytes(rows))
+
+
 class Totals(NamedTuple):
     """Totals on their way back to the shards that posted their keys."""
 
@@ -55,7 +74,7 @@ class Shards:
 
     def __init__(self, rows: DataFrame, n_bytes: int, *spread_by: str):
         conf = rows.sparkSession.conf
-        self._count = max(-(-n_bytes // int(conf.get(SHARD_BYTES, str(3 * 2**20)))), 1)
+        self._count = max(-(-n_bytes // _shard_bytes(rows)), 1)
         self._fan_out = int(conf.get(FAN_OUT, "4096"))
         usual = min(int(conf.get("spark.sql.shuffle.partitions")), 4 * self._count)
         self._n_tasks = max(usual, self._count // _SHARDS_PER_TASK)
@@ -178,6 +197,10 @@ class _Post:
         return lambda parcels: self.pack(self.unpack(parcels), parcels["shard"][0].as_py(), hop)
 
 
+def _shard_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SHARD_BYTES, str(3 * 2**20)))
+
+
 def _take(entries: Entries, rows: np.ndarray) -> Entries:
     return {name: column.take(rows) for name, column in entries.items()}
 

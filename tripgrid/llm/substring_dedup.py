@@ -26,7 +26,8 @@ from tripgrid.kernels import ragged
 from tripgrid.llm.frames import text_column
 from tripgrid.llm.kernels import hashing
 from tripgrid.llm.kernels.words import Words, window_starts
-from tripgrid.llm.shards import ROW_BYTES, Entries, Found, Shards
+from tripgrid.llm.shards import ROW_BYTES, Entries, Found, Load, Shards
+from tripgrid.runtime import checkpoint
 
 _RESULT = (
     "kept_text string, n_words bigint, n_removed bigint, "
@@ -65,9 +66,8 @@ def _cut_repeats(docs: DataFrame, min_words: int) -> DataFrame:
     if min_words < 1:
         raise ValueError("a repeat needs at least one word")
     docs = docs.withColumn("text", text_column())
-    n_bytes = docs.selectExpr(f"coalesce(sum({ROW_BYTES}), 0)").first()[0]
     rows = docs.selectExpr(f"coalesce(BIGINT(doc_id), {_LAST_ID}) AS id", "struct(*) AS row")
-    shards = Shards(rows, n_bytes, "id", "row.text")
+    shards = _deal(rows)
     passes = _Passes(min_words, (min_words + 1) // 2, shards.short_key_mask)
 
     # A shard counts documents only as far as "one" or "several".
@@ -87,6 +87,16 @@ def _cut_repeats(docs: DataFrame, min_words: int) -> DataFrame:
     return shards.map(passes.cut, schema, repeated)
 
 
+def _deal(rows: DataFrame) -> Shards:
+    """Even shards. Only a number can spread the repeats of one row; it is saved for retries."""
+    measured = rows.select("id", "row.text").selectExpr("*", f"{ROW_BYTES} AS n_bytes")
+    load = Load.of(measured, "id", "text")
+    if load.has_hot_row:
+        numbered = checkpoint(rows.withColumn("serial", F.monotonically_increasing_id()))
+        return Shards(numbered, load.n_bytes, "serial")
+    return Shards(rows, load.n_bytes, "id", "row.text")
+
+
 class _Text:
     """The words of one shard."""
 
