@@ -7,6 +7,7 @@ import pytest
 from tests.llm.corpus import UNUSABLE_VECTORS, VECTORS, frame, in_order, least_ids, with_clashes
 from tripgrid.llm import embedding_dedup, queries
 from tripgrid.llm.embedding_dedup import deduplicate_embeddings
+from tripgrid.llm.kernels.cells import Cells, Division
 from tripgrid.llm.kernels.hamming import Codebook, MultiIndex
 from tripgrid.llm.nearest_neighbours import nearest_neighbours
 from tripgrid.llm.vectors import to_unit
@@ -96,9 +97,16 @@ def test_one_cell_in_many_blocks_equals_brute_force(spark, as_if_huge):
     assert in_order(found.collect()) == in_order(expected)
 
 
-def test_cells_find_nearly_all_links_once_and_none_below_the_threshold(spark):
+@pytest.mark.parametrize(
+    ("sample_size", "block_size", "n_levels"), [(100_000, 300, 1), (160, 150, 2)]
+)
+def test_cells_find_nearly_all_links_once_and_none_below_the_threshold(
+    spark, sample_size, block_size, n_levels
+):
     matrix = planted_duplicates()
-    found = deduplicate_embeddings(as_frame(spark, matrix), block_size=300)
+    assert Division.plan(len(matrix), None, sample_size, block_size).n_levels == n_levels
+    rows = as_frame(spark, matrix)
+    found = deduplicate_embeddings(rows, sample_size=sample_size, block_size=block_size)
     found = found.toPandas().sort_values("vec_id")
     n_links, components = exact_groups(matrix)
     assert (found.n_links <= n_links).all()
@@ -107,6 +115,22 @@ def test_cells_find_nearly_all_links_once_and_none_below_the_threshold(spark):
     assert (components[found.component_id] == components).all()
 
 
+@pytest.mark.parametrize("n_vectors", [10**power for power in range(3, 13)])
+def test_there_are_enough_cells_for_any_number_of_vectors(n_vectors):
+    division = Division.plan(n_vectors, None, sample_size=100_000, block_size=4096)
+    assert n_vectors / division.n_cells**division.n_levels <= 4096
+    assert 16 * division.n_cells <= division.sample_size <= 100_000
+
+
+def test_vectors_outside_a_thin_sample_share_a_cell_at_the_stated_rate():
+    rng = np.random.default_rng(1)
+    sample, first, aside = to_unit(rng.normal(size=(3 * 8000, 64))).reshape(3, 8000, 64)
+    aside = to_unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
+    cells = Cells.fit(sample, n_cells=500, threshold=0.9, recall=0.99)
+    homes, others = cells.homes(first), cells.homes(0.9 * first + np.sqrt(0.19) * aside)
+    assert (homes[:, :, None] == others[:, None]).any(axis=(1, 2)).mean() >= 0.985
+
+
 def test_a_tight_crowd_is_linked_without_multiplying_it_with_itself(spark, monkeypatch):
     crowd = 1 + 0.01 * np.random.default_rng(0).normal(size=(6000, 16))
     monkeypatch.setattr(embedding_dedup, "close_pairs", None)

@@ -1,10 +1,14 @@
 """Semantic deduplication: cluster the embeddings, and compare only within cells.
 
-This follows SemDeDup (Abbas et al., 2023), with three additions. A vector lives in several cells,
-as many as it takes for nearly every close pair to share one. A cell is cut into blocks that are
-multiplied pair by pair, so that a crowded one spreads over many tasks. And the vectors within half
-the allowed angle of a centre are all linked with one another, so a large such *core* is never
-multiplied with itself.
+This follows SemDeDup (Abbas et al., 2023), with four additions:
+
+* A vector lives in several cells, as many as it takes for nearly every close pair to share one. A
+  pair is judged only in the first cell that it shares.
+* Where one sample cannot give enough cells, every cell is clustered again, each in a task of its
+  own. So cells stay small however many vectors there are.
+* A cell is cut into blocks that are multiplied pair by pair, so a crowd spreads over many tasks.
+* The vectors within half the allowed angle of a centre are all linked with one another, so a large
+  such *core* is never multiplied with itself.
 """
 
 import math
@@ -13,17 +17,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripgrid.functions.sql import exprs
 from tripgrid.kernels import ragged
 from tripgrid.llm.duplicates import FINDINGS, TileFindings, form_groups, in_tiles, merge_copies
 from tripgrid.llm.frames import WorkerCopy
-from tripgrid.llm.kernels.cells import Cells, close_pairs, earlier_homes
-from tripgrid.llm.vectors import IS_USABLE, Shape, as_vectors, sample_directions, to_matrix, to_unit
+from tripgrid.llm.kernels.cells import Cells, Division, as_bits, close_pairs
+from tripgrid.llm.vectors import (
+    IS_USABLE,
+    Shape,
+    as_vectors,
+    sample_directions,
+    sample_limit,
+    to_matrix,
+    to_unit,
+)
 from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
 
 # Cosines this close to the threshold are worked out again from the original vectors.
 _ROUNDING = 1e-12
+_FITTED = "cell bigint, n_parts bigint, centres array<array<double>>, n_homes bigint"
 
 
 def deduplicate_embeddings(
@@ -39,8 +53,9 @@ def deduplicate_embeddings(
     Returns a row for each row: ``vec_id``, ``n_links`` (the other rows linked directly),
     ``component_id`` (the least id that links reach) and ``kept``, true for the rows with that id.
     No pair below the threshold is linked; one just at it is found at about the rate ``recall``, and
-    closer ones more surely. The cells, by default twice the root of the number of distinct vectors,
-    are fitted on at most ``sample_size`` of them. A block has about ``block_size``.
+    closer ones more surely. The number of cells follows that of the distinct vectors, unless
+    ``n_cells`` fixes it. A clustering is fitted on up to about ``sample_size`` vectors, and a block
+    has about ``block_size``.
 
     Vectors that are null, empty, zero or hold null or non-finite numbers link with nothing, and
     shorter ones are filled up with zeros. A repeated row is a copy like any other. A row without an
@@ -52,16 +67,15 @@ def deduplicate_embeddings(
     )
     nodes = merge_copies(rows.where("digest IS NOT NULL"), F.expr("first(vector) AS vector"))
     n_nodes, width = Shape.of(nodes)
-    n_cells = n_cells or 2 * math.isqrt(n_nodes)
+    division = Division.plan(n_nodes, n_cells, sample_limit(sample_size, width), block_size)
     distinct = nodes.selectExpr("first_id AS id", "vector")
-    sample = sample_directions(distinct, min(sample_size, 64 * n_cells), width)
-    cells = Cells.fit(sample, min(n_cells, len(sample) // 16), threshold, recall)
+    sample = sample_directions(distinct, division.sample_size, width)
+    cells = division.fit(sample, threshold, recall)
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("is_right")
         vectors, findings = to_matrix(tile["vector"], width), TileFindings(tile)
-        homes = ragged.items_of(tile["homes"]).reshape(len(tile), -1)
-        earlier = earlier_homes(homes, tile["cell"][0].as_py())
+        earlier = as_bits(tile["earlier"])
         sides = (np.flatnonzero(ragged.to_numpy(tile[side])) for side in ("is_left", "is_right"))
         for a, b, cosines in close_pairs(to_unit(vectors), *sides, threshold - _ROUNDING):
             unsure = np.flatnonzero(cosines < threshold + _ROUNDING)
@@ -73,7 +87,11 @@ def deduplicate_embeddings(
         return findings.to_arrow()
 
     housed = _house(nodes, cells, width, threshold, block_size)
-    findings = _seat(housed, block_size).groupBy("cell", "tile").applyInArrow(compare, FINDINGS)
+    undivided = housed.selectExpr("*", "0L AS cell", "CAST(array() AS array<bigint>) AS earlier")
+    members = _enter_homes(undivided, division)
+    for _ in range(1, division.n_levels):
+        members = _enter_homes(_subdivide(members, division, width, threshold, recall), division)
+    findings = _seat(members, block_size).groupBy("cell", "tile").applyInArrow(compare, FINDINGS)
     in_cores = housed.where("core >= 0").selectExpr("node", "root", "core_weight - weight")
     groups = form_groups(nodes.drop("vector"), findings.union(in_cores))
     linked = rows.join(groups, "digest").select("id", "n_links", "component_id")
@@ -95,10 +113,8 @@ def _house(
         directions = to_unit(to_matrix(vectors, width))
         homes = shared.get().homes(directions)
         cosines = (directions * shared.get().centres[homes[:, 0]]).sum(axis=1)
-        return ragged.to_structs(
-            homes=ragged.to_lists(np.full(len(homes), homes.shape[1]), homes.ravel()),
-            core=np.where(cosines >= closeness, homes[:, 0], -1),
-        )
+        core = np.where(cosines >= closeness, homes[:, 0], -1)
+        return ragged.to_structs(homes=_as_lists(homes), core=core)
 
     placed = nodes.withColumn("place", place("vector"))
     placed = checkpoint(placed.select("node", "weight", "vector", "place.*"))
@@ -108,9 +124,47 @@ def _house(
     return housed.withColumn("core", F.expr("IF(root IS NULL, -1, core)"))
 
 
-def _seat(housed: DataFrame, block_size: int) -> DataFrame:
+def _enter_homes(placed: DataFrame, division: Division) -> DataFrame:
+    """A row for each of a node's ``homes`` as its new ``cell``, with all its ``earlier`` ones."""
+    numbered = F.expr(f"transform(homes, home -> cell * {division.n_cells} + home)")
+    entered = placed.withColumn("homes", numbered).withColumn("cell", F.explode("homes"))
+    earlier = "concat(earlier, filter(homes, home -> home < cell)) AS earlier"
+    return entered.selectExpr("node", "weight", "vector", "core", "cell", earlier)
+
+
+def _subdivide(
+    members: DataFrame, division: Division, width: int, threshold: float, recall: float
+) -> DataFrame:
+    """Add each member's ``homes`` within its ``cell``.
+
+    A cell is dealt into parts of a sample's size. The first is clustered, and all get its centres.
+    """
+
+    def fit(part: pa.Table) -> pa.Table:
+        sample = to_unit(to_matrix(part.sort_by("lot")["vector"], width))
+        centres, n_homes = division.fit(sample, threshold, recall)
+        fitted = part.select(["cell", "n_parts"])[:1]
+        listed = ragged.to_lists([len(centres)], _as_lists(centres))
+        return fitted.append_column("centres", listed).append_column("n_homes", pa.array([n_homes]))
+
+    def place(part: pa.Table, fitted: pa.Table) -> pa.Table:
+        cells = Cells(to_matrix(fitted["centres"][0].values, width), fitted["n_homes"][0].as_py())
+        homes = cells.homes(to_unit(to_matrix(part["vector"], width)))
+        return part.append_column("homes", _as_lists(homes))
+
+    members = checkpoint(members.withColumn("lot", F.xxhash64("cell", "vector")))
+    n_parts = F.expr(f"ceil(count(*) / {division.sample_size}) AS n_parts")
+    loads = lookup_side(*checkpoint_and_count(members.groupBy("cell").agg(n_parts)))
+    dealt = members.join(loads, "cell").withColumn("part", F.pmod("lot", "n_parts"))
+    fitted = checkpoint(dealt.where("part = 0").groupBy("cell").applyInArrow(fit, _FITTED))
+    handed_out = fitted.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+    parts = dealt.groupBy("cell", "part").cogroup(handed_out.groupBy("cell", "part"))
+    schema = StructType([*dealt.schema, *StructType.fromDDL("homes array<int>")])
+    return checkpoint(parts.applyInArrow(place, schema))
+
+
+def _seat(members: DataFrame, block_size: int) -> DataFrame:
     """A row for every tile of every cell in which a node is compared."""
-    members = housed.selectExpr("*", "explode(homes) AS cell")
     n_blocks = F.expr(f"ceil(count(*) / {block_size}) AS n_blocks")
     loads = lookup_side(*checkpoint_and_count(members.groupBy("cell", "core").agg(n_blocks)))
     visits = (
@@ -121,9 +175,13 @@ def _seat(housed: DataFrame, block_size: int) -> DataFrame:
     )
     own, other = "array(core, pmod(xxhash64(node), n_blocks))", "array(host, host_block)"
     return in_tiles(visits, own, other).select(
-        "cell", "tile", "is_left", "is_right", "node", "weight", "vector", "homes"
+        "cell", "tile", "is_left", "is_right", "node", "weight", "vector", "earlier"
     )
 
 
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return ragged.to_lists(np.full(len(matrix), matrix.shape[1]), matrix.ravel())
+
+
 def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))

@@ -4,7 +4,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+from tripgrid.kernels import ragged
+
+# How many sampled vectors a centre needs, and how many are plenty.
+_LEAST_PER_CENTRE, _MOST_PER_CENTRE = 16, 64
 _FITTING_ROUNDS = 8
 _TRIAL_PAIRS = 2000
 _PRODUCTS_PER_SLICE = 2**19
@@ -21,10 +26,12 @@ class Cells(NamedTuple):
         """Cluster a sample (Dhillon and Modha, 2001), and choose the number of homes.
 
         It is the least at which pairs with a cosine of just ``threshold``, made by turning sampled
-        vectors aside at random, share a cell at the rate ``recall``.
+        vectors aside at random, share a cell at the rate ``recall``. These vectors are held out of
+        the clustering, as those that shaped a centre lie deeper in its cell than the rest.
         """
         if n_cells < 2 or directions.shape[1] < 2:
             return cls(np.zeros((1, directions.shape[1])), 1)
+        directions, held_out = np.split(directions, [-min(len(directions) // 5, _TRIAL_PAIRS)])
         centres = directions[:n_cells].copy()
         for _ in range(_FITTING_ROUNDS):
             sums = np.zeros_like(centres)
@@ -33,7 +40,7 @@ class Cells(NamedTuple):
             np.divide(sums, norms, out=centres, where=norms > 0)
         centres = _well_apart(centres, threshold)
 
-        first = directions[-_TRIAL_PAIRS:]
+        first = held_out[np.arange(_TRIAL_PAIRS) % len(held_out)]
         aside = np.random.default_rng(0).standard_normal(first.shape)
         aside -= first * (aside * first).sum(axis=1, keepdims=True)
         aside /= np.linalg.norm(aside, axis=1, keepdims=True)
@@ -54,6 +61,35 @@ class Cells(NamedTuple):
         return homes
 
 
+class Division(NamedTuple):
+    """How vectors are divided: ``n_levels`` times over, each time into at most ``n_cells``."""
+
+    n_levels: int
+    n_cells: int
+    sample_size: int
+
+    @classmethod
+    def plan(
+        cls, n_vectors: int, n_cells: int | None, sample_size: int, block_size: int
+    ) -> "Division":
+        """One level of ``n_cells`` if given, else the fewest that leave a block's worth a cell.
+
+        A level then has about as many cells as the last ones have vectors, which balances the work
+        of finding a vector's cells against that of comparing it within them.
+        """
+        n_levels, most_cells = 1, max(sample_size // _LEAST_PER_CENTRE, 2)
+        if not n_cells:
+            while n_vectors > block_size * most_cells**n_levels:
+                n_levels += 1
+            n_cells = max(2 * int(n_vectors ** (1 / (n_levels + 1))), 1)
+        return cls(n_levels, min(n_cells, most_cells), min(sample_size, _MOST_PER_CENTRE * n_cells))
+
+    def fit(self, directions: np.ndarray, threshold: float, recall: float) -> Cells:
+        """The cells for a sample at any level, such that all levels together reach ``recall``."""
+        n_cells = min(self.n_cells, len(directions) // _LEAST_PER_CENTRE)
+        return Cells.fit(directions, n_cells, threshold, recall ** (1 / self.n_levels))
+
+
 def _well_apart(centres: np.ndarray, threshold: float) -> np.ndarray:
     """Drop centres that are duplicates of an earlier one. They would only carve up a crowd."""
     is_kept = np.ones(len(centres), bool)
@@ -78,10 +114,10 @@ def close_pairs(
         yield rows[i], right[j], cosines[i, j]
 
 
-def earlier_homes(homes: np.ndarray, cell: int) -> np.ndarray:
-    """Each row's cells before ``cell``, as bits. A pair is judged in its first common cell."""
-    rows, places = np.nonzero(homes < cell)
-    cells, numbers = np.unique(homes[rows, places], return_inverse=True)
+def as_bits(homes: pa.ChunkedArray) -> np.ndarray:
+    """Each row's list of cells as bits, so that a common cell is quick to find."""
+    rows, _ = ragged.expand(ragged.sizes_of(homes))
+    cells, numbers = np.unique(ragged.items_of(homes), return_inverse=True)
     is_home = np.zeros((len(homes), (len(cells) // 64 + 1) * 64), bool)
     is_home[rows, numbers] = True
     return np.packbits(is_home, axis=1).view(np.uint64)

@@ -49,7 +49,12 @@ class Shape(NamedTuple):
         return cls(*vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first())
 
 
+def sample_limit(size: int, width: int) -> int:
+    """``size``, or as many vectors as 64 MB hold if that is fewer."""
+    return max(min(size, _SAMPLE_NUMBERS // width), 1)
+
+
 def sample_directions(vectors: DataFrame, size: int, width: int) -> np.ndarray:
-    """At most ``size`` of the vectors, and 64 MB, at length 1."""
-    sample = bounded_sample(vectors, max(min(size, _SAMPLE_NUMBERS // width), 1), "id", "vector")
+    """At most ``sample_limit`` of the vectors, at length 1."""
+    sample = bounded_sample(vectors, sample_limit(size, width), "id", "vector")
     return to_unit(to_matrix(sample.select("vector").toArrow()["vector"], width))
