@@ -14,7 +14,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, with_clashes
-from tripgrid.llm import queries
+from tripgrid.llm import packing, queries
+from tripgrid.llm.frames import running_total
 from tripgrid.llm.kernels.pretokens import Encoder
 from tripgrid.llm.packing import assemble_sequences, pack_documents
 from tripgrid.llm.packing_plan import best_fit, plan_packing
@@ -139,6 +140,20 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark, as_if_huge, rows)
         assert zlib.crc32(np.array(piece.ids, "<u4")) == piece.ids_crc32
 
 
+def test_the_repeats_of_one_row_are_all_seated_but_not_by_one_task(spark, monkeypatch):
+    slice_sizes = []
+
+    def measuring(sliced, *arguments, **options):
+        slice_sizes.extend(size for _, size in sliced.groupBy("slice_no").count().collect())
+        return running_total(sliced, *arguments, **options)
+
+    monkeypatch.setattr(packing, "running_total", measuring)
+    rows, tokenizer = [*ODD_ROWS, *[(None, "one")] * 9000], read_tokenizer(PACKING_TOKENIZER)
+    packed = pack_documents(frame(spark, rows), tokenizer, 32, end_id=1, with_ids=True)
+    assert_packed(packed.collect(), rows, 32)
+    assert max(slice_sizes) < 2000
+
+
 @settings(deadline=None, max_examples=50)
 @given(st.lists(st.sampled_from([0, 1, 2, 7, 10**9]), min_size=1, max_size=30), st.integers(1, 9))
 def test_a_plan_holds_exactly_the_pieces_of_its_histogram(counts, n_classes):

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tripgrid.runtime import tasks_for
 
+COPIES_PER_RUN = 4096
+
 _Value = TypeVar("_Value")
 _LOTS = 2**62
-_COPIES_PER_RUN = 4096
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -66,12 +67,12 @@ def with_copies(rows: DataFrame) -> DataFrame:
 
     A row with very many copies is first dealt out in runs, so no task makes or holds them all.
     """
-    few = rows.where(f"n_copies <= {_COPIES_PER_RUN}").selectExpr("*", "1L AS run")
-    many = rows.where(f"n_copies > {_COPIES_PER_RUN}").selectExpr(
-        "*", f"explode(sequence(1L, n_copies, {_COPIES_PER_RUN})) AS run"
+    few = rows.where(f"n_copies <= {COPIES_PER_RUN}").selectExpr("*", "1L AS run")
+    many = rows.where(f"n_copies > {COPIES_PER_RUN}").selectExpr(
+        "*", f"explode(sequence(1L, n_copies, {COPIES_PER_RUN})) AS run"
     )
     runs = few.union(many.repartition(slice_count(rows.sparkSession, 0), *many.columns))
-    copy = f"explode(sequence(run, least(run + {_COPIES_PER_RUN - 1}, n_copies))) AS copy"
+    copy = f"explode(sequence(run, least(run + {COPIES_PER_RUN - 1}, n_copies))) AS copy"
     return runs.selectExpr("*", copy).drop("n_copies", "run")
 
 

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tripgrid.kernels import ragged
 from tripgrid.llm.frames import (
+    COPIES_PER_RUN,
     WorkerCopy,
     in_slices,
     running_total,
     text_column,
     use_small_batches,
+    with_copies,
 )
 from tripgrid.llm.kernels.pretokens import Definition, Encoder
 from tripgrid.llm.packing_plan import Pattern, plan_packing
@@ -27,6 +29,7 @@ from tripgrid.llm.token_counts import SLICE_BYTES
 from tripgrid.runtime import checkpoint, lookup_side
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+_IDENTITY = ("doc_id", "piece", "ids_crc32")
 _SEAT = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -50,14 +53,14 @@ def pack_documents(
     spark = docs.sparkSession
     use_small_batches(spark)
     pieces = checkpoint(_cut_pieces(docs, tokenizer, capacity, end_id, with_ids))
-    histogram = np.zeros(capacity + 1, np.int64)
-    for length, n_pieces in pieces.groupBy("length").count().collect():
-        histogram[length] = n_pieces
+    alike = pieces.groupBy("length", *_IDENTITY).count()
+    histogram, most_copies = np.zeros((2, capacity + 1), np.int64)
+    for length, *counts in alike.groupBy("length").agg(F.sum("count"), F.max("count")).collect():
+        histogram[length], most_copies[length] = counts
     seats = _seats(plan_packing(histogram))
 
-    identity = ["doc_id", "piece", "ids_crc32"]
-    sliced = in_slices(pieces.withColumn("lot", F.xxhash64(*identity)), int(histogram.max()))
-    ranked = running_total(sliced, ["length"], ["lot", *identity], of="1")
+    sliced = in_slices(_with_lots(pieces, int(most_copies.max())), int(histogram.max()))
+    ranked = running_total(sliced, ["length"], ["lot", *_IDENTITY], of="1")
     seated = ranked.join(lookup_side(spark.createDataFrame(seats), len(seats)), "length")
     return seated.where("before >= first_rank AND before < end_rank").selectExpr(
         *pieces.columns,
@@ -111,6 +114,14 @@ def _cut_pieces(
     return rows.mapInArrow(cut_batches, _PIECE + ", ids array<int>" * with_ids)
 
 
+def _with_lots(pieces: DataFrame, most_copies: int) -> DataFrame:
+    """Add a hashed ``lot``. Where a piece has very many copies, each copy draws its own."""
+    if most_copies <= COPIES_PER_RUN:
+        return pieces.withColumn("lot", F.xxhash64(*_IDENTITY))
+    counted = pieces.groupBy(*pieces.columns).agg(F.expr("count(*) AS n_copies"))
+    return with_copies(checkpoint(counted)).withColumn("lot", F.xxhash64(*_IDENTITY, "copy"))
+
+
 def _seats(patterns: Sequence[Pattern]) -> pa.Table:
     """For each length of each pattern, the range of that length's pieces which it takes."""
     rows, n_seated, n_sequences = [], {}, 0
