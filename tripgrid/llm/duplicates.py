@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.sql import exprs
 from tripgrid.kernels import graphs, ragged
+from tripgrid.llm.frames import with_totals
 from tripgrid.operators.components import connected_components
 from tripgrid.runtime import checkpoint
 
@@ -74,6 +75,6 @@ def form_groups(nodes: DataFrame, findings: DataFrame) -> DataFrame:
     )
     leader = "min_by(node, struct(first_id IS NULL, first_id, digest)) AS leader"
     groups = labelled.groupBy("component").agg(*exprs("min(first_id) AS component_id", leader))
-    return labelled.join(groups, "component").selectExpr(
+    return with_totals(labelled, groups, "component").selectExpr(
         *nodes.columns, "n_links", "component_id", "node = leader AS leads"
     )

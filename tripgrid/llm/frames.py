@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripgrid.runtime import tasks_for
+from tripgrid.runtime import checkpoint, tasks_for
 
 COPIES_PER_RUN = 4096
 
@@ -62,6 +62,15 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return drawn.orderBy(F.xxhash64(*keys)).limit(size)
 
 
+def with_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` to what was aggregated from them by ``key``, which may be hot.
+
+    Joined straight to an aggregate, all rows of a key go to the one task that finishes its total.
+    Saved totals are shuffled anew, and only then can adaptive execution split that key.
+    """
+    return rows.join(checkpoint(totals).hint("merge"), key)
+
+
 def with_copies(rows: DataFrame) -> DataFrame:
     """Each row ``n_copies`` times, with that column replaced by the ``copy`` number, from 1.
 

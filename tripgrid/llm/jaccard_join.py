@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripgrid.functions.sql import exprs
 from tripgrid.kernels import ragged
 from tripgrid.llm.duplicates import FINDINGS, TileFindings, form_groups, in_tiles, merge_copies
-from tripgrid.llm.frames import first_of_repeats, text_column
+from tripgrid.llm.frames import first_of_repeats, text_column, with_totals
 from tripgrid.llm.kernels.prefix_join import Tile, shingle_sets
 from tripgrid.llm.shards import ROW_BYTES, Entries, Found, Load, Shards
 from tripgrid.runtime import checkpoint, checkpoint_and_count, checkpoint_and_release, lookup_side
@@ -32,6 +32,7 @@ from tripgrid.runtime import checkpoint, checkpoint_and_count, checkpoint_and_re
 # A larger set takes the room of several in a block.
 _GRAMS_PER_SET = 512
 _HASH_BITS = 56
+_BLOCK = "pmod(xxhash64(node), n_blocks)"
 
 
 def jaccard_join(
@@ -173,7 +174,7 @@ def _find_links(
     )
     visits = _visits(postings, checkpoint(_count_blocks(moved, block_size)))
     weights = cores.groupBy("root").agg(F.expr("sum(weight) AS total"))
-    inside = cores.join(weights, "root").selectExpr("node", "root", "total - weight AS n_links")
+    inside = with_totals(cores, weights, "root").selectExpr("node", "root", "total - weight")
     return _join_tiles(sets, visits.where("family >= 0 OR family != host"), threshold).union(inside)
 
 
@@ -189,25 +190,28 @@ def _shared_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     postings = sets.selectExpr("*", f"posexplode({prefix}) AS (position, gram)")
     postings = postings.selectExpr("gram", "node", "size", reach)
     leaders = postings.groupBy("gram").agg(*exprs("min(node) AS leader", "count(*) AS n_sets"))
-    return checkpoint(postings.join(leaders.where("n_sets > 1").drop("n_sets"), "gram"))
+    return checkpoint(with_totals(postings, leaders.where("n_sets > 1").drop("n_sets"), "gram"))
 
 
 def _count_blocks(homes: DataFrame, block_size: int) -> DataFrame:
     n_blocks = f"ceil(sum(greatest(size / {_GRAMS_PER_SET}, 1)) / {block_size})"
     families = homes.groupBy("family").agg(F.expr(f"least({n_blocks}, count(*)) AS n_blocks"))
-    return homes.join(families, "family")
+    return with_totals(homes, families, "family")
 
 
 def _cores(crowds: DataFrame, closeness: Fraction) -> DataFrame:
     """The members of each family that are close to its most typical one, their ``root``."""
     typicality = "struct(size(grams) - size, grams[0], node)"
-    centres = crowds.groupBy("family").agg(
-        F.expr(f"max_by(struct(node, size, grams), {typicality}) AS centre")
+    centres = (
+        crowds.groupBy("family", "n_blocks")
+        .agg(F.expr(f"max_by(struct(node, size, grams), {typicality}) AS centre"))
+        .selectExpr("family", "centre", "explode(sequence(0, n_blocks - 1)) AS block")
     )
     above, below = closeness.as_integer_ratio()
     overlap = "size(array_intersect(grams, centre.grams))"
     return (
-        crowds.join(centres, "family")
+        crowds.withColumn("block", F.expr(_BLOCK))
+        .join(centres.hint("merge"), ["family", "block"])
         .where(f"{overlap} * {above + below}L >= (size + centre.size) * {above}")
         .selectExpr("node", "weight", "centre.node AS root")
     )
@@ -225,7 +229,7 @@ def _visits(postings: DataFrame, homes: DataFrame) -> DataFrame:
         )
     )
     return (
-        placed.join(hosts, "gram")
+        with_totals(placed, hosts, "gram")
         .where("least_size <= reach AND size <= most_reach AND (host != family OR n_sets > 1)")
         .select("node", "family", "n_blocks", "host", "host_blocks")
         .distinct()
@@ -241,6 +245,6 @@ def _join_tiles(sets: DataFrame, visits: DataFrame, threshold: Fraction) -> Data
         return findings.to_arrow()
 
     blocks = visits.selectExpr("*", "explode(sequence(0, host_blocks - 1)) AS host_block")
-    own, other = "array(family, pmod(xxhash64(node), n_blocks))", "array(host, host_block)"
+    own, other = f"array(family, {_BLOCK})", "array(host, host_block)"
     seats = in_tiles(blocks, own, other).select("node", "tile", "is_left", "is_right")
     return seats.join(sets.hint("merge"), "node").groupBy("tile").applyInArrow(join_tile, FINDINGS)
