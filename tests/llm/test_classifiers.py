@@ -124,6 +124,44 @@ def test_language_id_with_little_or_nothing_to_learn_from(spark, rows, expected)
     assert in_order(found.collect()) == expected
 
 
+@pytest.fixture(scope="module")
+def uneven_languages(spark):
+    """Three large languages and a small one. Their words are random, made up for the test."""
+    rng, rows = random.Random(0), []
+    han = "".join(map(chr, range(0x4E00, 0x4E10)))
+    kinds = [("aa", "abcd", 300), ("bb", "cdef", 300), ("cc", "efgh", 300), ("small", han, 3)]
+    for lang, letters, n_docs in kinds:
+        words = ["".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(30)]
+        for _ in range(n_docs):
+            rows.append((len(rows), " ".join(rng.choices(words, k=60)), lang))
+    odd = [(1000 + n, text, None) for n, text in enumerate([*ODD_TEXTS, rows[-1][1] * 2000])]
+    return frame(spark, [*rows, rows[-1], *odd], "doc_id bigint, text string, lang string")
+
+
+def test_a_small_language_survives_in_models_too_large_to_broadcast(uneven_languages):
+    docs = with_clashes(uneven_languages, "key sums ngram n score")
+    joined = LanguageIdentifier(docs, max_ngrams=500)
+    assert joined.languages == ["aa", "bb", "cc", "small"]
+    found, expected = (
+        identifier.identify(docs).toPandas().sort_values("doc_id", ignore_index=True)
+        for identifier in (joined, LanguageIdentifier(docs))
+    )
+    small = found[found.lang == "small"]
+    assert list(small.lang_pred) == ["small"] * 4 and not small.rejected.any()
+    assert np.allclose(found.cross_entropy, expected.cross_entropy, rtol=1e-5, equal_nan=True)
+    inexact = ["cross_entropy", "score"]
+    assert found.drop(columns=inexact).equals(expected.drop(columns=inexact))
+
+
+def test_a_language_that_the_sample_misses_is_calibrated_on_its_own_texts(spark):
+    # A monotonous language and one of random letters, made up for the test.
+    rng = random.Random(0)
+    rows = [(n, "abc " * 50, "plain") for n in range(2000)]
+    rows += [(2000 + n, "".join(rng.choices("αβγδεζηθ ", k=20_000)), "rich") for n in range(2)]
+    docs = frame(spark, rows, "doc_id bigint, text string, lang string")
+    assert keep_identified(docs, LanguageIdentifier(docs, calibration_docs=50)).count() == 2002
+
+
 def test_toxicity_of_held_out_documents(spark, larger_corpus_dir):
     labels = spark.read.parquet(f"{larger_corpus_dir}/labels.parquet")
     found = queries.document_toxicity(spark, larger_corpus_dir).where("held_out")

@@ -1,10 +1,11 @@
 """Interpolated Kneser-Ney n-gram models, one for each label (Chen and Goodman, 1999).
 
-Spark counts the n-grams and derives the continuation counts of the shorter ones. A bounded number
-of the most frequent become the model, which is held in sorted arrays of hashes with a column per
-label, so that one lookup serves all labels. What is pruned adds to the weight of backing off.
+Spark counts the n-grams and derives the continuation counts of the shorter ones. The model is held
+in sorted arrays of hashes with a column per label, so that one lookup serves all labels. For counts
+that are too many to gather, see ``text_models``.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from tripgrid.llm.kernels.symbols import START, Sequences
 
 ToSymbols = Callable[[pa.Array], Sequences]
 
+DISCOUNT = 0.75
+
 _SLICE_BYTES = 2**20
 _CELLS_PER_SLICE = 2**18
 
@@ -38,9 +41,9 @@ def count_ngrams(
             places = np.flatnonzero(columns[-1] != START)
             keys = hash_columns(columns)[places]
             if once_per_text:
-                firsts, _ = _tally(keys + mix(np.searchsorted(bounds[:, 1], places, "right")))
+                firsts, _ = tally(keys + mix(np.searchsorted(bounds[:, 1], places, "right")))
                 places, keys = places[firsts], keys[firsts]
-            examples, counts = _tally(keys)
+            examples, counts = tally(keys)
             yield dict(zip(names, columns[:, places[examples]].view(np.int64)), n=counts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,16 +70,27 @@ class Counts(NamedTuple):
     context_totals: np.ndarray
 
 
-def gather_counts(ngrams: DataFrame, order: int, max_ngrams: int) -> Counts:
-    """Up to ``max_ngrams`` of the highest counts of any length, from saved ``count_ngrams``."""
-    names = _symbol_columns(order)
-    level = everything = ngrams
+def count_levels(ngrams: DataFrame, order: int) -> list[DataFrame]:
+    """The counts of each length from 1 on: continuation counts, and lastly ``ngrams`` itself."""
+    names, levels = _symbol_columns(order), [ngrams]
     for shortened in range(1, order):
-        level = level.groupBy("label", *names[shortened:]).agg(F.expr("count(*) AS n"))
+        levels.append(levels[-1].groupBy("label", *names[shortened:]).agg(F.expr("count(*) AS n")))
+    return levels[::-1]
+
+
+def gather_counts(ngrams: DataFrame, order: int, max_ngrams: int | None = None) -> Counts:
+    """All counts of any length, from saved ``count_ngrams``.
+
+    ``max_ngrams`` asks for only so many of the highest, which may leave a small label none. In a
+    model, what is left out adds to the weight of backing off.
+    """
+    names, everything = _symbol_columns(order), ngrams
+    for level in count_levels(ngrams, order)[:-1]:
         everything = everything.unionByName(level, allowMissingColumns=True)
     everything = everything.fillna(0, names)
 
-    least, context = _least_kept_count(everything, max_ngrams), ["label", *names[:-1]]
+    least = 1 if max_ngrams is None else least_kept_count(everything, max_ngrams)
+    context = ["label", *names[:-1]]
     totals = everything.groupBy(*context).agg(F.expr("sum(n) AS total"))
     table = everything.where(F.col("n") >= least).join(totals, context).toArrow()
 
@@ -96,7 +110,36 @@ class _Level(NamedTuple):
     log_backoffs: np.ndarray
 
 
-class KneserNey:
+class NgramScorer(ABC):
+    """Sums each label's log probabilities over the n-grams of texts."""
+
+    def __init__(self, labels: Sequence, to_symbols: ToSymbols, order: int):
+        self.labels, self._to_symbols, self._order = labels, to_symbols, order
+
+    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Nats per symbol for every text and label, 0 without symbols; and the texts' lengths."""
+        parts = map(self._to_symbols, ragged.text_slices(texts, _SLICE_BYTES))
+        scored = [(self._log_likelihoods(sequences), sequences.counts) for sequences in parts]
+        totals, lengths = map(np.concatenate, zip(*scored))
+        return -totals / np.maximum(lengths, 1)[:, None], lengths
+
+    @abstractmethod
+    def log_probabilities(self, columns: np.ndarray) -> np.ndarray:
+        """For every column and label, the log probability of the last symbol after the others."""
+
+    def _log_likelihoods(self, sequences: Sequences) -> np.ndarray:
+        n_labels = len(self.labels)
+        totals = np.zeros((len(sequences.counts), n_labels))
+        step = max(_CELLS_PER_SLICE // max(n_labels, 1), 1024)
+        for columns, bounds in sequences.ngrams(self._order, step):
+            texts = np.flatnonzero(bounds[:, 0] < bounds[:, 1])
+            cuts = bounds[texts].ravel()
+            terms = self.log_probabilities(columns)
+            totals[texts] += np.add.reduceat(terms, cuts[cuts < len(terms)], dtype=float)[::2]
+        return totals
+
+
+class KneserNey(NgramScorer):
     """The models of all labels.
 
     ``is_shared`` may mark symbols whose counts all labels are to share. An n-gram that ends in one
@@ -108,10 +151,10 @@ class KneserNey:
         self,
         counts: Counts,
         to_symbols: ToSymbols,
-        discount: float = 0.75,
+        discount: float = DISCOUNT,
         is_shared: Callable[[np.ndarray], np.ndarray] | None = None,
     ):
-        self.labels, self._to_symbols = counts.labels, to_symbols
+        super().__init__(counts.labels, to_symbols, len(counts.symbols))
         self._discount, self._is_shared = discount, is_shared
         self._log_uniform = -np.log(len(np.unique(counts.symbols[-1])) + 1)
         self._levels: list[_Level] = []
@@ -119,13 +162,6 @@ class KneserNey:
         for length in range(1, len(counts.symbols) + 1):
             self._levels.append(self._estimate(counts, np.flatnonzero(lengths == length), length))
 
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Nats per symbol for every text and label, 0 without symbols; and the texts' lengths."""
-        parts = map(self._to_symbols, ragged.text_slices(texts, _SLICE_BYTES))
-        scored = [(self._log_likelihoods(sequences), sequences.counts) for sequences in parts]
-        totals, lengths = map(np.concatenate, zip(*scored))
-        return -totals / np.maximum(lengths, 1)[:, None], lengths
-
     def log_probabilities(self, columns: np.ndarray) -> np.ndarray:
         """For every column and label, the log probability of the last symbol after the others."""
         if not columns.size:
@@ -139,17 +175,6 @@ class KneserNey:
         result[unseen] = backoffs + self.log_probabilities(rest[1:])
         return result
 
-    def _log_likelihoods(self, sequences: Sequences) -> np.ndarray:
-        n_labels = len(self.labels)
-        totals = np.zeros((len(sequences.counts), n_labels))
-        step = max(_CELLS_PER_SLICE // max(n_labels, 1), 1024)
-        for columns, bounds in sequences.ngrams(len(self._levels), step):
-            texts = np.flatnonzero(bounds[:, 0] < bounds[:, 1])
-            cuts = bounds[texts].ravel()
-            terms = self.log_probabilities(columns)
-            totals[texts] += np.add.reduceat(terms, cuts[cuts < len(terms)], dtype=float)[::2]
-        return totals
-
     def _estimate(self, counts: Counts, rows: np.ndarray, length: int) -> _Level:
         symbols, label = counts.symbols[-length:, rows], counts.label_numbers[rows]
         keys, firsts, ngram = np.unique(
@@ -191,7 +216,7 @@ def _symbol_columns(order: int) -> list[str]:
     return [f"s{place}" for place in range(order)]
 
 
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key, one position at which it occurs and how often it does."""
     codes = ragged.to_numpy(pc.dictionary_encode(keys).indices)
     counts = np.bincount(codes)
@@ -200,7 +225,7 @@ def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return examples, counts
 
 
-def _least_kept_count(ngrams: DataFrame, max_ngrams: int) -> int:
+def least_kept_count(ngrams: DataFrame, max_ngrams: int) -> int:
     """A low count that at most ``max_ngrams`` rows reach, from a histogram of some 250 bands."""
     histogram = ngrams.groupBy(F.expr("floor(4 * log2(n))")).agg(F.max("n"), F.count("*"))
     n_rows = 0

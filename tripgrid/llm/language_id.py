@@ -9,26 +9,28 @@ for gibberish or a language that was not learned; the same texts spelled backwar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgrid.kernels import ragged
 from tripgrid.llm.calibration import Calibration
-from tripgrid.llm.frames import WorkerCopy, bounded_sample, text_column, with_fields
+from tripgrid.llm.frames import bounded_sample, text_column
 from tripgrid.llm.kernels.symbols import LetterSymbols
-from tripgrid.llm.kneser_ney import KneserNey, count_ngrams, gather_counts
+from tripgrid.llm.kneser_ney import count_ngrams
+from tripgrid.llm.text_models import TextModels
 from tripgrid.runtime import checkpoint
 
 UNDETERMINED = "und"
-# The most n-grams times languages, which keeps the broadcast models below 200 MB.
-_MAX_CELLS = 20_000_000
+# A language is calibrated on at least so many of its own texts, if it has them.
+_LEAST_EXAMPLES = 20
 
 
 class LanguageIdentifier:
     """Models learned from all ``text`` of the documents (``doc_id``) that have a ``lang``.
 
-    They keep at most ``max_ngrams`` n-grams of up to ``order`` characters, and fewer if there are
-    very many languages. The scores are calibrated on at most ``calibration_docs`` documents.
+    They keep every language and every n-gram of up to ``order`` characters. At most ``max_ngrams``
+    are broadcast and the rest are joined, which changes the cost but not the result. The scores are
+    calibrated on at most ``calibration_docs`` documents, and a few more of any rare language.
     """
 
     def __init__(
@@ -43,11 +45,9 @@ class LanguageIdentifier:
         )
         letters = LetterSymbols()
         ngrams = checkpoint(count_ngrams(labelled, letters, order))
-        n_languages = max(ngrams.select("label").distinct().count(), 1)
-        counts = gather_counts(ngrams, order, min(max_ngrams, _MAX_CELLS // n_languages))
-        self.languages = list(counts.labels)
-        self._models = WorkerCopy(docs.sparkSession, KneserNey(counts, letters))
-        self._confidence = self._calibrate(bounded_sample(labelled, calibration_docs, "doc_id"))
+        self._models = TextModels(ngrams, letters, order, max_ngrams)
+        self.languages = self._models.labels
+        self._confidence = self._calibrate(self._examples(labelled, calibration_docs))
 
     def identify(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """Add ``lang_pred``, ``cross_entropy`` in nats, ``score`` from 0 to 1, and ``rejected``.
@@ -58,16 +58,14 @@ class LanguageIdentifier:
         the others are ``und`` too, but score 0.5. Every row is kept, repeated or not, and columns
         with the new names are replaced.
         """
-        models, confidence, n_languages = self._models, self._confidence, len(self.languages)
+        confidence, n_languages = self._confidence, len(self.languages)
         names = pa.array([*self.languages, UNDETERMINED])
 
-        @F.arrow_udf("lang_pred string, cross_entropy double, score double, rejected boolean")
-        def judge(texts: pa.Array) -> pa.Array:
+        def judge(texts: pa.Array, entropies: np.ndarray, _: np.ndarray) -> pa.StructArray:
             has_letter = ragged.to_numpy(pc.match_substring_regex(texts, r"\pL").fill_null(False))
             best, lowest = np.zeros(len(texts), np.int64), np.full(len(texts), np.nan)
             scores = np.full(len(texts), 0.5)
             if n_languages:
-                entropies, _ = models.get().cross_entropies(texts)
                 best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
                 scores = confidence(entropies)
             return ragged.to_structs(
@@ -77,18 +75,37 @@ class LanguageIdentifier:
                 rejected=~has_letter | (scores < min_score),
             )
 
-        return with_fields(docs, judge(text_column()), judge.returnType.names)
+        fields = "lang_pred string, cross_entropy double, score double, rejected boolean"
+        return self._models.with_verdicts(docs, judge, fields)
 
-    def _calibrate(self, sample: DataFrame) -> "_Confidence":
-        models, languages = self._models, pa.array(self.languages, pa.string())
+    def _examples(self, labelled: DataFrame, size: int) -> DataFrame:
+        """A sample of the texts with a letter, in which rare languages are drawn on their own.
 
-        @F.arrow_udf("array<double>")
-        def entropies_of(texts: pa.Array) -> pa.Array:
-            entropies, _ = models.get().cross_entropies(texts)
-            return ragged.to_lists(np.full(len(texts), len(languages)), entropies.ravel())
-
-        usable = sample.where(F.col("label").isin(self.languages) & F.col("text").rlike(r"\pL"))
-        tried = usable.select("label", entropies_of("text"), entropies_of(F.reverse("text")))
+        Measured by the usual cross-entropy of the others, all of a language could look foreign.
+        """
+        is_usable = F.col("label").isin(self.languages) & F.col("text").rlike(r"\pL")
+        sample = checkpoint(bounded_sample(labelled, size, "doc_id").where(is_usable))
+        drawn = dict(sample.groupBy("label").count().collect())
+        rare = [name for name in self.languages if drawn.get(name, 0) < _LEAST_EXAMPLES]
+        if not rare:
+            return sample
+        is_rare = F.col("label").isin(rare)
+        shuffled = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", "text"))
+        more = labelled.where(is_rare & is_usable).withColumn("turn", F.row_number().over(shuffled))
+        return sample.where(~is_rare).union(more.where(f"turn <= {_LEAST_EXAMPLES}").drop("turn"))
+
+    def _calibrate(self, examples: DataFrame) -> "_Confidence":
+        languages = pa.array(self.languages, pa.string())
+
+        def as_lists(texts: pa.Array, entropies: np.ndarray, _: np.ndarray) -> pa.StructArray:
+            sizes = np.full(len(texts), len(languages))
+            return ragged.to_structs(entropies=ragged.to_lists(sizes, entropies.ravel()))
+
+        def measured(rows: DataFrame) -> DataFrame:
+            return self._models.with_verdicts(rows, as_lists, "entropies array<double>")
+
+        turned = measured(examples).selectExpr("label", "entropies AS ahead", "reverse(text) text")
+        tried = measured(turned).select("label", "ahead", "entropies")
         labels, *both_ways = tried.toArrow().columns
         tables = (ragged.items_of(rows).reshape(len(labels), len(languages)) for rows in both_ways)
         return _Confidence(ragged.to_numpy(pc.index_in(labels, languages)), *tables)
