@@ -186,6 +186,30 @@ def test_toxicity_of_odd_rows_does_not_depend_on_length(spark):
     assert scores[4:7] == [0, 0, 0]
 
 
+def test_a_phrase_seen_once_counts_among_very_many_whether_broadcast_or_joined(spark):
+    rng = random.Random(0)
+    ordinary = [" ".join(prose(rng, 1000, 50_000)) for _ in range(400)]
+    # "grawlix" is a stand-in for an insult, made up for the test.
+    toxic = [f"w{n} grawlix" for n in range(30)]
+    docs = frame(spark, enumerate(toxic + ordinary))
+    labels = frame(spark, [(n, int(n < 30)) for n in range(430)], LABELS)
+    tried = frame(spark, enumerate(["w7 grawlix", "w77 grawlix", ordinary[0], *ODD_TEXTS]))
+
+    def ratios(**options):
+        scored = ToxicityScorer(docs, labels, **options).score(tried)
+        return [row.log_ratio for row in scored.orderBy("doc_id").collect()]
+
+    examples = docs.selectExpr("doc_id < 30 AS label", "text")
+    counts = gather_counts(count_ngrams(examples, word_symbols, 2, once_per_text=True), 2, 10**9)
+    assert len(counts.counts) > 390_000
+    (insult,) = word_symbols(pa.array(["grawlix"])).symbols
+    whole = KneserNey(counts, word_symbols, is_shared=lambda words: words != insult)
+    entropies, _ = whole.cross_entropies(tried.orderBy("doc_id").toArrow()["text"].combine_chunks())
+    expected = pytest.approx(entropies[:, 0] - entropies[:, 1], abs=1e-5)
+    assert ratios() == expected
+    assert ratios(broadcast_ngrams=5000) == expected
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 1)], 1)])
 def test_toxicity_without_both_classes_is_the_share_of_toxic_labels(spark, labels, score):
     docs = frame(spark, [(1, "some words")])

@@ -22,11 +22,14 @@ from tripgrid.llm.kernels.hashing import SortedHashes, hash_columns, mix
 from tripgrid.llm.kernels.symbols import START, Sequences
 
 ToSymbols = Callable[[pa.Array], Sequences]
+# Distinct hashes, and a row of logarithms for each.
+_Logs = tuple[np.ndarray, np.ndarray]
 
 DISCOUNT = 0.75
 
 _SLICE_BYTES = 2**20
 _CELLS_PER_SLICE = 2**18
+_ROWS_PER_PART = 2**17
 
 
 def count_ngrams(
@@ -61,13 +64,16 @@ def count_ngrams(
 
 
 class Counts(NamedTuple):
-    """N-grams of all lengths as columns of ``symbols``, each with a label and its counts."""
+    """N-grams of all lengths as columns of ``symbols``, each with a label and its counts.
+
+    ``context_totals`` is only given if some counts may have been left out.
+    """
 
     labels: Sequence
     label_numbers: np.ndarray
     symbols: np.ndarray
     counts: np.ndarray
-    context_totals: np.ndarray
+    context_totals: np.ndarray | None = None
 
 
 def count_levels(ngrams: DataFrame, order: int) -> list[DataFrame]:
@@ -89,15 +95,16 @@ def gather_counts(ngrams: DataFrame, order: int, max_ngrams: int | None = None)
         everything = everything.unionByName(level, allowMissingColumns=True)
     everything = everything.fillna(0, names)
 
-    least = 1 if max_ngrams is None else least_kept_count(everything, max_ngrams)
-    context = ["label", *names[:-1]]
-    totals = everything.groupBy(*context).agg(F.expr("sum(n) AS total"))
-    table = everything.where(F.col("n") >= least).join(totals, context).toArrow()
+    if max_ngrams is not None:
+        least, context = least_kept_count(everything, max_ngrams), ["label", *names[:-1]]
+        totals = everything.groupBy(*context).agg(F.expr("sum(n) AS total"))
+        everything = everything.where(F.col("n") >= least).join(totals, context)
+    table = everything.toArrow()
 
     labels = pc.unique(table["label"]).sort()
-    numbers = ragged.to_numpy(pc.index_in(table["label"], labels))
+    numbers = _narrowed(pc.index_in(table["label"], labels))
     symbols = np.array([ragged.to_numpy(table[name]) for name in names]).view(np.uint64)
-    counts = (ragged.to_numpy(table[name]) for name in ("n", "total"))
+    counts = (_narrowed(table[name]) for name in ("n", "total") if name in table.column_names)
     return Counts(labels.to_pylist(), numbers, symbols, *counts)
 
 
@@ -109,6 +116,15 @@ class _Level(NamedTuple):
     contexts: SortedHashes
     log_backoffs: np.ndarray
 
+    def __reduce__(self) -> tuple:
+        """The directories of the hashes are rebuilt on arrival, which keeps a broadcast smaller."""
+        ngrams, contexts = self.ngrams.hashes, self.contexts.hashes
+        return _indexed, ((ngrams, self.log_probabilities), (contexts, self.log_backoffs))
+
+
+def _indexed(ngrams: _Logs, contexts: _Logs) -> _Level:
+    return _Level(SortedHashes(ngrams[0]), ngrams[1], SortedHashes(contexts[0]), contexts[1])
+
 
 class NgramScorer(ABC):
     """Sums each label's log probabilities over the n-grams of texts."""
@@ -158,7 +174,7 @@ class KneserNey(NgramScorer):
         self._discount, self._is_shared = discount, is_shared
         self._log_uniform = -np.log(len(np.unique(counts.symbols[-1])) + 1)
         self._levels: list[_Level] = []
-        lengths = np.count_nonzero(counts.symbols, axis=0)
+        lengths = (counts.symbols != 0).sum(axis=0, dtype=np.int16)
         for length in range(1, len(counts.symbols) + 1):
             self._levels.append(self._estimate(counts, np.flatnonzero(lengths == length), length))
 
@@ -176,6 +192,17 @@ class KneserNey(NgramScorer):
         return result
 
     def _estimate(self, counts: Counts, rows: np.ndarray, length: int) -> _Level:
+        """One level, some whole contexts at a time, to keep the working arrays small."""
+        sizes = np.bincount(counts.label_numbers[rows], counts.counts[rows], len(self.labels))
+        shares, n_parts = sizes / max(sizes.sum(), 1), len(rows) // _ROWS_PER_PART + 1
+        part = (mix(hash_columns(counts.symbols[-length:-1, rows])) % n_parts).astype(np.int32)
+        parts = (rows[part == number] for number in range(n_parts))
+        ngrams, contexts = zip(*(self._estimate_part(counts, own, length, shares) for own in parts))
+        return _Level(*_merged(ngrams), *_merged(contexts))
+
+    def _estimate_part(
+        self, counts: Counts, rows: np.ndarray, length: int, shares: np.ndarray
+    ) -> tuple[_Logs, _Logs]:
         symbols, label = counts.symbols[-length:, rows], counts.label_numbers[rows]
         keys, firsts, ngram = np.unique(
             hash_columns(symbols), return_index=True, return_inverse=True
@@ -190,11 +217,13 @@ class KneserNey(NgramScorer):
 
         seen = np.zeros((len(keys), len(self.labels)))
         seen[ngram, label] = counts.counts[rows]
-        totals = np.zeros((len(contexts), len(self.labels)))
-        totals[context[ngram], label] = counts.context_totals[rows]
-        pruned, discounts = totals - by_context(seen), np.minimum(seen, self._discount)
+        discounts = np.minimum(seen, self._discount)
+        pruned = np.zeros((len(contexts), len(self.labels)))
+        if counts.context_totals is not None:
+            pruned[context[ngram], label] = counts.context_totals[rows]
+            pruned -= by_context(seen)
         if self._is_shared is not None and len(keys):
-            shares, shared = totals.sum(axis=0) / totals.sum(), self._is_shared(symbols[-1])
+            shared = self._is_shared(symbols[-1])
             seen[shared] = seen[shared].sum(axis=1, keepdims=True) * shares
             discounts[shared] = self._discount * shares
             pruned = pruned.sum(axis=1, keepdims=True) * shares
@@ -204,18 +233,20 @@ class KneserNey(NgramScorer):
         backoffs = (by_context(discounts) + pruned + is_unseen) / (totals + is_unseen)
         shorter = np.exp(self.log_probabilities(symbols[1:]).astype(float))
         own = (seen - discounts) / (totals + is_unseen)[context]
-        return _Level(
-            SortedHashes(keys),
-            _log_table(own + backoffs[context] * shorter),
-            SortedHashes(contexts),
-            _log_table(backoffs),
-        )
+        logs = np.log(own + backoffs[context] * shorter)
+        return (keys, logs.astype(np.float32)), (contexts, np.log(backoffs).astype(np.float32))
 
 
 def _symbol_columns(order: int) -> list[str]:
     return [f"s{place}" for place in range(order)]
 
 
+def _narrowed(column: pa.ChunkedArray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them all."""
+    values = ragged.to_numpy(column)
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key, one position at which it occurs and how often it does."""
     codes = ragged.to_numpy(pc.dictionary_encode(keys).indices)
@@ -236,5 +267,9 @@ def least_kept_count(ngrams: DataFrame, max_ngrams: int) -> int:
     return 1
 
 
-def _log_table(probabilities: np.ndarray) -> np.ndarray:
-    return np.pad(np.log(probabilities), ((0, 1), (0, 0))).astype(np.float32)
+def _merged(parts: Sequence[_Logs]) -> tuple[SortedHashes, np.ndarray]:
+    hashes = SortedHashes(np.sort(np.concatenate([keys for keys, _ in parts])))
+    table = np.zeros((len(hashes) + 1, parts[0][1].shape[1]), np.float32)
+    for keys, logs in parts:
+        table[hashes.find(keys)] = logs
+    return hashes, table

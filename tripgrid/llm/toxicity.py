@@ -2,29 +2,31 @@
 
 Most expressions are too rare for their counts in either class to mean anything, and over a whole
 text that noise would drown a few telling words. So the classes keep their own counts only for
-n-grams that end in a word which they use at clearly different rates. All others, and all that is
-pruned, go into backoff counts that both share.
+n-grams that end in a word which they use at clearly different rates. All others go into backoff
+counts that both share.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.sql import exprs
 from tripgrid.kernels import ragged
 from tripgrid.llm.calibration import Calibration
-from tripgrid.llm.frames import WorkerCopy, bounded_sample, text_column, with_fields
+from tripgrid.llm.frames import bounded_sample, text_column
 from tripgrid.llm.kernels.symbols import word_symbols
-from tripgrid.llm.kneser_ney import KneserNey, count_ngrams, gather_counts
-from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
+from tripgrid.llm.kneser_ney import count_ngrams
+from tripgrid.llm.text_models import TextModels
+from tripgrid.runtime import checkpoint, checkpoint_and_count, checkpoint_and_release, lookup_side
 
 
 class ToxicityScorer:
     """Models learned from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
-    At most ``max_docs`` labelled ids of each class are used, and at most ``max_ngrams`` n-grams of
-    up to ``order`` words are kept, at about 80 bytes each. A word is telling if one class uses it
+    At most ``max_docs`` labelled ids of each class are used, and all their n-grams of up to
+    ``order`` words are kept. At most ``broadcast_ngrams`` are sent to every worker and the rest are
+    joined, which changes the cost but not the result. A word is telling if one class uses it
     ``min_ratio`` times as often as the other, with a G statistic of ``min_evidence``. Copies of a
     text count once, labels with a null are ignored, and an id that has both labels is toxic.
     """
@@ -35,7 +37,7 @@ class ToxicityScorer:
         labels: DataFrame,
         order: int = 2,
         max_docs: int = 8000,
-        max_ngrams: int = 300_000,
+        broadcast_ngrams: int = 4_000_000,
         min_evidence: float = 15.0,
         min_ratio: float = 5.0,
     ):
@@ -51,21 +53,28 @@ class ToxicityScorer:
         examples, n_toxic = checkpoint_and_count(labelled.drop("doc_id").distinct(), "label")
         n_ordinary = examples.count() - n_toxic
 
-        ngrams = checkpoint(count_ngrams(examples, word_symbols, order, once_per_text=True))
+        def saved_counts(texts: DataFrame) -> DataFrame:
+            counted = count_ngrams(texts, word_symbols, order, once_per_text=True)
+            return checkpoint_and_release(counted)
+
+        ngrams = saved_counts(examples)
         tested = _test_words(_independent_uses(examples, ngrams, order), n_toxic, n_ordinary)
         clear = tested.where((F.col("evidence") >= min_evidence) & (F.col("ratio") >= min_ratio))
-        strongest = clear.orderBy(F.desc("evidence"), "word").limit(max_ngrams)
-        telling = ragged.to_numpy(strongest.toArrow()["word"]).view(np.uint64)
-        counts = gather_counts(ngrams, order, max_ngrams)
-        models = KneserNey(counts, word_symbols, is_shared=lambda words: ~np.isin(words, telling))
-        self._models = WorkerCopy(docs.sparkSession, models)
+        telling = checkpoint_and_release(clear.select("word"))
+        self._models = TextModels(ngrams, word_symbols, order, broadcast_ngrams, telling)
+
+        # Whole models know their own examples by heart, so each half is tried on the other's.
+        is_even, tried = F.xxhash64("text") % 2 == 0, []
+        for half in (is_even, ~is_even):
+            others = saved_counts(examples.where(~half))
+            models = TextModels(others, word_symbols, order, broadcast_ngrams, telling)
+            untuned = _judged(examples.where(half), models, Calibration(np.zeros(1), np.zeros(1)))
+            tried.append(untuned.select("log_ratio", "label").toArrow())
 
         # The classes were sampled at different rates, which the calibration undoes.
         sizes = dict(marks.groupBy("label").count().collect())
         odds = sizes.get(True, 1) * max(n_ordinary, 1) / sizes.get(False, 1) / max(n_toxic, 1)
-        untuned = self._judgement(Calibration(np.zeros(1), np.zeros(1)))
-        tried = examples.select(untuned["log_ratio"], "label").toArrow()
-        self._curve = Calibration.fit(*map(ragged.to_numpy, tried.columns), odds)
+        self._curve = Calibration.fit(*map(ragged.to_numpy, pa.concat_tables(tried).columns), odds)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``log_ratio``, toxic over ordinary in nats per word, and its calibrated ``score``.
@@ -74,19 +83,16 @@ class ToxicityScorer:
         class had no examples, the ratio is 0 and the score is about the share of toxic labels.
         Every row is kept, repeated or not, and columns with the new names are replaced.
         """
-        return with_fields(docs, self._judgement(self._curve), ("log_ratio", "score"))
+        return _judged(docs, self._models, self._curve)
 
-    def _judgement(self, curve: Calibration) -> Column:
-        models = self._models
 
-        @F.arrow_udf("log_ratio double, score double")
-        def judge(texts: pa.Array) -> pa.Array:
-            entropies, n_words = models.get().cross_entropies(texts)
-            signs = [1.0, -1.0] if entropies.shape[1] == 2 else np.zeros(entropies.shape[1])
-            ratios = entropies @ signs
-            return ragged.to_structs(log_ratio=ratios, score=curve(ratios) * (n_words > 0))
+def _judged(docs: DataFrame, models: TextModels, curve: Calibration) -> DataFrame:
+    def judge(_: pa.Array, entropies: np.ndarray, n_words: np.ndarray) -> pa.StructArray:
+        signs = [1.0, -1.0] if entropies.shape[1] == 2 else np.zeros(entropies.shape[1])
+        ratios = entropies @ signs
+        return ragged.to_structs(log_ratio=ratios, score=curve(ratios) * (n_words > 0))
 
-        return judge(text_column())
+    return models.with_verdicts(docs, judge, "log_ratio double, score double")
 
 
 def _independent_uses(examples: DataFrame, ngrams: DataFrame, order: int) -> DataFrame:
