@@ -49,10 +49,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, up to three times, until every source has its weight.
 
+    No text is cut: a source's last document is taken or left whole, whichever is nearer its target.
     Repeats keep their id. A null source is a source, and null and blank texts are never taken.
     """
     weights = cycling_weights(docs, queries.SOURCE_WEIGHTS)
-    return _with_lengths(Mix(docs, weights, budget=1.0, max_epochs=3).documents())
+    return _with_lengths(Mix(docs, weights, budget=1.0, max_epochs=3).documents(whole=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

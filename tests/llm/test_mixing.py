@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, prose, with_clashes, words_of
 from tests.support import settings
 from tripgrid.llm.frames import with_copies
@@ -88,6 +89,14 @@ def test_the_documents_of_the_mix_hold_the_words_taken_in_its_order(mix):
     assert [row.doc_id for row in documents] == [row.doc_id for row in firsts]
 
 
+def test_the_mixing_stage_takes_or_leaves_a_sources_last_document_whole(spark):
+    rows = [(n, " ".join([f"w{n}"] * 10), "xy"[n % 2]) for n in range(10)]
+    mixed = corpus_pipeline.mix_sources(spark, frame(spark, rows, SOURCED), "").collect()
+    assert set(map(tuple, mixed)) <= set(rows)
+    # The targets are 33 and 67 words.
+    assert Counter(row.source for row in mixed) == {"x": 3, "y": 7}
+
+
 def test_a_rerun_on_other_partitions_agrees(spark, mix, as_if_huge):
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):
         again = mix_of(frame(spark, uneven_corpus()[::-1], SOURCED).repartition(5), block_words=16)

@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
-from tests.llm.test_mixing import reshared_targets
+from tests.llm.test_mixing import mix_of, reshared_targets
 from tests.llm.test_tokens import assert_packed
 from tripgrid.llm import queries
 
@@ -64,9 +64,13 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, corpus_dir, t
 
     taken = Counter()
     for doc in tables[3].to_pylist():
-        assert dict(cut)[doc["doc_id"]].startswith(doc["text"])
+        assert dict(cut)[doc["doc_id"]] == doc["text"]
         assert doc["n_chars"] == len(doc["text"])
         taken[doc["source"]] += len(words_of(doc["text"]))
+    # Only the rounding of its last document, to all or nothing, parts a source from its target.
+    for doc in mix_of(spark.read.parquet(f"{tmp_path}/out/substring_dedup")).documents().collect():
+        wanted, size = len(words_of(doc.text)), len(words_of(dict(cut)[doc.doc_id]))
+        taken[doc.source] += wanted - (size if 2 * wanted >= size else 0)
     _, targets = reshared_targets([(0, d["text"], d["source"]) for d in tables[2].to_pylist()])
     assert taken == pytest.approx(targets, abs=0.5)
     assert_packed(pieces, mixed, 4096)

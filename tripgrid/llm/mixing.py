@@ -98,11 +98,12 @@ class Mix:
             )
         )
 
-    def documents(self) -> DataFrame:
+    def documents(self, whole: bool = False) -> DataFrame:
         """The rows of ``docs``, each once for every epoch that takes it, in the order of the mix.
 
-        The document at which a source reaches its target is cut short there. Rows that agree in id,
-        source and text all take their other columns from the least of them.
+        The document at which a source reaches its target is cut short there. With ``whole`` it is
+        taken or left as it is, whichever is nearer the target, and taken on a tie. Rows that agree
+        in id, source and text all take their other columns from the least of them.
         """
         uses = self._pieces.groupBy("document", "size", "copy", "epoch").agg(
             *exprs("sum(n_words) AS n_words", "min(struct(slot, offset)) AS place")
@@ -111,6 +112,8 @@ class Mix:
         if not self._documents.where("copy > 1").isEmpty():
             rows = first_of_repeats(rows, "document")
         taken = rows.join(uses.hint("merge"), "document")
+        if whole:
+            return taken.where("2 * n_words >= size").orderBy("place").select("row.*")
         words = r"split(row.text, '(?<=\\S)(?=\\s)')"
         text = f"IF(n_words = size, row.text, array_join(slice({words}, 1, INT(n_words)), ''))"
         cut = taken.select(F.col("row").withField("text", F.expr(text)).alias("row"), "place")
