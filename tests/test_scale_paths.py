@@ -17,6 +17,7 @@ from tests.support import (
     at,
     box,
     path_of,
+    plan_of,
     record,
     rows_of,
     settings,
@@ -98,6 +99,13 @@ def busy_square(spark, tmp_path_factory):
     return str(folder)
 
 
+def test_projected_vertices_do_not_gather_the_parts_of_an_oversized_trip(spark, busy_square):
+    vertices = available_queries()["routes_web_mercator"](spark, busy_square)
+    plan = plan_of(vertices)
+    assert "collect_list(part" in plan and "collect_list(item" not in plan
+    assert_same_rows(vertices, ANSWERS["routes_web_mercator"](world.World(busy_square)))
+
+
 def test_a_busy_square_gives_the_exact_answers(spark, busy_square):
     def run(name):
         return rows_of(available_queries()[name](spark, busy_square))

@@ -62,8 +62,8 @@ def routes_simplified_build(
 
 def routes_web_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route layer's vertices in Web Mercator metres."""
-    vertices = route_lines.route_vertices(Layers(spark, data_dir).simplified_routes)
-    return route_lines.to_web_mercator(vertices.drop("hour"))
+    simplified = route_lines.simplify_routes(Layers(spark, data_dir).routes)
+    return route_lines.to_web_mercator(route_lines.route_vertices(simplified).drop("hour"))
 
 
 def routes_simplify_by_zoom(
