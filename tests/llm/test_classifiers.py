@@ -9,12 +9,14 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, prose, with_clashes
-from tripgrid.llm import queries
+from tests.support import plan_of, settings
+from tripgrid.llm import queries, text_models
 from tripgrid.llm.calibration import Calibration
 from tripgrid.llm.kernels.symbols import word_symbols
 from tripgrid.llm.kneser_ney import KneserNey, count_ngrams, gather_counts
 from tripgrid.llm.language_id import LanguageIdentifier, keep_identified
 from tripgrid.llm.toxicity import ToxicityScorer
+from tripgrid.runtime import BROADCAST_ROWS, ROWS_PER_TASK
 
 LABELLED = "label string, text string"
 LABELS = "doc_id bigint, toxic int"
@@ -216,3 +218,20 @@ def test_toxicity_without_both_classes_is_the_share_of_toxic_labels(spark, label
     scorer = ToxicityScorer(docs, frame(spark, labels, LABELS))
     assert scorer.score(docs).first().score == pytest.approx(score, abs=0.01)
     assert scorer.score(frame(spark, [])).collect() == []
+
+
+def test_models_too_large_for_one_broadcast_shuffle_neither_ngrams_nor_texts(spark, monkeypatch):
+    rng = random.Random(0)
+    # "grawlix" is a stand-in for an insult, made up for the test.
+    texts = [" ".join(prose(rng, 40, 300) + ["grawlix"] * (n % 4 == 0)) for n in range(200)]
+    docs = frame(spark, enumerate([*texts, texts[0], *ODD_TEXTS]))
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(200)], LABELS)
+    whole = dict(ToxicityScorer(docs, labels).score(docs).select("doc_id", "log_ratio").collect())
+
+    monkeypatch.delattr(text_models, "_CountTables")
+    with settings(spark, {BROADCAST_ROWS: 0, ROWS_PER_TASK: 2000}):
+        scorer = ToxicityScorer(docs, labels, broadcast_ngrams=5000)
+        in_parts = scorer.score(docs).select("doc_id", "log_ratio")
+    assert dict(in_parts.collect()) == pytest.approx(whole, abs=1e-9)
+    shuffles = [step for step in plan_of(in_parts, "formatted").split("\n\n")[1:] if "Exch" in step]
+    assert shuffles and not any("text#" in step for step in shuffles)

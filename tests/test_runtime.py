@@ -1,5 +1,6 @@
 """The shared folder and the size checks."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, settings
 from tripgrid import runtime
+from tripgrid.sources.scratch import scratch_copy
 
 
 def test_workspaces_are_new_folders_in_the_configured_one(spark):
@@ -35,3 +37,11 @@ def test_a_filter_does_not_recompute_a_costly_column(spark):
 def test_a_failure_among_concurrent_jobs_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_a_scratch_copy_removes_its_own_files_and_no_others(spark):
+    saved, folder = runtime.checkpoint(spark.range(3)), Path(runtime.shared_folder(spark))
+    before = set(folder.iterdir())
+    with scratch_copy(saved) as copy:
+        assert copy.count() == 3 and set(folder.iterdir()) > before
+    assert set(folder.iterdir()) == before and saved.count() == 3

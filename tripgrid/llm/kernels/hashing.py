@@ -1,5 +1,7 @@
 """64-bit hashes of byte spans and of windows of symbols, and arrays to look them up in."""
 
+from functools import cached_property
+
 import numpy as np
 
 from tripgrid.kernels import ragged
@@ -62,8 +64,13 @@ class SortedHashes:
         bits = len(hashes).bit_length() + 1
         self._shift = np.uint64(64 - bits)
         self._hashes = np.append(hashes, np.uint64(2**64 - 1))
-        sizes = np.bincount(self._slots(hashes), minlength=2**bits).astype(np.int32)
-        self._firsts = np.cumsum(sizes, dtype=np.int32) - sizes
+
+    @cached_property
+    def _firsts(self) -> np.ndarray:
+        """The directory outweighs the hashes, so it is only made where they are looked up."""
+        firsts = np.zeros(2 ** (64 - int(self._shift)) + 1, np.int32)
+        np.add.at(firsts[1:], self._slots(self.hashes), np.int32(1))
+        return np.cumsum(firsts, dtype=np.int32, out=firsts)
 
     def __len__(self) -> int:
         return len(self._hashes) - 1

@@ -20,6 +20,7 @@ from tripgrid.kernels import ragged
 from tripgrid.llm.frames import use_small_batches
 from tripgrid.llm.kernels.hashing import SortedHashes, hash_columns, mix
 from tripgrid.llm.kernels.symbols import START, Sequences
+from tripgrid.runtime import releasing_shuffles, tasks_for
 
 ToSymbols = Callable[[pa.Array], Sequences]
 # Distinct hashes, and a row of logarithms for each.
@@ -66,7 +67,8 @@ def count_ngrams(
 class Counts(NamedTuple):
     """N-grams of all lengths as columns of ``symbols``, each with a label and its counts.
 
-    ``context_totals`` is only given if some counts may have been left out.
+    ``context_totals`` is only given if some counts may have been left out, and ``level_sizes``, the
+    sum of all counts by length and label, only if whole contexts have been.
     """
 
     labels: Sequence
@@ -74,6 +76,7 @@ class Counts(NamedTuple):
     symbols: np.ndarray
     counts: np.ndarray
     context_totals: np.ndarray | None = None
+    level_sizes: np.ndarray | None = None
 
 
 def count_levels(ngrams: DataFrame, order: int) -> list[DataFrame]:
@@ -90,22 +93,46 @@ def gather_counts(ngrams: DataFrame, order: int, max_ngrams: int | None = None)
     ``max_ngrams`` asks for only so many of the highest, which may leave a small label none. In a
     model, what is left out adds to the weight of backing off.
     """
-    names, everything = _symbol_columns(order), ngrams
-    for level in count_levels(ngrams, order)[:-1]:
-        everything = everything.unionByName(level, allowMissingColumns=True)
-    everything = everything.fillna(0, names)
-
+    names, everything = _symbol_columns(order), _all_lengths(ngrams, order)
     if max_ngrams is not None:
         least, context = least_kept_count(everything, max_ngrams), ["label", *names[:-1]]
         totals = everything.groupBy(*context).agg(F.expr("sum(n) AS total"))
         everything = everything.where(F.col("n") >= least).join(totals, context)
     table = everything.toArrow()
+    return _as_counts(table, order, pc.unique(table["label"]).sort().to_pylist())
 
-    labels = pc.unique(table["label"]).sort()
-    numbers = _narrowed(pc.index_in(table["label"], labels))
+
+def gather_part(
+    ngrams: DataFrame, order: int, labels: Sequence, part_no: int, n_parts: int, n_rows: int
+) -> Counts:
+    """The counts of all single symbols, and of the contexts that belong to one part of a model.
+
+    A context goes by its last symbol, so it lies with the shorter ones that it backs off to. The
+    part's counts, about ``n_rows``, reach the driver a slice at a time.
+    """
+    *context, last = _symbol_columns(order)
+    own, n_slices = _all_lengths(ngrams, order), tasks_for(ngrams.sparkSession, n_rows)
+    if n_parts > 1:
+        own = own.where(f"{context[-1]} = 0 OR pmod({context[-1]}, {n_parts}) = {part_no}")
+    with releasing_shuffles(ngrams.sparkSession):
+        slices = [own.where(f"pmod({last}, {n_slices}) = {no}") for no in range(n_slices)]
+    gathered = [_as_counts(rows.toArrow(), order, labels)[1:4] for rows in slices]
+    return Counts(labels, *map(np.hstack, zip(*gathered)))
+
+
+def _all_lengths(ngrams: DataFrame, order: int) -> DataFrame:
+    everything = ngrams
+    for level in count_levels(ngrams, order)[:-1]:
+        everything = everything.unionByName(level, allowMissingColumns=True)
+    return everything.fillna(0, _symbol_columns(order))
+
+
+def _as_counts(table: pa.Table, order: int, labels: Sequence) -> Counts:
+    names = _symbol_columns(order)
+    numbers = _narrowed(pc.index_in(table["label"], pa.array(labels, table["label"].type)))
     symbols = np.array([ragged.to_numpy(table[name]) for name in names]).view(np.uint64)
     counts = (_narrowed(table[name]) for name in ("n", "total") if name in table.column_names)
-    return Counts(labels.to_pylist(), numbers, symbols, *counts)
+    return Counts(labels, numbers, symbols, *counts)
 
 
 class _Level(NamedTuple):
@@ -176,7 +203,8 @@ class KneserNey(NgramScorer):
         self._levels: list[_Level] = []
         lengths = (counts.symbols != 0).sum(axis=0, dtype=np.int16)
         for length in range(1, len(counts.symbols) + 1):
-            self._levels.append(self._estimate(counts, np.flatnonzero(lengths == length), length))
+            ngrams, contexts = self._estimate(counts, np.flatnonzero(lengths == length), length)
+            self._levels.append(_Level(*_merged(ngrams), *_merged(contexts)))
 
     def log_probabilities(self, columns: np.ndarray) -> np.ndarray:
         """For every column and label, the log probability of the last symbol after the others."""
@@ -191,14 +219,16 @@ class KneserNey(NgramScorer):
         result[unseen] = backoffs + self.log_probabilities(rest[1:])
         return result
 
-    def _estimate(self, counts: Counts, rows: np.ndarray, length: int) -> _Level:
-        """One level, some whole contexts at a time, to keep the working arrays small."""
+    def _estimate(self, counts: Counts, rows: np.ndarray, length: int) -> list[Sequence[_Logs]]:
+        """A level's n-grams and contexts, some contexts at a time to keep working arrays small."""
         sizes = np.bincount(counts.label_numbers[rows], counts.counts[rows], len(self.labels))
+        if counts.level_sizes is not None:
+            sizes = counts.level_sizes[length - 1]
         shares, n_parts = sizes / max(sizes.sum(), 1), len(rows) // _ROWS_PER_PART + 1
-        part = (mix(hash_columns(counts.symbols[-length:-1, rows])) % n_parts).astype(np.int32)
+        runs = (counts.symbols[-length:-1, run] for run in np.array_split(rows, n_parts))
+        part = np.concatenate([(mix(hash_columns(run)) % n_parts).astype(np.int32) for run in runs])
         parts = (rows[part == number] for number in range(n_parts))
-        ngrams, contexts = zip(*(self._estimate_part(counts, own, length, shares) for own in parts))
-        return _Level(*_merged(ngrams), *_merged(contexts))
+        return list(zip(*(self._estimate_part(counts, own, length, shares) for own in parts)))
 
     def _estimate_part(
         self, counts: Counts, rows: np.ndarray, length: int, shares: np.ndarray
@@ -271,5 +301,5 @@ def _merged(parts: Sequence[_Logs]) -> tuple[SortedHashes, np.ndarray]:
     hashes = SortedHashes(np.sort(np.concatenate([keys for keys, _ in parts])))
     table = np.zeros((len(hashes) + 1, parts[0][1].shape[1]), np.float32)
     for keys, logs in parts:
-        table[hashes.find(keys)] = logs
+        table[np.searchsorted(hashes.hashes, keys)] = logs
     return hashes, table

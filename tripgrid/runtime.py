@@ -5,8 +5,9 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -55,19 +56,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_release(rows: DataFrame) -> DataFrame:
-    """``checkpoint``, after which Spark frees the shuffles that led up to it at once.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have the queries defined in this block free their shuffles as soon as they end.
 
-    Otherwise they stay on the executors' disks until some later garbage collection. A query takes
-    this setting when it is defined, so the session has it only for a moment.
+    Otherwise those stay on the executors' disks until some later garbage collection. Only the
+    thread that turned the setting on turns it off, so it never outlasts overlapping blocks.
     """
-    conf = rows.sparkSession.conf
-    usual = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    if spark.conf.get(_SHUFFLE_CLEANUP).lower() == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows = rows.select("*")
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, usual)
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """``checkpoint``, after which Spark frees the shuffles that led up to it at once."""
+    with releasing_shuffles(rows.sparkSession):
+        rows = rows.select("*")
     return checkpoint(rows)
 
 

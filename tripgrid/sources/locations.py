@@ -48,6 +48,15 @@ class Location:
             self._file_system.delete(self._hadoop_path, True)
             raise
 
+    @contextmanager
+    def scratch_folder(self) -> Iterator["Location"]:
+        """Make a folder with a new name inside this one, and remove it at the end of the block."""
+        scratch = self / f"scratch-{uuid.uuid4().hex}"
+        with scratch.new_folder():
+            self._file_system.mkdirs(scratch._hadoop_path)
+            yield scratch
+        self._file_system.delete(scratch._hadoop_path, True)
+
     def fingerprint(self) -> str:
         """Text that changes when files here are added, removed or resized."""
         summary = self._file_system.getContentSummary(self._hadoop_path)
