@@ -20,7 +20,7 @@ from tripgrid.llm.frames import bounded_sample, text_column
 from tripgrid.llm.kernels.symbols import word_symbols
 from tripgrid.llm.kneser_ney import count_ngrams
 from tripgrid.llm.text_models import TextModels
-from tripgrid.runtime import checkpoint, checkpoint_and_count, checkpoint_and_release, lookup_side
+from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
 from tripgrid.sources.scratch import scratch_copy
 
 # An executor keeps a copy of every model that it uses, so calibration runs in few tasks.
@@ -65,7 +65,7 @@ class ToxicityScorer:
         with saved_counts(examples) as ngrams:
             tested = _test_words(_independent_uses(examples, ngrams, order), n_toxic, n_ordinary)
             is_clear = (F.col("evidence") >= min_evidence) & (F.col("ratio") >= min_ratio)
-            telling = checkpoint_and_release(tested.where(is_clear).select("word"))
+            telling = checkpoint(tested.where(is_clear).select("word"))
             self._models = TextModels(ngrams, word_symbols, order, broadcast_ngrams, telling)
 
         # Whole models know their own examples by heart, so each half is tried on the other's.
