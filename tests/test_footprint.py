@@ -1,10 +1,14 @@
 """What the jobs shuffle, hold and leave on disk, and that saving on it changes no result."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 
 from tests.support import assert_same_rows
+from tripgrid import runtime
 from tripgrid.kernels import routing
+from tripgrid.sources.vector_tiles import export_layer
 
 
 def test_a_search_reports_its_arrival_and_only_the_borders_that_may_beat_it():
@@ -14,3 +18,12 @@ def test_a_search_reports_its_arrival_and_only_the_borders_that_may_beat_it():
     nodes = [{**search, "lng": lng, "distance_m": 2.0, "is_exit": lng > 0} for lng in (0.0, 1e-3)]
     found = routing.explore_block(block, pa.Table.from_pylist(nodes), reports_all=False)
     assert_same_rows([(r["lng"], round(r["distance_m"])) for r in found.to_pylist()], [(None, 115)])
+
+
+def test_an_exported_layer_leaves_no_copy_of_its_features(spark, tmp_path):
+    shared = Path(runtime.shared_folder(spark))
+    before = set(shared.rglob("part-*"))
+    point = ("3 AS z", "1 AS x", "2 AS y", "sha1(STRING(id)) AS label", "5 AS px", "6 AS py")
+    (tile,) = export_layer(spark.range(20_000).selectExpr(*point), str(tmp_path), "dots").collect()
+    left = sum(file.stat().st_size for file in set(shared.rglob("part-*")) - before)
+    assert tile.n_features == 20_000 and left < tile.n_bytes / 10
