@@ -5,9 +5,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 from tripgrid import runtime
 from tripgrid.kernels import routing
+from tripgrid.operators import map_matching
+from tripgrid.plans.layers import Layers
 from tripgrid.sources.vector_tiles import export_layer
 
 
@@ -27,3 +29,11 @@ def test_an_exported_layer_leaves_no_copy_of_its_features(spark, tmp_path):
     (tile,) = export_layer(spark.range(20_000).selectExpr(*point), str(tmp_path), "dots").collect()
     left = sum(file.stat().st_size for file in set(shared.rglob("part-*")) - before)
     assert tile.n_features == 20_000 and left < tile.n_bytes / 10
+
+
+def test_map_matching_shuffles_no_corridors_and_does_not_depend_on_its_groups(spark, odd_dir):
+    layers = Layers(spark, odd_dir)
+    together = map_matching.match_routes(layers.stretches, layers.roads)
+    apart = map_matching.match_routes(layers.stretches, layers.roads, fixes_per_group=1)
+    assert "collect_set" not in plan_of(together)
+    assert_same_rows(apart, together)

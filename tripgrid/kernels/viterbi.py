@@ -65,6 +65,28 @@ class _Corridors:
         return np.where(states.share == 1, end, start + states.share * (end - start))
 
 
+def corridors_of(ids: pa.ChunkedArray, spans: pa.Table, edges: pa.Table) -> pa.ListArray:
+    """For each of the ascending track ``ids``, the distinct edges in its cells, in order.
+
+    A span is an id with its first and its last cell. An edge is a cell, a way_id and its ends.
+    """
+    owner, *corners = map(ragged.to_numpy, spans.columns)
+    span, x, y = ragged.cells_between(*np.array(corners, np.int64).reshape(2, 2, -1))
+    cells, cell = np.unique(x * 2**32 + y, return_inverse=True)
+    track = np.searchsorted(ragged.to_numpy(ids), owner)[span]
+    track, cell = _distinct_pairs(track, cell, len(cells))
+
+    x, y, way, *ends = map(ragged.to_numpy, edges.columns)
+    numbers, examples = ragged.dense_ranks([np.nan_to_num(way, nan=-np.inf), *ends])
+    homes = x.astype(np.int64) * 2**32 + y
+    by_home = np.argsort(homes)
+    seeker, found = map(np.concatenate, zip(*ragged.join_keys(cells[cell], homes[by_home])))
+    track, edge = _distinct_pairs(track[seeker], numbers[by_home[found]], len(examples))
+    listed = edges.take(examples[edge])
+    fields = {name: listed[name].combine_chunks() for name in listed.column_names[2:]}
+    return ragged.to_lists(np.bincount(track, minlength=len(ids)), ragged.to_structs(**fields))
+
+
 def match_tracks(
     tracks: pa.StructArray, corridors: pa.Array, radius_deg: float, jump_m: float, bridge_m: float
 ) -> pa.ListArray:
@@ -238,6 +260,11 @@ def _steps(
     )
 
 
+def _distinct_pairs(a: np.ndarray, b: np.ndarray, n_b: int) -> tuple[np.ndarray, np.ndarray]:
+    pairs = ragged.sort_small(a * n_b + b)
+    return np.divmod(pairs[ragged.run_starts(pairs)], max(n_b, 1))
+
+
 def _cheapest(groups: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The position of each group's least cost, the first on a tie."""
     order = np.lexsort((costs, groups))

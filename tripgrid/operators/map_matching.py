@@ -1,33 +1,36 @@
 """Map matching: each trip's most likely connected path through the road network.
 
-A grid join hands every stretch of a track all the edges that a search along it can reach, and
-Viterbi then runs on those corridors. No task holds a city's network, and a busy city is as parallel
-as its trips.
+Tracks that begin near each other form groups of bounded size. A grid join hands each group, once,
+all the edges that a search along its tracks can reach, and Viterbi then runs on each track's own
+corridor of them. No task holds a city's network, and a busy city is as parallel as its trips.
 """
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.planar import Box, Edge
-from tripgrid.functions.sql import double, exprs, hashed_first
+from tripgrid.functions.mercator import z_order
+from tripgrid.functions.planar import Box, Edge, Point
+from tripgrid.functions.sql import double, exprs
 from tripgrid.kernels import viterbi
 from tripgrid.operators import tracks
 from tripgrid.operators.grid import CELL, Grid
 from tripgrid.operators.matching import MATCH_RADIUS_DEG
 from tripgrid.operators.network import distinct_edges
 from tripgrid.operators.tracks import JUMP_M
-from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side, unnest
-from tripgrid.schemas import EDGE_ENDS, TRIP
+from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
+from tripgrid.schemas import BOUNDS, EDGE_ENDS, TRIP, fields_of
 
 _GRID = Grid(per_degree=1000)
-_STEPS = (
-    "array<struct<first_fix:int,last_fix:int,status:string,step_no:int,fix_no:int,way_id:bigint,"
-    "lng1:double,lat1:double,lng2:double,lat2:double>>"
+_STEP = (
+    "first_fix int, last_fix int, status string, step_no int, fix_no int, way_id bigint,"
+    " lng1 double, lat1 double, lng2 double, lat2 double"
 )
 
 
-def match_routes(stretches: DataFrame, roads: DataFrame, bridge_m: float = 200) -> DataFrame:
+def match_routes(
+    stretches: DataFrame, roads: DataFrame, bridge_m: float = 200, fixes_per_group: int = 100_000
+) -> DataFrame:
     """Every trip as legs, which follow one another from ``first_fix`` to ``last_fix``.
 
     A leg whose ``status`` is ``matched`` has a row for each road edge that it rides, in riding
@@ -38,32 +41,62 @@ def match_routes(stretches: DataFrame, roads: DataFrame, bridge_m: float = 200)
     jump shorter than ``bridge_m`` may be a lost signal, and is matched if the roads allow it.
     """
 
-    @F.arrow_udf(_STEPS)
-    def best_paths(track: pa.Array, edges: pa.Array) -> pa.Array:
-        return viterbi.match_tracks(track, edges, MATCH_RADIUS_DEG, JUMP_M, bridge_m)
+    def best_paths(routes: pa.Table, nearby: pa.Table) -> pa.Table:
+        routes = routes.sort_by("stretch")
+        corridors = viterbi.corridors_of(
+            routes["stretch"],
+            nearby.select(["owner", *BOUNDS]).drop_null(),
+            nearby.filter(nearby["owner"].is_null()).select([*CELL, "way_id", *EDGE_ENDS]),
+        )
+        lines = routes["track"].combine_chunks()
+        steps = viterbi.match_tracks(lines, corridors, MATCH_RADIUS_DEG, JUMP_M, bridge_m)
+        trips = routes.select(TRIP).take(steps.value_parent_indices()).columns
+        names = [field.name for field in steps.type.value_type]
+        return pa.table([*trips, *steps.flatten().flatten()], [*TRIP, *names])
 
-    stretches = checkpoint(stretches)
-    stretch = f"struct({', '.join(TRIP)}, first_sid) AS stretch"
+    grouped = _in_groups(stretches, fixes_per_group)
+    gaps = grouped.selectExpr(
+        "group_no", "stretch", "track.geom", "posexplode(track.lengths) AS (i, segment_length)"
+    )
+    ends = (f"geom[{i}].{axis}" for i in ("i", "i + 1") for axis in ("lng", "lat"))
+    segments = gaps.withColumns(dict(zip(EDGE_ENDS, exprs(*ends))))
     ridden = (
-        tracks.drop_jumps(tracks.split_segments(stretches, stretch), bridge_m)
-        .groupBy(*exprs("stretch", *_GRID.cell_of(Edge().start)))
+        tracks.drop_jumps(segments, bridge_m)
+        .groupBy(*exprs("group_no", "stretch", *_GRID.cell_of(Edge().start)))
         .agg(*exprs("max(segment_length) AS gap_m", *Edge().box.union().columns()))
-        .drop(*CELL)
     )
     # No move gets farther from its track than half its range, from as far off as a fix may be.
     radius_m = double(MATCH_RADIUS_DEG * viterbi.METRES_PER_DEGREE)
     margin_m = f"{viterbi.WINDING} * (gap_m + {radius_m}) / 2 + {radius_m}"
-    around = _GRID.cover_boxes(ridden, Box.named().grown_by_metres(margin_m))
-    edges = _GRID.cover_edges(distinct_edges(roads), Edge(), 0).selectExpr(
-        *CELL, f"struct(way_id, {', '.join(EDGE_ENDS)}) AS edge"
-    )
-    corridors = (
-        around.select("stretch", *CELL)
+    span = Box(*map(_GRID.index, Box.named().grown_by_metres(margin_m)))
+    spans = ridden.selectExpr("group_no AS near_group", "stretch AS owner", *span.columns())
+    spans = checkpoint(spans.repartition("near_group"))
+
+    edges = _GRID.cover_edges(distinct_edges(roads), Edge(), 0)
+    within_reach = (
+        spans.selectExpr("*", "explode(sequence(west, east)) AS cell_x")
+        .selectExpr("near_group", "cell_x", "explode(sequence(south, north)) AS cell_y")
         .distinct()
         .join(lookup_side(*checkpoint_and_count(edges)), CELL)
-        .groupBy(*hashed_first("stretch"))
-        .agg(F.expr("sort_array(collect_set(edge)) AS edges"))
     )
-    keyed = stretches.selectExpr("*", "track.first_sid").selectExpr(*TRIP, "track", stretch)
-    equipped = keyed.join(corridors.hint("merge"), "stretch", "left")
-    return unnest(equipped, TRIP, best_paths("track", "edges")).select(*TRIP, "item.*")
+    nearby = spans.unionByName(within_reach, allowMissingColumns=True)
+    groups = grouped.groupBy("group_no").cogroup(nearby.groupBy("near_group"))
+    return groups.applyInArrow(best_paths, f"{fields_of(stretches, TRIP)}, {_STEP}")
+
+
+def _in_groups(stretches: DataFrame, n_fixes: int) -> DataFrame:
+    """Number each ``stretch``, and give about ``n_fixes`` of neighbouring ones a ``group_no``.
+
+    Squares of about 2.5 km are lined up along a curve, region by region, and that line is cut into
+    equal loads. So quiet squares share a group, and a busy one is dealt to many.
+    """
+    track = F.col("track").dropFields("speeds").alias("track")
+    numbered = stretches.select(*TRIP, track, F.monotonically_increasing_id().alias("stretch"))
+    square = f"{z_order(Point.named('track.geom[0].'))} >> 12 AS square"
+    placed = checkpoint(numbered).where("size(track.geom) > 1").selectExpr("*", square)
+    load, region = "sum(size(track.geom))", "(square >> 20)"
+    before = f"sum({load}) OVER (PARTITION BY {region} ORDER BY square) - {load} AS before"
+    squares = checkpoint_and_count(placed.groupBy("square").agg(*exprs(f"{load} AS load", before)))
+    turn = f"before + pmod(xxhash64({', '.join(TRIP)}, track.first_sid), load)"
+    group_no = f"({region} << 40) + ({turn}) div {n_fixes} AS group_no"
+    return placed.join(lookup_side(*squares), "square").selectExpr(*numbered.columns, group_no)
