@@ -5,11 +5,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, settings
 from tripgrid import runtime
 from tripgrid.kernels import routing
 from tripgrid.operators import map_matching
 from tripgrid.plans.layers import Layers
+from tripgrid.sources.table import Table
 from tripgrid.sources.vector_tiles import export_layer
 
 
@@ -37,3 +38,13 @@ def test_map_matching_shuffles_no_corridors_and_does_not_depend_on_its_groups(sp
     apart = map_matching.match_routes(layers.stretches, layers.roads, fixes_per_group=1)
     assert "collect_set" not in plan_of(together)
     assert_same_rows(apart, together)
+
+
+def test_an_upsert_of_many_rows_with_few_keys_is_read_without_a_shuffle(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(100).selectExpr("id % 10 AS k", "0 AS v"))
+    table.upsert(spark.range(50).selectExpr("id % 2 AS k", "1 AS v"), ["k"])
+    with settings(spark, {runtime.BROADCAST_ROWS: 5}):
+        rows = table.read()
+    assert "hashpartitioning" not in plan_of(rows)
+    assert_same_rows(rows.groupBy("v").count(), [(0, 80), (1, 50)])
