@@ -5,11 +5,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
+from tests.brute_force.answers import ANSWERS
+from tests.brute_force.world import World
 from tests.support import assert_same_rows, plan_of, settings
 from tripgrid import runtime
 from tripgrid.kernels import routing
 from tripgrid.operators import map_matching
 from tripgrid.plans.layers import Layers
+from tripgrid.queries import tiles
 from tripgrid.sources.table import Table
 from tripgrid.sources.vector_tiles import export_layer
 
@@ -48,3 +51,16 @@ def test_an_upsert_of_many_rows_with_few_keys_is_read_without_a_shuffle(spark, t
         rows = table.read()
     assert "hashpartitioning" not in plan_of(rows)
     assert_same_rows(rows.groupBy("v").count(), [(0, 80), (1, 50)])
+
+
+def test_a_vast_change_rewrites_tiles_without_joining_their_features(spark, odd_dir, monkeypatch):
+    read_matching = Table.read_matching
+
+    def any_but_tiles(table, keys, key):
+        assert key != "struct(z, x, y)"
+        return read_matching(table, keys, key)
+
+    monkeypatch.setattr(Table, "read_matching", any_but_tiles)
+    with settings(spark, {runtime.BROADCAST_ROWS: 0}):
+        refreshed = tiles.road_tiles_refresh(spark, odd_dir)
+    assert_same_rows(refreshed, ANSWERS["road_tiles_refresh"](World(odd_dir)))
