@@ -9,9 +9,11 @@ from tests.brute_force.answers import ANSWERS
 from tests.brute_force.world import World
 from tests.support import assert_same_rows, plan_of, settings
 from tripgrid import runtime
-from tripgrid.kernels import routing
+from tripgrid.kernels import packing, routing
 from tripgrid.operators import map_matching
+from tripgrid.plans import trip_imports
 from tripgrid.plans.layers import Layers
+from tripgrid.plans.warehouse import Warehouse
 from tripgrid.queries import tiles
 from tripgrid.sources.table import Table
 from tripgrid.sources.vector_tiles import export_layer
@@ -64,3 +66,22 @@ def test_a_vast_change_rewrites_tiles_without_joining_their_features(spark, odd_
     with settings(spark, {runtime.BROADCAST_ROWS: 0}):
         refreshed = tiles.road_tiles_refresh(spark, odd_dir)
     assert_same_rows(refreshed, ANSWERS["road_tiles_refresh"](World(odd_dir)))
+
+
+def test_packed_integers_come_back_and_near_ones_take_a_byte_each():
+    sizes, values = np.array([0, 3, 0, 4, 0]), np.array([5, 6, 4, 2**63 - 1, -(2**63), 0, -129])
+    packed = packing.pack_integers(sizes, values)
+    assert [len(item) for item in packed.to_pylist()[:3]] == [0, 3, 0]
+    for skipped in range(len(sizes) + 1):
+        expected = sizes[skipped:], values[sizes[:skipped].sum() :]
+        assert all(map(np.array_equal, packing.unpack_integers(packed[skipped:]), expected))
+
+
+def test_records_stored_without_a_shuffle_are_the_distinct_ones(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    records = Layers(spark, odd_dir).input("routes_raw")
+    monkeypatch.setattr(trip_imports, "_LEAST_RECORDS_PER_FILE", 1)
+    with settings(spark, {runtime.ROWS_PER_TASK: 1}):
+        stored = trip_imports.store_trips(records, Warehouse(spark, tmp_path))
+    assert_same_rows(stored.select(*records.columns), records.distinct())
