@@ -10,7 +10,8 @@ from tests.brute_force.world import World
 from tests.support import assert_same_rows, plan_of, settings
 from tripgrid import runtime
 from tripgrid.kernels import packing, routing
-from tripgrid.operators import map_matching
+from tripgrid.operators import map_matching, tracks
+from tripgrid.operators.stretches import Stretches
 from tripgrid.plans import trip_imports
 from tripgrid.plans.layers import Layers
 from tripgrid.plans.warehouse import Warehouse
@@ -85,3 +86,19 @@ def test_records_stored_without_a_shuffle_are_the_distinct_ones(
     with settings(spark, {runtime.ROWS_PER_TASK: 1}):
         stored = trip_imports.store_trips(records, Warehouse(spark, tmp_path))
     assert_same_rows(stored.select(*records.columns), records.distinct())
+
+
+def test_packed_floats_come_back_bit_for_bit():
+    lists = [[37.123456, 37.1234567], [], [1 / 3, 0.5], [-0.0], [np.nan, 1.5], [1e300, -np.inf]]
+    packed = packing.pack_floats(pa.array(lists), 7)
+    sizes, values = packing.floats_of(packed)
+    assert sizes.tolist() == list(map(len, lists)) and len(packed[0].as_py()) < 8
+    assert values.tobytes() == np.concatenate(lists).tobytes()
+
+
+def test_the_only_record_of_a_trip_is_parsed_where_it_lies(spark, odd_dir):
+    records = Layers(spark, odd_dir).input("routes_raw").distinct()
+    with settings(spark, {runtime.ROWS_PER_TASK: 1}):
+        routes = Stretches.of_records(records)
+    assert "read_track(array(path" in plan_of(routes.rows)
+    assert_same_rows(routes.whole_lines(), Stretches(tracks.build_routes(records)).whole_lines())
