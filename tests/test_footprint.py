@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.brute_force.answers import ANSWERS
 from tests.brute_force.world import World
@@ -102,3 +103,16 @@ def test_the_only_record_of_a_trip_is_parsed_where_it_lies(spark, odd_dir):
         routes = Stretches.of_records(records)
     assert "read_track(array(path" in plan_of(routes.rows)
     assert_same_rows(routes.whole_lines(), Stretches(tracks.build_routes(records)).whole_lines())
+
+
+def test_parsing_paths_keeps_the_batches_of_a_session_small(spark):
+    times = (f"TIMESTAMP_NTZ'2024-05-06' AS {name}" for name in ("started_at", "finished_at"))
+    record = ("STRING(id) AS trip_id", *times, "'' AS city", "lpad(STRING(id), 4000) AS path")
+    records = spark.newSession().range(3000, numPartitions=1).selectExpr(*record)
+    tracks.build_routes(records)
+
+    @F.arrow_udf("bigint")
+    def batch_bytes(paths: pa.Array) -> pa.Array:
+        return pa.repeat(paths.nbytes, len(paths))
+
+    assert records.select(F.max(batch_bytes("path"))).first()[0] < 3 * 2**20

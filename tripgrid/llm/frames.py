@@ -15,7 +15,6 @@ COPIES_PER_RUN = 4096
 
 _Value = TypeVar("_Value")
 _LOTS = 2**62
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class WorkerCopy(Generic[_Value]):
@@ -31,15 +30,6 @@ class WorkerCopy(Generic[_Value]):
         return held["value"]
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Let the session hand rows to Python 8 MB at a time, unless it has chosen a size itself.
-
-    A batch of texts is held several times over outside the heap, by the JVM and by the worker.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
-
-
 def text_column() -> Column:
     """``text`` as a string, even where a table of nothing but nulls has lost the type."""
     return F.col("text").cast("string").alias("text")

@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.kernels import ragged
-from tripgrid.llm.frames import use_small_batches
 from tripgrid.llm.kernels.hashing import SortedHashes, hash_columns, mix
 from tripgrid.llm.kernels.symbols import START, Sequences
-from tripgrid.runtime import releasing_shuffles, tasks_for
+from tripgrid.runtime import releasing_shuffles, tasks_for, use_small_batches
 
 ToSymbols = Callable[[pa.Array], Sequences]
 # Distinct hashes, and a row of logarithms for each.

@@ -20,13 +20,12 @@ from tripgrid.llm.frames import (
     in_slices,
     running_total,
     text_column,
-    use_small_batches,
     with_copies,
 )
 from tripgrid.llm.kernels.pretokens import Definition, Encoder
 from tripgrid.llm.packing_plan import Pattern, plan_packing
 from tripgrid.llm.token_counts import SLICE_BYTES
-from tripgrid.runtime import checkpoint, lookup_side
+from tripgrid.runtime import checkpoint, lookup_side, use_small_batches
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _IDENTITY = ("doc_id", "piece", "ids_crc32")

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.kernels.ragged import text_slices, to_lists
-from tripgrid.llm.frames import WorkerCopy, text_column, use_small_batches
+from tripgrid.llm.frames import WorkerCopy, text_column
 from tripgrid.llm.kernels.pretokens import Definition, Encoder
-from tripgrid.runtime import checkpoint_and_count
+from tripgrid.runtime import checkpoint_and_count, use_small_batches
 
 SLICE_BYTES = 3 * 2**20
 _LONGEST_TABLE_ENTRY = 48

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tripgrid.functions.planar import Box
 from tripgrid.functions.sql import hashed_first
 from tripgrid.kernels import lines, ragged
+from tripgrid.runtime import GEOMETRY_BATCH, use_small_batches
 from tripgrid.schemas import LINE, ROAD
 
 PIECE_M = 20
@@ -25,6 +26,7 @@ def cut_roads(roads: DataFrame, piece_m: float = PIECE_M) -> DataFrame:
         numbered = ragged.to_structs(segment_id=numbers.astype("int32"), geom=pieces.to_arrow())
         return ragged.to_lists(counts, numbered)
 
+    use_small_batches(roads.sparkSession, GEOMETRY_BATCH)
     pieces = roads.select(*ROAD, "highway", "name", F.inline(cut("geom")))
     return pieces.selectExpr("*", *Box.around("geom").columns())
 

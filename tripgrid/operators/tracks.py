@@ -14,7 +14,7 @@ from tripgrid.functions.sql import exprs, to_tenths
 from tripgrid.functions.times import TRIP_MICROS
 from tripgrid.kernels import paths, ragged
 from tripgrid.kernels import tracks as kernel
-from tripgrid.runtime import compute_once, unnest
+from tripgrid.runtime import GEOMETRY_BATCH, compute_once, unnest, use_small_batches
 from tripgrid.schemas import BOX_FIELDS, EDGE_ENDS, LINE, TRIP
 
 # A segment whose rounded length reaches this many metres is a GPS jump, not riding.
@@ -58,6 +58,7 @@ def fixes_of(path: str) -> Column:
 
 def explode_fixes(records: DataFrame) -> DataFrame:
     """One row per element of every record's path, numbered from 1, with its status."""
+    use_small_batches(records.sparkSession, GEOMETRY_BATCH)
     elements = records.select(*TRIP, F.posexplode(fixes_of("path")).alias("position", "fix"))
     return elements.selectExpr(*TRIP, "position + 1 AS idx", "fix.*")
 
@@ -70,12 +71,14 @@ def build_routes(records: DataFrame) -> DataFrame:
     shuffle and are parsed once. Different paths of one trip pool their fixes. Jobs reach this
     through ``stretches.Stretches``, which first sets aside the trips that are too large to gather.
     """
+    use_small_batches(records.sparkSession, GEOMETRY_BATCH)
     trips = records.groupBy(*TRIP).agg(*exprs("collect_set(path) AS paths", "min(city) AS city"))
     return trips.select(*TRIP, "city", _track_of("paths"))
 
 
 def routes_by_record(records: DataFrame) -> DataFrame:
     """Like ``build_routes``, but each record stands alone, which needs no shuffle and no state."""
+    use_small_batches(records.sparkSession, GEOMETRY_BATCH)
     return records.select(*TRIP, "city", _track_of("array(path)"))
 
 
@@ -108,6 +111,7 @@ def split_legs(routes: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
     def legs_of(tracks: pa.Array) -> pa.Array:
         return kernel.split_legs(tracks, jump_m, _SEGMENTS_PER_LEG)
 
+    use_small_batches(routes.sparkSession, GEOMETRY_BATCH)
     return unnest(routes, TRIP, legs_of("track")).selectExpr(*TRIP, "item.*")
 
 
@@ -118,6 +122,7 @@ def packed_legs(routes: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
     def legs_of(tracks: pa.Array) -> pa.Array:
         return kernel.pack_legs(kernel.split_legs(tracks, jump_m, _SEGMENTS_PER_LEG))
 
+    use_small_batches(routes.sparkSession, GEOMETRY_BATCH)
     return unnest(routes, TRIP, legs_of("track")).selectExpr(*TRIP, "item.*")
 
 

@@ -18,7 +18,12 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_ROWS = "spark.tripgrid.broadcastRows"
 ROWS_PER_TASK = "spark.tripgrid.rowsPerTask"
 
+# Kernels that measure and cut lines need many times their input as working memory.
+GEOMETRY_BATCH = "2m"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_OWN_BATCH_BYTES = "spark.tripgrid.lastBatchBytes"
 _DEFAULT_LIMITS = {BROADCAST_ROWS: 1_000_000, ROWS_PER_TASK: 400_000}
 
 
@@ -27,6 +32,16 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 
+def use_small_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Let the session hand rows to Python ``size`` at a time, unless it has chosen a size itself.
+
+    A batch is held several times over outside the heap, by the JVM and by the worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) in (None, spark.conf.get(_OWN_BATCH_BYTES, None)):
+        spark.conf.set(_OWN_BATCH_BYTES, size)
+        spark.conf.set(_BATCH_BYTES, size)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
