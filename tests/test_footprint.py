@@ -116,3 +116,10 @@ def test_parsing_paths_keeps_the_batches_of_a_session_small(spark):
         return pa.repeat(paths.nbytes, len(paths))
 
     assert records.select(F.max(batch_bytes("path"))).first()[0] < 3 * 2**20
+
+
+def test_the_density_pyramid_repeats_sums_and_not_trips_for_each_zoom(spark, odd_dir):
+    pyramid = tiles.fix_density_pyramid(spark, odd_dir)
+    (repeating,) = (line for line in plan_of(pyramid).splitlines() if "Generate explode" in line)
+    assert "trip_id" not in repeating
+    assert_same_rows(pyramid, ANSWERS["fix_density_pyramid"](World(odd_dir)))
