@@ -17,8 +17,10 @@ from tripgrid.plans import trip_imports
 from tripgrid.plans.layers import Layers
 from tripgrid.plans.warehouse import Warehouse
 from tripgrid.queries import tiles
+from tripgrid.sources.inputs import stream_input
 from tripgrid.sources.table import Table
 from tripgrid.sources.vector_tiles import export_layer
+from tripgrid.streaming import trips
 
 
 def test_a_search_reports_its_arrival_and_only_the_borders_that_may_beat_it():
@@ -123,3 +125,21 @@ def test_the_density_pyramid_repeats_sums_and_not_trips_for_each_zoom(spark, odd
     (repeating,) = (line for line in plan_of(pyramid).splitlines() if "Generate explode" in line)
     assert "trip_id" not in repeating
     assert_same_rows(pyramid, ANSWERS["fix_density_pyramid"](World(odd_dir)))
+
+
+def test_a_large_batch_compares_only_the_records_that_share_a_trip(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    warehouse, sizes = Warehouse(spark, tmp_path), []
+
+    def counted(rows):
+        sizes.append(rows.count())
+        return trip_imports.as_stored(rows)
+
+    monkeypatch.setattr(trips, "as_stored", counted)
+    with settings(spark, {runtime.ROWS_PER_TASK: 1}):
+        trips.ingest_trips(stream_input(spark, odd_dir, "routes_raw"), warehouse).awaitTermination()
+    records = Layers(spark, odd_dir).input("routes_raw")
+    stored = warehouse["routes_raw"].read().unionByName(warehouse["broken_trips"].read())
+    assert 0 < sizes[0] < records.count()
+    assert_same_rows(stored.select(*records.columns), records.distinct())

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripgrid.functions.json_text import is_json
+from tripgrid.operators.stretches import set_lone_records_apart
 from tripgrid.plans import incremental
-from tripgrid.plans.trip_imports import RECORD_KEY, as_stored
-from tripgrid.plans.warehouse import Warehouse, in_table_order
+from tripgrid.plans.trip_imports import DAY_ORDER, RECORD_KEY, as_stored, by_day
+from tripgrid.plans.warehouse import Warehouse
 from tripgrid.runtime import checkpoint
 from tripgrid.streaming import sinks
 
@@ -52,13 +53,18 @@ def _ingest_then(
     """Each stream keeps its own progress, and first catches up with what other jobs have stored."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        distinct = as_stored(batch).dropDuplicates(list(RECORD_KEY))
+        alone, others = set_lone_records_apart(batch)
+        distinct = as_stored(others).dropDuplicates(list(RECORD_KEY))
+        if alone is not None:
+            distinct = as_stored(alone).union(distinct)
         is_valid = f"path IS NULL OR {is_json('path')} AS is_valid"
         judged = checkpoint(distinct.selectExpr("*", is_valid))
         for table, belongs in (("broken_trips", "NOT is_valid"), ("routes_raw", "is_valid")):
             offered = judged.where(belongs).drop("is_valid")
             new = warehouse[table].without_stored(offered, RECORD_KEY)
-            warehouse[table].append(in_table_order(table, new))
+            if table == "routes_raw":
+                new = by_day(new).sortWithinPartitions(*DAY_ORDER)
+            warehouse[table].append(new)
         follow_up()
 
     if warehouse["routes_raw"].version():
