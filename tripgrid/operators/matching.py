@@ -104,9 +104,8 @@ def unmatched_segments(
     """The segments with no line within the radius: trip_id, their ends and segment_length."""
 
     def find(some_legs: pa.Table, some_lines: pa.Table) -> pa.Table:
-        segments = Segments.of(some_legs)
-        is_lonely = np.ones(len(segments.leg), bool)
-        is_lonely[proximity.within(segments.edges, some_lines, PIECE, radius_deg)[1]] = False
+        segments, geoms = Segments.of(some_legs), Lines.from_arrow(some_lines["geom"])
+        is_lonely = ~proximity.is_near_any(segments.edges, geoms, radius_deg)
         return pa.table(
             {
                 "trip_id": some_legs["trip_id"].take(segments.leg[is_lonely]),
@@ -115,7 +114,7 @@ def unmatched_segments(
             }
         )
 
-    groups = districts.around_legs(legs.drop("speeds"), lines, PIECE, radius_deg)
+    groups = districts.around_legs(legs.drop("speeds"), lines, (), radius_deg)
     return groups.applyInArrow(find, f"trip_id string, {_EDGE_FIELDS}, segment_length double")
 
 
