@@ -46,3 +46,11 @@ def test_finding_unmatched_segments_keeps_no_pairs(square, monkeypatch):
     found, peak_mb = matching.unmatched_segments(*square)
     assert found["trip_id"].to_pylist() == ["stray"]
     assert peak_mb < 30
+
+
+def test_passes_are_reduced_block_by_block_and_stay_whole(square):
+    found, peak_mb = matching.passes(*square, grouping=one_group)
+    assert len(found) == N_TRIPS * N_WAYS
+    for name, value in (("n_segments", N_SEGMENTS), ("first_sid", 1), ("last_sid", N_SEGMENTS)):
+        assert found[name].unique().to_pylist() == [value]
+    assert peak_mb < 80

@@ -15,6 +15,7 @@ from tripgrid.kernels.ragged import Lines
 _CELL_DEG = 0.0005
 _MAX_CELLS_PER_SIDE = 256
 _SLACK_DEG = 1e-10
+_PAIRS_PER_BLOCK = 2**19
 
 
 class Segments(NamedTuple):
@@ -47,14 +48,33 @@ def within(
 
     The ``geom`` of all rows that agree in ``key`` is one line, and one of those rows stands for it.
     """
+    return next(within_in_blocks(edges, np.zeros(edges.shape[1], int), lines, key, radius))
+
+
+def within_in_blocks(
+    edges: np.ndarray, unit: np.ndarray, lines: pa.Table, key: Sequence[str], radius: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``within`` in blocks of bounded size. A run of edges with one ``unit`` is never divided."""
     geoms, (numbers, examples) = Lines.from_arrow(lines["geom"]), ragged.row_numbers(lines, key)
     owner, others = np.repeat(numbers, geoms.edge_counts()), np.array(geoms.edges())
-    n_edges, found = max(edges.shape[1], 1), []
+    n_edges = max(edges.shape[1], 1)
+    bounds = np.append(ragged.run_starts(unit), n_edges)
+
+    def distinct(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        pairs = ragged.sort_small(np.concatenate(parts))
+        line, edge = np.divmod(pairs[ragged.run_starts(pairs)], n_edges)
+        return examples[line], edge
+
+    found, next_run = [], 0
     for i, j in _near(edges, others, radius):
-        found.append(owner[j] * n_edges + i)
-    pairs = ragged.sort_small(np.concatenate(found))
-    line, edge = np.divmod(pairs[ragged.run_starts(pairs)], n_edges)
-    return examples[line], edge
+        pairs, cut = owner[j] * n_edges + i, np.searchsorted(i, next_run)
+        if cut < len(i) and sum(map(len, found)) >= _PAIRS_PER_BLOCK:
+            block, found, pairs = distinct([*found, pairs[:cut]]), [], pairs[cut:]
+            yield block
+        found.append(pairs)
+        if len(i):
+            next_run = bounds[np.searchsorted(bounds, i[-1], side="right")]
+    yield distinct(found)
 
 
 def is_near_any(edges: np.ndarray, lines: Lines, radius: float) -> np.ndarray:

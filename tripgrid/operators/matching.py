@@ -4,7 +4,7 @@ Legs come from ``tracks.split_legs``; lines have a ``geom`` and bounds. See ``di
 the two are brought together.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,29 +37,34 @@ def passes(
     """Which trips come within the radius of which lines: n_segments, first_sid, last_sid, length.
 
     Lines that agree in the ``carried`` columns count as one. If those are a key, a line and a
-    trip have one row, except for rows marked ``is_partial``, which come from several groups.
+    trip have one row, except for rows marked ``is_partial``, of which there may be several.
     """
 
-    def match(some_legs: pa.Table, some_lines: pa.Table) -> pa.Table:
+    def blocks(some_legs: pa.Table, some_lines: pa.Table) -> Iterator[pa.Table]:
         some_legs = some_legs.sort_by([(name, "ascending") for name in (*TRIP, "first_sid")])
-        segments = Segments.of(some_legs)
-        line, segment = proximity.within(segments.edges, some_lines, carried, radius_deg)
-        trip = ragged.row_numbers(some_legs, TRIP)[0][segments.leg]
-        starts = ragged.run_starts(line, trip[segment])
-        sizes = ragged.run_sizes(starts, len(segment))
-        first, last = segment[starts], segment[starts + sizes - 1]
-        metres = ragged.items_of(some_legs["lengths"])[segment]
-        return pa.table(
-            {
-                **{name: some_lines[name].take(line[starts]) for name in carried},
-                **{name: some_legs[name].take(segments.leg[first]) for name in TRIP},
-                "n_segments": sizes.astype(np.int32),
-                "first_sid": segments.sid[first],
-                "last_sid": segments.sid[last],
-                "length": np.add.reduceat(metres, starts),
-                "is_partial": _is_scattered(some_legs)[segments.leg[first]],
-            }
-        )
+        leg, sid, edges = Segments.of(some_legs)
+        trip = ragged.row_numbers(some_legs, TRIP)[0][leg]
+        is_partial, metres = _is_scattered(some_legs)[leg], ragged.items_of(some_legs["lengths"])
+        unit = np.where(is_partial, -1 - leg, trip)
+        found = proximity.within_in_blocks(edges, unit, some_lines, carried, radius_deg)
+        for line, segment in found:
+            starts = ragged.run_starts(line, trip[segment])
+            sizes = ragged.run_sizes(starts, len(segment))
+            first, last = segment[starts], segment[starts + sizes - 1]
+            yield pa.table(
+                {
+                    **{name: some_lines[name].take(line[starts]) for name in carried},
+                    **{name: some_legs[name].take(leg[first]) for name in TRIP},
+                    "n_segments": sizes.astype(np.int32),
+                    "first_sid": sid[first],
+                    "last_sid": sid[last],
+                    "length": np.add.reduceat(metres[segment], starts),
+                    "is_partial": is_partial[first],
+                }
+            )
+
+    def match(some_legs: pa.Table, some_lines: pa.Table) -> pa.Table:
+        return pa.concat_tables(blocks(some_legs, some_lines))
 
     counts = "n_segments int, first_sid int, last_sid int, length double, is_partial boolean"
     groups = grouping(legs.drop("speeds"), lines, carried, radius_deg)
