@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import add_file, at, record, way
-from tripgrid.operators import districts, matching
+from tests.support import add_file, assert_same_rows, at, record, way
+from tripgrid.operators import districts, matching, road_stats
 from tripgrid.plans.layers import Layers
 
 N_TRIPS, N_SEGMENTS, N_WAYS = 80, 200, 400
@@ -54,3 +54,13 @@ def test_passes_are_reduced_block_by_block_and_stay_whole(square):
     for name, value in (("n_segments", N_SEGMENTS), ("first_sid", 1), ("last_sid", N_SEGMENTS)):
         assert found[name].unique().to_pylist() == [value]
     assert peak_mb < 80
+
+
+@pytest.mark.parametrize("trip_id, n_ids", [("trip_id", N_TRIPS), ("'heavy'", 1), ("NULL", 0)])
+def test_tallies_are_made_block_by_block_and_add_up(spark, square, monkeypatch, trip_id, n_ids):
+    monkeypatch.setattr(districts, "around_lines", one_group)
+    legs = square[0].selectExpr("* EXCEPT (trip_id)", f"STRING({trip_id}) AS trip_id")
+    partial, peak_mb = road_stats.tally(legs, square[1])
+    summary = road_stats.summarise(spark.createDataFrame(partial), {"median": 0.5})
+    assert_same_rows(summary, [(i, 1, n_ids, N_TRIPS * N_SEGMENTS, 7.9) for i in range(N_WAYS)])
+    assert peak_mb < 80

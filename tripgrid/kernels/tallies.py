@@ -20,32 +20,39 @@ def of_matches(
     line_keys: Sequence[str],
     radius: float,
 ) -> pa.Table:
-    """Tally the segments within the radius of each line."""
+    """Tally the segments within the radius of each line, in several rows where they crowd."""
     tallied_apart = (*leg_keys, "scattered_id")
     legs = legs.sort_by([(name, "ascending") for name in (*tallied_apart, "trip_id")])
     segments = proximity.Segments.of(legs)
-    line, segment = proximity.within(segments.edges, lines, line_keys, radius)
-
-    leg = segments.leg[segment]
-    starts = ragged.run_starts(line, ragged.row_numbers(legs, tallied_apart)[0][leg])
-    tally = np.repeat(np.arange(len(starts)), ragged.run_sizes(starts, len(leg)))
-    trip_id = ragged.codes_of(legs["trip_id"])[leg]
-    new_ids = ragged.run_starts(tally, trip_id)
-
+    apart, ids = ragged.row_numbers(legs, tallied_apart)[0], ragged.codes_of(legs["trip_id"])
     tenths = np.rint(packing.floats_of(legs["speeds"])[1] * 10)
     choices, chosen = np.unique(np.nan_to_num(tenths).astype(np.int64), return_inverse=True)
-    timed = np.isfinite(tenths)[segment]
-    histograms = Histograms.count(len(starts), tally[timed], choices, chosen[segment[timed]])
-    speeds, counts = histograms.to_arrow()
-    return pa.table(
-        {
-            **{name: lines[name].take(line[starts]) for name in line_keys},
-            **{name: legs[name].take(leg[starts]) for name in tallied_apart},
-            "n_trips": np.bincount(tally[new_ids[trip_id[new_ids] >= 0]], minlength=len(starts)),
-            "speeds": speeds,
-            "counts": counts,
-        }
-    )
+
+    def of_block(line: np.ndarray, segment: np.ndarray) -> pa.Table:
+        leg = segments.leg[segment]
+        starts = ragged.run_starts(line, apart[leg])
+        tally = np.repeat(np.arange(len(starts)), ragged.run_sizes(starts, len(leg)))
+        new_ids = ragged.run_starts(tally, ids[leg])
+        n_trips = np.bincount(tally[new_ids[ids[leg[new_ids]] >= 0]], minlength=len(starts))
+
+        timed = np.isfinite(tenths)[segment]
+        histograms = Histograms.count(len(starts), tally[timed], choices, chosen[segment[timed]])
+        speeds, counts = histograms.to_arrow()
+        return pa.table(
+            {
+                **{name: lines[name].take(line[starts]) for name in line_keys},
+                **{name: legs[name].take(leg[starts]) for name in tallied_apart},
+                "n_trips": n_trips,
+                "speeds": speeds,
+                "counts": counts,
+            }
+        )
+
+    # Only an id that is counted here alone has to stay within one block.
+    is_whole = (ids >= 0) & ragged.to_numpy(legs["scattered_id"].is_null())
+    unit = np.where(is_whole, ids, -1 - np.arange(len(legs)))[segments.leg]
+    blocks = proximity.within_in_blocks(segments.edges, unit, lines, line_keys, radius)
+    return pa.concat_tables(of_block(*block) for block in blocks)
 
 
 def add_up(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
