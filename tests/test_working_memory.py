@@ -3,9 +3,13 @@
 import tracemalloc
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import add_file, assert_same_rows, at, record, way
+from tripgrid.kernels import tallies
+from tripgrid.kernels.histograms import Histograms
 from tripgrid.operators import districts, matching, road_stats
 from tripgrid.plans.layers import Layers
 
@@ -64,3 +68,16 @@ def test_tallies_are_made_block_by_block_and_add_up(spark, square, monkeypatch,
     summary = road_stats.summarise(spark.createDataFrame(partial), {"median": 0.5})
     assert_same_rows(summary, [(i, 1, n_ids, N_TRIPS * N_SEGMENTS, 7.9) for i in range(N_WAYS)])
     assert peak_mb < 80
+
+
+def test_long_histograms_are_added_up_a_few_at_a_time():
+    n_rows, n_bins = 3000, 300
+    bins = np.tile(np.arange(n_bins), n_rows)
+    speeds, counts = Histograms(np.full(n_rows, n_bins), bins, np.ones_like(bins)).to_arrow()
+    labels = {"key": np.arange(n_rows) // 1000, "scattered_id": pa.nulls(n_rows, pa.string())}
+    batch = pa.record_batch({**labels, "n_trips": [1] * n_rows, "speeds": speeds, "counts": counts})
+    batches, peak_mb = with_peak_mb(list, tallies.add_up([batch], ["key"]))
+    added = pa.concat_batches(batches)
+    assert added["n_trips"].to_pylist() == [1000] * 3
+    assert tallies.speeds_of(added).counts.tolist() == [1000] * 3 * n_bins
+    assert peak_mb < 20

@@ -70,12 +70,20 @@ def to_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
+def slices_of(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Consecutive runs of whole items whose sizes add up to about ``total``; at least one run."""
+    cuts = run_starts(offsets_of(sizes)[:-1] // total)[1:]
+    return map(slice, [0, *cuts], [*cuts, len(sizes)])
+
+
+def byte_sizes(texts: pa.Array) -> np.ndarray:
+    """The bytes in each text or binary value, 0 for a null one."""
+    return to_numpy(pc.binary_length(texts).fill_null(0))
+
+
 def text_slices(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of about ``n_bytes``, to keep working arrays small."""
-    sizes = to_numpy(pc.binary_length(texts).fill_null(0))
-    cuts = run_starts(offsets_of(sizes)[:-1] // n_bytes)[1:]
-    for low, high in zip([0, *cuts], [*cuts, len(texts)]):
-        yield texts[low:high]
+    return (texts[run] for run in slices_of(byte_sizes(texts), n_bytes))
 
 
 class Lines(NamedTuple):

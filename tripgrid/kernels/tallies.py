@@ -12,6 +12,9 @@ import pyarrow as pa
 from tripgrid.kernels import packing, proximity, ragged
 from tripgrid.kernels.histograms import Histograms
 
+# One packed byte of speeds takes about a hundred while its bin is being merged.
+_BYTES_AT_ONCE = 2**17
+
 
 def of_matches(
     legs: pa.Table,
@@ -64,9 +67,10 @@ def add_up(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[p
 
     still_open = []
     for batch in batches:
-        merged = _merge_runs(pa.concat_batches([*still_open, batch]), keys)
-        still_open = [merged[-1:]]
-        yield closed(merged[:-1])
+        for run in ragged.slices_of(ragged.byte_sizes(batch["speeds"]), _BYTES_AT_ONCE):
+            merged = _merge_runs(pa.concat_batches([*still_open, batch[run]]), keys)
+            still_open = [merged[-1:]]
+            yield closed(merged[:-1])
     yield from map(closed, still_open)
 
 
