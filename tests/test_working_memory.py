@@ -7,13 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import add_file, assert_same_rows, at, record, way
+from tests.support import add_file, assert_same_rows, at, northward, record, way
 from tripgrid.kernels import tallies
 from tripgrid.kernels.histograms import Histograms
-from tripgrid.operators import districts, matching, road_stats
+from tripgrid.operators import districts, matching, road_reports, road_stats
 from tripgrid.plans.layers import Layers
+from tripgrid.queries import roads
 
 N_TRIPS, N_SEGMENTS, N_WAYS = 80, 200, 400
+CITY = {"city": "Testville", "west": 37, "south": 55, "east": 38, "north": 56}
 
 
 def with_peak_mb(function, *arguments):
@@ -40,11 +42,20 @@ def square(spark, tmp_path_factory):
     add_file(folder, "routes_raw", [*trips, record("stray", [at(50, 0), at(50, 1)])])
     ways = [way(i, [at(1 + i % 20 / 50, 1), at(1 + i // 20 / 50, 1.5)]) for i in range(N_WAYS)]
     add_file(folder, "osm_elements", ways)
-    city = {"city": "Testville", "west": 37, "south": 55, "east": 38, "north": 56}
-    add_file(folder, "city_boxes", [city])
+    add_file(folder, "city_boxes", [CITY])
     return Layers(spark, str(folder)).legs_and_pieces()
 
 
+@pytest.fixture
+def street(tmp_path):
+    """An input folder with one made-up way of many pieces, which one id rides twice in a day."""
+    points = northward(*range(20))
+    add_file(tmp_path, "routes_raw", [record("t", points, seconds) for seconds in (60, 90)])
+    add_file(tmp_path, "osm_elements", [way(1, points)])
+    add_file(tmp_path, "city_boxes", [CITY])
+    return str(tmp_path)
+
+
 def test_finding_unmatched_segments_keeps_no_pairs(square, monkeypatch):
     monkeypatch.setattr(districts, "around_legs", one_group)
     found, peak_mb = matching.unmatched_segments(*square)
@@ -81,3 +92,10 @@ def test_long_histograms_are_added_up_a_few_at_a_time():
     assert added["n_trips"].to_pylist() == [1000] * 3
     assert tallies.speeds_of(added).counts.tolist() == [1000] * 3 * n_bins
     assert peak_mb < 20
+
+
+def test_weekly_usage_gets_a_pass_per_way_and_not_per_piece(spark, street, monkeypatch):
+    assert_same_rows(roads.road_usage_weekly_change(spark, street).select("trip_count"), [(1,)])
+    monkeypatch.setattr(road_reports, "weekly_change", lambda passes, _: passes)
+    passes = roads.road_usage_weekly_change(spark, street)
+    assert_same_rows(passes.select("way_id", "n_segments"), [(1, 19), (1, 19)])

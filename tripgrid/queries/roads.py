@@ -109,7 +109,8 @@ def road_trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_usage_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of trips on each way changes from week to week."""
     layers = Layers(spark, data_dir)
-    return road_reports.weekly_change(layers.passes, layers.input("routes_raw"))
+    passes = matching.passes(*layers.legs_and_pieces(), ["way_id"])
+    return road_reports.weekly_change(passes, layers.input("routes_raw"))
 
 
 def top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
