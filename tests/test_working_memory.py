@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import add_file, assert_same_rows, at, northward, record, way
 from tripgrid.kernels import tallies
 from tripgrid.kernels.histograms import Histograms
-from tripgrid.operators import districts, matching, road_reports, road_stats
+from tripgrid.operators import districts, matching, road_pieces, road_reports, road_stats
 from tripgrid.plans.layers import Layers
 from tripgrid.queries import roads
 
@@ -56,6 +57,19 @@ def street(tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def kernels(monkeypatch):
+    """The functions behind the Arrow UDFs that a test's operators define, by name."""
+    found, arrow_udf = {}, F.arrow_udf
+
+    def remember(kernel):
+        found[kernel.__name__] = kernel
+        return kernel
+
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda f: arrow_udf(remember(f), kind))
+    return found
+
+
 def test_finding_unmatched_segments_keeps_no_pairs(square, monkeypatch):
     monkeypatch.setattr(districts, "around_legs", one_group)
     found, peak_mb = matching.unmatched_segments(*square)
@@ -99,3 +113,11 @@ def test_weekly_usage_gets_a_pass_per_way_and_not_per_piece(spark, street, monke
     monkeypatch.setattr(road_reports, "weekly_change", lambda passes, _: passes)
     passes = roads.road_usage_weekly_change(spark, street)
     assert_same_rows(passes.select("way_id", "n_segments"), [(1, 19), (1, 19)])
+
+
+def test_long_roads_are_cut_a_few_at_a_time(spark, street, kernels):
+    road_pieces.cut_roads(Layers(spark, street).roads)
+    geoms = pa.array([[{"lng": lng, "lat": lat} for lng, lat in northward(0, 40, 90)]] * 10_000)
+    pieces, peak_mb = with_peak_mb(kernels["cut"], geoms)
+    assert pieces.equals(pa.concat_arrays([kernels["cut"](geoms[:1])] * len(geoms)))
+    assert peak_mb < 2 * pieces.nbytes / 2**20

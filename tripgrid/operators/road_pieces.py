@@ -12,6 +12,8 @@ from tripgrid.schemas import LINE, ROAD
 
 PIECE_M = 20
 
+_VERTICES_AT_ONCE = 2**12
+
 
 def cut_roads(roads: DataFrame, piece_m: float = PIECE_M) -> DataFrame:
     """Cut every road into pieces of about ``piece_m`` metres, with ``segment_id`` from 0.
@@ -22,9 +24,8 @@ def cut_roads(roads: DataFrame, piece_m: float = PIECE_M) -> DataFrame:
 
     @F.arrow_udf(f"array<struct<segment_id:int,geom:{LINE}>>")
     def cut(geoms: pa.Array) -> pa.Array:
-        counts, numbers, pieces = lines.cut(ragged.Lines.from_arrow(geoms), piece_m)
-        numbered = ragged.to_structs(segment_id=numbers.astype("int32"), geom=pieces.to_arrow())
-        return ragged.to_lists(counts, numbered)
+        runs = ragged.slices_of(ragged.sizes_of(geoms), _VERTICES_AT_ONCE)
+        return pa.concat_arrays([_pieces_of(geoms[run], piece_m) for run in runs])
 
     use_small_batches(roads.sparkSession, GEOMETRY_BATCH)
     pieces = roads.select(*ROAD, "highway", "name", F.inline(cut("geom")))
@@ -40,3 +41,9 @@ def distinct_pieces(pieces: DataFrame) -> DataFrame:
         F.expr("min(struct(way_id, city, highway, name)) AS road")
     )
     return merged.selectExpr("road.*", "segment_id", "geom", *Box.around("geom").columns())
+
+
+def _pieces_of(geoms: pa.Array, piece_m: float) -> pa.Array:
+    counts, numbers, pieces = lines.cut(ragged.Lines.from_arrow(geoms), piece_m)
+    numbered = ragged.to_structs(segment_id=numbers.astype("int32"), geom=pieces.to_arrow())
+    return ragged.to_lists(counts, numbered)
