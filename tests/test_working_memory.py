@@ -121,3 +121,10 @@ def test_long_roads_are_cut_a_few_at_a_time(spark, street, kernels):
     pieces, peak_mb = with_peak_mb(kernels["cut"], geoms)
     assert pieces.equals(pa.concat_arrays([kernels["cut"](geoms[:1])] * len(geoms)))
     assert peak_mb < 2 * pieces.nbytes / 2**20
+
+
+def test_daily_usage_gets_a_pass_per_id_and_day(spark, street, monkeypatch):
+    days = roads.road_trips_per_day(spark, street).select("trips_per_day", "peak_trips")
+    assert_same_rows(days, [(1.0, 1)] * 11)
+    monkeypatch.setattr(road_reports, "trips_per_day", lambda passes, *_: passes)
+    assert roads.road_trips_per_day(spark, street).count() == 11

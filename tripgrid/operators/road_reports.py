@@ -33,12 +33,22 @@ def speed_quantiles(legs: DataFrame, pieces: DataFrame) -> DataFrame:
     return summary.where("n_speeds > 0").drop("trip_count")
 
 
+def daily_passes(legs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``matching.passes`` in which the trips of one id and start date count as one."""
+    midnight = F.expr(f"CAST({START_DATE} AS TIMESTAMP_NTZ)")
+    dated = legs.where("started_at IS NOT NULL AND trip_id IS NOT NULL")
+    by_day = dated.withColumns({"started_at": midnight, "finished_at": midnight})
+    return matching.passes(by_day, pieces)
+
+
 def trips_per_day(passes: DataFrame, pieces: DataFrame, legs: DataFrame) -> DataFrame:
-    """Each piece's trips per day on which anyone rode, and its busiest day."""
-    daily = (
-        passes.where("started_at IS NOT NULL AND trip_id IS NOT NULL")
-        .groupBy(*exprs(*PIECE, f"{START_DATE} AS day"))
-        .agg(F.expr(_TRIP_COUNT))
+    """Each piece's trips per day on which anyone rode, and its busiest day.
+
+    The passes are ``daily_passes``, so only the partial ones need their ids to be counted once.
+    """
+    trip_count = "count_if(NOT is_partial) + count(DISTINCT IF(is_partial, trip_id, NULL))"
+    daily = passes.groupBy(*exprs(*PIECE, f"{START_DATE} AS day")).agg(
+        F.expr(f"{trip_count} AS trip_count")
     )
     # Ten million is more days than a timestamp can span, so the count outweighs the date.
     busiest_then_earliest = "trip_count * 10000000 - unix_date(day)"

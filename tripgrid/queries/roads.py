@@ -102,8 +102,8 @@ def road_stats_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road usage in trips per day, with each piece's busiest day."""
-    layers = Layers(spark, data_dir)
-    return road_reports.trips_per_day(layers.passes, layers.pieces, layers.legs)
+    legs, pieces = Layers(spark, data_dir).legs_and_pieces()
+    return road_reports.trips_per_day(road_reports.daily_passes(legs, pieces), pieces, legs)
 
 
 def road_usage_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
