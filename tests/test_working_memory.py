@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import add_file, assert_same_rows, at, northward, record, way
 from tripgrid.kernels import tallies
 from tripgrid.kernels.histograms import Histograms
+from tripgrid.kernels.ragged import Lines
+from tripgrid.kernels.tracks import measure
 from tripgrid.operators import districts, matching, road_pieces, road_reports, road_stats
 from tripgrid.plans.layers import Layers
 from tripgrid.queries import roads
@@ -128,3 +130,11 @@ def test_daily_usage_gets_a_pass_per_id_and_day(spark, street, monkeypatch):
     assert_same_rows(days, [(1.0, 1)] * 11)
     monkeypatch.setattr(road_reports, "trips_per_day", lambda passes, *_: passes)
     assert roads.road_trips_per_day(spark, street).count() == 11
+
+
+def test_one_very_long_track_is_measured_in_slices():
+    sizes, one = np.array([400_000]), np.array([1])
+    line = Lines(sizes, *np.tile(np.transpose(northward(0, 1)), 200_000))
+    track, peak_mb = with_peak_mb(measure, line, (sizes - 1) * 3_000_000, one, sizes)
+    assert track.field("lengths").flatten().to_pylist() == [11.1] * 399_999
+    assert peak_mb < 30

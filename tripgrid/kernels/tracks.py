@@ -9,6 +9,8 @@ from tripgrid.kernels import lines, packing, ragged
 from tripgrid.kernels.geodesy import geodesic_m
 from tripgrid.kernels.ragged import Lines, expand, to_lists, to_structs
 
+_EDGES_AT_ONCE = 2**14
+
 
 class Parts(NamedTuple):
     """How many sewn lines each trip has and, for every one, its number, lowest sid and vertices."""
@@ -39,7 +41,7 @@ def measure(
     would overflow them, and falls back on floating point.
     """
     n_segments = routes.edge_counts()
-    decimetres = np.floor(geodesic_m(*routes.edges()) * 10 + 0.5)
+    decimetres = np.floor(_edge_lengths(routes) * 10 + 0.5)
     scale = np.repeat(3_600_000 * (n_points.astype(np.int64) - 1), n_segments)
     duration = np.repeat(micros, n_segments)
     divisor = np.maximum(np.abs(duration), 1)
@@ -120,6 +122,13 @@ def simplify(parts: Parts, is_clean: np.ndarray, tolerances: list[float]) -> pa.
     return to_lists(is_clean * len(versions), stacked.take(version * len(is_clean) + trip))
 
 
+def _edge_lengths(routes: Lines) -> np.ndarray:
+    """A geodesic takes many working arrays, and one trip may pool thousands of paths."""
+    ends = routes.edges()
+    n_slices = len(ends[0]) // _EDGES_AT_ONCE + 1
+    return np.concatenate(list(map(geodesic_m, *(np.array_split(end, n_slices) for end in ends))))
+
+
 def _kept_segments(tracks: pa.StructArray, jump_m: float) -> tuple[np.ndarray, ...]:
     """The track, sid, position among all segments, and ends of those that are not jumps."""
     geom = Lines.from_arrow(tracks.field("geom"))
