@@ -8,12 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import add_file, assert_same_rows, at, northward, record, way
+from tests.support import add_file, assert_same_rows, at, northward, path_of, record, way
 from tripgrid.kernels import tallies
 from tripgrid.kernels.histograms import Histograms
 from tripgrid.kernels.ragged import Lines
 from tripgrid.kernels.tracks import measure
-from tripgrid.operators import districts, matching, road_pieces, road_reports, road_stats
+from tripgrid.operators import districts, matching, road_pieces, road_reports, road_stats, tracks
 from tripgrid.plans.layers import Layers
 from tripgrid.queries import roads
 
@@ -138,3 +138,12 @@ def test_one_very_long_track_is_measured_in_slices():
     track, peak_mb = with_peak_mb(measure, line, (sizes - 1) * 3_000_000, one, sizes)
     assert track.field("lengths").flatten().to_pylist() == [11.1] * 399_999
     assert peak_mb < 30
+
+
+def test_a_large_batch_of_trips_is_parsed_a_few_at_a_time(spark, street, kernels):
+    tracks.build_routes(Layers(spark, street).input("routes_raw"))
+    paths = pa.array([[path_of(northward(*range(400)))], [], [None]] * 3000)
+    micros = pa.array([60_000_000, None, 1] * 3000)
+    found, peak_mb = with_peak_mb(kernels["read_track"], paths, micros)
+    assert found.equals(pa.concat_arrays([kernels["read_track"](paths[:3], micros[:3])] * 3000))
+    assert peak_mb < 2 * found.nbytes / 2**20

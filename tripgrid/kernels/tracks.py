@@ -5,11 +5,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tripgrid.kernels import lines, packing, ragged
+from tripgrid.kernels import lines, packing, paths, ragged
 from tripgrid.kernels.geodesy import geodesic_m
 from tripgrid.kernels.ragged import Lines, expand, to_lists, to_structs
 
 _EDGES_AT_ONCE = 2**14
+_PATH_BYTES_AT_ONCE = 2**20
 
 
 class Parts(NamedTuple):
@@ -31,6 +32,17 @@ class Parts(NamedTuple):
         return to_lists(self.counts, parts)
 
 
+def read(paths_by_trip: pa.Array, micros: np.ndarray) -> pa.StructArray:
+    """The tracks of trips, given their paths and durations. Only a few are unpacked at a time."""
+    path_offsets = ragged.offsets_of(ragged.byte_sizes(paths_by_trip.flatten()))
+    n_bytes = np.diff(path_offsets[ragged.offsets_of(ragged.sizes_of(paths_by_trip))])
+    tracks = []
+    for run in ragged.slices_of(n_bytes, _PATH_BYTES_AT_ONCE):
+        routes = paths.pool_fixes(paths_by_trip[run])
+        tracks.append(measure(routes, micros[run], np.ones_like(routes.sizes), routes.sizes))
+    return pa.concat_arrays(tracks)
+
+
 def measure(
     routes: Lines, micros: np.ndarray, first_sid: np.ndarray, n_points: np.ndarray
 ) -> pa.StructArray:

@@ -184,8 +184,7 @@ def attach_recorded_times(segments: DataFrame, records: DataFrame) -> DataFrame:
 def _track_of(paths_of_trip: str) -> Column:
     @F.arrow_udf(TRACK_FIELDS)
     def read_track(paths_by_trip: pa.Array, micros: pa.Array) -> pa.Array:
-        lines, durations = paths.pool_fixes(paths_by_trip), ragged.to_numpy(micros.fill_null(0))
-        return kernel.measure(lines, durations, np.ones_like(lines.sizes), lines.sizes)
+        return kernel.read(paths_by_trip, ragged.to_numpy(micros.fill_null(0)))
 
     return read_track(*exprs(paths_of_trip, TRIP_MICROS)).alias("track")
 
