@@ -1,0 +1,25 @@
+"""The road layers shuffle no column or row that they can do without."""
+
+import re
+
+import pytest
+
+from tests.support import plan_of
+from tripgrid.operators import road_stats
+from tripgrid.plans.layers import Layers
+
+
+def shuffled(frame):
+    """The names of the columns in each shuffle of a plan."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(frame, "formatted"))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@pytest.fixture(scope="module")
+def layers(spark, odd_dir):
+    return Layers(spark, odd_dir)
+
+
+def test_legs_are_tallied_without_their_times(layers):
+    columns = set().union(*shuffled(road_stats.tally(*layers.legs_and_pieces())))
+    assert "lngs" in columns and not columns & {"started_at", "finished_at"}

@@ -25,49 +25,56 @@ _HOME = _GRID.cell_of(Point("west", "south"))
 _REACH = Box.named("reach_")
 _GROUP = ("district_x", "district_y", "lot", "share")
 _LEG_HASH = f"xxhash64({', '.join(TRIP)}, first_sid)"
+_ID_HASH = "hash(trip_id)"
 
 # How far a district's lines usually reach beyond it. Only the estimate of its load relies on this.
 _USUAL_REACH_DEG = 0.001
 
 
 def around_lines(
-    legs: DataFrame, lines: DataFrame, carried: Sequence[str], radius_deg: float
+    legs: DataFrame,
+    lines: DataFrame,
+    carried: Sequence[str],
+    radius_deg: float,
+    unread: Sequence[str] = (),
 ) -> PandasCogroupedOps:
     """Groups of (legs, lines) in which a line meets all segments of a trip id together.
 
     The exception is an id with more than a small part of a share. Its legs are dealt one by one to
     all shares and name it in ``scattered_id``, which is otherwise null. So are legs without an id.
+    Ids are weighed by their hashes, where a collision at worst scatters one more. The legs'
+    ``unread`` columns serve to deal them, and stay behind.
     """
     size = _share_size(legs)
     homed = lines.selectExpr("*", *_HOME)
     loads = _GRID.cover_boxes(legs, Box.named().grown(_USUAL_REACH_DEG)).selectExpr(
-        *CELL, "trip_id", f"{_n_fixes(legs)} AS n_segments"
+        *CELL, f"{_ID_HASH} AS id_hash", f"{_n_fixes(legs)} AS n_segments"
     )
     extents = homed.selectExpr(*CELL, *BOUNDS, "size(geom) AS n_vertices")
     subtotals = ("sum(n_segments) AS n_segments", "sum(n_vertices) AS n_vertices")
     division = exprs(
         f"ceil(sum(n_segments) / {size}) AS n_shares",
         f"ceil(sum(n_vertices) / {size}) AS n_lots",
-        f"collect_list(IF(n_segments > {size // 4}, trip_id, NULL)) AS heavy_ids",
+        f"collect_list(IF(n_segments > {size // 4}, id_hash, NULL)) AS heavy_ids",
         *Box.named().union().grown(radius_deg + SLACK_DEG).columns("reach_"),
     )
     districts = _Districts(
         loads.unionByName(extents, allowMissingColumns=True)
-        .groupBy(*CELL, "trip_id")
+        .groupBy(*CELL, "id_hash")
         .agg(*exprs(*subtotals, *Box.named().union().columns()))
         .groupBy(*CELL)
         .agg(*division)
         .where("n_shares > 0 AND n_lots > 0")
     )
 
-    is_heavy = "array_contains(heavy_ids, trip_id)"
+    is_heavy = f"array_contains(heavy_ids, {_ID_HASH})"
     dealt_by = f"IF(trip_id IS NULL OR {is_heavy}, {_LEG_HASH}, xxhash64(trip_id))"
     visiting = districts.visited_by(legs).selectExpr(
         *_GROUP[:2],
         "explode(sequence(0, n_lots - 1)) AS lot",
         f"pmod({dealt_by}, n_shares) AS share",
         f"IF({is_heavy}, trip_id, NULL) AS scattered_id",
-        *legs.drop(*BOUNDS).columns,
+        *legs.drop(*BOUNDS, *unread).columns,
     )
     at_home = districts.home_of(homed).selectExpr(
         *_GROUP[:2],

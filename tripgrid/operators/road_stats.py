@@ -31,7 +31,8 @@ def tally(
         return tallies.of_matches(some_legs, by, some_pieces, PIECE, radius_deg)
 
     keys = ", ".join(filter(None, (fields_of(pieces, PIECE), fields_of(legs, by))))
-    groups = districts.around_lines(legs.drop("lengths"), pieces, PIECE, radius_deg)
+    unread = [name for name in ("started_at", "finished_at") if name not in by]
+    groups = districts.around_lines(legs.drop("lengths"), pieces, PIECE, radius_deg, unread)
     return groups.applyInArrow(match, f"{keys}, {_TALLY_FIELDS}")
 
 
