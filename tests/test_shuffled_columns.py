@@ -4,9 +4,12 @@ import re
 
 import pytest
 
-from tests.support import plan_of
-from tripgrid.operators import road_stats
+from tests.support import plan_of, settings
+from tripgrid.operators import overviews, road_stats
 from tripgrid.plans.layers import Layers
+from tripgrid.runtime import checkpoint
+
+NO_GUESSED_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": 1}
 
 
 def shuffled(frame):
@@ -23,3 +26,14 @@ def layers(spark, odd_dir):
 def test_legs_are_tallied_without_their_times(layers):
     columns = set().union(*shuffled(road_stats.tally(*layers.legs_and_pieces())))
     assert "lngs" in columns and not columns & {"started_at", "finished_at"}
+
+
+def test_overview_lines_reach_their_levels_without_a_shuffle(spark, layers):
+    lines = checkpoint(overviews.overview_lines(overviews.group_pieces(layers.road_stats)))
+    levels = checkpoint(overviews.summarise_levels(lines))
+    with settings(spark, NO_GUESSED_BROADCASTS):
+        drawn = overviews.lines_by_level(lines, levels)
+        assert shuffled(drawn) == []
+    key = ("level", *overviews.GROUP)
+    assert set(drawn.select(*key).collect()) == set(levels.dropna().select(*key).collect())
+    assert drawn.where("level != 'low'").count() == lines.dropna().count()

@@ -11,7 +11,7 @@ from tripgrid.functions.sql import exprs
 from tripgrid.kernels import proximity, ragged
 from tripgrid.operators.components import connected_components, label_nodes
 from tripgrid.operators.grid import CELL, SLACK_DEG, Grid
-from tripgrid.runtime import checkpoint
+from tripgrid.runtime import checkpoint, checkpoint_and_count, lookup_side
 from tripgrid.schemas import BOUNDS, PIECE, fields_of
 
 # Lines this close, in degrees, touch.
@@ -26,6 +26,13 @@ LEVEL_FOR_ZOOM = "CASE {} END".format(
 )
 
 _GRID = Grid(per_degree=50)
+_LOCAL_GROUPS = (
+    "count_way_id bigint, count_segment_id int, bucket_way_id bigint, bucket_segment_id int"
+)
+_EACH_BASIS = """stack(2,
+    true, count, count_way_id, count_segment_id,
+    false, bucket, bucket_way_id, bucket_segment_id
+) AS (by_count, level_value, local_way_id, local_segment_id)"""
 
 
 def group_pieces(road_stats: DataFrame) -> DataFrame:
@@ -39,27 +46,33 @@ def group_pieces(road_stats: DataFrame) -> DataFrame:
     def group(pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by([(name, "ascending") for name in PIECE])
         geoms = ragged.Lines.from_arrow(pieces["geom"])
-        least = proximity.connected(geoms, ragged.to_numpy(pieces["level_value"]), TOUCH_DEG)
-        for name in PIECE:
-            pieces = pieces.append_column(f"local_{name}", pieces[name].take(least))
+        for basis in ("count", "bucket"):
+            least = proximity.connected(geoms, ragged.to_numpy(pieces[basis]), TOUCH_DEG)
+            for name in PIECE:
+                pieces = pieces.append_column(f"{basis}_{name}", pieces[name].take(least))
         return pieces
 
-    box, bucket = Box.named().grown(SLACK_DEG), f"BIGINT({usage_bucket('trip_count')})"
+    box = Box.named().grown(SLACK_DEG)
     members = _GRID.cover_boxes(road_stats, box).selectExpr(
         *CELL,
         *PIECE,
         "geom",
-        f"stack(2, true, trip_count, false, {bucket}) AS (by_count, level_value)",
+        "trip_count AS count",
+        f"BIGINT({usage_bucket('trip_count')}) AS bucket",
         f"{_GRID.count_cells(box)} > 1 AS is_shared",
         f"{_GRID.overlap_here(box, box)} AS is_at_home",
     )
-    schema = f"{fields_of(members, members.columns)}, local_way_id bigint, local_segment_id int"
-    local = checkpoint(members.groupBy(*CELL, "by_count").applyInArrow(group, schema))
+    schema = f"{fields_of(members, members.columns)}, {_LOCAL_GROUPS}"
+    grouped = checkpoint(members.groupBy(*CELL).applyInArrow(group, schema))
+    local = grouped.selectExpr(*PIECE, "geom", "is_shared", "is_at_home", _EACH_BASIS)
     piece = "struct(by_count, way_id, segment_id)"
     local_group = "struct(by_count, local_way_id AS way_id, local_segment_id AS segment_id)"
     links = local.where("is_shared").selectExpr(f"{piece} AS a", f"{local_group} AS b")
     at_home = local.where("is_at_home").selectExpr("*", f"{local_group} AS node")
-    return label_nodes(at_home, connected_components(links)).selectExpr(
+    # Few local groups take another name, so the names go to the pieces for as long as they fit.
+    tied = links.selectExpr("b AS node").distinct().join(connected_components(links), "node")
+    renamed = lookup_side(*checkpoint_and_count(tied.where("node != component")))
+    return label_nodes(at_home, renamed).selectExpr(
         "IF(by_count, 'count', 'bucket') AS basis",
         *PIECE,
         "level_value",
@@ -102,7 +115,12 @@ def summarise_levels(lines: DataFrame) -> DataFrame:
 
 
 def lines_by_level(lines: DataFrame, levels: DataFrame) -> DataFrame:
-    """The drawn ``overview_lines``, once for each of the ``levels`` that shows their group."""
-    shown = levels.selectExpr("level", "IF(level = 'detail', 'count', 'bucket') AS basis", *GROUP)
-    drawn = lines.where("geom IS NOT NULL").join(shown, ["basis", *GROUP])
-    return drawn.select("level", *GROUP, "trip_count", "geom")
+    """The drawn ``overview_lines``, once for each of the ``levels`` that shows their group.
+
+    Only "low" leaves groups out, so the lines of the other two need no join.
+    """
+    drawn, shown = lines.where("geom IS NOT NULL"), (*GROUP, "trip_count", "geom")
+    long = lookup_side(*checkpoint_and_count(levels.where("level = 'low'").select(*GROUP)))
+    low = drawn.where("basis = 'bucket'").join(long, list(GROUP), "left_semi")
+    others = drawn.selectExpr("IF(basis = 'count', 'detail', 'medium') AS level", *shown)
+    return others.union(low.selectExpr("'low' AS level", *shown))
