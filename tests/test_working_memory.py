@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import add_file, assert_same_rows, at, northward, path_of, record, way
-from tripgrid.kernels import tallies
+from tripgrid.kernels import proximity, tallies
 from tripgrid.kernels.histograms import Histograms
 from tripgrid.kernels.ragged import Lines
 from tripgrid.kernels.tracks import measure
@@ -147,3 +147,13 @@ def test_a_large_batch_of_trips_is_parsed_a_few_at_a_time(spark, street, kernels
     found, peak_mb = with_peak_mb(kernels["read_track"], paths, micros)
     assert found.equals(pa.concat_arrays([kernels["read_track"](paths[:3], micros[:3])] * 3000))
     assert peak_mb < 2 * found.nbytes / 2**20
+
+
+def test_links_between_crossing_lines_do_not_pile_up():
+    n_lines = 2500
+    sides = np.outer(np.arange(1, n_lines + 1), [1e-8, -1e-8]).ravel()
+    star = Lines(np.full(n_lines, 2), sides, np.tile([1e-4, -1e-4], n_lines))
+    level = np.arange(n_lines) // 2400
+    least, peak_mb = with_peak_mb(proximity.connected, star, level, 1e-12)
+    assert least.tolist() == (level * 2400).tolist()
+    assert peak_mb < 70

@@ -125,11 +125,18 @@ def connected(lines: Lines, level: np.ndarray, radius: float) -> np.ndarray:
     owner, edges = ragged.expand(lines.edge_counts())[0], np.array(lines.edges())
     rank, examples = ragged.dense_ranks([level[owner], label[owner]])
     last_of_level = np.searchsorted(level[owner[examples]], level[owner], side="right") - 1
+
+    def least(links: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        return graphs.least_connected(len(level), *map(np.concatenate, zip(*links)))
+
     links = []
     for i, j in _candidates(edges, edges, radius, Ranks(rank + 1, last_of_level, rank)):
         touch = _between(edges.take(i, axis=1), edges.take(j, axis=1)) <= radius
         links.append((label[owner[i[touch]]], label[owner[j[touch]]]))
-    return graphs.least_connected(len(level), *map(np.concatenate, zip(*links)))[label]
+        # Lines that all cross make links by the square. One for each line says the same.
+        if sum(len(ends) for ends, _ in links) > len(level) + _PAIRS_PER_BLOCK:
+            links = [(np.arange(len(level)), least(links))]
+    return least(links)[label]
 
 
 def to_edge(x: np.ndarray, y: np.ndarray, edges: np.ndarray) -> np.ndarray:
