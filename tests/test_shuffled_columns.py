@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import assert_same_rows, plan_of, settings
 from tripgrid.operators import overviews, road_stats
 from tripgrid.plans.layers import Layers
-from tripgrid.runtime import checkpoint
+from tripgrid.runtime import ROWS_PER_TASK, checkpoint
 
 NO_GUESSED_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": 1}
 
@@ -37,3 +37,17 @@ def test_overview_lines_reach_their_levels_without_a_shuffle(spark, layers):
     key = ("level", *overviews.GROUP)
     assert set(drawn.select(*key).collect()) == set(levels.dropna().select(*key).collect())
     assert drawn.where("level != 'low'").count() == lines.dropna().count()
+
+
+@pytest.mark.parametrize("rows_per_task", [150, 400_000])
+def test_bundled_tallies_are_fewer_rows_with_the_same_sums(spark, layers, rows_per_task):
+    legs = layers.legs.selectExpr("*", "explode(array(7, NULL, 23)) AS hour")
+    limits = {ROWS_PER_TASK: rows_per_task, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with settings(spark, limits):
+        plain, bundled = (
+            checkpoint(road_stats.tally(legs, layers.pieces, ["hour"], bundled=choice))
+            for choice in (False, True)
+        )
+        assert bundled.count() < plain.count()
+        shares = {"slow": 0.1, "median": 0.5}
+        assert_same_rows(road_stats.summarise(bundled, shares), road_stats.summarise(plain, shares))

@@ -25,15 +25,12 @@ def pack_integers(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
         goes_on = rest > 127
         data[at] = rest.astype(np.uint8) & 127 | goes_on.view(np.uint8) << 7
         rest, at = rest[goes_on] >> 7, at[goes_on] + 1
-    return ragged.to_texts(data, offsets[bounds]).view(pa.large_binary()).cast(pa.binary())
+    return _to_binary(data, offsets[bounds])
 
 
 def unpack_integers(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The sizes and the values that ``pack_integers`` was given."""
-    packed = packed.cast(pa.large_binary())
-    if isinstance(packed, pa.ChunkedArray):
-        packed = packed.combine_chunks()
-    data, offsets = ragged.utf8_bytes(packed.view(pa.large_string()))
+    data, offsets = _bytes_of(packed)
     lasts = np.flatnonzero(data < 128)
     codes, n_bytes = data[lasts].astype(np.uint64), np.diff(lasts, prepend=-1)
     longer, n_read = np.flatnonzero(n_bytes > 1), 1
@@ -47,6 +44,20 @@ def unpack_integers(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.
     return sizes, totals[1:] - totals[bounds[:-1]].repeat(sizes)
 
 
+def join_lists(packed: pa.Array, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The sizes of packed lists, and one value for each of their runs that begin at ``starts``."""
+    data, offsets = _bytes_of(packed)
+    sizes = np.diff(np.searchsorted(np.flatnonzero(data < 128), offsets))
+    return sizes, _to_binary(data, np.append(offsets[starts], offsets[-1]))
+
+
+def split_lists(sizes: np.ndarray, joined: pa.Array) -> pa.Array:
+    """The inverse of ``join_lists``."""
+    data, _ = _bytes_of(joined)
+    ends = np.append(0, np.flatnonzero(data < 128) + 1)
+    return _to_binary(data, ends[ragged.offsets_of(sizes)])
+
+
 def pack_floats(lists: pa.Array, decimals: int) -> pa.Array:
     """Pack lists of floats, most tightly those that have at most so many decimals. Null is NaN."""
     sizes, values = ragged.sizes_of(lists), ragged.items_of(lists)
@@ -69,3 +80,14 @@ def floats_of(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     forms, numbers = numbers[heads], np.delete(numbers, heads)
     decimal = numbers / (10 ** np.maximum(forms, 0)).repeat(sizes)
     return sizes, np.where((forms == _AS_BITS).repeat(sizes), numbers.view(float), decimal)
+
+
+def _bytes_of(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    packed = packed.cast(pa.large_binary())
+    if isinstance(packed, pa.ChunkedArray):
+        packed = packed.combine_chunks()
+    return ragged.utf8_bytes(packed.view(pa.large_string()))
+
+
+def _to_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return ragged.to_texts(data, offsets).view(pa.large_binary()).cast(pa.binary())

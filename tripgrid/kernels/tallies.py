@@ -2,6 +2,9 @@
 
 Counts of distinct trip ids add up because an id is matched in one task only. An id that had to be
 scattered over several gets tallies of its own that name it, so that it is added just once.
+
+A line that is tallied apart by hour, say, has many short tallies. A *bundle* holds them in one row:
+the keys that tell them apart as lists, and their packed numbers end to end, with their ``n_bins``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -58,19 +61,49 @@ def of_matches(
     return pa.concat_tables(of_block(*block) for block in blocks)
 
 
-def add_up(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Merge tallies sorted by key and scattered id. Only the open key is kept between batches."""
+def bundle(rows: pa.Table, line_keys: Sequence[str], listed: Sequence[str]) -> pa.Table:
+    """One bundle for each run of tallies with the same line and scattered id."""
+    starts = _key_starts(rows, [*line_keys, "scattered_id"])
+    sizes = ragged.run_sizes(starts, len(rows))
+    n_bins, speeds = packing.join_lists(rows["speeds"], starts)
+    return pa.table(
+        {
+            **{name: rows[name].take(starts) for name in line_keys},
+            **{name: ragged.to_lists(sizes, rows[name].combine_chunks()) for name in listed},
+            "scattered_id": rows["scattered_id"].take(starts),
+            "n_trips": packing.pack_integers(sizes, ragged.to_numpy(rows["n_trips"])),
+            "speeds": speeds,
+            "counts": packing.join_lists(rows["counts"], starts)[1],
+            "n_bins": packing.pack_integers(sizes, n_bins),
+        }
+    )
+
+
+def add_up(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], listed: Sequence[str] = ()
+) -> Iterator[pa.RecordBatch]:
+    """Merge tallies sorted by key and scattered id. Only the open key is kept between batches.
+
+    With ``listed`` keys the rows are bundles, and the merged tallies have those keys as well.
+    """
 
     def closed(merged: pa.RecordBatch) -> pa.RecordBatch:
         nobody = pa.nulls(len(merged), merged["scattered_id"].type)
-        return merged.set_column(len(keys), "scattered_id", nobody)
+        return merged.set_column(len(keys) + len(listed), "scattered_id", nobody)
 
     still_open = []
     for batch in batches:
         for run in ragged.slices_of(ragged.byte_sizes(batch["speeds"]), _BYTES_AT_ONCE):
-            merged = _merge_runs(pa.concat_batches([*still_open, batch[run]]), keys)
-            still_open = [merged[-1:]]
-            yield closed(merged[:-1])
+            arrived = _unbundle(batch[run], keys, listed) if listed else batch[run]
+            rows = pa.concat_batches([*still_open, arrived])
+            if listed:
+                # The sort is stable, so the tallies of a scattered id stay side by side.
+                key_no = ragged.expand(ragged.run_sizes(_key_starts(rows, keys), len(rows)))[0]
+                rows = rows.take(np.lexsort([*(ragged.codes_of(rows[n]) for n in listed), key_no]))
+            merged = _merge_runs(rows, [*keys, *listed])
+            last = _key_starts(merged, keys)[-1]
+            still_open = [merged[last:]]
+            yield closed(merged[:last])
     yield from map(closed, still_open)
 
 
@@ -79,8 +112,26 @@ def speeds_of(batch: pa.RecordBatch) -> Histograms:
     return Histograms.from_arrow(batch["speeds"], batch["counts"])
 
 
+def _unbundle(batch: pa.RecordBatch, keys: Sequence[str], listed: Sequence[str]) -> pa.RecordBatch:
+    sizes, n_bins = packing.unpack_integers(batch["n_bins"])
+    owner = ragged.expand(sizes)[0]
+    return pa.record_batch(
+        {
+            **{name: batch[name].take(owner) for name in keys},
+            **{name: batch[name].flatten() for name in listed},
+            "scattered_id": batch["scattered_id"].take(owner),
+            "n_trips": packing.unpack_integers(batch["n_trips"])[1],
+            **{name: packing.split_lists(n_bins, batch[name]) for name in ("speeds", "counts")},
+        }
+    )
+
+
+def _key_starts(rows: pa.RecordBatch | pa.Table, keys: Sequence[str]) -> np.ndarray:
+    return ragged.run_starts(*(ragged.codes_of(rows[name]) for name in keys))
+
+
 def _merge_runs(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
-    starts = ragged.run_starts(*(ragged.codes_of(batch[name]) for name in keys))
+    starts = _key_starts(batch, keys)
     sizes = ragged.run_sizes(starts, len(batch))
     run = np.repeat(np.arange(len(starts)), sizes)
     scattered = ragged.codes_of(batch["scattered_id"])

@@ -24,7 +24,7 @@ _TRIP_COUNT = "count(DISTINCT trip_id) AS trip_count"
 def stats_by_hour(legs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Trips and median speed per piece and hour of the day in which the trips started."""
     timed = legs.selectExpr("*", "hour(started_at) AS hour")
-    return road_stats.usage_and_speed(road_stats.tally(timed, pieces, by=["hour"]))
+    return road_stats.usage_and_speed(road_stats.tally(timed, pieces, by=["hour"], bundled=True))
 
 
 def speed_quantiles(legs: DataFrame, pieces: DataFrame) -> DataFrame:

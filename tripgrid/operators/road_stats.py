@@ -20,20 +20,31 @@ from tripgrid.schemas import PIECE, fields_of
 # Speeds are in tenths of a km/h. They and their counts are lists in the form of ``packing``.
 TALLY_COLUMNS = ("scattered_id", "n_trips", "speeds", "counts")
 _TALLY_FIELDS = "scattered_id string, n_trips bigint, speeds binary, counts binary"
+_BUNDLE_FIELDS = "scattered_id string, n_trips binary, speeds binary, counts binary, n_bins binary"
 
 
 def tally(
-    legs: DataFrame, pieces: DataFrame, by: Sequence[str] = (), radius_deg: float = MATCH_RADIUS_DEG
+    legs: DataFrame,
+    pieces: DataFrame,
+    by: Sequence[str] = (),
+    radius_deg: float = MATCH_RADIUS_DEG,
+    bundled: bool = False,
 ) -> DataFrame:
-    """Partial tallies for each matched piece and each value of the legs' ``by`` columns."""
+    """Partial tallies for each matched piece and each value of the legs' ``by`` columns.
+
+    ``bundled`` puts those of a piece into one far shorter row, which only ``summarise`` reads.
+    """
+    bundled = bundled and bool(by)
 
     def match(some_legs: pa.Table, some_pieces: pa.Table) -> pa.Table:
-        return tallies.of_matches(some_legs, by, some_pieces, PIECE, radius_deg)
+        found = tallies.of_matches(some_legs, by, some_pieces, PIECE, radius_deg)
+        return tallies.bundle(found, PIECE, by) if bundled else found
 
-    keys = ", ".join(filter(None, (fields_of(pieces, PIECE), fields_of(legs, by))))
+    typed = legs.select(*(F.array(name).alias(name) for name in by)) if bundled else legs
+    keys = ", ".join(filter(None, (fields_of(pieces, PIECE), fields_of(typed, by))))
     unread = [name for name in ("started_at", "finished_at") if name not in by]
     groups = districts.around_lines(legs.drop("lengths"), pieces, PIECE, radius_deg, unread)
-    return groups.applyInArrow(match, f"{keys}, {_TALLY_FIELDS}")
+    return groups.applyInArrow(match, f"{keys}, {_BUNDLE_FIELDS if bundled else _TALLY_FIELDS}")
 
 
 def add_up(partial: DataFrame) -> DataFrame:
@@ -56,10 +67,12 @@ def times(factor: str, partial: DataFrame) -> DataFrame:
 
 def summarise(partial: DataFrame, shares: Mapping[str, float]) -> DataFrame:
     """For each key: trip_count, n_speeds, and the exact speed percentiles named in ``shares``."""
-    keys, in_order = _by_key(partial)
+    listed = [name for name, kind in partial.dtypes if kind.startswith("array")]
+    sorted_keys, in_order = _by_key(partial, [*listed, "n_bins"] if listed else [])
+    keys = [*sorted_keys, *listed]
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tallies.add_up(batches, keys):
+        for batch in tallies.add_up(batches, sorted_keys, listed):
             speeds = tallies.speeds_of(batch)
             yield pa.record_batch(
                 {
@@ -74,7 +87,8 @@ def summarise(partial: DataFrame, shares: Mapping[str, float]) -> DataFrame:
             )
 
     measures = ", ".join(["trip_count bigint, n_speeds bigint", *(f"{n} double" for n in shares)])
-    return in_order.mapInArrow(finish, f"{fields_of(partial, keys)}, {measures}")
+    typed = partial.withColumns({name: F.col(name)[0] for name in listed})
+    return in_order.mapInArrow(finish, f"{fields_of(typed, keys)}, {measures}")
 
 
 def usage_and_speed(partial: DataFrame) -> DataFrame:
@@ -96,7 +110,7 @@ def build_road_stats(legs: DataFrame, pieces: DataFrame) -> DataFrame:
     return with_stats(pieces, usage_and_speed(tally(legs, pieces)))
 
 
-def _by_key(partial: DataFrame) -> tuple[list[str], DataFrame]:
-    keys = [name for name in partial.columns if name not in TALLY_COLUMNS]
-    arranged = partial.select(*keys, *TALLY_COLUMNS).repartition(*keys)
+def _by_key(partial: DataFrame, carried: Sequence[str] = ()) -> tuple[list[str], DataFrame]:
+    keys = [name for name in partial.columns if name not in (*TALLY_COLUMNS, *carried)]
+    arranged = partial.select(*keys, *TALLY_COLUMNS, *carried).repartition(*keys)
     return keys, arranged.sortWithinPartitions(*keys, "scattered_id")
