@@ -7,7 +7,9 @@ import pytest
 from tests.support import assert_same_rows, plan_of, settings
 from tripgrid.operators import overviews, road_stats
 from tripgrid.plans.layers import Layers
+from tripgrid.plans.warehouse import in_table_order
 from tripgrid.runtime import ROWS_PER_TASK, checkpoint
+from tripgrid.schemas import BOUNDS
 
 NO_GUESSED_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": 1}
 
@@ -51,3 +53,11 @@ def test_bundled_tallies_are_fewer_rows_with_the_same_sums(spark, layers, rows_p
         assert bundled.count() < plain.count()
         shares = {"slow": 0.1, "median": 0.5}
         assert_same_rows(road_stats.summarise(bundled, shares), road_stats.summarise(plain, shares))
+
+
+def test_road_statistics_are_stored_with_bounds_that_no_shuffle_carried(spark, layers):
+    with settings(spark, NO_GUESSED_BROADCASTS):
+        stats = in_table_order("roads_stat", road_stats.build_road_stats(*layers.legs_and_pieces()))
+        columns = set().union(*shuffled(stats))
+    assert "geom" in columns and not columns & set(BOUNDS)
+    assert_same_rows(stats.drop("trip_count", "med_speed"), layers.pieces)

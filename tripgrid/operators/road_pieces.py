@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.planar import Box
-from tripgrid.functions.sql import hashed_first
+from tripgrid.functions.sql import exprs, hashed_first
 from tripgrid.kernels import lines, ragged
 from tripgrid.runtime import GEOMETRY_BATCH, use_small_batches
-from tripgrid.schemas import LINE, ROAD
+from tripgrid.schemas import BOUNDS, LINE, ROAD
 
 PIECE_M = 20
 
@@ -43,6 +43,11 @@ def distinct_pieces(pieces: DataFrame) -> DataFrame:
     return merged.selectExpr("road.*", "segment_id", "geom", *Box.around("geom").columns())
 
 
+def with_fresh_bounds(pieces: DataFrame) -> DataFrame:
+    """Take the bounds from ``geom`` again, so that no shuffle before this has to carry them."""
+    return pieces.withColumns(dict(zip(BOUNDS, exprs(*Box.around("geom")))))
+
+
 def _pieces_of(geoms: pa.Array, piece_m: float) -> pa.Array:
     counts, numbers, pieces = lines.cut(ragged.Lines.from_arrow(geoms), piece_m)
     numbered = ragged.to_structs(segment_id=numbers.astype("int32"), geom=pieces.to_arrow())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripgrid.kernels import packing, tallies
 from tripgrid.operators import districts
 from tripgrid.operators.matching import MATCH_RADIUS_DEG
+from tripgrid.operators.road_pieces import with_fresh_bounds
 from tripgrid.schemas import PIECE, fields_of
 
 # Speeds are in tenths of a km/h. They and their counts are lists in the form of ``packing``.
@@ -107,7 +108,7 @@ def with_stats(pieces: DataFrame, stats: DataFrame) -> DataFrame:
 
 def build_road_stats(legs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Every piece with the distinct trip ids and the median speed of the segments near it."""
-    return with_stats(pieces, usage_and_speed(tally(legs, pieces)))
+    return with_fresh_bounds(with_stats(pieces, usage_and_speed(tally(legs, pieces))))
 
 
 def _by_key(partial: DataFrame, carried: Sequence[str] = ()) -> tuple[list[str], DataFrame]:

@@ -8,6 +8,7 @@ from tripgrid.functions.mercator import z_order
 from tripgrid.functions.planar import Point
 from tripgrid.functions.scales import SPEED_STOPS, band, usage_bucket
 from tripgrid.operators.ordering import clustered_by, sorted_by
+from tripgrid.operators.road_pieces import with_fresh_bounds
 from tripgrid.runtime import new_workspace
 from tripgrid.schemas import TILE
 from tripgrid.sources.locations import Location
@@ -16,6 +17,7 @@ from tripgrid.sources.table import Table
 # A row's place on a curve over the map, and the squares of about 2.5 and 40 km that hold it.
 _PLACE = z_order(Point("west", "south"))
 _DISTRICT, _REGION = f"{_PLACE} >> 12", f"{_PLACE} >> 20"
+_ROAD_STYLE = (usage_bucket("trip_count"), band("med_speed", SPEED_STOPS))
 
 # Each table is ordered by what it is looked up by. Those that are only scanned are not listed.
 _ROW_ORDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -24,9 +26,7 @@ _ROW_ORDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "road_segments": lambda rows: clustered_by(rows, ["city"], "city", _PLACE),
     "road_pieces": lambda rows: sorted_by(rows, _PLACE),
     "routes_simplified": lambda rows: clustered_by(rows, [_REGION], _PLACE),
-    "roads_stat": lambda rows: sorted_by(
-        rows, _DISTRICT, usage_bucket("trip_count"), band("med_speed", SPEED_STOPS), _PLACE
-    ),
+    "roads_stat": lambda rows: with_fresh_bounds(sorted_by(rows, _DISTRICT, *_ROAD_STYLE, _PLACE)),
     "clusters": lambda rows: sorted_by(rows, "-trip_count", "cluster_id", "point_type"),
     "road_usage_sketches": lambda rows: rows.sortWithinPartitions("start_date"),
     "tile_answers": lambda rows: clustered_by(rows, ["request_date"], "request_date"),
